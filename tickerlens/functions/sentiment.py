@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import sentences
+from tickerlens.sources.headlines import VALID_HEADLINES_SQL
+from tickerlens.sources.posts import VALID_POSTS_SQL
 
 WORD_PATTERN = r"[a-z]+(?:-[a-z]+)*"
 MAX_LITERAL_WORDS = 50_000
@@ -102,3 +104,57 @@ def with_sentences(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
                .groupBy(key).agg(F.array_sort(F.collect_list("s")).alias(out)))
     return (texts.join(classes, key, "left")
             .withColumn(out, F.coalesce(F.col(out), F.array().cast(SENTENCE_TYPE))))
+
+
+# Unicode white space (the White_Space property) as an RE2 class, for DuckDB.
+WHITE_SPACE_RE2 = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
+
+
+def _sentences_sql(texts_sql: str) -> str:
+    return f"""
+WITH p AS (SELECT line_id, date, text FROM ({texts_sql})),
+s AS (
+  SELECT line_id, date,
+    list_filter(string_split(regexp_replace(trim(regexp_replace(text, '{WHITE_SPACE_RE2}', ' ', 'g')),
+                                            '([.!?]) ', '\\1' || chr(10), 'g'), chr(10)),
+                lambda x: x <> '') AS parts
+  FROM p
+)
+SELECT line_id, pos, sentence, CAST(length(sentence) AS INTEGER) AS n_chars FROM (
+  SELECT line_id, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS pos, unnest(parts) AS sentence
+  FROM s)
+"""
+
+
+def _classes_sql(sentences_sql: str) -> str:
+    return f"""
+WITH s AS ({sentences_sql}),
+w AS (SELECT line_id, pos, unnest(regexp_extract_all(lower(sentence), '{WORD_PATTERN}')) AS word FROM s),
+sc AS (SELECT w.line_id, w.pos, sum(l.polarity) AS score FROM w JOIN lexicon l ON l.word = w.word
+       GROUP BY w.line_id, w.pos)
+SELECT s.line_id, s.pos, CAST(length(s.sentence) AS INTEGER) AS n_chars,
+       CAST(2 + greatest(-2, least(2, coalesce(sc.score, 0))) AS INTEGER) AS class
+FROM s LEFT JOIN sc ON sc.line_id = s.line_id AND sc.pos = s.pos
+"""
+
+
+def _sentiment_sql(texts_sql: str, classes_sql: str) -> str:
+    return f"""
+WITH c AS ({classes_sql}),
+agg AS (SELECT line_id, count(*) AS n, sum(class * n_chars) AS num, sum(n_chars) AS den
+        FROM c GROUP BY line_id)
+SELECT p.line_id, p.date, CAST(coalesce(agg.n, 0) AS INTEGER) AS n_sentences,
+       CAST(agg.num AS DOUBLE) / agg.den AS sentiment
+FROM ({texts_sql}) p LEFT JOIN agg ON agg.line_id = p.line_id
+"""
+
+
+# Reference SQL (DuckDB): sentences of valid posts with position.
+POST_SENTENCES_SQL = _sentences_sql(VALID_POSTS_SQL)
+# Reference SQL: sentence lengths and classes of valid posts.
+POST_SENTENCE_CLASSES_SQL = _classes_sql(POST_SENTENCES_SQL)
+# Reference SQL: length-weighted sentiment of valid posts.
+POST_SENTIMENT_SQL = _sentiment_sql(VALID_POSTS_SQL, POST_SENTENCE_CLASSES_SQL)
+# Reference SQL: length-weighted sentiment of valid headlines.
+HEADLINE_SENTIMENT_SQL = _sentiment_sql(
+    VALID_HEADLINES_SQL, _classes_sql(_sentences_sql(VALID_HEADLINES_SQL)))

@@ -20,6 +20,11 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.sources.headlines import VALID_HEADLINES_SQL
+from tickerlens.sources.listings import LISTINGS_SQL
+from tickerlens.sources.posts import VALID_POSTS_SQL
+from tickerlens.sources.watchlist import WATCHLIST_SQL
+
 # Largest keyword table joined as a single broadcast.
 MAX_BROADCAST_KEYWORDS = 20_000
 # Word characters of the token rule: Unicode letters and digits, '^', '.', '&'.
@@ -154,3 +159,40 @@ def mentioning(texts: DataFrame, listings: DataFrame, ticker: str) -> DataFrame:
     cond = ((F.instr(F.col("text"), F.col("_ticker")) > 0)
             | ((F.col("_company") != "") & (F.instr(F.col("text"), F.col("_company")) > 0)))
     return texts.join(F.broadcast(target), cond, "left_semi")
+
+
+# Reference SQL (DuckDB): keyword sets of every listed ticker (ticker and company).
+KEYWORDS_SQL = f"""
+SELECT ticker, count(*) AS listings,
+       list_sort(list_distinct(list_filter(flatten(list([ticker, company])),
+                                           lambda v: v IS NOT NULL AND trim(v) <> ''))) AS keywords
+FROM ({LISTINGS_SQL}) GROUP BY ticker
+"""
+
+# Reference SQL: valid posts and headlines as one text table.
+TEXTS_SQL = f"""
+SELECT 'post' AS source, line_id, date, text FROM ({VALID_POSTS_SQL})
+UNION ALL
+SELECT 'headline' AS source, line_id, date, text FROM ({VALID_HEADLINES_SQL})
+"""
+
+# Reference SQL: one row per text and singly-listed ticker whose keyword occurs as a substring.
+TAG_MENTIONS_SQL = f"""
+SELECT t.source, t.line_id, k.ticker, t.date
+FROM ({TEXTS_SQL}) t
+JOIN (SELECT ticker, keywords FROM ({KEYWORDS_SQL}) WHERE listings = 1) k
+  ON len(list_filter(k.keywords, lambda x: contains(t.text, x))) > 0
+"""
+
+# Reference SQL: status of each requested symbol of the watch lists.
+RESOLVE_TICKERS_SQL = f"""
+WITH req AS (SELECT DISTINCT name AS ticker FROM ({WATCHLIST_SQL}) WHERE kind = 'symbol'),
+j AS (
+  SELECT r.ticker, count(l.line_id) AS n, min(l.company) AS c
+  FROM req r LEFT JOIN ({LISTINGS_SQL}) l ON l.ticker = r.ticker GROUP BY r.ticker
+)
+SELECT ticker,
+  CASE WHEN n = 0 THEN 'unknown' WHEN n = 1 THEN 'ok' ELSE 'ambiguous' END AS status,
+  CASE WHEN n = 1 THEN c END AS company
+FROM j
+"""

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.operators.ranking import rank_within
+from tickerlens.sources.posts import PARSED_POST_LINES_SQL
+from tickerlens.sources.watchlist import WATCHLIST_SQL
 
 EARTH_RADIUS_MI = 3958.8
 
@@ -134,3 +136,37 @@ def account_activity(deduped: DataFrame, tags: DataFrame) -> DataFrame:
                .agg(F.count_distinct("ticker").alias("tickers")))
     return (base.join(tickers, ["username", "year"], "left")
             .withColumn("tickers", F.coalesce("tickers", F.lit(0).cast("bigint"))))
+
+
+# Reference SQL (DuckDB): the latest landed copy of each post id and its copy count.
+DEDUPE_POSTS_SQL = f"""
+WITH v AS (SELECT * FROM ({PARSED_POST_LINES_SQL}) WHERE reason = 'ok'),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY landed_at DESC, line_id DESC) AS rn,
+         count(*) OVER (PARTITION BY post_id) AS copies
+  FROM v
+)
+SELECT post_id, line_id, username, ts, date, retweets, favorites, text, copies FROM r WHERE rn = 1
+"""
+
+# Reference SQL: the 100 most engaged deduplicated posts, ties by smaller numeric id.
+TOP_POSTS_SQL = f"""
+WITH d AS (SELECT post_id, username, CAST(retweets AS BIGINT) + favorites AS engagement,
+                  TRY_CAST(post_id AS DECIMAL(38, 0)) AS pid FROM ({DEDUPE_POSTS_SQL}))
+SELECT CAST(row_number() OVER (ORDER BY engagement DESC, pid ASC) AS INTEGER) AS rank,
+       post_id, username, engagement
+FROM d ORDER BY engagement DESC, pid ASC LIMIT 100
+"""
+
+# Reference SQL: distinct lower-cased accounts and the number of lists holding each.
+MERGE_WATCHLISTS_SQL = f"""
+SELECT lower(name) AS account, count(DISTINCT list) AS lists
+FROM ({WATCHLIST_SQL}) WHERE kind = 'account' GROUP BY lower(name)
+"""
+
+# Reference SQL: valid posts whose author is on a watch list, ignoring case.
+POSTS_BY_WATCHLIST_SQL = f"""
+SELECT line_id, username, date, text FROM ({PARSED_POST_LINES_SQL})
+WHERE reason = 'ok' AND lower(username) IN
+  (SELECT lower(name) FROM ({WATCHLIST_SQL}) WHERE kind = 'account')
+"""

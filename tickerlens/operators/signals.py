@@ -13,7 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlens.functions.sentiment import HEADLINE_SENTIMENT_SQL, POST_SENTIMENT_SQL
+from tickerlens.operators.mentions import TAG_MENTIONS_SQL
 from tickerlens.operators.timeseries import CALENDAR_END, CALENDAR_START, next_business_day
+from tickerlens.sources.posts import VALID_POSTS_SQL
 
 
 def daily_sentiment(tagged: DataFrame) -> DataFrame:
@@ -264,3 +267,26 @@ def text_tone_drift(labelled: DataFrame) -> DataFrame:
     g = labelled.groupBy(month.alias("month_start"), "label").agg(F.count("*").alias("posts"))
     total = F.sum("posts").over(Window.partitionBy("month_start"))
     return g.withColumn("share", F.col("posts") / total)
+
+
+# Reference SQL (DuckDB): attention per ticker and date from tagged valid posts.
+DAILY_ATTENTION_SQL = f"""
+SELECT t.ticker, t.date, count(*) AS mentions, count(DISTINCT p.username) AS authors,
+       CAST(sum(p.retweets) AS BIGINT) AS retweets, CAST(sum(p.favorites) AS BIGINT) AS favorites
+FROM ({TAG_MENTIONS_SQL}) t JOIN ({VALID_POSTS_SQL}) p ON p.line_id = t.line_id
+WHERE t.source = 'post'
+GROUP BY t.ticker, t.date
+"""
+
+# Reference SQL: sentiment sums, means and counts per ticker, source and date.
+DAILY_SENTIMENT_SQL = f"""
+WITH s AS (
+  SELECT 'post' AS source, line_id, sentiment FROM ({POST_SENTIMENT_SQL})
+  UNION ALL
+  SELECT 'headline' AS source, line_id, sentiment FROM ({HEADLINE_SENTIMENT_SQL})
+)
+SELECT t.ticker, t.source, t.date, count(*) AS n, count(s.sentiment) AS scored,
+       sum(s.sentiment) AS total, sum(s.sentiment) / NULLIF(count(s.sentiment), 0) AS mean
+FROM ({TAG_MENTIONS_SQL}) t JOIN s ON s.source = t.source AND s.line_id = t.line_id
+GROUP BY t.ticker, t.source, t.date
+"""

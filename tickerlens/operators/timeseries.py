@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickerlens.sources.prices import VALID_PRICES_SQL
+
 CALENDAR_START = dt.date(2010, 1, 4)
 CALENDAR_END = dt.date(2018, 3, 31)
 
@@ -123,3 +125,66 @@ def series_count(aligned: DataFrame) -> DataFrame:
         F.count("*").alias("points"),
         F.count("adj_close").alias("observed"),
         F.count_if(F.col("adj_close").isNull()).alias("missing"))
+
+
+# Reference SQL (DuckDB): every ticker with a valid row on every weekday of the default calendar.
+ALIGNED_PRICES_SQL = f"""
+WITH cal AS (
+  SELECT CAST(d AS DATE) AS date, CAST(row_number() OVER (ORDER BY d) - 1 AS INTEGER) AS day_index
+  FROM generate_series(TIMESTAMP '2010-01-04', TIMESTAMP '2018-03-31', INTERVAL 1 DAY) g(d)
+  WHERE isodow(d) < 6
+), p AS (SELECT * FROM ({VALID_PRICES_SQL})),
+t AS (SELECT DISTINCT ticker FROM p),
+obs AS (SELECT ticker, date, avg(adj_close) AS adj_close FROM p GROUP BY ticker, date)
+SELECT t.ticker, cal.date, cal.day_index, obs.adj_close
+FROM t CROSS JOIN cal LEFT JOIN obs ON obs.ticker = t.ticker AND obs.date = cal.date
+"""
+
+# Reference SQL: linear filling of interior gaps over the day index.
+FILLED_PRICES_SQL = f"""
+WITH a AS ({ALIGNED_PRICES_SQL}),
+w AS (
+  SELECT *,
+    last_value(CASE WHEN adj_close IS NOT NULL THEN day_index END IGNORE NULLS) OVER up AS i0,
+    last_value(adj_close IGNORE NULLS) OVER up AS p0,
+    first_value(CASE WHEN adj_close IS NOT NULL THEN day_index END IGNORE NULLS) OVER down AS i1,
+    first_value(adj_close IGNORE NULLS) OVER down AS p1
+  FROM a
+  WINDOW up AS (PARTITION BY ticker ORDER BY day_index ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+         down AS (PARTITION BY ticker ORDER BY day_index ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT ticker, date, day_index,
+  CASE WHEN adj_close IS NULL AND i0 IS NOT NULL AND i1 IS NOT NULL
+       THEN p0 + (p1 - p0) * (day_index - i0) / (i1 - i0) ELSE adj_close END AS adj_close,
+  (adj_close IS NULL AND i0 IS NOT NULL AND i1 IS NOT NULL) AS is_filled
+FROM w
+"""
+
+# Reference SQL: simple returns on the filled series, without each ticker's day 0.
+RETURN_RATES_SQL = f"""
+WITH f AS (SELECT *, lag(adj_close) OVER (PARTITION BY ticker ORDER BY day_index) AS prev
+           FROM ({FILLED_PRICES_SQL}))
+SELECT ticker, date,
+  CASE WHEN adj_close IS NULL OR prev IS NULL OR prev = 0 THEN NULL ELSE adj_close / prev - 1 END AS ret
+FROM f WHERE day_index > 0
+"""
+
+# Reference SQL: next-day direction from observed prices only.
+DIRECTION_LABEL_SQL = f"""
+WITH f AS (
+  SELECT ticker, date, day_index,
+         CASE WHEN adj_close IS NOT NULL AND NOT is_filled THEN adj_close END AS obs
+  FROM ({FILLED_PRICES_SQL})
+), g AS (SELECT *, lead(obs) OVER (PARTITION BY ticker ORDER BY day_index) AS later FROM f)
+SELECT ticker, date,
+  CAST(CASE WHEN obs IS NOT NULL AND later IS NOT NULL THEN CASE WHEN later > obs THEN 1 ELSE 0 END END
+       AS INTEGER) AS label
+FROM g
+"""
+
+# Reference SQL: series, points, observed and missing points of the aligned table.
+SERIES_COUNT_SQL = f"""
+SELECT count(DISTINCT ticker) AS series, count(*) AS points, count(adj_close) AS observed,
+       count(*) FILTER (WHERE adj_close IS NULL) AS missing
+FROM ({ALIGNED_PRICES_SQL})
+"""

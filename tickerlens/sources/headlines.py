@@ -42,3 +42,29 @@ def headline_rejects(raw: DataFrame) -> DataFrame:
     """Headline lines that ``scan_headlines`` does not accept, with the reason."""
     parsed = parse_headline_lines(raw)
     return parsed.where(F.col("reason") != "ok").select("line_id", "line", "reason")
+
+
+# Reference SQL (DuckDB) over ``headline_lines``: typed fields and the first failed check.
+PARSED_HEADLINE_LINES_SQL = r"""
+WITH f AS (SELECT line_id, line, landed_at, string_split(line, chr(9)) AS a FROM headline_lines),
+g AS (SELECT *, CAST(try_strptime(substr(a[2], 2, 8), '%Y%m%d') AS DATE) AS d FROM f)
+SELECT line_id, line, landed_at,
+  CASE WHEN len(a) <> 4 THEN 'fields'
+       WHEN length(a[2]) <= 8 THEN 'date_length'
+       WHEN length(a[3]) = 0 THEN 'text'
+       WHEN d IS NULL THEN 'date'
+       ELSE 'ok' END AS reason,
+  replace(a[1], '"', '') AS headline_id, d AS date,
+  substr(a[3], 2, greatest(length(a[3]) - 2, 0)) AS text
+FROM g
+"""
+
+# Reference SQL: valid headlines, the result of ``scan_headlines``.
+VALID_HEADLINES_SQL = f"""
+SELECT line_id, headline_id, date, text FROM ({PARSED_HEADLINE_LINES_SQL}) WHERE reason = 'ok'
+"""
+
+# Reference SQL: rejected headline lines with the reason.
+HEADLINE_REJECTS_SQL = f"""
+SELECT line_id, line, reason FROM ({PARSED_HEADLINE_LINES_SQL}) WHERE reason <> 'ok'
+"""

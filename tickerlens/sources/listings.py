@@ -45,3 +45,16 @@ def single_listings(listings: DataFrame) -> DataFrame:
                  F.first("exchange").alias("exchange"))
             .where(F.col("n") == 1)
             .drop("n"))
+
+
+# Reference SQL (DuckDB): parsed listing rows, the result of ``scan_listings``.
+LISTINGS_SQL = r"""
+WITH f AS (SELECT line_id, path, string_split(line, '","') AS p FROM listing_lines),
+g AS (
+  SELECT line_id, trim(regexp_replace(p[1], '^"', '')) AS ticker, p[2] AS company,
+         NULLIF(p[3], 'n/a') AS sector, NULLIF(regexp_replace(p[4], '"$', ''), 'n/a') AS industry,
+         regexp_extract(path, '([^/]+)\.csv$', 1) AS exchange
+  FROM f WHERE len(p) >= 4
+)
+SELECT * FROM g WHERE ticker <> 'Symbol'
+"""

@@ -114,3 +114,45 @@ def post_rejects(raw: DataFrame) -> DataFrame:
     """Lines that ``scan_posts`` does not accept, with the first failed rule."""
     parsed = parse_post_lines(raw)
     return parsed.where(F.col("reason") != "ok").select("line_id", "path", "line", "reason")
+
+
+# Reference SQL (DuckDB) over the raw ``post_lines`` table: every line with
+# its typed fields and the first failed rule, in the order of ``_reason``.
+PARSED_POST_LINES_SQL = r"""
+WITH f AS (
+  SELECT line_id, path, line, landed_at, string_split(line, ';') AS a FROM post_lines
+), g AS (
+  SELECT *, len(a) AS n, a[2] AS f_date, a[3] AS f_rt, a[4] AS f_fav, a[5] AS f_text,
+         try_strptime(a[2], '%Y-%m-%d %H:%M') AS ts
+  FROM f
+)
+SELECT line_id, path, line, landed_at,
+  CASE WHEN n < 10 THEN 'fields'
+       WHEN length(f_date) <> 16 THEN 'date_length'
+       WHEN ts IS NULL THEN 'date'
+       WHEN NOT (regexp_full_match(f_rt, '[0-9]+') AND regexp_full_match(f_fav, '[0-9]+'))
+            OR TRY_CAST(f_rt AS INTEGER) IS NULL OR TRY_CAST(f_fav AS INTEGER) IS NULL THEN 'counts'
+       WHEN length(f_text) <= 2 THEN 'text'
+       ELSE 'ok' END AS reason,
+  a[1] AS username, ts, CAST(ts AS DATE) AS date,
+  TRY_CAST(f_rt AS INTEGER) AS retweets, TRY_CAST(f_fav AS INTEGER) AS favorites,
+  substr(f_text, 2, length(f_text) - 2) AS text,
+  a[n - 4] AS geo,
+  CASE WHEN a[n - 3] = '' THEN []::VARCHAR[] ELSE string_split(a[n - 3], ' ') END AS mentions,
+  CASE WHEN a[n - 2] = '' THEN []::VARCHAR[] ELSE string_split(a[n - 2], ' ') END AS hashtags,
+  regexp_replace(a[n - 1], '^"|"$', '', 'g') AS post_id,
+  a[n] AS permalink
+FROM g
+"""
+
+# Reference SQL: valid posts, the result of ``scan_posts``.
+VALID_POSTS_SQL = f"""
+SELECT line_id, username, ts, date, retweets, favorites, text, geo, mentions, hashtags,
+       post_id, permalink
+FROM ({PARSED_POST_LINES_SQL}) WHERE reason = 'ok'
+"""
+
+# Reference SQL: rejected post lines with their first failed rule.
+POST_REJECTS_SQL = f"""
+SELECT line_id, path, line, reason FROM ({PARSED_POST_LINES_SQL}) WHERE reason <> 'ok'
+"""

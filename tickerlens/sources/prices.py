@@ -53,3 +53,31 @@ def price_rejects(raw: DataFrame) -> DataFrame:
     """Non-header price lines that do not parse, with ``date`` or ``price`` as reason."""
     return (parse_price_lines(raw).where(F.col("reason") != "ok")
             .select("line_id", "ticker", "line", "reason"))
+
+
+# Reference SQL (DuckDB) over ``price_lines``: non-header lines, typed, with the reason.
+PARSED_PRICE_LINES_SQL = r"""
+WITH f AS (SELECT line_id, path, line, string_split(line, ',') AS a FROM price_lines),
+g AS (
+  SELECT *, CAST(try_strptime(substr(a[1], 1, 10), '%Y-%m-%d') AS DATE) AS d,
+         TRY_CAST(a[6] AS DOUBLE) AS p
+  FROM f WHERE a[1] IS NULL OR a[1] <> 'Date'
+)
+SELECT line_id, line,
+  CASE WHEN d IS NULL THEN 'date' WHEN p IS NULL OR NOT isfinite(p) THEN 'price' ELSE 'ok' END AS reason,
+  regexp_extract(path, '([^/]+)/[^/]+$', 1) AS exchange,
+  url_decode(regexp_extract(path, '([^/]+)\.csv$', 1)) AS ticker,
+  d AS date, p AS adj_close, TRY_CAST(a[7] AS BIGINT) AS volume
+FROM g
+"""
+
+# Reference SQL: valid price rows in the default date range, the result of ``scan_prices``.
+VALID_PRICES_SQL = f"""
+SELECT line_id, exchange, ticker, date, adj_close, volume FROM ({PARSED_PRICE_LINES_SQL})
+WHERE reason = 'ok' AND date >= DATE '2010-01-01' AND date < DATE '2018-04-01'
+"""
+
+# Reference SQL: rejected non-header price lines.
+PRICE_REJECTS_SQL = f"""
+SELECT line_id, ticker, line, reason FROM ({PARSED_PRICE_LINES_SQL}) WHERE reason <> 'ok'
+"""

@@ -18,3 +18,17 @@ def scan_watchlist(raw: DataFrame) -> DataFrame:
     return (raw.select("line_id", kind.alias("kind"), F.col("path").alias("list"),
                        name.alias("name"))
             .where(F.col("kind").isNotNull() & (F.col("name") != "")))
+
+
+# Reference SQL (DuckDB): clean watch-list names, the result of ``scan_watchlist``.
+WATCHLIST_SQL = r"""
+WITH f AS (
+  SELECT line_id,
+    CASE WHEN regexp_matches(path, '(^|/)usernames/') THEN 'account'
+         WHEN regexp_matches(path, '(^|/)tickers/') THEN 'symbol' END AS kind,
+    path AS list,
+    trim(regexp_replace(trim(line), '^"(.*)"$', '\1')) AS name
+  FROM watch_lines
+)
+SELECT * FROM f WHERE kind IS NOT NULL AND name <> ''
+"""
