@@ -29,8 +29,9 @@ def words(sentence: Column) -> Column:
     return F.regexp_extract_all(F.lower(sentence), F.lit(WORD_PATTERN), 0)
 
 
-def lexicon_map(lexicon: DataFrame, limit: int = MAX_LITERAL_WORDS) -> Column | None:
+def lexicon_map(lexicon: DataFrame, limit: int | None = None) -> Column | None:
     """The word list as a map literal, or None when it holds more than ``limit`` words."""
+    limit = MAX_LITERAL_WORDS if limit is None else limit
     rows = lexicon.select("word", "polarity").limit(limit + 1).collect()
     if len(rows) > limit:
         return None
@@ -82,13 +83,14 @@ def sentiment_label(s: Column) -> Column:
 
 
 def with_sentences(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
-                   key: str = "line_id", out: str = "sentences") -> DataFrame:
+                   key: str = "line_id", out: str = "sentences",
+                   max_literal_words: int | None = None) -> DataFrame:
     """Add the scored sentence array of ``text_col`` as column ``out``.
 
     Uses one map literal when the word list is small; otherwise explodes words,
     joins them to the list on the word and folds the classes back per text.
     """
-    lex = lexicon_map(lexicon)
+    lex = lexicon_map(lexicon, max_literal_words)
     if lex is not None:
         return texts.withColumn(out, scored_sentences(F.col(text_col), lex))
     sents = texts.select(key, F.posexplode(sentences(F.col(text_col))).alias("pos", "sentence"))
