@@ -19,7 +19,7 @@ def lexicon(spark):
 
 def scored(spark, lexicon, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "line_id BIGINT, text STRING")
-    lex = S.lexicon_map(lexicon)
+    lex = S.word_sets(lexicon)
     return (df.withColumn("s", S.scored_sentences(F.col("text"), lex))
             .select("line_id", "text", "s", S.weighted_sentiment(F.col("s")).alias("w"),
                     S.dominant_class(F.col("s")).alias("d"))
@@ -54,7 +54,7 @@ def test_large_word_list_path_matches_map_path(spark, lexicon):
     texts = [c[0] for c in CASES] + ["Great great great. Sad!", "x"]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "line_id BIGINT, text STRING")
     small = S.with_sentences(df, lexicon)
-    assert S.lexicon_map(lexicon, limit=2) is None
+    assert S.word_sets(lexicon, limit=2) is None
     big = S.with_sentences(df, lexicon, max_literal_words=2)
     assert "Join" in big._jdf.queryExecution().optimizedPlan().toString()
     a = {r.line_id: [tuple(s) for s in r.sentences] for r in small.collect()}

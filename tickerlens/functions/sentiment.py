@@ -6,8 +6,9 @@ the word list marks positive and negative. A text's sentiment is the mean of
 its sentence classes weighted by sentence length in code points.
 
 The word list is a small dimension table. Up to ``MAX_LITERAL_WORDS`` words it
-is turned into one map literal, so scoring is a projection with no join and no
-shuffle. A larger list is scored by exploding words and joining to the list.
+becomes hash-set literals, one per polarity, so scoring is a projection with
+no join and no shuffle. A larger list is scored by exploding words and joining
+them to the list.
 """
 
 from __future__ import annotations
@@ -29,26 +30,36 @@ def words(sentence: Column) -> Column:
     return F.regexp_extract_all(F.lower(sentence), F.lit(WORD_PATTERN), 0)
 
 
-def lexicon_map(lexicon: DataFrame, limit: int | None = None) -> Column | None:
-    """The word list as a map literal, or None when it holds more than ``limit`` words."""
+def word_sets(lexicon: DataFrame, limit: int | None = None) -> dict[int, list[str]] | None:
+    """The word list grouped by polarity, or None when it holds more than ``limit`` words.
+
+    Each group becomes an ``isin`` test, which Spark turns into a hash-set
+    lookup, so a word costs the same however long the list is.
+    """
     limit = MAX_LITERAL_WORDS if limit is None else limit
     rows = lexicon.select("word", "polarity").limit(limit + 1).collect()
     if len(rows) > limit:
         return None
-    if not rows:
-        return F.create_map().cast("map<string,int>")
-    return F.map_from_arrays(F.lit([r["word"] for r in rows]),
-                             F.lit([int(r["polarity"]) for r in rows]))
+    groups: dict[int, list[str]] = {}
+    for r in rows:
+        groups.setdefault(int(r["polarity"]), []).append(r["word"])
+    return groups
+
+
+def _member_of(group: list[str]):
+    return lambda w: w.isin(group)
 
 
-def sentence_class(sentence: Column, lex: Column) -> Column:
-    """Class 0..4 of one sentence under the map ``lex`` of word -> polarity."""
-    score = F.aggregate(words(sentence), F.lit(0),
-                        lambda acc, w: acc + F.coalesce(F.try_element_at(lex, w), F.lit(0)))
+def sentence_class(sentence: Column, lex: dict[int, list[str]]) -> Column:
+    """Class 0..4 of one sentence: 2 plus the clamped sum of its words' polarities."""
+    ws = words(sentence)
+    score = F.lit(0)
+    for polarity, group in sorted(lex.items()):
+        score = score + F.lit(polarity) * F.size(F.filter(ws, _member_of(group)))
     return (F.lit(2) + F.greatest(F.lit(-2), F.least(F.lit(2), score))).cast("int")
 
 
-def scored_sentences(text: Column, lex: Column) -> Column:
+def scored_sentences(text: Column, lex: dict[int, list[str]]) -> Column:
     """Array of ``struct(pos, sentence, n_chars, class)`` for a text."""
     return F.transform(
         sentences(text),
@@ -90,7 +101,7 @@ def with_sentences(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
     Uses one map literal when the word list is small; otherwise explodes words,
     joins them to the list on the word and folds the classes back per text.
     """
-    lex = lexicon_map(lexicon, max_literal_words)
+    lex = word_sets(lexicon, max_literal_words)
     if lex is not None:
         return texts.withColumn(out, scored_sentences(F.col(text_col), lex))
     sents = texts.select(key, F.posexplode(sentences(F.col(text_col))).alias("pos", "sentence"))

@@ -49,8 +49,16 @@ def ticker_keywords(listings: DataFrame) -> DataFrame:
             .select("ticker", "keywords"))
 
 
-def _contains_any(text: Column, kws: Column) -> Column:
-    return F.exists(kws, lambda k: F.instr(text, k) > 0)
+def _contains_any(text: Column, kws: Column, width: int) -> Column:
+    """True when ``text`` contains one of the first ``width`` keywords.
+
+    Written as a fixed OR of ``instr`` tests rather than a lambda over the
+    array, so the join condition is compiled with the rest of the stage.
+    """
+    cond = F.lit(False)
+    for i in range(max(width, 1)):
+        cond = cond | F.coalesce(F.instr(text, F.get(kws, i)) > 0, F.lit(False))
+    return cond
 
 
 def tag_substring(texts: DataFrame, keywords: DataFrame,
@@ -58,14 +66,17 @@ def tag_substring(texts: DataFrame, keywords: DataFrame,
     """Rows of ``texts`` joined to every ticker whose keywords occur as substrings.
 
     ``texts`` needs a ``text`` column; ``keywords`` has ``ticker, keywords``.
-    Output: all text columns except ``text``, plus ``ticker``.
+    Output: all text columns, plus ``ticker``. The keyword table is counted
+    first: it is broadcast whole when it has at most ``max_broadcast`` rows,
+    and otherwise in hash chunks of about that size, one join per chunk.
     """
-    n = keywords.count()
+    stats = keywords.agg(F.count("*").alias("n"), F.max(F.size("keywords")).alias("w")).first()
+    n, width = stats["n"], stats["w"] or 0
     kw = keywords.select(F.col("ticker").alias("_ticker"), F.col("keywords").alias("_kws"))
     keep = [c for c in texts.columns]
 
     def one(part: DataFrame) -> DataFrame:
-        j = texts.join(F.broadcast(part), _contains_any(F.col("text"), F.col("_kws")), "inner")
+        j = texts.join(F.broadcast(part), _contains_any(F.col("text"), F.col("_kws"), width), "inner")
         return j.select(*keep, F.col("_ticker").alias("ticker"))
 
     if n <= max_broadcast:

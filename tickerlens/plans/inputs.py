@@ -60,16 +60,16 @@ class Inputs:
         return scan_watchlist(self.raw("watch_lines"))
 
     @cached_property
-    def lexicon_map(self):
-        lex = S.lexicon_map(self.raw("lexicon"))
+    def word_sets(self):
+        lex = S.word_sets(self.raw("lexicon"))
         return lex
 
     def score(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``sentences``, ``n_sentences`` and ``sentiment`` to rows with a text."""
-        if self.lexicon_map is None:
+        if self.word_sets is None:
             scored = S.with_sentences(texts, self.raw("lexicon"), text_col)
         else:
-            scored = texts.withColumn("sentences", S.scored_sentences(F.col(text_col), self.lexicon_map))
+            scored = texts.withColumn("sentences", S.scored_sentences(F.col(text_col), self.word_sets))
         return (scored.withColumn("n_sentences", F.size("sentences"))
                 .withColumn("sentiment", S.weighted_sentiment(F.col("sentences"))))
 

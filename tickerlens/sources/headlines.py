@@ -14,20 +14,24 @@ HEADLINE_COLUMNS = ["line_id", "headline_id", "date", "text"]
 
 def parse_headline_lines(raw: DataFrame) -> DataFrame:
     """All headline lines with typed fields and a ``reason`` (``ok`` when valid)."""
-    fields = F.split(F.col("line"), "\t", -1)
-    f0, f1, f2 = F.get(fields, 0), F.get(fields, 1), F.get(fields, 2)
-    date = F.try_to_date(F.substring(f1, 2, 8), "yyyyMMdd")
-    reason = (F.when(F.size(fields) != 4, "fields")
+    extra = [c for c in ("landed_at",) if c in raw.columns]
+    split = raw.select("line_id", *extra, "line", F.split(F.col("line"), "\t", -1).alias("_f"))
+    fields = F.col("_f")
+    parts = split.select("line_id", *extra, "line", F.size(fields).alias("_n"),
+                         F.get(fields, 0).alias("_f0"), F.get(fields, 1).alias("_f1"),
+                         F.get(fields, 2).alias("_f2"))
+    f0, f1, f2 = F.col("_f0"), F.col("_f1"), F.col("_f2")
+    dated = parts.withColumn("date", F.try_to_date(F.substring(f1, 2, 8), "yyyyMMdd"))
+    reason = (F.when(F.col("_n") != 4, "fields")
               .when(F.length(f1) <= 8, "date_length")
               .when(F.length(f2) == 0, "text")
-              .when(date.isNull(), "date")
+              .when(F.col("date").isNull(), "date")
               .otherwise("ok"))
-    extra = [c for c in ("landed_at",) if c in raw.columns]
-    return raw.select(
+    return dated.select(
         "line_id", *extra, "line",
         reason.alias("reason"),
         F.regexp_replace(f0, '"', "").alias("headline_id"),
-        date.alias("date"),
+        "date",
         f2.substr(F.lit(2), F.greatest(F.length(f2) - 2, F.lit(0))).alias("text"),
     )
 

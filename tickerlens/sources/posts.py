@@ -40,7 +40,7 @@ def _strip_quotes(field: Column) -> Column:
 
 def _reason(n_fields: Column, f_date: Column, f_rt: Column, f_fav: Column,
             f_text: Column) -> Column:
-    ts = F.try_to_timestamp(f_date, F.lit("yyyy-MM-dd HH:mm"))
+    ts = F.col("ts")
     digits = r"^[0-9]+$"
     counts_ok = f_rt.rlike(digits) & f_fav.rlike(digits)
     return (F.when(n_fields < 10, "fields")
@@ -58,14 +58,19 @@ def parse_post_lines(raw: DataFrame, repair: bool = False) -> DataFrame:
     ``repair=True`` first matches the whole line against ``REPAIR_PATTERN`` and,
     when it matches, takes every field from its group so that texts holding
     ``;`` survive; other lines are handled exactly as without repair.
+
+    The line is split once in a first projection; Catalyst keeps that
+    projection separate because its result is used many times, so the
+    validity filter and the typed columns share one split per line.
     """
-    fields = F.split(F.col("line"), ";", -1)
+    extra = [c for c in ("path", "landed_at") if c in raw.columns]
+    split = raw.select("line_id", *extra, "line", F.split(F.col("line"), ";", -1).alias("_f"))
+    fields = F.col("_f")
     n = F.size(fields)
     f = {i: F.get(fields, i) for i in range(5)}
     right = {k: _from_right(fields, k) for k in range(1, 6)}
     username, f_date, f_rt, f_fav, f_text = f[0], f[1], f[2], f[3], f[4]
     geo, mentions, hashtags, f_id, permalink = right[5], right[4], right[3], right[2], right[1]
-    text = f_text.substr(F.lit(2), F.length(f_text) - 2)
     if repair:
         matched = F.col("line").rlike(REPAIR_PATTERN)
 
@@ -78,29 +83,33 @@ def parse_post_lines(raw: DataFrame, repair: bool = False) -> DataFrame:
         f_rt = F.when(matched, grp(3)).otherwise(f_rt)
         f_fav = F.when(matched, grp(4)).otherwise(f_fav)
         f_text = F.when(matched, F.concat(F.lit('"'), grp(5), F.lit('"'))).otherwise(f_text)
-        text = F.when(matched, grp(5)).otherwise(text)
         geo = F.when(matched, grp(6)).otherwise(geo)
         mentions = F.when(matched, grp(7)).otherwise(mentions)
         hashtags = F.when(matched, grp(8)).otherwise(hashtags)
         f_id = F.when(matched, F.concat(F.lit('"'), grp(9), F.lit('"'))).otherwise(f_id)
         permalink = F.when(matched, grp(10)).otherwise(permalink)
-    ts = F.try_to_timestamp(f_date, F.lit("yyyy-MM-dd HH:mm"))
-    reason = _reason(n, f_date, f_rt, f_fav, f_text)
-    extra = [c for c in ("path", "landed_at") if c in raw.columns]
-    return raw.select(
+    fielded = split.select(
+        "line_id", *extra, "line", n.alias("_n"), username.alias("username"),
+        f_date.alias("_date"), f_rt.alias("_rt"), f_fav.alias("_fav"), f_text.alias("_text"),
+        geo.alias("geo"), mentions.alias("_mentions"), hashtags.alias("_hashtags"),
+        f_id.alias("_id"), permalink.alias("permalink"))
+    ts = F.try_to_timestamp(F.col("_date"), F.lit("yyyy-MM-dd HH:mm"))
+    timed = fielded.withColumn("ts", ts)
+    reason = _reason(F.col("_n"), F.col("_date"), F.col("_rt"), F.col("_fav"), F.col("_text"))
+    text = F.col("_text").substr(F.lit(2), F.length("_text") - 2)
+    return timed.select(
         "line_id", *extra, "line",
         reason.alias("reason"),
-        username.alias("username"),
-        ts.alias("ts"),
-        F.to_date(ts).alias("date"),
-        f_rt.try_cast("int").alias("retweets"),
-        f_fav.try_cast("int").alias("favorites"),
+        "username", "ts",
+        F.to_date("ts").alias("date"),
+        F.col("_rt").try_cast("int").alias("retweets"),
+        F.col("_fav").try_cast("int").alias("favorites"),
         text.alias("text"),
-        geo.alias("geo"),
-        _space_list(mentions).alias("mentions"),
-        _space_list(hashtags).alias("hashtags"),
-        _strip_quotes(f_id).alias("post_id"),
-        permalink.alias("permalink"),
+        "geo",
+        _space_list(F.col("_mentions")).alias("mentions"),
+        _space_list(F.col("_hashtags")).alias("hashtags"),
+        _strip_quotes(F.col("_id")).alias("post_id"),
+        "permalink",
     )
 
 

@@ -20,22 +20,25 @@ PRICE_COLUMNS = ["line_id", "exchange", "ticker", "date", "adj_close", "volume"]
 
 def parse_price_lines(raw: DataFrame) -> DataFrame:
     """Non-header price lines with typed fields and a ``reason`` (``ok``, ``date``, ``price``)."""
-    fields = F.split(F.col("line"), ",", -1)
-    f0 = F.get(fields, 0)
-    date = F.try_to_date(F.substring(f0, 1, 10), "yyyy-MM-dd")
-    price = F.get(fields, 5).try_cast("double")
+    split = raw.select("line_id", "path", "line", F.split(F.col("line"), ",", -1).alias("_f"))
+    fields = F.col("_f")
+    parts = split.select("line_id", "path", "line", F.get(fields, 0).alias("_f0"),
+                         F.get(fields, 5).alias("_f5"), F.get(fields, 6).alias("_f6"))
+    f0 = F.col("_f0")
+    typed = parts.where(f0.isNull() | (f0 != "Date")).select(
+        "line_id", "path", "line",
+        F.try_to_date(F.substring(f0, 1, 10), "yyyy-MM-dd").alias("date"),
+        F.col("_f5").try_cast("double").alias("adj_close"),
+        F.col("_f6").try_cast("bigint").alias("volume"))
+    price = F.col("adj_close")
     finite = price.isNotNull() & ~F.isnan(price) & (F.abs(price) != F.lit(float("inf")))
-    reason = F.when(date.isNull(), "date").when(~finite, "price").otherwise("ok")
-    return (raw
-            .where(f0.isNull() | (f0 != "Date"))
-            .select(
-                "line_id", "line",
-                reason.alias("reason"),
-                F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("exchange"),
-                F.try_url_decode(F.regexp_extract("path", r"([^/]+)\.csv$", 1)).alias("ticker"),
-                date.alias("date"),
-                price.alias("adj_close"),
-                F.get(fields, 6).try_cast("bigint").alias("volume")))
+    reason = F.when(F.col("date").isNull(), "date").when(~finite, "price").otherwise("ok")
+    return typed.select(
+        "line_id", "line",
+        reason.alias("reason"),
+        F.regexp_extract("path", r"([^/]+)/[^/]+$", 1).alias("exchange"),
+        F.try_url_decode(F.regexp_extract("path", r"([^/]+)\.csv$", 1)).alias("ticker"),
+        "date", "adj_close", "volume")
 
 
 def scan_prices(raw: DataFrame, start: dt.date | None = DEFAULT_START,

@@ -58,7 +58,7 @@ def ingest_posts(spark: SparkSession, landing: str, archive: str, quarantine: st
 def ingest_headlines(spark: SparkSession, landing: str, lexicon: DataFrame, table: str,
                      quarantine: str, checkpoint: str, max_files: int = 1) -> None:
     """Score newly landed valid headline lines into ``table``; rejects go to ``quarantine``."""
-    lex = S.lexicon_map(lexicon)
+    lex = S.word_sets(lexicon)
     if lex is None:
         raise ValueError("word list too large to score a stream with one map literal")
     parsed = H.parse_headline_lines(read_landing(spark, landing, HEADLINE_LINES_SCHEMA, max_files))
