@@ -40,3 +40,14 @@ def sentences(text: Column) -> Column:
     """Sentences of a text: white space collapsed and trimmed, split after ``.``, ``!``, ``?``."""
     cleaned = F.trim(F.regexp_replace(text, WHITESPACE_RUN, " "))
     return F.filter(F.split(cleaned, SENTENCE_BREAK, -1), lambda s: s != "")
+
+
+def split_once(line: Column, sep: str, name: str = "_f") -> Column:
+    """``split(line, sep, -1)`` produced by a one-element generator, as column ``name``.
+
+    A validity filter on fields of the split would otherwise be pushed below
+    the projection by Catalyst and inline the split once per field it reads.
+    Filters cannot move below a generator's output, so every consumer reads
+    the one split.
+    """
+    return F.explode(F.array(F.split(line, sep, -1))).alias(name)

@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.functions.text import split_once
+
 HEADLINE_COLUMNS = ["line_id", "headline_id", "date", "text"]
 
 
 def parse_headline_lines(raw: DataFrame) -> DataFrame:
     """All headline lines with typed fields and a ``reason`` (``ok`` when valid)."""
     extra = [c for c in ("landed_at",) if c in raw.columns]
-    split = raw.select("line_id", *extra, "line", F.split(F.col("line"), "\t", -1).alias("_f"))
+    split = raw.select("line_id", *extra, "line", split_once(F.col("line"), "\t"))
     fields = F.col("_f")
     parts = split.select("line_id", *extra, "line", F.size(fields).alias("_n"),
                          F.get(fields, 0).alias("_f0"), F.get(fields, 1).alias("_f1"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.functions.text import split_once
+
 # Anchored pattern of a well-formed line; group 5 is the text, which may hold
 # ';' and '"' because the match is greedy.
 REPAIR_PATTERN = (
@@ -64,7 +66,7 @@ def parse_post_lines(raw: DataFrame, repair: bool = False) -> DataFrame:
     validity filter and the typed columns share one split per line.
     """
     extra = [c for c in ("path", "landed_at") if c in raw.columns]
-    split = raw.select("line_id", *extra, "line", F.split(F.col("line"), ";", -1).alias("_f"))
+    split = raw.select("line_id", *extra, "line", split_once(F.col("line"), ";"))
     fields = F.col("_f")
     n = F.size(fields)
     f = {i: F.get(fields, i) for i in range(5)}

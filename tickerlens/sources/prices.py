@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.functions.text import split_once
+
 DEFAULT_START = dt.date(2010, 1, 1)
 DEFAULT_END = dt.date(2018, 4, 1)
 
@@ -20,7 +22,7 @@ PRICE_COLUMNS = ["line_id", "exchange", "ticker", "date", "adj_close", "volume"]
 
 def parse_price_lines(raw: DataFrame) -> DataFrame:
     """Non-header price lines with typed fields and a ``reason`` (``ok``, ``date``, ``price``)."""
-    split = raw.select("line_id", "path", "line", F.split(F.col("line"), ",", -1).alias("_f"))
+    split = raw.select("line_id", "path", "line", split_once(F.col("line"), ","))
     fields = F.col("_f")
     parts = split.select("line_id", "path", "line", F.get(fields, 0).alias("_f0"),
                          F.get(fields, 5).alias("_f5"), F.get(fields, 6).alias("_f6"))
