@@ -38,13 +38,27 @@ def test_substring_and_token_tags(spark):
     assert tok == {(1, "ACME"), (2, "ACME"), (4, "ACME"), (4, "BOLT"), (5, "BOLT"), (8, "CORE^A")}
 
 
-def test_chunked_broadcast_gives_same_tags(spark):
-    listings = scan_listings(listing_raw(spark))
-    t = texts(spark, ["ACME and BOLT", "Core Trust", "Bolt, Inc."])
+def test_gram_index_gives_same_tags(spark, sf001):
+    listings = scan_listings(spark.read.parquet(f"{sf001}/listing_lines.parquet"))
+    posts = batch.Inputs(spark, sf001).post_texts
+    kw = M.ticker_keywords(listings)
+    loop = M.tag_substring(posts, kw).select("line_id", "ticker")
+    for gram, limit in ((3, 10_000), (2, 0)):
+        idx = M.tag_substring(posts, kw, max_broadcast=limit, index_from=0, gram=gram)
+        idx = idx.select("line_id", "ticker")
+        assert idx.exceptAll(loop).count() == 0 and loop.exceptAll(idx).count() == 0
+
+
+def test_gram_index_short_keywords(spark):
+    listings = scan_listings(listing_raw(spark, [
+        ("x/tickers/nyse.csv", '"QI","Quillon Industries","a","b"'),
+        ("x/tickers/nyse.csv", '"Z","Zed","a","b"'),
+        ("x/tickers/nyse.csv", '"ACME","Acme Corp","a","b"')]))
+    t = texts(spark, ["QUIQIX up", "Zed and ACMEX", "nothing", "Q", "Acme Corp"])
     kw = M.ticker_keywords(listings)
-    whole = {tuple(r) for r in M.tag_substring(t, kw).select("line_id", "ticker").collect()}
-    parts = {tuple(r) for r in M.tag_substring(t, kw, max_broadcast=1).select("line_id", "ticker").collect()}
-    assert whole == parts and len(whole) == 4
+    loop = {tuple(r) for r in M.tag_substring(t, kw).select("line_id", "ticker").collect()}
+    idx = {tuple(r) for r in M.tag_substring(t, kw, index_from=0).select("line_id", "ticker").collect()}
+    assert loop == idx == {(1, "QI"), (2, "Z"), (2, "ACME"), (5, "ACME")}
 
 
 def test_resolve_statuses(spark):

@@ -4,10 +4,10 @@ Keywords come from the listings (a dimension table bounded by the number of
 listed symbols, not by text volume). Two match rules are offered:
 
 - ``substring``: the text contains a keyword as a case-sensitive substring, so
-  ``QI`` also matches inside ``QUIQIX``. Texts are joined to the keyword table
-  with a broadcast nested-loop join on ``exists(keywords, contains)``; the
-  keyword table is broadcast only after its row count is checked, and a larger
-  table is processed in broadcast chunks of bounded size.
+  ``QI`` also matches inside ``QUIQIX``. A small keyword table (checked by
+  count) is broadcast to a nested-loop join of compiled ``instr`` tests; a
+  large one is matched through an equi-join on 3-character grams confirmed
+  by ``instr``, whose cost grows with text length, not with the keyword count.
 - ``token``: the keyword's words occur consecutively among the text's words.
   This is an equi-join of distinct text words to each keyword's first word,
   confirmed on the space-joined word strings, so it scales with both sides.
@@ -15,8 +15,6 @@ listed symbols, not by text volume). Two match rules are offered:
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +25,10 @@ from tickerlens.sources.watchlist import WATCHLIST_SQL
 
 # Largest keyword table joined as a single broadcast.
 MAX_BROADCAST_KEYWORDS = 20_000
+# From this many tickers on, substring tags use the gram index instead of a nested loop.
+INDEX_FROM_TICKERS = 200
+# Length of the keyword prefixes of the gram index.
+GRAM = 3
 # Word characters of the token rule: Unicode letters and digits, '^', '.', '&'.
 TOKEN_PATTERN = r"[\p{L}\p{N}^.&]+"
 
@@ -61,33 +63,63 @@ def _contains_any(text: Column, kws: Column, width: int) -> Column:
     return cond
 
 
-def tag_substring(texts: DataFrame, keywords: DataFrame,
-                  max_broadcast: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
-    """Rows of ``texts`` joined to every ticker whose keywords occur as substrings.
+def _nested_loop_tags(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Broadcast nested-loop join on the substring test; ``keywords`` must be small."""
+    stats = keywords.agg(F.max(F.size("keywords")).alias("w")).first()
+    width = stats["w"] or 0
+    kw = keywords.select(F.col("ticker").alias("_ticker"), F.col("keywords").alias("_kws"))
+    j = texts.join(F.broadcast(kw), _contains_any(F.col("text"), F.col("_kws"), width), "inner")
+    return j.select(*texts.columns, F.col("_ticker").alias("ticker"))
 
-    ``texts`` needs a ``text`` column; ``keywords`` has ``ticker, keywords``.
-    Output: all text columns, plus ``ticker``. The keyword table is counted
-    first: it is broadcast whole when it has at most ``max_broadcast`` rows,
-    and otherwise in hash chunks of about that size, one join per chunk.
+
+def _gram_index_tags(texts: DataFrame, keywords: DataFrame, gram: int,
+                     max_broadcast: int) -> DataFrame:
+    """Substring tags through an equi-join on the first ``gram`` characters of each keyword.
+
+    Every keyword of ``gram`` or more characters occurs in a text only if its
+    first ``gram`` characters are among the text's distinct ``gram``-grams, so
+    the distinct grams of each text are joined to the keyword prefixes and the
+    candidates confirmed with ``instr``. Shorter keywords (a bounded set of
+    very short symbols) go through the nested-loop test. Work grows with text
+    length rather than with the number of keywords.
     """
-    stats = keywords.agg(F.count("*").alias("n"), F.max(F.size("keywords")).alias("w")).first()
-    n, width = stats["n"], stats["w"] or 0
-    kw = keywords.select(F.col("ticker").alias("_ticker"), F.col("keywords").alias("_kws"))
-    keep = [c for c in texts.columns]
+    kw_rows = keywords.select("ticker", F.explode("keywords").alias("kw"))
+    long_kw = (kw_rows.where(F.length("kw") >= gram)
+               .select("ticker", "kw", F.col("kw").substr(F.lit(1), F.lit(gram)).alias("gram")))
+    short_kw = (kw_rows.where(F.length("kw") < gram).groupBy("ticker")
+                .agg(F.collect_list("kw").alias("keywords")))
+    if long_kw.count() <= max_broadcast:
+        long_kw = F.broadcast(long_kw)
+    # One regex pass yields the gram starting at every position (zero-width look-ahead).
+    grams = F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit(f"(?s)(?=(.{{{gram}}}))"), 1))
+    exploded = texts.select(*texts.columns, F.explode(grams).alias("gram"))
+    hits = (exploded.join(long_kw, "gram")
+            .where(F.instr(F.col("text"), F.col("kw")) > 0)
+            .select(*texts.columns, "ticker"))
+    if short_kw.count() > 0:
+        hits = hits.unionByName(_nested_loop_tags(texts, short_kw))
+    keys = [c for c in texts.columns if c != "text"]
+    return hits.groupBy(*keys, "ticker").agg(F.first("text").alias("text")) \
+        .select(*texts.columns, "ticker")
 
-    def one(part: DataFrame) -> DataFrame:
-        j = texts.join(F.broadcast(part), _contains_any(F.col("text"), F.col("_kws"), width), "inner")
-        return j.select(*keep, F.col("_ticker").alias("ticker"))
 
-    if n <= max_broadcast:
-        return one(kw)
-    chunks = math.ceil(n / max_broadcast)
-    kw = kw.withColumn("_chunk", F.pmod(F.xxhash64("_ticker"), F.lit(chunks)))
-    out = None
-    for c in range(chunks):
-        part = one(kw.where(F.col("_chunk") == c).drop("_chunk"))
-        out = part if out is None else out.unionByName(part)
-    return out
+def tag_substring(texts: DataFrame, keywords: DataFrame,
+                  max_broadcast: int = MAX_BROADCAST_KEYWORDS,
+                  index_from: int = INDEX_FROM_TICKERS, gram: int = GRAM) -> DataFrame:
+    """Rows of ``texts`` joined to every ticker whose keywords occur as substrings.
+
+    ``texts`` needs a ``text`` column and a key (``line_id``, and ``source``
+    when present); ``keywords`` has ``ticker, keywords``. Output: all text
+    columns plus ``ticker``, one row per text and ticker. The keyword table is
+    counted first: up to ``index_from`` tickers it is broadcast to a
+    nested-loop join (a few compiled ``instr`` tests per text); beyond that the
+    gram index is used, whose keyword side is broadcast only up to
+    ``max_broadcast`` rows and shuffled otherwise.
+    """
+    n = keywords.count()
+    if n <= index_from:
+        return _nested_loop_tags(texts, keywords)
+    return _gram_index_tags(texts, keywords, gram, max_broadcast)
 
 
 def text_words(text: Column) -> Column:
