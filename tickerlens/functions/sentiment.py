@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.functions.text import sentences
+from tickerlens.functions.text import WHITE_SPACE_RE2, sentences
 from tickerlens.sources.headlines import VALID_HEADLINES_SQL
 from tickerlens.sources.posts import VALID_POSTS_SQL
 
@@ -119,8 +119,6 @@ def with_sentences(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
             .withColumn(out, F.coalesce(F.col(out), F.array().cast(SENTENCE_TYPE))))
 
 
-# Unicode white space (the White_Space property) as an RE2 class, for DuckDB.
-WHITE_SPACE_RE2 = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
 
 def _sentences_sql(texts_sql: str) -> str:
@@ -171,3 +169,31 @@ POST_SENTIMENT_SQL = _sentiment_sql(VALID_POSTS_SQL, POST_SENTENCE_CLASSES_SQL)
 # Reference SQL: length-weighted sentiment of valid headlines.
 HEADLINE_SENTIMENT_SQL = _sentiment_sql(
     VALID_HEADLINES_SQL, _classes_sql(_sentences_sql(VALID_HEADLINES_SQL)))
+
+
+# Reference SQL: class of the longest sentence of each valid post (earliest on ties, 0 if none).
+DOMINANT_SENTIMENT_SQL = f"""
+WITH c AS ({POST_SENTENCE_CLASSES_SQL}),
+r AS (SELECT line_id, class, row_number() OVER (PARTITION BY line_id ORDER BY n_chars DESC, pos ASC) AS rn
+      FROM c)
+SELECT p.line_id, CAST(coalesce(r.class, 0) AS INTEGER) AS dominant_class
+FROM ({VALID_POSTS_SQL}) p LEFT JOIN r ON r.line_id = p.line_id AND r.rn = 1
+"""
+
+# Reference SQL: the label names of each valid post's weighted sentiment.
+SENTIMENT_LABEL_SQL = f"""
+SELECT line_id, sentiment,
+  CASE WHEN sentiment IS NULL OR sentiment <= 0 THEN 'NOT_UNDERSTOOD'
+       WHEN sentiment < 1.6 THEN 'NEGATIVE' WHEN sentiment <= 2 THEN 'NEUTRAL'
+       WHEN sentiment < 5 THEN 'POSITIVE' ELSE 'NOT_UNDERSTOOD' END AS label
+FROM ({POST_SENTIMENT_SQL})
+"""
+
+# Reference SQL: monthly count and share of valid posts per label.
+TEXT_TONE_DRIFT_SQL = f"""
+WITH l AS (SELECT s.line_id, s.label, p.date FROM ({SENTIMENT_LABEL_SQL}) s
+           JOIN ({VALID_POSTS_SQL}) p ON p.line_id = s.line_id),
+g AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, label, count(*) AS posts
+      FROM l GROUP BY 1, 2)
+SELECT month_start, label, posts, posts / sum(posts) OVER (PARTITION BY month_start) AS share FROM g
+"""

@@ -18,6 +18,8 @@ SENTENCE_BREAK = r"(?<=[.!?]) "
 # Collector's tag rule: the sign and then a run of letters, digits and '_'.
 MENTION_PATTERN = r"@[\p{L}\p{N}_]*"
 HASHTAG_PATTERN = r"#[\p{L}\p{N}_]*"
+# Unicode white space (the White_Space property) as an RE2 class, for the reference SQL.
+WHITE_SPACE_RE2 = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
 
 def normalize_text(text: Column) -> Column:

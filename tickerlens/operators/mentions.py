@@ -239,3 +239,16 @@ SELECT ticker,
   CASE WHEN n = 1 THEN c END AS company
 FROM j
 """
+
+
+# Reference SQL template: the resolution of one requested ticker (``{ticker}``), trimmed.
+RESOLVED_SQL = f"""
+WITH j AS (
+  SELECT count(l.line_id) AS n, min(l.company) AS c
+  FROM ({LISTINGS_SQL}) l WHERE l.ticker = trim('{{ticker}}')
+)
+SELECT trim('{{ticker}}') AS ticker,
+  CASE WHEN n = 0 THEN 'unknown' WHEN n = 1 THEN 'ok' ELSE 'ambiguous' END AS status,
+  CASE WHEN n = 1 THEN c END AS company
+FROM j
+"""

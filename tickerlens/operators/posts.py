@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.operators.ranking import rank_within
+from tickerlens.operators.mentions import KEYWORDS_SQL
 from tickerlens.sources.posts import PARSED_POST_LINES_SQL
 from tickerlens.sources.watchlist import WATCHLIST_SQL
 
@@ -170,3 +171,26 @@ SELECT line_id, username, date, text FROM ({PARSED_POST_LINES_SQL})
 WHERE reason = 'ok' AND lower(username) IN
   (SELECT lower(name) FROM ({WATCHLIST_SQL}) WHERE kind = 'account')
 """
+
+# Reference SQL: every deduplicated post ranked per account, newest first, ties by larger id.
+LATEST_POSTS_SQL = f"""
+SELECT username,
+  CAST(row_number() OVER (PARTITION BY username ORDER BY ts DESC, TRY_CAST(post_id AS DECIMAL(38, 0)) DESC)
+       AS INTEGER) AS rank,
+  post_id, ts
+FROM ({DEDUPE_POSTS_SQL})
+"""
+
+# Reference SQL: per account and year, activity of deduplicated posts and tickers they tag.
+ACCOUNT_ACTIVITY_SQL = f"""
+WITH d AS ({DEDUPE_POSTS_SQL}),
+k AS (SELECT ticker, keywords FROM ({KEYWORDS_SQL}) WHERE listings = 1),
+t AS (SELECT d.username, year(d.date) AS year, k.ticker FROM d JOIN k
+      ON len(list_filter(k.keywords, lambda x: contains(d.text, x))) > 0),
+base AS (SELECT username, CAST(year(date) AS INTEGER) AS year, count(*) AS posts,
+                count(DISTINCT date) AS active_days, CAST(sum(retweets) AS BIGINT) AS retweets,
+                CAST(sum(favorites) AS BIGINT) AS favorites FROM d GROUP BY 1, 2),
+tk AS (SELECT username, CAST(year AS INTEGER) AS year, count(DISTINCT ticker) AS tickers FROM t GROUP BY 1, 2)
+SELECT b.*, coalesce(tk.tickers, 0) AS tickers FROM base b
+LEFT JOIN tk ON tk.username = b.username AND tk.year = b.year
+"""

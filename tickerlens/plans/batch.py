@@ -22,7 +22,11 @@ from tickerlens.sources import headlines as H
 from tickerlens.sources import posts as SP
 from tickerlens.sources import prices as PR
 from tickerlens.sources import timeline as TL
+from tickerlens.operators.mentions import RESOLVED_SQL, TEXTS_SQL
+from tickerlens.sources.headlines import PARSED_HEADLINE_LINES_SQL
 from tickerlens.sources.listings import LISTING_COLUMNS
+from tickerlens.sources.posts import PARSED_POST_LINES_SQL, VALID_POSTS_SQL
+from tickerlens.sources.prices import PARSED_PRICE_LINES_SQL
 
 DEFAULT_TICKER = "QI"
 
@@ -354,3 +358,46 @@ def approx_top_mentioned(spark: SparkSession, data_dir: str, min_share: float =
     share = F.col("n") / F.sum("n").over(Window.partitionBy())
     return counts.withColumn("share_approx", share).where(F.col("share_approx") >= min_share) \
         .select("ticker", "share_approx")
+
+
+# Reference SQL (DuckDB): good and rejected line counts per source and reason.
+REJECT_SUMMARY_SQL = f"""
+SELECT source, reason, count(*) AS lines FROM (
+  SELECT 'post' AS source, reason FROM ({PARSED_POST_LINES_SQL})
+  UNION ALL SELECT 'headline', reason FROM ({PARSED_HEADLINE_LINES_SQL})
+  UNION ALL SELECT 'price', reason FROM ({PARSED_PRICE_LINES_SQL})
+) GROUP BY source, reason
+"""
+
+# Reference SQL: texts mentioning the default ticker or its company, when it resolves to ok.
+MENTIONING_TEXTS_SQL = f"""
+WITH target AS (SELECT ticker, company FROM ({RESOLVED_SQL.format(ticker=DEFAULT_TICKER)}) WHERE status = 'ok')
+SELECT t.source, t.line_id, t.date, t.text FROM ({TEXTS_SQL}) t, target g
+WHERE contains(t.text, g.ticker) OR (g.company <> '' AND contains(t.text, g.company))
+"""
+
+# Reference SQL: the first five mentioning texts per source, in line order.
+PREVIEW_MENTIONS_SQL = f"""
+SELECT source, line_id, date, text FROM (
+  SELECT *, row_number() OVER (PARTITION BY source ORDER BY line_id) AS rn FROM ({MENTIONING_TEXTS_SQL})
+) WHERE rn <= 5
+"""
+
+# Reference SQL: the search with no criteria, which returns every valid post.
+SEARCH_POSTS_SQL = f"""
+SELECT line_id, username, date, text FROM ({VALID_POSTS_SQL})
+"""
+
+# Reference SQL: posts within 15 miles of the first place by name.
+POSTS_NEAR_SQL = f"""
+WITH c AS (SELECT lat AS clat, lon AS clon FROM places WHERE geo = (SELECT min(geo) FROM places)),
+d AS (
+  SELECT p.geo, 2 * 3958.8 * asin(least(1.0, sqrt(
+           pow(sin(radians(p.lat - c.clat) / 2), 2)
+           + cos(radians(c.clat)) * cos(radians(p.lat)) * pow(sin(radians(p.lon - c.clon) / 2), 2))))
+         AS distance_mi
+  FROM places p, c
+)
+SELECT v.line_id, v.geo, d.distance_mi FROM ({VALID_POSTS_SQL}) v JOIN d ON d.geo = v.geo
+WHERE d.distance_mi <= 15.0
+"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickerlens.functions.text import split_once
+from tickerlens.functions.text import WHITE_SPACE_RE2, split_once
 
 # Anchored pattern of a well-formed line; group 5 is the text, which may hold
 # ';' and '"' because the match is greedy.
@@ -167,3 +167,46 @@ FROM ({PARSED_POST_LINES_SQL}) WHERE reason = 'ok'
 POST_REJECTS_SQL = f"""
 SELECT line_id, path, line, reason FROM ({PARSED_POST_LINES_SQL}) WHERE reason <> 'ok'
 """
+
+# Reference SQL: the text of each valid post after joining split tags and collapsing white space.
+NORMALIZED_POSTS_SQL = f"""
+SELECT line_id,
+       regexp_replace(replace(replace(text, '# ', '#'), '@ ', '@'), '{WHITE_SPACE_RE2}', ' ', 'g') AS text
+FROM ({VALID_POSTS_SQL})
+"""
+
+# Reference SQL: mentions and hashtags of each valid post's normalised text, in order.
+POST_ENTITIES_SQL = f"""
+SELECT line_id, regexp_extract_all(text, '@[\\p{{L}}\\p{{N}}_]*') AS mentions,
+       regexp_extract_all(text, '#[\\p{{L}}\\p{{N}}_]*') AS hashtags
+FROM ({NORMALIZED_POSTS_SQL})
+"""
+
+# Reference SQL: posts parsed with texts holding ';' recovered by the anchored pattern.
+REPAIRED_POSTS_SQL = f"""
+WITH m AS (
+  SELECT line_id, line, regexp_matches(line, '{REPAIR_PATTERN}') AS ok, string_split(line, ';') AS a,
+         regexp_extract(line, '{REPAIR_PATTERN}', ['u', 'd', 'r', 'f', 't', 'g', 'm', 'h', 'i', 'p']) AS x
+  FROM post_lines
+), g AS (
+  SELECT line_id,
+    CASE WHEN ok THEN 10 ELSE len(a) END AS n,
+    CASE WHEN ok THEN x.u ELSE a[1] END AS username,
+    CASE WHEN ok THEN x.d ELSE a[2] END AS f_date,
+    CASE WHEN ok THEN x.r ELSE a[3] END AS f_rt,
+    CASE WHEN ok THEN x.f ELSE a[4] END AS f_fav,
+    CASE WHEN ok THEN '"' || x.t || '"' ELSE a[5] END AS f_text,
+    CASE WHEN ok THEN x.g ELSE a[len(a) - 4] END AS geo,
+    CASE WHEN ok THEN '"' || x.i || '"' ELSE a[len(a) - 1] END AS f_id,
+    CASE WHEN ok THEN x.p ELSE a[len(a)] END AS permalink
+  FROM m
+), t AS (SELECT *, try_strptime(f_date, '%Y-%m-%d %H:%M') AS ts FROM g)
+SELECT line_id, username, ts, CAST(ts AS DATE) AS date, TRY_CAST(f_rt AS INTEGER) AS retweets,
+       TRY_CAST(f_fav AS INTEGER) AS favorites, substr(f_text, 2, length(f_text) - 2) AS text, geo,
+       regexp_replace(f_id, '^"|"$', '', 'g') AS post_id, permalink
+FROM t
+WHERE n >= 10 AND length(f_date) = 16 AND ts IS NOT NULL
+  AND regexp_full_match(f_rt, '[0-9]+') AND regexp_full_match(f_fav, '[0-9]+')
+  AND TRY_CAST(f_rt AS INTEGER) IS NOT NULL AND TRY_CAST(f_fav AS INTEGER) IS NOT NULL
+  AND length(f_text) > 2
+"""
