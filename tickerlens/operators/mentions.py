@@ -252,3 +252,14 @@ SELECT trim('{{ticker}}') AS ticker,
   CASE WHEN n = 1 THEN c END AS company
 FROM j
 """
+
+# Reference SQL: whole-word tags, keywords tokenised with the same word rule as texts.
+TAG_MENTIONS_TOKEN_SQL = f"""
+WITH kw AS (SELECT ticker, unnest(keywords) AS k FROM ({KEYWORDS_SQL}) WHERE listings = 1),
+kt AS (SELECT ticker, regexp_extract_all(k, '[\\p{{L}}\\p{{N}}^.&]+') AS w FROM kw),
+kj AS (SELECT ticker, ' ' || array_to_string(w, ' ') || ' ' AS j FROM kt WHERE len(w) > 0),
+t AS (SELECT source, line_id, date,
+             ' ' || array_to_string(regexp_extract_all(text, '[\\p{{L}}\\p{{N}}^.&]+'), ' ') || ' ' AS j
+      FROM ({TEXTS_SQL}))
+SELECT DISTINCT t.source, t.line_id, kj.ticker, t.date FROM t JOIN kj ON contains(t.j, kj.j)
+"""

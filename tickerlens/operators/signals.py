@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions.sentiment import HEADLINE_SENTIMENT_SQL, POST_SENTIMENT_SQL
 from tickerlens.operators.mentions import TAG_MENTIONS_SQL
-from tickerlens.operators.timeseries import CALENDAR_END, CALENDAR_START, next_business_day
+from tickerlens.operators.timeseries import (CALENDAR_END, CALENDAR_START, FILLED_PRICES_SQL,
+                                             RETURN_RATES_SQL, next_business_day)
+from tickerlens.sources.listings import LISTINGS_SQL
 from tickerlens.sources.posts import VALID_POSTS_SQL
 
 
@@ -195,14 +197,19 @@ def attention_spikes(attention: DataFrame, lookback: int = 30, min_z: float = 3.
              .repartition("ticker")
              .groupBy("ticker", "date").agg(F.sum("mentions").alias("mentions")))
     w = Window.partitionBy("ticker").orderBy("date").rowsBetween(-lookback, -1)
-    m = F.col("mentions").cast("double")
+    m = F.col("mentions")
     scored = dense.select("ticker", "date", "mentions",
-                          F.avg(m).over(w).alias("base"), F.stddev_pop(m).over(w).alias("sd"),
-                          F.count("*").over(w).alias("prev"))
-    z = (F.col("mentions") - F.col("base")) / F.col("sd")
-    return (scored.where((F.col("prev") >= lookback) & (F.col("sd") > 0))
-            .withColumn("z", z).where(F.col("z") >= min_z)
-            .select("ticker", "date", "mentions", "base", "z"))
+                          F.count("*").over(w).alias("n"), F.sum(m).over(w).alias("s"),
+                          F.sum(m * m).over(w).alias("q"))
+    # With n previous counts of sum s and square sum q, z = (n*m - s) / sqrt(n*q - s*s);
+    # the test z >= min_z is made on these integers, so it is exact at the threshold.
+    dev = F.col("n") * m - F.col("s")
+    spread = F.col("n") * F.col("q") - F.col("s") * F.col("s")
+    keep = ((F.col("n") >= lookback) & (spread > 0) & (dev >= 0)
+            & ((dev * dev).cast("double") >= F.lit(min_z * min_z) * spread.cast("double")))
+    return (scored.where(keep)
+            .select("ticker", "date", "mentions", (F.col("s") / F.col("n")).alias("base"),
+                    (dev / F.sqrt(spread.cast("double"))).alias("z")))
 
 
 def _pearson(x: Column, y: Column) -> Column:
@@ -290,3 +297,179 @@ SELECT t.ticker, t.source, t.date, count(*) AS n, count(s.sentiment) AS scored,
 FROM ({TAG_MENTIONS_SQL}) t JOIN s ON s.source = t.source AND s.line_id = t.line_id
 GROUP BY t.ticker, t.source, t.date
 """
+
+
+# Reference SQL: tickers listed exactly once, with their sector and industry.
+SINGLE_LISTINGS_SQL = f"""
+SELECT ticker, any_value(sector) AS sector, any_value(industry) AS industry
+FROM ({LISTINGS_SQL}) GROUP BY ticker HAVING count(*) = 1
+"""
+
+# Reference SQL: one row per ticker with prices and business day, with text signals.
+DAILY_SIGNALS_SQL = f"""
+WITH f AS (SELECT *, lag(adj_close) OVER (PARTITION BY ticker ORDER BY day_index) AS prev
+           FROM ({FILLED_PRICES_SQL})),
+r AS (SELECT ticker, date, day_index, adj_close, is_filled,
+             CASE WHEN adj_close IS NULL OR prev IS NULL OR prev = 0 THEN NULL
+                  ELSE adj_close / prev - 1 END AS ret FROM f),
+sent AS (
+  SELECT 'post' AS source, line_id, sentiment FROM ({POST_SENTIMENT_SQL})
+  UNION ALL SELECT 'headline', line_id, sentiment FROM ({HEADLINE_SENTIMENT_SQL})
+),
+tt AS (
+  SELECT t.ticker, t.source, s.sentiment, p.username, p.retweets, p.favorites,
+         CASE isodow(t.date) WHEN 6 THEN t.date + 2 WHEN 7 THEN t.date + 1 ELSE t.date END AS bday
+  FROM ({TAG_MENTIONS_SQL}) t JOIN sent s ON s.source = t.source AND s.line_id = t.line_id
+  LEFT JOIN ({VALID_POSTS_SQL}) p ON t.source = 'post' AND p.line_id = t.line_id
+),
+agg AS (
+  SELECT ticker, bday AS date,
+    count(*) FILTER (WHERE source = 'post') AS post_count,
+    avg(sentiment) FILTER (WHERE source = 'post') AS post_sentiment,
+    count(*) FILTER (WHERE source = 'headline') AS headline_count,
+    avg(sentiment) FILTER (WHERE source = 'headline') AS headline_sentiment,
+    count(DISTINCT username) FILTER (WHERE source = 'post') AS authors,
+    CAST(sum(retweets) FILTER (WHERE source = 'post') AS BIGINT) AS retweets,
+    CAST(sum(favorites) FILTER (WHERE source = 'post') AS BIGINT) AS favorites
+  FROM tt WHERE bday >= DATE '2010-01-04' AND bday <= DATE '2018-03-31' GROUP BY ticker, bday
+)
+SELECT r.ticker, r.date, r.day_index, coalesce(a.post_count, 0) AS post_count, a.post_sentiment,
+       coalesce(a.headline_count, 0) AS headline_count, a.headline_sentiment,
+       coalesce(a.authors, 0) AS authors, coalesce(a.retweets, 0) AS retweets,
+       coalesce(a.favorites, 0) AS favorites, r.adj_close, r.is_filled, r.ret
+FROM r LEFT JOIN agg a ON a.ticker = r.ticker AND a.date = r.date
+"""
+
+
+def _curves_sql(unit: str) -> str:
+    return f"""
+SELECT ticker, CAST(date_trunc('{unit}', date) AS DATE) AS {unit}_start,
+  sum(post_count) AS posts, sum(headline_count) AS headlines,
+  sum(post_count * post_sentiment) / sum(CASE WHEN post_sentiment IS NOT NULL THEN post_count END)
+    AS post_sentiment,
+  arg_max(adj_close, date) FILTER (WHERE adj_close IS NOT NULL) AS last_close,
+  CASE WHEN count(ret) > 0 THEN product(1 + ret) - 1 END AS {unit}_return
+FROM ({DAILY_SIGNALS_SQL}) GROUP BY 1, 2
+"""
+
+
+# Reference SQL: weekly curves per ticker.
+WEEKLY_CURVES_SQL = _curves_sql("week")
+# Reference SQL: monthly curves per ticker.
+MONTHLY_CURVES_SQL = _curves_sql("month")
+
+
+def _pearson_sql(x: str, y: str) -> str:
+    return (f"CASE WHEN count({x}) >= 3 AND var_pop({x}) > 0 AND var_pop({y}) > 0 "
+            f"THEN covar_pop({x}, {y}) / sqrt(var_pop({x}) * var_pop({y})) END")
+
+
+# Reference SQL: per ticker, sentiment against same-day and next-day returns.
+SENTIMENT_RETURN_CORRELATION_SQL = f"""
+WITH d AS (SELECT ticker, post_sentiment AS s, ret,
+                  lead(ret) OVER (PARTITION BY ticker ORDER BY day_index) AS next_ret
+           FROM ({DAILY_SIGNALS_SQL})),
+p AS (SELECT ticker,
+        CASE WHEN s IS NOT NULL AND ret IS NOT NULL THEN s END AS xs,
+        CASE WHEN s IS NOT NULL AND ret IS NOT NULL THEN ret END AS ys,
+        CASE WHEN s IS NOT NULL AND next_ret IS NOT NULL THEN s END AS xn,
+        CASE WHEN s IS NOT NULL AND next_ret IS NOT NULL THEN next_ret END AS yn FROM d)
+SELECT ticker, count(xs) AS n_same, {_pearson_sql('xs', 'ys')} AS corr_same,
+       count(xn) AS n_next, {_pearson_sql('xn', 'yn')} AS corr_next
+FROM p GROUP BY ticker
+"""
+
+# Reference SQL: pooled correlation of sentiment with the return k business days later.
+LEAD_LAG_CORRELATION_SQL = f"""
+WITH d AS (SELECT ticker, day_index, post_sentiment, ret FROM ({DAILY_SIGNALS_SQL})),
+k AS (SELECT CAST(range AS INTEGER) AS lag FROM range(-5, 6)),
+p AS (SELECT k.lag, a.post_sentiment AS x, b.ret AS y
+      FROM d a CROSS JOIN k JOIN d b ON b.ticker = a.ticker AND b.day_index = a.day_index + k.lag
+      WHERE a.post_sentiment IS NOT NULL AND b.ret IS NOT NULL)
+SELECT lag, count(*) AS pairs, {_pearson_sql('x', 'y')} AS corr FROM p GROUP BY lag
+"""
+
+# Reference SQL: per ticker and year, whether there is enough text.
+COVERAGE_GATE_SQL = f"""
+WITH y AS (
+  SELECT ticker, year(date) AS year,
+         count(*) FILTER (WHERE source = 'post' AND n > 0) AS post_days,
+         coalesce(sum(n) FILTER (WHERE source = 'post'), 0) AS posts,
+         coalesce(sum(n) FILTER (WHERE source = 'headline'), 0) AS headlines
+  FROM ({DAILY_SENTIMENT_SQL}) GROUP BY 1, 2
+), r AS (
+  SELECT ticker, CAST(year AS INTEGER) AS year, post_days,
+         CASE WHEN post_days > 0 THEN posts / post_days END AS posts_per_day,
+         headlines / CASE WHEN (year % 4 = 0 AND year % 100 <> 0) OR year % 400 = 0 THEN 366 ELSE 365 END
+           AS news_per_day
+  FROM y
+)
+SELECT *, coalesce(posts_per_day >= 5, false) AND post_days >= 100 AND coalesce(news_per_day >= 0.5, false)
+          AS passes
+FROM r
+"""
+
+# Reference SQL: daily posts, sentiment and authors per sector and per industry.
+SECTOR_SIGNALS_SQL = f"""
+WITH t AS (SELECT line_id, ticker, date FROM ({TAG_MENTIONS_SQL}) WHERE source = 'post'),
+l AS ({SINGLE_LISTINGS_SQL}),
+g AS (
+  SELECT 'sector' AS level, l.sector AS grp, t.line_id, t.date FROM t JOIN l ON l.ticker = t.ticker
+  WHERE l.sector IS NOT NULL
+  UNION
+  SELECT 'industry', l.industry, t.line_id, t.date FROM t JOIN l ON l.ticker = t.ticker
+  WHERE l.industry IS NOT NULL
+)
+SELECT g.level, g.grp, g.date, count(*) AS posts, avg(s.sentiment) AS mean_sentiment,
+       count(DISTINCT p.username) AS authors
+FROM g JOIN ({POST_SENTIMENT_SQL}) s ON s.line_id = g.line_id JOIN ({VALID_POSTS_SQL}) p ON p.line_id = g.line_id
+GROUP BY 1, 2, 3
+"""
+
+# Reference SQL: equal-weighted daily return per sector.
+SECTOR_RETURNS_SQL = f"""
+SELECT l.sector, r.date, count(*) AS tickers, avg(r.ret) AS mean_ret
+FROM ({RETURN_RATES_SQL}) r JOIN ({SINGLE_LISTINGS_SQL}) l ON l.ticker = r.ticker
+WHERE r.ret IS NOT NULL AND l.sector IS NOT NULL GROUP BY 1, 2
+"""
+
+# Reference SQL: the ten most mentioned tickers over the seven days up to 2018-03-31.
+SPOTLIGHT_SQL = f"""
+WITH t AS (SELECT ticker, CAST(sum(mentions) AS BIGINT) AS mentions FROM ({DAILY_ATTENTION_SQL})
+           WHERE date > DATE '2018-03-31' - 7 AND date <= DATE '2018-03-31' GROUP BY ticker)
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, ticker) AS INTEGER) AS rank, ticker, mentions
+FROM t ORDER BY mentions DESC, ticker LIMIT 10
+"""
+
+# Reference SQL: the ten industries with most distinct tagged posts over the same days.
+INDUSTRY_SPOTLIGHT_SQL = f"""
+WITH t AS (
+  SELECT l.industry, count(DISTINCT g.line_id) AS mentions
+  FROM ({TAG_MENTIONS_SQL}) g JOIN ({SINGLE_LISTINGS_SQL}) l ON l.ticker = g.ticker
+  WHERE g.source = 'post' AND l.industry IS NOT NULL
+    AND g.date > DATE '2018-03-31' - 7 AND g.date <= DATE '2018-03-31'
+  GROUP BY l.industry
+)
+SELECT CAST(row_number() OVER (ORDER BY mentions DESC, industry) AS INTEGER) AS rank, industry, mentions
+FROM t ORDER BY mentions DESC, industry LIMIT 10
+"""
+
+# Reference SQL: days whose mentions are at least three deviations above the previous 30 days.
+ATTENTION_SPIKES_SQL = f"""
+WITH a AS ({DAILY_ATTENTION_SQL}),
+s AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM a GROUP BY ticker),
+g AS (SELECT ticker, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM s),
+d AS (SELECT g.ticker, g.date, coalesce(a.mentions, 0) AS mentions FROM g
+      LEFT JOIN a ON a.ticker = g.ticker AND a.date = g.date),
+w AS (SELECT *, count(*) OVER p AS n, sum(mentions) OVER p AS s, sum(mentions * mentions) OVER p AS q
+      FROM d WINDOW p AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 30 PRECEDING AND 1 PRECEDING))
+SELECT ticker, date, mentions, s / n AS base, (n * mentions - s) / sqrt(n * q - s * s) AS z
+FROM w WHERE n >= 30 AND n * q - s * s > 0 AND n * mentions - s >= 0
+  AND (n * mentions - s) * (n * mentions - s) >= 9 * (n * q - s * s)
+"""
+
+# Reference SQL: tickers holding at least 1% of all tags, with their exact share.
+TOP_MENTIONED_SQL = f"""
+WITH c AS (SELECT ticker, count(*) AS n FROM ({TAG_MENTIONS_SQL}) GROUP BY ticker)
+SELECT ticker, n / sum(n) OVER () AS share_approx FROM c QUALIFY n / sum(n) OVER () >= 0.01
+"""

@@ -17,7 +17,15 @@ from tickerlens.operators import mentions as M
 from tickerlens.operators import posts as P
 from tickerlens.operators import signals as G
 from tickerlens.operators import timeseries as T
+from tickerlens.functions.sentiment import HEADLINE_SENTIMENT_SQL, POST_SENTIMENT_SQL
+from tickerlens.operators.mentions import RESOLVED_SQL
+from tickerlens.operators.posts import DEDUPE_POSTS_SQL
+from tickerlens.operators.signals import DAILY_SIGNALS_SQL
 from tickerlens.plans.batch import signal_frame
+from tickerlens.sources.headlines import VALID_HEADLINES_SQL
+from tickerlens.sources.listings import LISTINGS_SQL
+from tickerlens.sources.posts import VALID_POSTS_SQL
+from tickerlens.sources.prices import VALID_PRICES_SQL
 from tickerlens.plans.inputs import Inputs
 from tickerlens.session import job_folder
 from tickerlens.sources import headlines as H
@@ -294,3 +302,54 @@ def upsert_price_history(spark: SparkSession, data_dir: str, cutoff: dt.date = d
     merge_prices(spark, f"{out}/store", rows, f"{out}/staging-1")
     merge_prices(spark, f"{out}/store", rows, f"{out}/staging-2")
     return spark.read.parquet(f"{out}/store").select("ticker", "date", "adj_close", "volume", "line_id")
+
+
+# Reference SQL (DuckDB): the result of the daily signal table job.
+SIGNAL_TABLE_SQL = f"""
+SELECT ticker, date, post_count, post_sentiment, headline_count, headline_sentiment, authors,
+       retweets, favorites, adj_close, is_filled, ret
+FROM ({DAILY_SIGNALS_SQL})
+"""
+
+# Reference SQL: the post archive after the merges, equal to one-shot deduplication.
+POST_ARCHIVE_SQL = f"""
+SELECT post_id, line_id, retweets, favorites, text FROM ({DEDUPE_POSTS_SQL})
+"""
+
+# Reference SQL: the price store after the merges, the latest line per ticker and date.
+PRICE_STORE_SQL = f"""
+SELECT ticker, date, adj_close, volume, line_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY line_id DESC) AS rn
+  FROM ({VALID_PRICES_SQL})
+) WHERE rn = 1
+"""
+
+# Reference SQL: saved or failed status of each listed (exchange, ticker).
+PRICE_ARCHIVE_SQL = f"""
+WITH s AS (SELECT ticker, count(*) AS n, min(date) AS first_date, max(date) AS last_date
+           FROM ({VALID_PRICES_SQL}) GROUP BY ticker),
+l AS (SELECT DISTINCT exchange, ticker FROM ({LISTINGS_SQL}))
+SELECT l.exchange, l.ticker, CASE WHEN s.n IS NULL THEN 'failed' ELSE 'saved' END AS status,
+       coalesce(s.n, 0) AS rows, s.first_date, s.last_date
+FROM l LEFT JOIN s ON s.ticker = l.ticker
+"""
+
+# Reference SQL: the exported posts read back, which equal the valid posts' fields.
+POST_EXPORT_SQL = f"""
+SELECT username, ts, retweets, favorites, text, geo, post_id, permalink FROM ({VALID_POSTS_SQL})
+"""
+
+# Reference SQL: the report for the default ticker.
+TICKER_REPORT_SQL = f"""
+WITH target AS (SELECT ticker, company FROM ({RESOLVED_SQL.format(ticker="QI")}) WHERE status = 'ok'),
+t AS (
+  SELECT 'post' AS source, line_id, date, retweets, favorites, text FROM ({VALID_POSTS_SQL})
+  UNION ALL
+  SELECT 'headline', line_id, date, CAST(NULL AS INTEGER), CAST(NULL AS INTEGER), text FROM ({VALID_HEADLINES_SQL})
+),
+s AS (SELECT 'post' AS source, line_id, sentiment FROM ({POST_SENTIMENT_SQL})
+      UNION ALL SELECT 'headline', line_id, sentiment FROM ({HEADLINE_SENTIMENT_SQL}))
+SELECT t.source, t.line_id, t.date, t.retweets, t.favorites, s.sentiment, t.text
+FROM t JOIN s ON s.source = t.source AND s.line_id = t.line_id, target g
+WHERE contains(t.text, g.ticker) OR (g.company <> '' AND contains(t.text, g.company))
+"""

@@ -18,6 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.functions.text import WHITE_SPACE_RE2
+
 # Ship this module's parser with the task, so Python workers need no install
 # of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -215,3 +217,14 @@ def post_fields(extracted: DataFrame, host: str = "https://posts.example") -> Da
     """Integer counts without thousands commas, UTC time, link, joined URLs and long date."""
     typed = typed_fields(host)
     return extracted.select("page_id", "post_id", *[c.alias(n) for n, c in typed.items()])
+
+
+# Reference SQL (DuckDB): decoded pages whose items_html is not blank.
+TIMELINE_PAGES_SQL = f"""
+WITH j AS (
+  SELECT page_id, account, fetched_at, json_extract_string(body, '$.items_html') AS items_html,
+         json_extract_string(body, '$.min_position') AS min_position
+  FROM timeline_pages WHERE json_valid(body)
+)
+SELECT * FROM j WHERE length(regexp_replace(items_html, '{WHITE_SPACE_RE2}', '', 'g')) > 0
+"""
