@@ -146,3 +146,16 @@ def test_scan_watchlist_cleans_names(spark):
                                 "line_id BIGINT, path STRING, line STRING")
     got = [(r.kind, r.name) for r in scan_watchlist(raw).orderBy("line_id").collect()]
     assert got == [("account", "Alpha"), ("symbol", "BOLT"), ("symbol", "acme")]
+
+
+def test_line_files_feed_the_readers(spark, tmp_path):
+    from tickerlens.sources.files import read_line_files
+    folder = tmp_path / "twitter"
+    folder.mkdir()
+    (folder / "alpha.csv").write_text("\n".join(POST_LINES[:4]) + "\n", encoding="utf-8")
+    lines = read_line_files(spark, str(folder / "*.csv"), root=str(tmp_path))
+    assert [r.path for r in lines.collect()] == ["twitter/alpha.csv"] * 4
+    ids = [r.line_id for r in lines.orderBy("line_id").collect()]
+    assert len(set(ids)) == 4
+    got = scan_posts(lines).orderBy("line_id").collect()
+    assert [r.text for r in got] == ["ACME is great. Bad day!", "Acme Corp looks poor @alpha #sell", "good da"]

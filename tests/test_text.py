@@ -69,3 +69,15 @@ def test_normalize_and_entities(spark):
     assert row.n == "Go #ZORB and @bob now ! #café a@b.com #@"
     assert row.m == ["@bob", "@b", "@"]
     assert row.h == ["#ZORB", "#café", "#"]
+
+
+def test_supplied_scorer_replaces_word_list(spark):
+    df = spark.createDataFrame([(1, "Up big! Down."), (2, "")], "line_id BIGINT, text STRING")
+
+    def factory():
+        return lambda sentence: 4 if "Up" in sentence else 0
+
+    rows = {r.line_id: r for r in S.with_scorer_sentences(df, factory)
+            .select("line_id", "sentences", S.weighted_sentiment(F.col("sentences")).alias("w")).collect()}
+    assert [(s.sentence, s.n_chars, s["class"]) for s in rows[1].sentences] == [("Up big!", 7, 4), ("Down.", 5, 0)]
+    assert rows[1].w == pytest.approx(28 / 12) and rows[2].w is None

@@ -13,6 +13,9 @@ them to the list.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -197,3 +200,26 @@ g AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month_start, label, coun
       FROM l GROUP BY 1, 2)
 SELECT month_start, label, posts, posts / sum(posts) OVER (PARTITION BY month_start) AS share FROM g
 """
+
+
+def with_scorer_sentences(texts: DataFrame, scorer, text_col: str = "text",
+                          out: str = "sentences") -> DataFrame:
+    """Sentences scored by a caller-supplied model instead of the word list.
+
+    ``scorer`` is a zero-argument factory returning a function from a
+    sentence to a class 0..4. It runs in an iterator pandas UDF, so the model
+    is built once per task and applied to Arrow batches of sentence arrays;
+    the splitting, lengths and weighting stay built-in expressions.
+    """
+    @F.pandas_udf("array<int>")
+    def classes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = scorer()
+        for batch in batches:
+            yield batch.apply(lambda arr: [int(model(x)) for x in arr])
+
+    with_classes = (texts.withColumn("_s", sentences(F.col(text_col)))
+                    .withColumn("_c", classes(F.col("_s"))))
+    scored = F.transform(F.col("_s"), lambda s, i: F.struct(
+        i.alias("pos"), s.alias("sentence"), F.length(s).alias("n_chars"),
+        F.get(F.col("_c"), i).alias("class")))
+    return with_classes.withColumn(out, scored).drop("_s", "_c")

@@ -14,17 +14,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlens.session import checkpoint_root
+
 
 def rank_within(df: DataFrame, group: list[str], order: list[Column], out: str = "rank",
                 partitions: int | None = None) -> DataFrame:
     """Add a 1-based row number per ``group`` in the total ``order`` (ties must not occur)."""
     spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group]
-    ordered = (df.repartitionByRange(n, *keys, *order)
+    ordered = ((df.repartitionByRange(partitions, *keys, *order) if partitions
+                else df.repartitionByRange(*keys, *order))
                .sortWithinPartitions(*keys, *order)
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_seq", F.monotonically_increasing_id()))
+    checkpoint_root(spark)
     ordered = ordered.checkpoint()
     pieces = (ordered.groupBy("_part", *group)
               .agg(F.min("_seq").alias("_first"), F.count("*").alias("_n")))
