@@ -73,3 +73,11 @@ def test_price_archive_statuses(spark, sf0001, tmp_path):
 def test_timeline_archive_one_row_per_post(spark, sf0001, tmp_path):
     archive = jobs.timeline_archive(spark, sf0001, output=str(tmp_path / "t"))
     assert archive.count() == archive.select("post_id").distinct().count() > 0
+
+
+def test_series_count_from_signals_equals_aligned_count(spark, sf0001, tmp_path):
+    out = str(tmp_path / "s2")
+    jobs.daily_signal_table(spark, sf0001, output=out)
+    written = spark.read.parquet(f"{out}/series_count").first()
+    direct = batch.series_count(spark, sf0001).first()
+    assert tuple(written) == tuple(direct)

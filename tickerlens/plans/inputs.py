@@ -24,6 +24,9 @@ from tickerlens.sources.prices import scan_prices
 from tickerlens.sources.watchlist import scan_watchlist
 
 
+LINE_TABLES = ("post_lines", "headline_lines", "price_lines", "timeline_pages")
+
+
 class Inputs:
     """Lazy derived tables of the raw tables in ``data_dir``."""
 
@@ -32,7 +35,11 @@ class Inputs:
         self.data_dir = data_dir
 
     def raw(self, name: str) -> DataFrame:
-        return tables.load(self.spark, self.data_dir, name)
+        """A raw table; the line and page tables are spread over the cores when stored in few splits."""
+        df = tables.load(self.spark, self.data_dir, name)
+        if name in LINE_TABLES:
+            df = tables.spread(df)
+        return df
 
     @cached_property
     def posts(self) -> DataFrame:

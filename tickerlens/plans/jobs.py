@@ -85,10 +85,22 @@ def daily_signal_table(spark: SparkSession, data_dir: str, output: str | None =
     """
     out = output or job_folder(spark, "daily_signal_table")
     inp = StagedInputs(spark, data_dir, f"{out}/staged")
-    T.series_count(inp.aligned).write.mode("overwrite").parquet(f"{out}/series_count")
     table = signal_frame(inp).select(*G.SIGNAL_COLUMNS)
     sinks.write_results(table, f"{out}/signals")
-    return spark.read.parquet(f"{out}/signals").select(*G.SIGNAL_COLUMNS)
+    written = spark.read.parquet(f"{out}/signals")
+    series_count_of(written).write.mode("overwrite").parquet(f"{out}/series_count")
+    return written.select(*G.SIGNAL_COLUMNS)
+
+
+def series_count_of(signals: DataFrame) -> DataFrame:
+    """Series, points, observed and missing points, read off a written signal table.
+
+    A day was observed exactly when it has a price that was not filled, so
+    the counts equal those of the aligned series without recomputing them.
+    """
+    observed = F.col("adj_close").isNotNull() & ~F.col("is_filled")
+    return signals.agg(F.count_distinct("ticker").alias("series"), F.count("*").alias("points"),
+                       F.count_if(observed).alias("observed"), F.count_if(~observed).alias("missing"))
 
 
 class TickerNotResolved(ValueError):

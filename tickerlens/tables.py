@@ -8,3 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when it has fewer input splits than cores.
+
+    Line tables feed per-row parsing, tagging and scoring. A large input has
+    many splits and is left as it is (no shuffle); a table stored in a few
+    row groups would otherwise keep most cores idle through all that work.
+    Since it has fewer splits than cores, the shuffle moves little data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
