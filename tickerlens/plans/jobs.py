@@ -37,7 +37,8 @@ from tickerlens.sources import timeline as TL
 
 def _stage(parsed: DataFrame, path: str) -> None:
     """Write every parsed line once, partitioned by ``reason``; valid rows live under ``reason=ok``."""
-    parsed.write.mode("overwrite").partitionBy("reason").parquet(path)
+    (parsed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("reason").parquet(path))
 
 
 class StagedInputs(Inputs):
