@@ -59,3 +59,29 @@ def test_fill_keeps_observed_and_returns_compound(spark, sf001):
         ends = {r.day_index: r.adj_close for r in filled.where(
             (F.col("ticker") == one.ticker) & F.col("day_index").isin(one.a - 1, one.b)).collect()}
         assert pytest.approx(ends[one.b] / ends[one.a - 1], rel=1e-9) == float(__import__("math").exp(one.lg))
+
+
+def test_price_gaps_against_brute_force(spark):
+    prices = scan_prices(price_raw(spark))
+    aligned = T.align_to_calendar(prices, START, END)
+    got = sorted((r.ticker, r.gap_start.day, r.gap_end.day, r.days, r.kind)
+                 for r in T.price_gaps(aligned).collect())
+    rows = sorted((r.ticker, r.day_index, r.date.day, r.adj_close) for r in aligned.collect())
+    want = []
+    for t in sorted({r[0] for r in rows}):
+        series = [r for r in rows if r[0] == t]
+        obs = [r[1] for r in series if r[3] is not None]
+        run = []
+        for r in series + [(t, None, None, 0.0)]:
+            if r[3] is None:
+                run.append(r)
+                continue
+            if run:
+                i0, i1 = run[0][1], run[-1][1]
+                kind = ("unobserved" if not obs else "leading" if i1 < min(obs)
+                        else "trailing" if i0 > max(obs) else "interior")
+                want.append((t, run[0][2], run[-1][2], len(run), kind))
+                run = []
+    assert got == sorted(want)
+    assert ("ACME", 1, 1, 1, "leading") in got and ("ACME", 3, 3, 1, "interior") in got
+    assert ("CORE^A", 1, 10, 8, "unobserved") not in got

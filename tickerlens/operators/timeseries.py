@@ -118,6 +118,36 @@ def direction_label(filled: DataFrame, horizon: int = 1) -> DataFrame:
     return with_direction_label(filled, horizon).select("ticker", "date", "label")
 
 
+def price_gaps(aligned: DataFrame) -> DataFrame:
+    """Runs of consecutive calendar days without a price, per ticker.
+
+    ``kind`` is ``interior`` for runs between two observations (the days that
+    ``fill_linear`` interpolates), ``leading`` or ``trailing`` before the first
+    or after the last observation, and ``unobserved`` when the ticker has no
+    price on the calendar at all. Runs are found with the gaps-and-islands
+    rule (day index minus row number within the missing days is constant
+    along a run); all windows stay within one ticker's calendar.
+    """
+    missing = F.col("adj_close").isNull()
+    per_ticker = Window.partitionBy("ticker")
+    first_obs = F.min(F.when(~missing, F.col("day_index"))).over(per_ticker)
+    last_obs = F.max(F.when(~missing, F.col("day_index"))).over(per_ticker)
+    run = F.col("day_index") - F.row_number().over(Window.partitionBy("ticker").orderBy("day_index"))
+    marked = (aligned.select("ticker", "date", "day_index", "adj_close",
+                             first_obs.alias("_first"), last_obs.alias("_last"))
+              .where(missing).withColumn("_run", run))
+    runs = (marked.groupBy("ticker", "_run")
+            .agg(F.min("date").alias("gap_start"), F.max("date").alias("gap_end"),
+                 F.count("*").alias("days"), F.min("day_index").alias("_i0"),
+                 F.max("day_index").alias("_i1"), F.first("_first").alias("_first"),
+                 F.first("_last").alias("_last")))
+    kind = (F.when(F.col("_first").isNull(), "unobserved")
+            .when(F.col("_i1") < F.col("_first"), "leading")
+            .when(F.col("_i0") > F.col("_last"), "trailing")
+            .otherwise("interior"))
+    return runs.select("ticker", "gap_start", "gap_end", "days", kind.alias("kind"))
+
+
 def series_count(aligned: DataFrame) -> DataFrame:
     """Distinct series, all points, observed and missing points, in one row."""
     return aligned.agg(
@@ -188,3 +218,20 @@ SELECT count(DISTINCT ticker) AS series, count(*) AS points, count(adj_close) AS
        count(*) FILTER (WHERE adj_close IS NULL) AS missing
 FROM ({ALIGNED_PRICES_SQL})
 """
+
+# Reference SQL: runs of missing calendar days per ticker and their kind.
+PRICE_GAPS_SQL = f"""
+WITH a AS ({ALIGNED_PRICES_SQL}),
+b AS (SELECT *, min(CASE WHEN adj_close IS NOT NULL THEN day_index END) OVER (PARTITION BY ticker) AS f,
+                max(CASE WHEN adj_close IS NOT NULL THEN day_index END) OVER (PARTITION BY ticker) AS l
+      FROM a),
+m AS (SELECT *, day_index - row_number() OVER (PARTITION BY ticker ORDER BY day_index) AS run
+      FROM b WHERE adj_close IS NULL),
+r AS (SELECT ticker, run, min(date) AS gap_start, max(date) AS gap_end, count(*) AS days,
+             min(day_index) AS i0, max(day_index) AS i1, any_value(f) AS f, any_value(l) AS l
+      FROM m GROUP BY ticker, run)
+SELECT ticker, gap_start, gap_end, days,
+  CASE WHEN f IS NULL THEN 'unobserved' WHEN i1 < f THEN 'leading' WHEN i0 > l THEN 'trailing'
+       ELSE 'interior' END AS kind
+FROM r
+"""

@@ -202,6 +202,11 @@ def series_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.series_count(Inputs(spark, data_dir).aligned)
 
 
+def price_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of business days without a price, per ticker, and whether filling covers them."""
+    return T.price_gaps(Inputs(spark, data_dir).aligned)
+
+
 def sector_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return G.sector_returns(T.return_rates(inp.filled), inp.singles)

@@ -16,7 +16,6 @@ from tickerlens.functions.text import hashtags, mentions, normalize_text
 from tickerlens.operators import mentions as M
 from tickerlens.operators import posts as P
 from tickerlens.operators import signals as G
-from tickerlens.operators import timeseries as T
 from tickerlens.functions.sentiment import HEADLINE_SENTIMENT_SQL, POST_SENTIMENT_SQL
 from tickerlens.operators.mentions import RESOLVED_SQL
 from tickerlens.operators.posts import DEDUPE_POSTS_SQL
