@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.plans import learning as L
 
+# Texts made up for the test, with their weak label and tokens.
 LABEL_CASES = [
     ("So HAPPY today", 1, ["so", "", "today"]),
     ("happy but sad", 0, ["", "but"]),

@@ -15,6 +15,7 @@ D = dt.date(2018, 1, 2)
 
 
 def texts(spark, items):
+    """Posts made up for the test, one per item, all on one date."""
     rows = [("post", i + 1, D, t) for i, t in enumerate(items)]
     return spark.createDataFrame(rows, "source STRING, line_id BIGINT, date DATE, text STRING")
 

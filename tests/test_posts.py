@@ -40,6 +40,7 @@ def test_latest_posts_with_limit(spark, sf001):
 
 
 def test_dedupe_keeps_latest_landed_copy(spark):
+    # Copies of two posts made up for the test.
     rows = [("p1", 1, dt.datetime(2018, 5, 1), 1), ("p1", 2, dt.datetime(2018, 5, 3), 5),
             ("p1", 3, dt.datetime(2018, 5, 3), 7), ("p2", 4, dt.datetime(2018, 5, 1), 0)]
     df = spark.createDataFrame(rows, "post_id STRING, line_id BIGINT, landed_at TIMESTAMP, retweets INT")
@@ -57,6 +58,7 @@ def test_search_terms_and_dates(spark, sf001):
 
 
 def test_posts_near_uses_great_circle_distance(spark):
+    # Places and posts made up for the test.
     places = spark.createDataFrame([("A", 0.0, 0.0), ("B", 0.0, 0.2), ("C", 10.0, 10.0)],
                                    "geo STRING, lat DOUBLE, lon DOUBLE")
     posts = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C"), (4, "b"), (5, "")], "line_id BIGINT, geo STRING")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickerlens.functions import sentiment as S
 from tickerlens.functions import text as X
 
+# A small word list and texts made up for the test.
 TEST_LEXICON = [("good", 1), ("great", 1), ("strong", 1), ("happy", 1),
                 ("bad", -1), ("weak", -1), ("poor", -1), ("sad", -1)]
 
