@@ -79,3 +79,21 @@ def test_direction_model_learns_planted_signal(spark, tmp_path):
     assert train.where(F.col("label_date") >= "2016-01-01").count() == 0
     val = L.split_metrics(model, "validation", valid).first()
     assert val.accuracy > 0.9 and val.auc > 0.9
+
+
+def test_text_training_reports_rejects_and_saves_model(spark, sf0001, tmp_path):
+    import os
+    out = str(tmp_path / "tc")
+    metrics = L.text_classifier_training(spark, sf0001, output=out)
+    assert {(r.split, r.label) for r in metrics.collect()} <= {("train", 0), ("train", 1),
+                                                              ("validation", 0), ("validation", 1)}
+    counts = spark.read.parquet(f"{out}/rejected_count").collect()
+    raw = spark.read.parquet(f"{sf0001}/post_lines.parquet").count()
+    valid = L.Inputs(spark, sf0001).posts.count()
+    assert sum(r.lines for r in counts) == raw - valid
+    assert spark.read.parquet(f"{out}/rejected_sample").count() == min(10, raw - valid)
+    assert os.path.isdir(f"{out}/model")
+    train = metrics.where("split = 'train'").collect()
+    total = sum(r.total for r in train)
+    majority = max(r.total for r in train) / total
+    assert sum(r.correct for r in train) / total > majority
