@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.operators.ranking import rank_within
+from tickerlens.functions.sentiment import POST_SENTIMENT_SQL
 from tickerlens.operators.mentions import KEYWORDS_SQL
 from tickerlens.sources.posts import PARSED_POST_LINES_SQL
 from tickerlens.sources.watchlist import WATCHLIST_SQL
@@ -126,6 +127,22 @@ def sample_posts(posts: DataFrame, fraction: float = 0.01, seed: str = "sample")
     return posts.where(hash_fraction("line_id", seed) < fraction)
 
 
+def account_sentiment(scored: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per username and month: posts, their mean sentiment, and distinct tickers tagged.
+
+    ``scored``: deduplicated posts with ``sentiment``; ``tags``: their tags
+    with ``username`` and ``date``. Both sides are aggregated map-side
+    before they are joined on the small (username, month) key.
+    """
+    month = F.trunc(F.col("date"), "month").alias("month_start")
+    base = (scored.groupBy("username", month)
+            .agg(F.count("*").alias("posts"), F.avg("sentiment").alias("mean_sentiment")))
+    tickers = (tags.groupBy("username", month)
+               .agg(F.count_distinct("ticker").alias("tickers")))
+    return (base.join(tickers, ["username", "month_start"], "left")
+            .withColumn("tickers", F.coalesce("tickers", F.lit(0).cast("bigint"))))
+
+
 def account_activity(deduped: DataFrame, tags: DataFrame) -> DataFrame:
     """Per username and year: posts, active days, engagement and distinct tickers tagged."""
     year = F.year("date").cast("int")
@@ -194,3 +211,18 @@ tk AS (SELECT username, CAST(year AS INTEGER) AS year, count(DISTINCT ticker) AS
 SELECT b.*, coalesce(tk.tickers, 0) AS tickers FROM base b
 LEFT JOIN tk ON tk.username = b.username AND tk.year = b.year
 """
+
+# Reference SQL: per account and month, deduplicated posts, mean sentiment and tickers tagged.
+ACCOUNT_SENTIMENT_SQL = f"""
+WITH d AS ({DEDUPE_POSTS_SQL}),
+s AS ({POST_SENTIMENT_SQL}),
+k AS (SELECT ticker, keywords FROM ({KEYWORDS_SQL}) WHERE listings = 1),
+t AS (SELECT d.username, CAST(date_trunc('month', d.date) AS DATE) AS month_start, k.ticker FROM d JOIN k
+      ON len(list_filter(k.keywords, lambda x: contains(d.text, x))) > 0),
+base AS (SELECT d.username, CAST(date_trunc('month', d.date) AS DATE) AS month_start, count(*) AS posts,
+                avg(s.sentiment) AS mean_sentiment
+         FROM d JOIN s ON s.line_id = d.line_id GROUP BY 1, 2),
+tk AS (SELECT username, month_start, count(DISTINCT ticker) AS tickers FROM t GROUP BY 1, 2)
+SELECT b.*, coalesce(tk.tickers, 0) AS tickers FROM base b
+LEFT JOIN tk ON tk.username = b.username AND tk.month_start = b.month_start
+"""

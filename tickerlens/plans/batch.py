@@ -342,6 +342,16 @@ def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.account_activity(deduped, tags)
 
 
+def account_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly tone and ticker mix of each account's deduplicated posts."""
+    inp = Inputs(spark, data_dir)
+    deduped = _deduped_full(inp)
+    scored = inp.score(deduped).drop("sentences")
+    texts = deduped.select(F.lit("post").alias("source"), "line_id", "date", "text", "username")
+    tags = M.tag_substring(texts, M.ticker_keywords(inp.listings))
+    return P.account_sentiment(scored, tags)
+
+
 # ---------------------------------------------------------------- approximate answers
 
 def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:
