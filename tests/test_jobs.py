@@ -81,3 +81,19 @@ def test_series_count_from_signals_equals_aligned_count(spark, sf0001, tmp_path)
     written = spark.read.parquet(f"{out}/series_count").first()
     direct = batch.series_count(spark, sf0001).first()
     assert tuple(written) == tuple(direct)
+
+
+def test_price_store_keeps_one_row_per_ticker_date_across_exchanges(spark, tmp_path):
+    from tests.test_sources import price_raw
+    # The same symbol filed under two exchange folders, made up for the test.
+    lines = [("stock_dataset/nyse/ACME.csv", "2018-01-02,1,1,1,1,100.0,1"),
+             ("stock_dataset/amex/ACME.csv", "2018-01-02,1,1,1,1,101.0,2"),
+             ("stock_dataset/nyse/ACME.csv", "2018-01-03,1,1,1,1,102.0,3")]
+    from tickerlens.sources.prices import scan_prices
+    prices = scan_prices(price_raw(spark, lines)).select(*jobs.STORE_FIELDS)
+    store = str(tmp_path / "store")
+    jobs.sinks.write_prices(prices.where("line_id = 1"), store)
+    jobs.merge_prices(spark, store, prices, str(tmp_path / "s1"))
+    jobs.merge_prices(spark, store, prices, str(tmp_path / "s2"))
+    got = {(r.date.day, r.line_id) for r in jobs.read_price_store(spark, store).collect()}
+    assert got == {(2, 2), (3, 3)}

@@ -287,33 +287,44 @@ def upsert_post_archive(spark: SparkSession, data_dir: str, cutoff: dt.datetime
 STORE_FIELDS = ["exchange", "ticker", "date", "adj_close", "volume", "line_id"]
 
 
-def latest_price_rows(rows: DataFrame) -> DataFrame:
-    """One row per ticker and date: the one with the largest line id."""
-    best = F.max_by(F.struct(*[c for c in STORE_FIELDS if c not in ("ticker", "date")]), F.col("line_id"))
-    return rows.groupBy("ticker", "date").agg(best.alias("r")).select(
-        "ticker", "date", *[F.col(f"r.{c}").alias(c) for c in STORE_FIELDS if c not in ("ticker", "date")])
+def latest_price_rows(rows: DataFrame, key: tuple[str, ...] = ("ticker", "date")) -> DataFrame:
+    """One row per ``key``: the one with the largest line id."""
+    rest = [c for c in STORE_FIELDS if c not in key]
+    best = F.max_by(F.struct(*rest), F.col("line_id"))
+    return rows.groupBy(*key).agg(best.alias("r")).select(*key, *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
 def merge_prices(spark: SparkSession, store: str, batch: DataFrame, staging: str) -> None:
-    """Merge price rows into the store keyed by (ticker, date), rewriting only touched tickers."""
-    touched = batch.select("ticker").distinct()
-    current = spark.read.parquet(store).join(touched, "ticker", "left_semi")
-    merged = latest_price_rows(current.select(*STORE_FIELDS).unionByName(batch.select(*STORE_FIELDS)))
+    """Merge price rows into the store, rewriting only the touched (exchange, ticker) folders.
+
+    Each folder keeps its own history with one row per date (the largest line
+    id wins), so a merge never leaves stale rows in a folder it did not
+    rewrite; ``read_price_store`` resolves a ticker filed under two exchanges.
+    """
+    touched = batch.select("exchange", "ticker").distinct()
+    current = spark.read.parquet(store).join(touched, ["exchange", "ticker"], "left_semi")
+    both = current.select(*STORE_FIELDS).unionByName(batch.select(*STORE_FIELDS))
+    merged = latest_price_rows(both, ("exchange", "ticker", "date"))
     sinks.write_prices(merged.select(*STORE_FIELDS), staging)
     spark.read.parquet(staging).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy("exchange", "ticker").parquet(store)
 
 
+def read_price_store(spark: SparkSession, store: str) -> DataFrame:
+    """One row per ticker and date from the store: the largest line id over its folders."""
+    return latest_price_rows(spark.read.parquet(store).select(*STORE_FIELDS))
+
+
 def upsert_price_history(spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2016, 1, 1),
                          output: str | None = None) -> DataFrame:
     """Start a store with rows dated before ``cutoff``, then merge every row, twice."""
     out = output or job_folder(spark, "upsert_price_history")
     rows = Inputs(spark, data_dir).prices.select(*STORE_FIELDS)
-    initial = latest_price_rows(rows.where(F.col("date") < F.lit(cutoff)))
+    initial = latest_price_rows(rows.where(F.col("date") < F.lit(cutoff)), ("exchange", "ticker", "date"))
     sinks.write_prices(initial.select(*STORE_FIELDS), f"{out}/store")
     merge_prices(spark, f"{out}/store", rows, f"{out}/staging-1")
     merge_prices(spark, f"{out}/store", rows, f"{out}/staging-2")
-    return spark.read.parquet(f"{out}/store").select("ticker", "date", "adj_close", "volume", "line_id")
+    return read_price_store(spark, f"{out}/store").select("ticker", "date", "adj_close", "volume", "line_id")
 
 
 # Reference SQL (DuckDB): the result of the daily signal table job.
