@@ -10,6 +10,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def num_partitions(df: DataFrame) -> int | None:
+    """The number of partitions of ``df``'s plan, or None where the session has no RDD API."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over all cores when it has fewer input splits than cores.
 
@@ -18,7 +26,8 @@ def spread(df: DataFrame) -> DataFrame:
     row groups would otherwise keep most cores idle through all that work.
     Since it has fewer splits than cores, the shuffle moves little data.
     """
+    parts = num_partitions(df)
+    if parts is None:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if parts < cores else df
