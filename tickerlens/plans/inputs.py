@@ -96,20 +96,23 @@ class Inputs:
         """``source, line_id, ticker, date`` for every text and ticker it mentions."""
         return M.tag_mentions(self.texts, self.listings, match=match)
 
+    @cached_property
+    def keywords(self) -> DataFrame:
+        """Keywords of the singly-listed tickers, shared by every tagging step of a run."""
+        return M.ticker_keywords(self.listings)
+
     @cached_property
     def post_tags(self) -> DataFrame:
         """Tagged post lines with author, engagement and sentiment."""
         texts = self.posts.select(F.lit("post").alias("source"), "line_id", "date", "text",
                                   "username", "retweets", "favorites")
-        keywords = M.ticker_keywords(self.listings)
-        tagged = M.tag_substring(texts, keywords)
+        tagged = M.tag_substring(texts, self.keywords)
         return self.score(tagged).drop("sentences", "text")
 
     @cached_property
     def headline_tags(self) -> DataFrame:
         """Tagged headline lines with sentiment."""
-        keywords = M.ticker_keywords(self.listings)
-        tagged = M.tag_substring(self.headline_texts, keywords)
+        tagged = M.tag_substring(self.headline_texts, self.keywords)
         return self.score(tagged).drop("sentences", "text")
 
     @cached_property
