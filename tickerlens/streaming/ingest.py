@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -86,10 +88,14 @@ def stream_daily_mentions(spark: SparkSession, landing: str, listings: DataFrame
     the keys it changed (update mode) under its batch id, and the current
     answer is the newest value per key (``current_mentions``). State holds one
     entry per ticker and date, bounded by listings times calendar days.
+    Micro-batches are bounded by ``max_files``, so the nested-loop tag join of
+    a batch stays small even for a long keyword list.
     """
     parsed = SP.parse_post_lines(read_landing(spark, landing, POST_LINES_SCHEMA, max_files))
     posts = parsed.where(F.col("reason") == "ok").select("line_id", "date", "text")
-    tagged = M.tag_substring(posts, M.ticker_keywords(listings))
+    # The nested-loop rule is a stream-static join; the gram index would add a
+    # second stateful grouping, which a stream in update mode cannot hold.
+    tagged = M.tag_substring(posts, M.ticker_keywords(listings), index_from=sys.maxsize)
     counts = tagged.groupBy("ticker", "date").agg(F.count("*").alias("mentions"))
     query = (counts.writeStream.outputMode("update")
              .option("checkpointLocation", f"{checkpoint}/mentions")
