@@ -82,3 +82,13 @@ def test_supplied_scorer_replaces_word_list(spark):
             .select("line_id", "sentences", S.weighted_sentiment(F.col("sentences")).alias("w")).collect()}
     assert [(s.sentence, s.n_chars, s["class"]) for s in rows[1].sentences] == [("Up big!", 7, 4), ("Down.", 5, 0)]
     assert rows[1].w == pytest.approx(28 / 12) and rows[2].w is None
+
+
+def test_large_word_list_path_with_repeated_keys(spark, lexicon):
+    # Two rows for the same text, as tagging with two tickers gives; made up for the test.
+    df = spark.createDataFrame([(1, "Great day. Bad news!", "A"), (1, "Great day. Bad news!", "B")],
+                               "line_id BIGINT, text STRING, ticker STRING")
+    small = {r.ticker: [tuple(x) for x in r.sentences] for r in S.with_sentences(df, lexicon).collect()}
+    big = {r.ticker: [tuple(x) for x in r.sentences]
+           for r in S.with_sentences(df, lexicon, max_literal_words=2).collect()}
+    assert small == big and len(small["A"]) == 2

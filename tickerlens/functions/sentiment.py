@@ -101,13 +101,16 @@ def with_sentences(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
                    max_literal_words: int | None = None) -> DataFrame:
     """Add the scored sentence array of ``text_col`` as column ``out``.
 
-    Uses one map literal when the word list is small; otherwise explodes words,
-    joins them to the list on the word and folds the classes back per text.
+    Uses hash-set literals when the word list is small; otherwise explodes the
+    words of each distinct text (``key`` identifies the text; rows repeating a
+    key, such as one row per tagged ticker, share its scores), joins them to
+    the list on the word and folds the classes back per text.
     """
     lex = word_sets(lexicon, max_literal_words)
     if lex is not None:
         return texts.withColumn(out, scored_sentences(F.col(text_col), lex))
-    sents = texts.select(key, F.posexplode(sentences(F.col(text_col))).alias("pos", "sentence"))
+    distinct = texts.select(key, text_col).dropDuplicates([key])
+    sents = distinct.select(key, F.posexplode(sentences(F.col(text_col))).alias("pos", "sentence"))
     word_rows = sents.select(key, "pos", F.explode(words(F.col("sentence"))).alias("word"))
     scores = (word_rows.join(lexicon.select("word", "polarity"), "word")
               .groupBy(key, "pos").agg(F.sum("polarity").alias("score")))

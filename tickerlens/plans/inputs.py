@@ -67,9 +67,9 @@ class Inputs:
         return scan_watchlist(self.raw("watch_lines"))
 
     @cached_property
-    def word_sets(self):
-        lex = S.word_sets(self.raw("lexicon"))
-        return lex
+    def word_sets(self) -> dict[int, list[str]] | None:
+        """The word list by polarity, or None when it is too long for literals."""
+        return S.word_sets(self.raw("lexicon"))
 
     def score(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``sentences``, ``n_sentences`` and ``sentiment`` to rows with a text."""
