@@ -44,3 +44,16 @@ def test_blank_and_broken_pages_are_skipped(spark):
     raw = spark.createDataFrame([(i + 1, "ann", None, b) for i, b in enumerate(bodies)],
                                 "page_id BIGINT, account STRING, fetched_at TIMESTAMP, body STRING")
     assert [r.page_id for r in scan_timeline_pages(raw).collect()] == [1]
+
+
+def test_post_fields_types(spark):
+    from tickerlens.sources.timeline import EXTRACTED_SCHEMA, post_fields
+    # Extracted fields made up for the test.
+    rows = [(1, "11", "ann", 77, 1500000000, "1,234", "x", "t", "/ann/status/11", "", ["u1", "u2"]),
+            (1, "12", "bo", 78, 0, "", "5", "t", "/bo/status/12", "", [])]
+    got = {r.post_id: r for r in post_fields(spark.createDataFrame(rows, EXTRACTED_SCHEMA)).collect()}
+    assert got["11"].retweets == 1234 and got["11"].favorites is None
+    assert got["11"].permalink == "https://posts.example/ann/status/11"
+    assert got["11"].urls_joined == "u1,u2" and got["12"].urls_joined == ""
+    assert got["11"].formatted_date == "Fri Jul 14 02:40:00 +0000 2017"
+    assert got["12"].retweets is None and got["12"].favorites == 5
