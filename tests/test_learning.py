@@ -39,6 +39,19 @@ def test_hashed_counts_sum_to_tokens(spark, sf001):
     assert feats.where((F.col("bucket") < 0) | (F.col("bucket") >= 2000)).count() == 0
 
 
+def test_bucket_of_is_a_function_of_the_term(spark):
+    from pyspark.ml.feature import HashingTF
+    terms = ["", "a", "ab", "abc", "abcd", "héllo", "数据", "tick", "  ", "abcdefgh"]
+    df = spark.createDataFrame([(t,) for t in terms + terms[::-1]], "t STRING")
+    got = df.select("t", L.bucket_of(F.col("t")).alias("b")).distinct().collect()
+    assert len(got) == len(terms)
+    assert all(0 <= r.b < L.N_FEATURES for r in got)
+    tf = HashingTF(numFeatures=L.N_FEATURES)
+    for r in got:
+        if len(r.t.encode("utf-8")) % 4 == 0:
+            assert tf.indexOf(r.t) == r.b
+
+
 def test_split_is_repeatable_and_near_seventy(spark, sf001):
     a = L.train_validation_split(spark, sf001)
     share = a.agg(F.avg((F.col("split") == "train").cast("double"))).first()[0]
