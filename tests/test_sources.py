@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tickerlens.sources.headlines import headline_rejects, scan_headlines
+from pyspark.sql import functions as F
+
+from tickerlens.sources.headlines import headline_rejects, news_host, scan_headlines
 from tickerlens.sources.listings import scan_listings
 from tickerlens.sources.posts import post_rejects, scan_posts
 from tickerlens.sources.prices import price_rejects, scan_prices
@@ -159,3 +161,11 @@ def test_line_files_feed_the_readers(spark, tmp_path):
     assert len(set(ids)) == 4
     got = scan_posts(lines).orderBy("line_id").collect()
     assert [r.text for r in got] == ["ACME is great. Bad day!", "Acme Corp looks poor @alpha #sell", "good da"]
+def test_news_host_of_odd_urls(spark):
+    # URLs made up for the test.
+    cases = [("https://News.Example/a/1", "news.example"), ("http://wire.example:8080/x", "wire.example"),
+             ("https://feed.example?id=3", "feed.example"), ("news.example/a", None), ("", None),
+             (None, None), ("ftp://", None)]
+    df = spark.createDataFrame(cases, "u STRING, want STRING")
+    got = [(r.u, r.h) for r in df.select("u", news_host(F.col("u")).alias("h")).collect()]
+    assert got == [(u, w) for u, w in cases]

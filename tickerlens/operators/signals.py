@@ -17,6 +17,7 @@ from tickerlens.functions.sentiment import HEADLINE_SENTIMENT_SQL, POST_SENTIMEN
 from tickerlens.operators.mentions import TAG_MENTIONS_SQL
 from tickerlens.operators.timeseries import (CALENDAR_END, CALENDAR_START, FILLED_PRICES_SQL,
                                              RETURN_RATES_SQL, next_business_day)
+from tickerlens.sources.headlines import HOST_PATTERN
 from tickerlens.sources.listings import LISTINGS_SQL
 from tickerlens.sources.posts import VALID_POSTS_SQL
 
@@ -39,6 +40,21 @@ def daily_attention(post_tags: DataFrame) -> DataFrame:
                  F.sum("favorites").cast("bigint").alias("favorites")))
 
 
+def headline_attention(headline_tags: DataFrame) -> DataFrame:
+    """``headline_tags``: ticker, date, url, host, sentiment per tagged headline line.
+
+    Per ticker and day: tagged headline lines, distinct articles (urls), distinct
+    news hosts and the mean headline sentiment. The distinct counts are planned
+    as a partial aggregation on (ticker, date, url) and (ticker, date, host)
+    before the shuffle, so a hot ticker-day never sends every line to one task.
+    """
+    return (headline_tags.groupBy("ticker", "date")
+            .agg(F.count("*").alias("headlines"),
+                 F.count_distinct("url").alias("articles"),
+                 F.count_distinct("host").alias("sources"),
+                 F.avg("sentiment").alias("mean_sentiment")))
+
+
 def coverage_gate(daily: DataFrame, min_daily: float = 5, min_days: int = 100,
                   min_news: float = 0.5) -> DataFrame:
     """Per ticker and year with text: post days, posts per post day, headlines per day, and the verdict."""
@@ -285,6 +301,20 @@ WHERE t.source = 'post'
 GROUP BY t.ticker, t.date
 """
 
+# Reference SQL: headline lines, distinct articles and hosts, and mean sentiment per ticker and day.
+HEADLINE_ATTENTION_SQL = f"""
+WITH u AS (SELECT line_id, nullif(replace(string_split(line, chr(9))[4], '"', ''), '') AS url
+           FROM headline_lines),
+h AS (SELECT line_id, url,
+             lower(nullif(regexp_extract(url, '{HOST_PATTERN}', 1), '')) AS host FROM u)
+SELECT t.ticker, t.date, count(*) AS headlines, count(DISTINCT h.url) AS articles,
+       count(DISTINCT h.host) AS sources, avg(s.sentiment) AS mean_sentiment
+FROM ({TAG_MENTIONS_SQL}) t JOIN h ON h.line_id = t.line_id
+JOIN ({HEADLINE_SENTIMENT_SQL}) s ON s.line_id = t.line_id
+WHERE t.source = 'headline'
+GROUP BY t.ticker, t.date
+"""
+
 # Reference SQL: sentiment sums, means and counts per ticker, source and date.
 DAILY_SENTIMENT_SQL = f"""
 WITH s AS (

@@ -227,6 +227,15 @@ def daily_attention(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.daily_attention(Inputs(spark, data_dir).post_tags)
 
 
+def headline_attention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """News attention per ticker and day, the headline counterpart of ``daily_attention``."""
+    inp = Inputs(spark, data_dir)
+    texts = H.scan_headlines(inp.raw("headline_lines"), keep=("url",)).select(
+        F.lit("headline").alias("source"), "line_id", "date", "text", "url")
+    tagged = inp.score(M.tag_substring(texts, inp.keywords)).drop("sentences", "text")
+    return G.headline_attention(tagged.withColumn("host", H.news_host(F.col("url"))))
+
+
 def coverage_gate(spark: SparkSession, data_dir: str, min_daily: float = 5, min_days: int = 100,
                   min_news: float = 0.5) -> DataFrame:
     daily = daily_sentiment(spark, data_dir)

@@ -6,13 +6,16 @@ characters are read. A quoted empty text is a valid headline with text ``''``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens.functions.text import split_once
 
 HEADLINE_COLUMNS = ["line_id", "headline_id", "date", "text"]
 
+# Scheme, then the host up to the first '/', ':', '?' or '#'.
+HOST_PATTERN = "^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)"
+
 
 def parse_headline_lines(raw: DataFrame) -> DataFrame:
     """All headline lines with typed fields and a ``reason`` (``ok`` when valid)."""
@@ -21,7 +24,7 @@ def parse_headline_lines(raw: DataFrame) -> DataFrame:
     fields = F.col("_f")
     parts = split.select("line_id", *extra, "line", F.size(fields).alias("_n"),
                          F.get(fields, 0).alias("_f0"), F.get(fields, 1).alias("_f1"),
-                         F.get(fields, 2).alias("_f2"))
+                         F.get(fields, 2).alias("_f2"), F.get(fields, 3).alias("_f3"))
     f0, f1, f2 = F.col("_f0"), F.col("_f1"), F.col("_f2")
     dated = parts.withColumn("date", F.try_to_date(F.substring(f1, 2, 8), "yyyyMMdd"))
     reason = (F.when(F.col("_n") != 4, "fields")
@@ -35,9 +38,16 @@ def parse_headline_lines(raw: DataFrame) -> DataFrame:
         F.regexp_replace(f0, '"', "").alias("headline_id"),
         "date",
         f2.substr(F.lit(2), F.greatest(F.length(f2) - 2, F.lit(0))).alias("text"),
+        F.nullif(F.regexp_replace(F.col("_f3"), '"', ""), F.lit("")).alias("url"),
     )
 
 
+def news_host(url: Column) -> Column:
+    """Lower-cased host of a ``scheme://host/...`` url; null when there is none."""
+    host = F.regexp_extract(url, HOST_PATTERN, 1)
+    return F.when(host != "", F.lower(host))
+
+
 def scan_headlines(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Valid headlines, one row per valid line (exact repeats stay)."""
     parsed = parse_headline_lines(raw)
