@@ -204,6 +204,26 @@ def mentioning(texts: DataFrame, listings: DataFrame, ticker: str) -> DataFrame:
     return texts.join(F.broadcast(target), cond, "left_semi")
 
 
+def keyword_coverage(tagged: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Per ticker and keyword, the posts and headlines that keyword tagged.
+
+    ``tagged`` is the output of ``tag_substring`` (``source``, ``text``,
+    ``ticker``, one row per text and ticker); ``keywords`` has ``ticker,
+    keywords``. Each tagged pair meets only its own ticker's keywords through
+    an equi-join on ``ticker``, so the work grows with the tags, not with texts
+    times keywords. Keywords that tagged nothing are kept with zero counts.
+    """
+    each = keywords.select("ticker", F.explode("keywords").alias("keyword"))
+    hits = (tagged.select("source", "text", "ticker").join(each, "ticker")
+            .where(F.instr(F.col("text"), F.col("keyword")) > 0)
+            .groupBy("ticker", "keyword")
+            .agg(F.count_if(F.col("source") == "post").alias("posts"),
+                 F.count_if(F.col("source") == "headline").alias("headlines")))
+    return (each.join(hits, ["ticker", "keyword"], "left")
+            .select("ticker", "keyword", F.coalesce("posts", F.lit(0)).alias("posts"),
+                    F.coalesce("headlines", F.lit(0)).alias("headlines")))
+
+
 # Reference SQL (DuckDB): keyword sets of every listed ticker (ticker and company).
 KEYWORDS_SQL = f"""
 SELECT ticker, count(*) AS listings,
@@ -227,6 +247,17 @@ JOIN (SELECT ticker, keywords FROM ({KEYWORDS_SQL}) WHERE listings = 1) k
   ON len(list_filter(k.keywords, lambda x: contains(t.text, x))) > 0
 """
 
+# Reference SQL: posts and headlines each keyword of a singly-listed ticker occurs in.
+KEYWORD_COVERAGE_SQL = f"""
+WITH k AS (SELECT ticker, unnest(keywords) AS keyword FROM ({KEYWORDS_SQL}) WHERE listings = 1),
+m AS (SELECT k.ticker, k.keyword, t.source FROM ({TEXTS_SQL}) t JOIN k ON contains(t.text, k.keyword))
+SELECT k.ticker, k.keyword,
+       CAST(count(m.source) FILTER (WHERE m.source = 'post') AS BIGINT) AS posts,
+       CAST(count(m.source) FILTER (WHERE m.source = 'headline') AS BIGINT) AS headlines
+FROM k LEFT JOIN m ON m.ticker = k.ticker AND m.keyword = k.keyword
+GROUP BY k.ticker, k.keyword
+"""
+
 # Reference SQL: status of each requested symbol of the watch lists.
 RESOLVE_TICKERS_SQL = f"""
 WITH req AS (SELECT DISTINCT name AS ticker FROM ({WATCHLIST_SQL}) WHERE kind = 'symbol'),

@@ -151,6 +151,12 @@ def build_keywords(spark: SparkSession, data_dir: str,
     return M.build_keywords(Inputs(spark, data_dir).listings, kinds)
 
 
+def keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many posts and headlines each keyword of each ticker tagged, to tune keyword lists."""
+    inp = Inputs(spark, data_dir)
+    return M.keyword_coverage(M.tag_substring(inp.texts, inp.keywords), inp.keywords)
+
+
 def tag_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     return Inputs(spark, data_dir).tags("substring")
 
