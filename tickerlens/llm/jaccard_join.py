@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm.components import connected_components
 from tickerlens.llm.stage import staged
+from tickerlens.llm.vectors import summed
 from tickerlens.llm.words import Chunk, chunks, distinct, mix64
 
 WORDS = 5
 PERCENT = 75
 COUNTERS = 1 << 20
-COUNTER_BLOCK = 1 << 16
 #: Sets of one list that one task compares, about.
 LIST_PART = 4096
 BLOCK = 256
@@ -106,32 +106,11 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
 
 def _shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     """How many sets hold the shingles of each of a fixed number of counters."""
-    blocks = COUNTERS // COUNTER_BLOCK
+    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for chunk in chunks(batch.column(1)):
+            yield np.bincount((shingle_sets(chunk, words)[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for chunk in chunks(batch.column(1)):
-                total += np.bincount((shingle_sets(chunk, words)[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        if total.any():
-            yield _blocks(range(blocks), total.reshape(blocks, -1))
-
-    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[block] = total.get(block, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        if total:
-            yield _blocks(total, total.values())
-
-    def _blocks(names, counts) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(names), pa.int32()), pa.array([c.tobytes() for c in counts], pa.binary())], ["block", "counts"])
-
-    schema = "block int, counts binary"
-    out = np.zeros((blocks, COUNTER_BLOCK), np.int64)
-    for r in docs.mapInArrow(count, schema).repartition(blocks, "block").mapInArrow(add, schema).collect():
-        out[r.block] = np.frombuffer(r.counts, np.int64)
-    return np.minimum(out.ravel(), np.iinfo(np.int32).max).astype(np.int32)
+    return np.minimum(summed(docs, count, COUNTERS), np.iinfo(np.int32).max).astype(np.int32)
 
 
 def _index(docs: DataFrame, words: int, percent: int) -> DataFrame:

@@ -12,6 +12,7 @@ from tickerlens.llm import (
     fertility,
     graded_quality,
     jaccard_join,
+    katz,
     language_id,
     licences,
     line_dedup,
@@ -79,3 +80,9 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-equal documents that each document is in."""
     return jaccard_join.similar_documents(load(spark, data_dir, "documents"))
+
+
+def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned without fold 2 of 7, whose rows are marked held_out."""
+    scores = katz.score_texts(load(spark, data_dir, "documents"), fold_of("doc_id", 7) != 2)
+    return scores.select("doc_id", (fold_of("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
