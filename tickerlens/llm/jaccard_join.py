@@ -30,14 +30,15 @@ from pyspark.sql import functions as F
 from tickerlens.llm.components import connected_components
 from tickerlens.llm.stage import staged
 from tickerlens.llm.vectors import summed
-from tickerlens.llm.words import Chunk, chunks, distinct, mix64
+from tickerlens.llm.words import Chunk, byte_rows, chunks, distinct, mix64
 
 WORDS = 5
 PERCENT = 75
 COUNTERS = 1 << 20
 #: Sets of one list that one task compares, about.
 LIST_PART = 4096
-BLOCK = 256
+#: Bits that tell most documents without a candidate from the others.
+SIEVE = 1 << 24
 
 
 def shingle_sets(chunk: Chunk, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,27 +63,30 @@ def set_names(rows: np.ndarray, shingles: np.ndarray, n_rows: int) -> np.ndarray
 
 
 def parity_bitmaps(rows: np.ndarray, shingles: np.ndarray, n_rows: int) -> list[bytes]:
-    """Per row, the parity of its shingles in each of 4 to 8 times as many bits."""
+    """Per row, the parity of its shingles in each of 2 to 4 times as many bits."""
     size = np.bincount(rows, minlength=n_rows)
-    bits = 2 ** np.ceil(np.log2(np.maximum(4 * size, 64))).astype(np.int64)
+    bits = 2 ** np.ceil(np.log2(np.maximum(2 * size, 64))).astype(np.int64)
     begin = np.r_[0, np.cumsum(bits)]
     place = begin[rows] + (shingles % bits[rows].astype(np.uint64)).astype(np.int64)
     packed = np.packbits((np.bincount(place, minlength=begin[-1]) & 1).astype(bool)).tobytes()
     return [packed[a // 8:b // 8] for a, b in zip(begin[:-1].tolist(), begin[1:].tolist())]
 
 
-def least_difference(bitmap: bytes, others: list[bytes]) -> np.ndarray:
-    """A lower bound on how many shingles only one of two sets has, against each other set."""
-    out = np.empty(len(others), np.int64)
-    sizes = np.array(list(map(len, others)))
-    own = np.frombuffer(bitmap, np.uint8)
-    for size in np.unique(sizes):
-        which = np.flatnonzero(sizes == size)
-        rest = np.frombuffer(b"".join([others[i] for i in which]), np.uint8).reshape(len(which), size)
-        n = min(size, len(own))
-        # A longer bitmap folds onto a shorter one: parities add up.
-        folded = np.bitwise_xor.reduce(rest.reshape(len(which), -1, n), axis=1)
-        out[which] = np.bitwise_count(folded ^ np.bitwise_xor.reduce(own.reshape(-1, n), axis=0)).sum(1, dtype=np.int64)
+def least_differences(bitmaps: pa.Array, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of places in ``bitmaps``, a lower bound on how many shingles only one of the two sets has."""
+    out = np.zeros(len(left), np.int64)
+    if not len(left):
+        return out
+    offsets, data = byte_rows(bitmaps)
+    size = np.diff(offsets)
+    shape = size[left] * (1 << 32) + size[right]
+    order = np.argsort(shape, kind="stable")
+    for part in np.split(order, np.flatnonzero(np.diff(shape[order])) + 1):
+        n = min(size[left[part[0]]], size[right[part[0]]])
+        for some in np.array_split(part, -(-len(part) * int(n) // (1 << 23)) or 1):
+            # A longer bitmap folds onto a shorter one: parities add up.
+            a, b = (np.bitwise_xor.reduce(data[offsets[x[some]][:, None] + np.arange(size[x[some[0]]])].reshape(len(some), -1, n), axis=1) for x in (left, right))
+            out[some] = np.bitwise_count(a ^ b).sum(1, dtype=np.int64)
     return out
 
 
@@ -97,11 +101,13 @@ def _sketches(docs: DataFrame, words: int) -> DataFrame:
             for chunk in chunks(batch.column(1)):
                 rows, shingles = shingle_sets(chunk, words)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[chunk.first:chunk.first + chunk.rows], pa.array(set_names(rows, shingles, chunk.rows)),
+                    [batch.column(0)[chunk.first:chunk.first + chunk.rows], batch.column(2)[chunk.first:chunk.first + chunk.rows],
+                     pa.array(set_names(rows, shingles, chunk.rows)),
                      pa.array(np.bincount(rows, minlength=chunk.rows).astype(np.int64)),
-                     pa.array(parity_bitmaps(rows, shingles, chunk.rows), pa.binary())], ["doc_id", "name", "n", "bitmap"])
+                     pa.array(parity_bitmaps(rows, shingles, chunk.rows), pa.binary())], ["doc_id", "text_hash", "name", "n", "bitmap"])
 
-    return docs.mapInArrow(sketch, "doc_id long, name long, n long, bitmap binary")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+            .mapInArrow(sketch, "doc_id long, text_hash long, name long, n long, bitmap binary"))
 
 
 def _shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
@@ -149,9 +155,9 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that their bitmaps allow, with the least difference."""
     def bound(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b, left, right, n, m = (c.to_pylist() for c in batch.columns)
-            least = np.array([least_difference(x, [y])[0] for x, y in zip(left, right)], np.int64)
-            good = np.flatnonzero(least <= most_difference(np.array(n, np.int64), np.array(m, np.int64), percent))
+            pairs = np.arange(batch.num_rows)
+            least = least_differences(pa.concat_arrays([batch.column(2), batch.column(3)]), pairs, pairs + batch.num_rows)
+            good = np.flatnonzero(least <= most_difference(batch.column(4).to_numpy(), batch.column(5).to_numpy(), percent))
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(good)), batch.column(1).take(pa.array(good)), pa.array(least[good])], ["a", "b", "least"])
 
     one = sketches.select(F.col("name").alias("a"), F.col("bitmap").alias("left"), F.col("n").alias("n_a"))
@@ -174,50 +180,52 @@ def _search_lists(lists: DataFrame, groups: DataFrame, sketches: DataFrame, perc
                                           .otherwise(F.sequence(F.lit(0), parts - 1))))
             .join(sketches.select("name", "bitmap"), "name"))
 
-    def pairs_of(name, n, at, group, bitmaps) -> Iterator[tuple[int, int, int, int, int]]:
-        kept: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
-        for i in range(1, len(name)):
-            low = int(np.searchsorted(n[:i], -(-percent * n[i] // 100)))
-            for begin in range(low, i, BLOCK):
-                block = slice(begin, min(begin + BLOCK, i))
-                # What is left of both sets from the shared shingle on, and what may come before it.
-                room = np.minimum(n[block] - at[block], n[i] - at[i]) + np.minimum(at[block], at[i])
-                fits = np.flatnonzero((group[block] != group[i]) & (room * (100 + percent) >= percent * (n[block] + n[i])))
-                if not len(fits):
-                    continue
-                least = least_difference(bitmaps[i], [bitmaps[begin + j] for j in fits])
-                for j, d in zip(fits[least <= most_difference(n[block][fits], n[i], percent)] + begin,
-                                least[least <= most_difference(n[block][fits], n[i], percent)].tolist()):
-                    found = kept.setdefault((min(group[i], group[j]), max(group[i], group[j])), [])
-                    found.append((d, min(name[i], name[j]), max(name[i], name[j])))
-                    if len(found) > 2 * best:
-                        found.sort()
-                        del found[best + 1:]
-        for found in kept.values():
-            found.sort()
-            for k, (d, a, b) in enumerate(found[:best]):
-                yield a, b, d, int(len(found) > best)
+    def compare(t: pa.Table) -> pa.RecordBatch:
+        """All lists of ``t`` at once: each set with the next one of its list, then the one after it, and so on."""
+        name, n, at, group, shingle, part = (t[c].to_numpy().astype(np.int64) for c in ("name", "n", "at", "group", "shingle", "part"))
+        left, step, found = np.arange(len(name)), 0, []
+        while len(left):
+            step += 1
+            left = left[left + step < len(name)]
+            right = left + step
+            # Lists are ordered by size: once the other set is too large, so are all that follow.
+            fits = (shingle[left] == shingle[right]) & (part[left] == part[right]) & (100 * n[left] >= percent * n[right])
+            left, right = left[fits], right[fits]
+            # What is left of both sets from the shared shingle on, and what may come before it.
+            room = np.minimum(n[left] - at[left], n[right] - at[right]) + np.minimum(at[left], at[right])
+            open_pair = (group[left] != group[right]) & (room * (100 + percent) >= percent * (n[left] + n[right]))
+            found.append((left[open_pair], right[open_pair]))
+        left, right = map(np.concatenate, zip(*found)) if found else (np.empty(0, np.int64),) * 2
+        least = least_differences(t["bitmap"].combine_chunks(), left, right)
+        good = least <= most_difference(n[left], n[right], percent)
+        left, right, least = left[good], right[good], least[good]
+        one, two = np.minimum(group[left], group[right]), np.maximum(group[left], group[right])
+        order = np.lexsort((least, two, one))
+        new = np.flatnonzero(np.r_[True, np.diff(one[order]) != 0] | np.r_[True, np.diff(two[order]) != 0]) if len(order) else np.empty(0, np.int64)
+        sizes = np.diff(np.r_[new, len(order)])
+        rank = np.arange(len(order)) - np.repeat(new, sizes)
+        more = np.repeat(sizes > best, sizes)[rank < best]
+        kept = order[rank < best]
+        a, b = name[left[kept]], name[right[kept]]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (np.minimum(a, b), np.maximum(a, b), least[kept], more.astype(np.int64))], ["a", "b", "least", "more"])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-            t = pa.Table.from_batches(rows)
-            name, n, at, group = (t[c].to_numpy().astype(np.int64) for c in ("name", "n", "at", "group"))
-            found = list(pairs_of(name, n, at, group, t["bitmap"].to_pylist()))
-            columns = list(zip(*found)) if found else [[]] * 4
-            return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "least", "more"])
-
-        held, key = [], None
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            shingle, part = batch.column("shingle").to_numpy(), batch.column("part").to_numpy()
-            cuts = np.flatnonzero(np.r_[True, (shingle[1:] != shingle[:-1]) | (part[1:] != part[:-1])]) if len(shingle) else []
-            for a, b in zip(cuts, [*cuts[1:], len(shingle)]):
-                if (now := (shingle[a], part[a])) != key and held:
-                    yield flush(held)
-                    held = []
-                key = now
-                held.append(batch.slice(a, b - a))
+            if not batch.num_rows:
+                continue
+            shingle, part = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            # The last list may go on in the next batch.
+            last = int(np.flatnonzero((shingle != shingle[-1]) | (part != part[-1]))[-1]) + 1 if (shingle != shingle[-1]).any() or (part != part[-1]).any() else 0
+            if last:
+                yield compare(pa.Table.from_batches([*held, batch.slice(0, last)]))
+                held = []
+            elif held and (held[-1].column(0)[-1].as_py(), held[-1].column(1)[-1].as_py()) != (shingle[0], part[0]):
+                yield compare(pa.Table.from_batches(held))
+                held = []
+            held.append(batch.slice(last))
         if held:
-            yield flush(held)
+            yield compare(pa.Table.from_batches(held))
 
     return (rows.select("shingle", "part", "name", "n", "at", "group", "bitmap").repartition("shingle", "part")
             .sortWithinPartitions("shingle", "part", "n", "name").mapInArrow(search, "a long, b long, least long, more long"))
@@ -225,17 +233,24 @@ def _search_lists(lists: DataFrame, groups: DataFrame, sketches: DataFrame, perc
 
 def _links(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose sets, compared shingle by shingle, link."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    holders = staged(sketches.join(needed, "name", "left_semi").select("doc_id", "name", "text_hash"), "set-holders")
+    # A sieve of fixed size keeps the texts of most other documents out of the join.
+    sieve = docs.sparkSession.sparkContext.broadcast(np.packbits(summed(
+        holders.select("text_hash"), lambda batch: [np.bincount(batch.column(0).to_numpy() % SIEVE, minlength=SIEVE)], SIEVE) > 0))
+
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = batch.column(0).to_numpy() % SIEVE
+            batch = batch.filter(pa.array((sieve.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1))
             for chunk in chunks(batch.column(1)):
                 rows, shingles = shingle_sets(chunk, words)
                 ends = np.searchsorted(rows, np.arange(chunk.rows + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[chunk.first:chunk.first + chunk.rows],
-                                                  pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles.view(np.int64)))], ["name", "set"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[chunk.first:chunk.first + chunk.rows], batch.column(2)[chunk.first:chunk.first + chunk.rows],
+                                                  pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles.view(np.int64)))], ["text_hash", "doc_id", "set"])
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    holders = sketches.join(needed, "name", "left_semi").select("doc_id", "name")
-    held = staged(docs.join(holders, "doc_id").select("name", "text").mapInArrow(sets, "name long, set array<long>"), "shingle-sets")
+    held = staged(docs.select(F.xxhash64("text").alias("text_hash"), "text", "doc_id").mapInArrow(sets, "text_hash long, doc_id long, set array<long>")
+                  .join(holders, ["text_hash", "doc_id"]).dropDuplicates(["name"]).select("name", "set"), "shingle-sets")
     shared = F.size(F.array_intersect("left", "right"))
     return (pairs.join(held.select(F.col("name").alias("a"), F.col("set").alias("left")), "a")
             .join(held.select(F.col("name").alias("b"), F.col("set").alias("right")), "b")
@@ -253,16 +268,20 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     members = staged(_sketches(docs, words), "set-sketches")
-    sketches = staged(members.filter("n > 0").groupBy("name").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"))
-                      , "distinct-sets")
+    first = F.min(F.struct("doc_id", "text_hash"))
+    sketches = staged(members.filter("n > 0").groupBy("name").agg(first.alias("first"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"))
+                      .select("name", "first.*", "n", "bitmap"), "distinct-sets")
     turn = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "name"), "name")
+    entry = F.struct("name", "n", "at")
     lists = (_index(docs, words, percent).withColumn("last", F.lag("name").over(turn))
-             .withColumn("next", F.lead("name").over(turn)).withColumn("after", F.lead("name", 2).over(turn))
+             .withColumn("next", F.lead(entry).over(turn)).withColumn("after", F.lead(entry, 2).over(turn))
              .filter("last is not null or next is not null"))
     lists = staged(lists, "shingle-lists")
     # In a shuffled list, each set's two neighbours: all pairs of short lists, and enough of long ones to join most of a group.
-    near = (lists.select(F.col("name").alias("one"), F.explode(F.array("next", "after")).alias("two")).filter("two is not null and one <> two")
-            .select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b")).distinct())
+    room = F.least(F.col("n") - F.col("at"), F.col("other.n") - F.col("other.at")) + F.least("at", "other.at")
+    near = (lists.select("name", "n", "at", F.explode(F.array("next", "after")).alias("other")).filter("other.name <> name")
+            .filter((100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n")) & (room * (100 + percent) >= percent * (F.col("n") + F.col("other.n"))))
+            .select(F.least("name", "other.name").alias("a"), F.greatest("name", "other.name").alias("b")).distinct())
     near = staged(_possible(near, sketches, percent), "near-pairs")
     long_lists = lists.join(lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).filter("c > 3").drop("c"), "shingle").select("shingle", "name", "n", "at")
     long_lists = staged(long_lists.distinct(), "long-lists")
@@ -286,7 +305,7 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
         if not found and not left_out:
             break
         if not found:
-            best *= 8
+            best *= 32
     component = groups.join(sketches.select("name", "doc_id"), "name").groupBy("group").agg(F.min("doc_id").alias("lowest"))
     of_set = sketches.select("name", F.col("doc_id").alias("own")).join(groups, "name", "left").join(component, "group", "left")
     return (members.select("doc_id", "name", "n").join(of_set.select("name", F.coalesce("lowest", "own").alias("lowest")), "name", "left")

@@ -80,8 +80,8 @@ class Chunk:
 
 
 def byte_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row offsets and bytes of a string column; nulls are empty."""
-    texts = texts.cast(pa.large_string()).fill_null("")
+    """Row offsets and bytes of a string or binary column; nulls are empty."""
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
     return offsets, np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
