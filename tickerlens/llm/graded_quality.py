@@ -56,12 +56,14 @@ class OrdinalModel:
 
 
 def fit(rows: np.ndarray, buckets: np.ndarray, grades: np.ndarray, n_grades: int, steps: int = STEPS,
-        penalty: float = 3e-4, rate: float = 0.1) -> OrdinalModel:
+        penalty: float = 0.033, rate: float = 0.1) -> OrdinalModel:
     """Maximum likelihood by Adam over all rated documents at once.
 
     ``penalty`` on the sum of absolute weights leaves most words without a weight,
-    so that a few telling words count in long documents too.
+    so that a few telling words count in long documents too. It falls with the root
+    of the number of documents, as chance differences do.
     """
+    penalty /= max(len(grades), 1) ** 0.5
     often = np.bincount(buckets, minlength=BUCKETS)[buckets] >= MIN_DOCUMENTS
     rows, buckets, n = rows[often], buckets[often], len(grades)
     used, column = np.unique(buckets, return_inverse=True)

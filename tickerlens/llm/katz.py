@@ -54,7 +54,7 @@ class Vocabulary:
 
     @property
     def rare_types(self) -> int:
-        return self.types - len(self.words) - 1
+        return max(0, self.types - len(self.words) - 1)
 
     def ids(self, chunk: Chunk) -> np.ndarray:
         if not len(self.words):

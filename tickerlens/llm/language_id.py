@@ -110,6 +110,7 @@ def forward_backward(scores: np.ndarray, begins: np.ndarray, start: np.ndarray,
     emit[:words] = np.exp(scores - scores.max(1, keepdims=True))
     new = np.zeros(full, bool)
     new[:words] = begins
+    new[words:words + 1] = True  # what fills the last block is no part of the last text
     emit, new = emit.reshape(blocks, BLOCK, labels), new.reshape(blocks, BLOCK)
     hop, enter = np.exp(change), np.exp(start)
 
