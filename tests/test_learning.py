@@ -39,17 +39,23 @@ def test_hashed_counts_sum_to_tokens(spark, sf001):
     assert feats.where((F.col("bucket") < 0) | (F.col("bucket") >= 2000)).count() == 0
 
 
-def test_bucket_of_is_a_function_of_the_term(spark):
-    from pyspark.ml.feature import HashingTF
-    terms = ["", "a", "ab", "abc", "abcd", "héllo", "数据", "tick", "  ", "abcdefgh"]
-    df = spark.createDataFrame([(t,) for t in terms + terms[::-1]], "t STRING")
-    got = df.select("t", L.bucket_of(F.col("t")).alias("b")).distinct().collect()
-    assert len(got) == len(terms)
-    assert all(0 <= r.b < L.N_FEATURES for r in got)
-    tf = HashingTF(numFeatures=L.N_FEATURES)
-    for r in got:
-        if len(r.t.encode("utf-8")) % 4 == 0:
-            assert tf.indexOf(r.t) == r.b
+def test_model_vectors_are_the_listed_features(spark):
+    posts = spark.createDataFrame([(1, "happy day at the héllo 数据 day"), (2, "a  b a"), (3, "")], "line_id BIGINT, text STRING")
+    examples = L.text_examples(posts)
+    listed = {}
+    for r in L.hashed_features(examples).collect():
+        listed.setdefault(r.line_id, {})[r.bucket] = r["count"]
+    buckets, counts = L.text_pipeline().getStages()[:2]
+    for r in counts.transform(buckets.transform(examples)).collect():
+        assert dict(zip(r.features.indices.tolist(), r.features.values.tolist())) == listed.get(r.line_id, {})
+
+
+def test_advice_follows_its_thresholds_and_predictions_their_chance(spark, sf001):
+    rows = L.trading_advice(spark, sf001).collect()
+    assert rows and all(r.advice == ("BUY" if r.p_up >= 0.55 else "SELL" if r.p_up <= 0.45 else "HOLD") for r in rows)
+    predicted = L.predict_text_labels(spark, sf001)
+    assert predicted.count() > 0
+    assert predicted.where((F.col("prediction") == 1) != (F.col("probability") > 0.5)).count() == 0
 
 
 def test_split_is_repeatable_and_near_seventy(spark, sf001):

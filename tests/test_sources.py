@@ -169,3 +169,16 @@ def test_news_host_of_odd_urls(spark):
     df = spark.createDataFrame(cases, "u STRING, want STRING")
     got = [(r.u, r.h) for r in df.select("u", news_host(F.col("u")).alias("h")).collect()]
     assert got == [(u, w) for u, w in cases]
+
+
+def test_times_mean_utc_in_any_session(spark, sf0001):
+    from tickerlens.plans import batch, jobs
+    read = lambda: ([tuple(r) for r in batch.scan_posts(spark, sf0001).selectExpr("line_id", "unix_micros(ts)", "string(date)").orderBy("line_id").collect()],
+                    [tuple(r) for r in batch.post_fields(spark, sf0001).selectExpr("page_id", "post_id", "unix_micros(ts)", "formatted_date").orderBy("page_id", "post_id").collect()],
+                    [tuple(r) for r in jobs.timeline_archive(spark, sf0001).selectExpr("post_id", "unix_micros(ts)", "string(date)").orderBy("post_id").collect()])
+    want = read()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert read() == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -51,16 +51,14 @@ def test_sentences_collapse_space_and_count_code_points(spark, lexicon):
     assert [s["class"] for s in rows[1].s] == [2]
 
 
-def test_large_word_list_path_matches_map_path(spark, lexicon):
-    texts = [c[0] for c in CASES] + ["Great great great. Sad!", "x"]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "line_id BIGINT, text STRING")
-    small = S.with_sentences(df, lexicon)
-    assert S.word_sets(lexicon, limit=2) is None
-    big = S.with_sentences(df, lexicon, max_literal_words=2)
-    assert "Join" in big._jdf.queryExecution().optimizedPlan().toString()
-    a = {r.line_id: [tuple(s) for s in r.sentences] for r in small.collect()}
-    b = {r.line_id: [tuple(s) for s in r.sentences] for r in big.collect()}
-    assert a == b
+def test_long_word_list_scores_each_text_alike(spark, lexicon):
+    more = spark.range(60_000).selectExpr("concat('filler-', translate(cast(id as string), '0123456789', 'abcdefghij')) word", "1 polarity")
+    # Two rows with one line id, as a post and a headline may have; made up for the test.
+    df = spark.createDataFrame([(1, "Great day. Bad news!"), (1, "filler-bc filler-d. Sad!")], "line_id BIGINT, text STRING")
+    long = S.with_sentences(df, lexicon.union(more)).collect()
+    short = S.with_sentences(df, lexicon).collect()
+    assert long[0].sentences == short[0].sentences
+    assert [x["class"] for x in long[1].sentences] == [4, short[1].sentences[1]["class"]]
 
 
 def test_normalize_and_entities(spark):
@@ -82,13 +80,3 @@ def test_supplied_scorer_replaces_word_list(spark):
             .select("line_id", "sentences", S.weighted_sentiment(F.col("sentences")).alias("w")).collect()}
     assert [(s.sentence, s.n_chars, s["class"]) for s in rows[1].sentences] == [("Up big!", 7, 4), ("Down.", 5, 0)]
     assert rows[1].w == pytest.approx(28 / 12) and rows[2].w is None
-
-
-def test_large_word_list_path_with_repeated_keys(spark, lexicon):
-    # Two rows for the same text, as tagging with two tickers gives; made up for the test.
-    df = spark.createDataFrame([(1, "Great day. Bad news!", "A"), (1, "Great day. Bad news!", "B")],
-                               "line_id BIGINT, text STRING, ticker STRING")
-    small = {r.ticker: [tuple(x) for x in r.sentences] for r in S.with_sentences(df, lexicon).collect()}
-    big = {r.ticker: [tuple(x) for x in r.sentences]
-           for r in S.with_sentences(df, lexicon, max_literal_words=2).collect()}
-    assert small == big and len(small["A"]) == 2

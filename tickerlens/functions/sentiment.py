@@ -5,10 +5,8 @@ words of the sentence (lower-cased runs of ``[a-z]`` joined by hyphens) that
 the word list marks positive and negative. A text's sentiment is the mean of
 its sentence classes weighted by sentence length in code points.
 
-The word list is a small dimension table. Up to ``MAX_LITERAL_WORDS`` words it
-becomes hash-set literals, one per polarity, so scoring is a projection with
-no join and no shuffle. A larger list is scored by exploding words and joining
-them to the list.
+The word list is a dimension table of fixed size. It becomes hash-set literals,
+one per polarity, so scoring is a projection with no join and no shuffle.
 """
 
 from __future__ import annotations
@@ -24,27 +22,20 @@ from tickerlens.sources.headlines import VALID_HEADLINES_SQL
 from tickerlens.sources.posts import VALID_POSTS_SQL
 
 WORD_PATTERN = r"[a-z]+(?:-[a-z]+)*"
-MAX_LITERAL_WORDS = 50_000
-
-SENTENCE_TYPE = "array<struct<pos:int,sentence:string,n_chars:int,class:int>>"
 
 
 def words(sentence: Column) -> Column:
     return F.regexp_extract_all(F.lower(sentence), F.lit(WORD_PATTERN), 0)
 
 
-def word_sets(lexicon: DataFrame, limit: int | None = None) -> dict[int, list[str]] | None:
-    """The word list grouped by polarity, or None when it holds more than ``limit`` words.
+def word_sets(lexicon: DataFrame) -> dict[int, list[str]]:
+    """The word list grouped by polarity.
 
     Each group becomes an ``isin`` test, which Spark turns into a hash-set
     lookup, so a word costs the same however long the list is.
     """
-    limit = MAX_LITERAL_WORDS if limit is None else limit
-    rows = lexicon.select("word", "polarity").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
     groups: dict[int, list[str]] = {}
-    for r in rows:
+    for r in lexicon.select("word", "polarity").collect():
         groups.setdefault(int(r["polarity"]), []).append(r["word"])
     return groups
 
@@ -97,34 +88,9 @@ def sentiment_label(s: Column) -> Column:
 
 
 def with_sentences(texts: DataFrame, lexicon: DataFrame, text_col: str = "text",
-                   key: str = "line_id", out: str = "sentences",
-                   max_literal_words: int | None = None) -> DataFrame:
-    """Add the scored sentence array of ``text_col`` as column ``out``.
-
-    Uses hash-set literals when the word list is small; otherwise explodes the
-    words of each distinct text (``key`` identifies the text; rows repeating a
-    key, such as one row per tagged ticker, share its scores), joins them to
-    the list on the word and folds the classes back per text.
-    """
-    lex = word_sets(lexicon, max_literal_words)
-    if lex is not None:
-        return texts.withColumn(out, scored_sentences(F.col(text_col), lex))
-    distinct = texts.select(key, text_col).dropDuplicates([key])
-    sents = distinct.select(key, F.posexplode(sentences(F.col(text_col))).alias("pos", "sentence"))
-    word_rows = sents.select(key, "pos", F.explode(words(F.col("sentence"))).alias("word"))
-    scores = (word_rows.join(lexicon.select("word", "polarity"), "word")
-              .groupBy(key, "pos").agg(F.sum("polarity").alias("score")))
-    classes = (sents.join(scores, [key, "pos"], "left")
-               .select(key, F.struct(
-                   F.col("pos").cast("int").alias("pos"), "sentence",
-                   F.length("sentence").alias("n_chars"),
-                   (F.lit(2) + F.greatest(F.lit(-2), F.least(F.lit(2), F.coalesce("score", F.lit(0)))))
-                   .cast("int").alias("class")).alias("s"))
-               .groupBy(key).agg(F.array_sort(F.collect_list("s")).alias(out)))
-    return (texts.join(classes, key, "left")
-            .withColumn(out, F.coalesce(F.col(out), F.array().cast(SENTENCE_TYPE))))
-
-
+                   out: str = "sentences") -> DataFrame:
+    """Add the scored sentence array of ``text_col`` as column ``out``."""
+    return texts.withColumn(out, scored_sentences(F.col(text_col), word_sets(lexicon)))
 
 
 def _sentences_sql(texts_sql: str) -> str:

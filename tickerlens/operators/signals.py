@@ -213,14 +213,16 @@ def attention_spikes(attention: DataFrame, lookback: int = 30, min_z: float = 3.
              .repartition("ticker")
              .groupBy("ticker", "date").agg(F.sum("mentions").alias("mentions")))
     w = Window.partitionBy("ticker").orderBy("date").rowsBetween(-lookback, -1)
-    m = F.col("mentions")
+    m, exact = F.col("mentions"), F.col("mentions").cast("decimal(19,0)")
     scored = dense.select("ticker", "date", "mentions",
                           F.count("*").over(w).alias("n"), F.sum(m).over(w).alias("s"),
-                          F.sum(m * m).over(w).alias("q"))
+                          F.sum(exact * exact).over(w).alias("q"))
     # With n previous counts of sum s and square sum q, z = (n*m - s) / sqrt(n*q - s*s);
     # the test z >= min_z is made on these integers, so it is exact at the threshold.
-    dev = F.col("n") * m - F.col("s")
-    spread = F.col("n") * F.col("q") - F.col("s") * F.col("s")
+    # Their products outgrow 64 bits at about 10^8 mentions a day, hence the decimals.
+    n, s = F.col("n").cast("decimal(10,0)"), F.col("s").cast("decimal(19,0)")
+    dev = (n * exact - s).cast("decimal(19,0)")
+    spread = n * F.col("q").cast("decimal(28,0)") - s * s
     keep = ((F.col("n") >= lookback) & (spread > 0) & (dev >= 0)
             & ((dev * dev).cast("double") >= F.lit(min_z * min_z) * spread.cast("double")))
     return (scored.where(keep)

@@ -372,7 +372,7 @@ def account_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     tags = Inputs(spark, data_dir).post_tags
     return (tags.groupBy("ticker", "date")
-            .agg(F.approx_count_distinct("username", rsd=0.01).cast("double").alias("authors_approx")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("username", 13)).cast("double").alias("authors_approx")))
 
 
 def approx_sentiment_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,16 +67,13 @@ class Inputs:
         return scan_watchlist(self.raw("watch_lines"))
 
     @cached_property
-    def word_sets(self) -> dict[int, list[str]] | None:
-        """The word list by polarity, or None when it is too long for literals."""
+    def word_sets(self) -> dict[int, list[str]]:
+        """The word list by polarity."""
         return S.word_sets(self.raw("lexicon"))
 
     def score(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``sentences``, ``n_sentences`` and ``sentiment`` to rows with a text."""
-        if self.word_sets is None:
-            scored = S.with_sentences(texts, self.raw("lexicon"), text_col)
-        else:
-            scored = texts.withColumn("sentences", S.scored_sentences(F.col(text_col), self.word_sets))
+        scored = texts.withColumn("sentences", S.scored_sentences(F.col(text_col), self.word_sets))
         return (scored.withColumn("n_sentences", F.size("sentences"))
                 .withColumn("sentiment", S.weighted_sentiment(F.col("sentences"))))
 

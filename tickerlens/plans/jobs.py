@@ -149,7 +149,7 @@ def timeline_posts(pages: DataFrame) -> DataFrame:
     typed = TL.typed_fields()
     return extracted.select(
         "page_id", "account", "fetched_at", "post_id", "username", "author_id",
-        typed["ts"].alias("ts"), F.to_date(typed["ts"]).alias("date"),
+        typed["ts"].alias("ts"), typed["date"].alias("date"),
         typed["retweets"].alias("retweets"), typed["favorites"].alias("favorites"),
         normalize_text(F.col("text")).alias("text"), "geo", "urls",
         typed["permalink"].alias("permalink"))
@@ -171,16 +171,18 @@ def archive_columns(posts: DataFrame) -> DataFrame:
 def timeline_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stored timeline pages to a post archive with one row per post id.
 
-    Writes ``archive/`` partitioned by the account searched and
+    Writes ``parsed_posts/``, ``archive/`` partitioned by the account searched and
     ``empty_pages/`` listing stored pages (blank ones included) that yield no
     post.
     """
     out = output or job_folder(spark, "timeline_archive")
     raw = Inputs(spark, data_dir).raw("timeline_pages")
     pages = TL.scan_timeline_pages(raw)
-    posts = timeline_posts(pages)
+    # The HTML is parsed once, for the archive and for the list of pages without posts.
+    timeline_posts(pages).write.mode("overwrite").parquet(f"{out}/parsed_posts")
+    posts = spark.read.parquet(f"{out}/parsed_posts")
     archive = archive_columns(latest_copy(posts))
-    archive.select(*TIMELINE_COLUMNS, "account").write.mode("overwrite") \
+    archive.select(*TIMELINE_COLUMNS, "account").hint("rebalance", "account").write.mode("overwrite") \
         .partitionBy("account").parquet(f"{out}/archive")
     yielded = posts.select("page_id").distinct()
     (raw.join(yielded, "page_id", "left_anti").select("page_id", "account", "fetched_at")

@@ -95,7 +95,8 @@ def parse_post_lines(raw: DataFrame, repair: bool = False) -> DataFrame:
         f_date.alias("_date"), f_rt.alias("_rt"), f_fav.alias("_fav"), f_text.alias("_text"),
         geo.alias("geo"), mentions.alias("_mentions"), hashtags.alias("_hashtags"),
         f_id.alias("_id"), permalink.alias("permalink"))
-    ts = F.try_to_timestamp(F.col("_date"), F.lit("yyyy-MM-dd HH:mm"))
+    # With an explicit offset, a line means the same instant in a session of any time zone.
+    ts = F.try_to_timestamp(F.concat("_date", F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm Z"))
     timed = fielded.withColumn("ts", ts)
     reason = _reason(F.col("_n"), F.col("_date"), F.col("_rt"), F.col("_fav"), F.col("_text"))
     text = F.col("_text").substr(F.lit(2), F.length("_text") - 2)
@@ -103,7 +104,7 @@ def parse_post_lines(raw: DataFrame, repair: bool = False) -> DataFrame:
         "line_id", *extra, "line",
         reason.alias("reason"),
         "username", "ts",
-        F.to_date("ts").alias("date"),
+        F.when(F.col("ts").isNotNull(), F.try_to_date(F.left("_date", F.lit(10)), "yyyy-MM-dd")).alias("date"),
         F.col("_rt").try_cast("int").alias("retweets"),
         F.col("_fav").try_cast("int").alias("favorites"),
         text.alias("text"),

@@ -209,14 +209,15 @@ def typed_fields(host: str = "https://posts.example") -> dict:
         "ts": ts,
         "permalink": F.concat(F.lit(host), F.col("path")),
         "urls_joined": F.array_join(F.col("urls"), ","),
-        "formatted_date": F.date_format(ts, "EEE MMM dd HH:mm:ss '+0000' yyyy"),
+        "date": F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("epoch") / 86400).cast("int")),
+        "formatted_date": F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "EEE MMM dd HH:mm:ss '+0000' yyyy"),
     }
 
 
 def post_fields(extracted: DataFrame, host: str = "https://posts.example") -> DataFrame:
     """Integer counts without thousands commas, UTC time, link, joined URLs and long date."""
     typed = typed_fields(host)
-    return extracted.select("page_id", "post_id", *[c.alias(n) for n, c in typed.items()])
+    return extracted.select("page_id", "post_id", *[c.alias(n) for n, c in typed.items() if n != "date"])
 
 
 # Reference SQL (DuckDB): decoded pages whose items_html is not blank.

@@ -19,14 +19,21 @@ POST_LINES_SCHEMA = "line_id BIGINT, path STRING, line STRING, landed_at TIMESTA
 HEADLINE_LINES_SCHEMA = "line_id BIGINT, line STRING, landed_at TIMESTAMP"
 PAGES_SCHEMA = "page_id BIGINT, account STRING, fetched_at TIMESTAMP, body STRING"
 
+# The file source skips files older than this against the newest one seen; a late file must never be.
+MAX_FILE_AGE = "36500d"
+
 ARCHIVE_COLUMNS = ["line_id", "username", "ts", "date", "retweets", "favorites", "text", "geo",
                    "post_id", "landed_at"]
 
 
-def read_landing(spark: SparkSession, landing: str, schema: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``landing``, oldest first."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
-            .option("latestFirst", False).parquet(landing))
+def read_landing(spark: SparkSession, landing: str, schema: str, max_files: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``landing``, oldest first, however old they are.
+
+    A run takes all landed files as one micro-batch; ``max_files`` splits it, for
+    jobs whose result does not depend on which files meet in a batch.
+    """
+    reader = spark.readStream.schema(schema).option("latestFirst", False).option("maxFileAge", MAX_FILE_AGE)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(landing)
 
 
 def _run(query: StreamingQuery) -> StreamingQuery:
@@ -44,7 +51,7 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, name: str) -> Streamin
 
 
 def ingest_posts(spark: SparkSession, landing: str, archive: str, quarantine: str,
-                 checkpoint: str, max_files: int = 1) -> None:
+                 checkpoint: str, max_files: int | None = None) -> None:
     """Append every newly landed valid post line to ``archive`` and rejects to ``quarantine``.
 
     Both sinks are Spark's file sink, which commits each micro-batch once in
@@ -58,11 +65,9 @@ def ingest_posts(spark: SparkSession, landing: str, archive: str, quarantine: st
 
 
 def ingest_headlines(spark: SparkSession, landing: str, lexicon: DataFrame, table: str,
-                     quarantine: str, checkpoint: str, max_files: int = 1) -> None:
+                     quarantine: str, checkpoint: str, max_files: int | None = None) -> None:
     """Score newly landed valid headline lines into ``table``; rejects go to ``quarantine``."""
     lex = S.word_sets(lexicon)
-    if lex is None:
-        raise ValueError("word list too large to score a stream with one map literal")
     parsed = H.parse_headline_lines(read_landing(spark, landing, HEADLINE_LINES_SCHEMA, max_files))
     valid = (parsed.where(F.col("reason") == "ok")
              .withColumn("sentiment", S.weighted_sentiment(S.scored_sentences(F.col("text"), lex)))
@@ -81,15 +86,13 @@ def _latest_per_batch(out: str, key: list[str]):
 
 
 def stream_daily_mentions(spark: SparkSession, landing: str, listings: DataFrame, out: str,
-                          checkpoint: str, max_files: int = 1) -> None:
+                          checkpoint: str, max_files: int | None = None) -> None:
     """Running count of tagged posts per ticker and post date, with no lateness cut-off.
 
     The counts live in the checkpointed state store; every micro-batch emits
     the keys it changed (update mode) under its batch id, and the current
     answer is the newest value per key (``current_mentions``). State holds one
     entry per ticker and date, bounded by listings times calendar days.
-    Micro-batches are bounded by ``max_files``, so the nested-loop tag join of
-    a batch stays small even for a long keyword list.
     """
     parsed = SP.parse_post_lines(read_landing(spark, landing, POST_LINES_SCHEMA, max_files))
     posts = parsed.where(F.col("reason") == "ok").select("line_id", "date", "text")
@@ -110,16 +113,16 @@ def current_mentions(spark: SparkSession, out: str) -> DataFrame:
             .agg(F.max_by("mentions", "batch").alias("mentions")))
 
 
-def stream_dedupe_posts(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                        max_files: int = 1) -> None:
+def stream_dedupe_posts(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
     """Emit each post id once, at its first landing (earliest ``landed_at``, then smaller line id).
 
     The state store keeps, per post id, its first copy and the timestamp of
     the micro-batch that first saw it. A batch emits only ids first seen in
     that batch; replays reuse the recorded batch timestamp, so a restart
-    emits nothing twice.
+    emits nothing twice. All files landed since the last run form one batch, so
+    the copy emitted does not depend on how lines are split into files.
     """
-    parsed = SP.parse_post_lines(read_landing(spark, landing, POST_LINES_SCHEMA, max_files))
+    parsed = SP.parse_post_lines(read_landing(spark, landing, POST_LINES_SCHEMA))
     posts = parsed.where(F.col("reason") == "ok").select(
         "post_id", "line_id", "landed_at", F.current_timestamp().alias("seen"))
     firsts = posts.groupBy("post_id").agg(
@@ -138,7 +141,7 @@ def stream_dedupe_posts(spark: SparkSession, landing: str, out: str, checkpoint:
 
 
 def ingest_pages(spark: SparkSession, landing: str, archive: str, checkpoint: str,
-                 max_files: int = 1) -> None:
+                 max_files: int | None = None) -> None:
     """Append the posts of newly landed timeline pages (blank pages skipped) to ``archive``."""
     pages = TL.scan_timeline_pages(read_landing(spark, landing, PAGES_SCHEMA, max_files))
     _run(_file_sink(timeline_posts(pages), archive, checkpoint, "pages"))
