@@ -35,7 +35,9 @@ from tickerlens.llm.words import Chunk, chunks, mix64
 VOCABULARY = 1 << 18
 FREQUENT_PAIRS = 1 << 18
 #: Training tokens per bucket of pairs, about.
-BUCKET_TOKENS = 8_000_000
+BUCKET_TOKENS = 3_000_000
+#: Pairs that a task deals out at a time.
+DEALT = 1_000_000
 #: Pairs seen more often than this are not discounted.
 DISCOUNTED = 5
 #: Ids of the class of all rarer words and of the end of a text; the end also stands before a text's first word.
@@ -100,13 +102,15 @@ class _Counter:
     def __init__(self) -> None:
         self.parts: list[tuple[np.ndarray, np.ndarray]] = []
         self.size = 0
+        self.merge_at = 2_000_000
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         self.parts.append(_totals(keys, counts))
         self.size += len(self.parts[-1][0])
-        if self.size > 6_000_000:
+        if self.size > self.merge_at:
             self.parts = [self.total()]
             self.size = len(self.parts[0][0])
+            self.merge_at = max(2_000_000, 2 * self.size)
 
     def total(self) -> tuple[np.ndarray, np.ndarray]:
         return _totals(*map(np.concatenate, zip(*self.parts))) if self.parts else (np.empty(0, np.int64),) * 2
@@ -295,31 +299,36 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = VOCABU
 
     schema = "bucket int, kind int, pairs binary, numbers binary, keys binary"
 
+    def dealt(keys: np.ndarray, pair: np.ndarray, row: np.ndarray) -> Iterator[pa.RecordBatch]:
+        of = _bucket(pair, buckets)
+        order = np.lexsort((pair, of))
+        pair, row, of = pair[order], row[order], of[order]
+        for b in np.unique(of).tolist():
+            low, high = np.searchsorted(of, [b, b + 1])
+            used, number = np.unique(row[low:high], return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([b], pa.int32()), pa.array([1], pa.int32()), pa.array([_packed(np.diff(pair[low:high], prepend=0))], pa.binary()),
+                 pa.array([_packed(number)], pa.binary()), pa.array([keys[used].tobytes()], pa.binary())],
+                ["bucket", "kind", "pairs", "numbers", "keys"])
+
     def rare_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_pairs, _ = frequent.value
         for batch in batches:
-            pair, row = [], []
+            keys, pair, row, size = batch.column(0).to_numpy(), [], [], 0
             for chunk in chunks(batch.column(1)):
                 tokens, rows = _sequence(chunk, model.value.vocabulary.ids(chunk))
-                p = (tokens[:-1] << SHIFT) | tokens[1:]
+                p, rows = (tokens[:-1] << SHIFT) | tokens[1:], rows[1:] + chunk.first
                 if len(known_pairs):
                     new = known_pairs[np.minimum(np.searchsorted(known_pairs, p), len(known_pairs) - 1)] != p
-                    p, rows = p[new], np.r_[0, rows[1:][new]]
+                    p, rows = p[new], rows[new]
                 pair.append(p)
-                row.append(rows[1:] + chunk.first)
-            if not pair:
-                continue
-            pair, row = np.concatenate(pair), np.concatenate(row)
-            order = np.lexsort((row, pair, of := _bucket(pair, buckets)))
-            pair, row, of = pair[order], row[order], of[order]
-            keys = batch.column(0).to_numpy()
-            for b in np.unique(of).tolist():
-                low, high = np.searchsorted(of, [b, b + 1])
-                used, number = np.unique(row[low:high], return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([b], pa.int32()), pa.array([1], pa.int32()), pa.array([_packed(np.diff(pair[low:high], prepend=0))], pa.binary()),
-                     pa.array([_packed(number)], pa.binary()), pa.array([keys[used].tobytes()], pa.binary())],
-                    ["bucket", "kind", "pairs", "numbers", "keys"])
+                row.append(rows)
+                size += len(p)
+                if size > DEALT:
+                    yield from dealt(keys, np.concatenate(pair), np.concatenate(row))
+                    pair, row, size = [], [], 0
+            if size:
+                yield from dealt(keys, np.concatenate(pair), np.concatenate(row))
 
     def correct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, pairs, extra = None, np.empty(0, np.int64), np.empty(0)
