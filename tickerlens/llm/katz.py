@@ -297,10 +297,10 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = VOCABU
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(chunk.row[rare] + chunk.first)),
                                                   pa.array(chunk.hash[rare].view(np.int64))], ["key", "word"])
 
-    schema = "bucket int, kind int, pairs binary, numbers binary, keys binary"
+    schema = "bucket int, kind int, pairs binary, numbers binary, keys binary, deal long"
 
     def dealt(keys: np.ndarray, pair: np.ndarray, row: np.ndarray) -> Iterator[pa.RecordBatch]:
-        of = _bucket(pair, buckets)
+        of, first = _bucket(pair, buckets), row[0]
         order = np.lexsort((pair, of))
         pair, row, of = pair[order], row[order], of[order]
         for b in np.unique(of).tolist():
@@ -308,8 +308,8 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = VOCABU
             used, number = np.unique(row[low:high], return_inverse=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([b], pa.int32()), pa.array([1], pa.int32()), pa.array([_packed(np.diff(pair[low:high], prepend=0))], pa.binary()),
-                 pa.array([_packed(number)], pa.binary()), pa.array([keys[used].tobytes()], pa.binary())],
-                ["bucket", "kind", "pairs", "numbers", "keys"])
+                 pa.array([_packed(number)], pa.binary()), pa.array([keys[used].tobytes()], pa.binary()), pa.array([keys[first]], pa.int64())],
+                ["bucket", "kind", "pairs", "numbers", "keys", "deal"])
 
     def rare_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_pairs, _ = frequent.value
@@ -333,19 +333,38 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = VOCABU
     def correct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bucket, pairs, extra = None, np.empty(0, np.int64), np.empty(0)
         for batch in batches:
-            for b, kind, p, numbers, keys in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), *batch.columns[2:]):
+            for b, kind, p, numbers, keys, deal in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), *batch.columns[2:]):
                 if kind == 0:
                     bucket, pairs = b, _unpacked(p)
                     extra = model.value.correction(pairs, _unpacked(numbers))
                 elif b == bucket and len(pairs):
-                    asked, keys = np.cumsum(_unpacked(p)), np.frombuffer(keys.as_buffer(), np.int64)
+                    asked = np.cumsum(_unpacked(p))
                     at = np.minimum(np.searchsorted(pairs, asked), len(pairs) - 1)
-                    value = np.bincount(_unpacked(numbers), np.where(pairs[at] == asked, extra[at], 0), len(keys))
-                    yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(value)], ["key", "more"])
+                    value = np.bincount(_unpacked(numbers), np.where(pairs[at] == asked, extra[at], 0))
+                    yield pa.RecordBatch.from_arrays([pa.array([deal.as_py()], pa.int64()), pa.array([keys.as_py()], pa.binary()),
+                                                      pa.array([value.tobytes()], pa.binary())], ["deal", "keys", "more"])
 
-    stored = pairs.select("bucket", F.lit(0).alias("kind"), "pairs", F.col("counts").alias("numbers"), F.lit(b"").alias("keys"))
+    def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's sum over all buckets; the texts of one deal come back together."""
+        def total() -> pa.RecordBatch:
+            keys, of = np.unique(np.concatenate([k for k, _ in held]), return_inverse=True)
+            return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.bincount(of, np.concatenate([v for _, v in held]), len(keys)))], ["key", "more"])
+
+        held, current = [], None
+        for batch in batches:
+            for deal, keys, value in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+                if held and deal != current:
+                    yield total()
+                    held = []
+                current = deal
+                held.append((np.frombuffer(keys.as_buffer(), np.int64), np.frombuffer(value.as_buffer())))
+        if held:
+            yield total()
+
+    stored = pairs.select("bucket", F.lit(0).alias("kind"), "pairs", F.col("counts").alias("numbers"), F.lit(b"").alias("keys"), F.lit(0).cast("long").alias("deal"))
     corrections = (stored.unionByName(keyed.mapInArrow(rare_pairs, schema)).repartition(buckets, "bucket").sortWithinPartitions("bucket", "kind")
-                   .mapInArrow(correct, "key long, more double").groupBy("key").agg(F.sum("more").alias("more")))
+                   .mapInArrow(correct, "deal long, keys binary, more binary")
+                   .repartition("deal").sortWithinPartitions("deal").mapInArrow(gather, "key long, more double").groupBy("key").agg(F.sum("more").alias("more")))
     c = F.coalesce(F.col("c"), F.lit(0))
     rare = (keyed.mapInArrow(rare_words, "key long, word long").groupBy("key", "word").agg(F.count(F.lit(1)).alias("times"))
             .join(counts, "word", "left").groupBy("key")
