@@ -38,7 +38,7 @@ COUNTERS = 1 << 20
 #: Sets of one list that one task compares, about.
 LIST_PART = 4096
 #: Bits that tell most documents without a candidate from the others.
-SIEVE = 1 << 24
+SIEVE = 1 << 21
 
 
 def shingle_sets(chunk: Chunk, words: int) -> tuple[np.ndarray, np.ndarray]:
