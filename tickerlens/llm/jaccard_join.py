@@ -301,7 +301,8 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
         left_out = open_pairs.filter((F.col("i") > best) | (F.col("more") > 0)).limit(1).count()
         new = staged(_links(open_pairs.filter(F.col("i") <= best).select("a", "b"), docs, sketches, words, percent), "links")
         found = new.limit(1).count()
-        links = links.union(new)
+        # The groups so far are stars, from which the next components take fewer steps.
+        links = groups.select(F.col("name").alias("a"), F.col("group").alias("b")).union(new)
         if not found and not left_out:
             break
         if not found:
