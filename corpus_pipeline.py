@@ -15,11 +15,11 @@ from tickerlens.llm.stage import staged
 from tickerlens.tables import load
 
 #: A document is kept from this expected share of words in one language on.
-MIN_LANGUAGE_SHARE = 0.5
+MIN_LANGUAGE_SHARE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language holds half of the words."""
+    """Drop documents without letters and those so mixed that no language holds about a third of the words."""
     labels = language_id.label_languages(docs, language_id.fit_labelled(docs))
     rejected = labels.filter((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < MIN_LANGUAGE_SHARE))
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
