@@ -64,9 +64,10 @@ def fit(rows: np.ndarray, buckets: np.ndarray, grades: np.ndarray, n_grades: int
     of the number of documents, as chance differences do.
     """
     penalty /= max(len(grades), 1) ** 0.5
-    often = np.bincount(buckets, minlength=BUCKETS)[buckets] >= MIN_DOCUMENTS
-    rows, buckets, n = rows[often], buckets[often], len(grades)
-    used, column = np.unique(buckets, return_inverse=True)
+    often = np.bincount(buckets, minlength=BUCKETS) >= MIN_DOCUMENTS
+    used, n = np.flatnonzero(often), len(grades)
+    kept = often[buckets]
+    rows, column = rows[kept], (np.cumsum(often, dtype=np.int32) - 1)[buckets[kept]]
     words = len(used)
     share = np.bincount(grades, minlength=n_grades) / max(n, 1)
     above = np.clip(1 - np.cumsum(share)[:-1], 0.01, 0.99)
@@ -120,8 +121,8 @@ def fit_rated(docs: DataFrame, ratings: DataFrame, n_grades: int, max_rated: int
     sample = (docs.select("doc_id", "text").join(drawn, "doc_id").select("grade", "text")
               .mapInArrow(features, "grade int, buckets binary").collect())
     found = [np.frombuffer(r.buckets, "<i4") for r in sample]
-    rows = np.repeat(np.arange(len(found)), list(map(len, found))).astype(np.int64)
-    return fit(rows, np.concatenate(found).astype(np.int64) if found else np.empty(0, np.int64),
+    rows = np.repeat(np.arange(len(found), dtype=np.int32), list(map(len, found)))
+    return fit(rows, np.concatenate(found) if found else np.empty(0, np.int32),
                np.array([r.grade for r in sample], np.int64), n_grades)
 
 
