@@ -218,7 +218,9 @@ def brute_groups(texts):
     return [(len(s), g) for s, g in zip(sets, group)]
 
 
-def test_near_duplicate_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("most_keys", [jaccard_join.MOST_KEYS, 0])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, most_keys):
+    monkeypatch.setattr(jaccard_join, "MOST_KEYS", most_keys)
     rng, texts = random.Random(2), [*ODD]
     for base in range(6):
         words = prose(base, 120).split()

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tickerlens.llm.components import connected_components
 from tickerlens.llm.stage import staged
-from tickerlens.llm.vectors import summed
+from tickerlens.llm.vectors import blocks_of, sum_of_blocks, summed
 from tickerlens.llm.words import Chunk, byte_rows, chunks, distinct, mix64
 
 WORDS = 5
@@ -37,6 +37,8 @@ PERCENT = 75
 COUNTERS = 1 << 20
 #: Sets of one list that one task compares, about.
 LIST_PART = 4096
+#: Up to so many documents are picked out by a broadcast of their keys, more by a sieve.
+MOST_KEYS = 200_000
 #: Bits that tell most documents without a candidate from the others.
 SIEVE = 1 << 21
 
@@ -95,37 +97,43 @@ def most_difference(a, b, percent: int):
     return (100 - percent) * (a + b) // (100 + percent)
 
 
-def _sketches(docs: DataFrame, words: int) -> DataFrame:
+def _sketches(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
+    """Name, size and bitmap of each document's set, and how many sets hold the shingles of each of a fixed number of counters."""
+    of_set = "doc_id long, text_hash long, name long, n long, bitmap binary"
+    schema = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("name", pa.int64()), ("n", pa.int64()), ("bitmap", pa.binary()),
+                        ("block", pa.int32()), ("numbers", pa.binary())])
+
+    def record(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+        rows = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(rows, f.type)) for f in schema], schema=schema)
+
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(COUNTERS)
         for batch in batches:
             for chunk in chunks(batch.column(1)):
                 rows, shingles = shingle_sets(chunk, words)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[chunk.first:chunk.first + chunk.rows], batch.column(2)[chunk.first:chunk.first + chunk.rows],
-                     pa.array(set_names(rows, shingles, chunk.rows)),
-                     pa.array(np.bincount(rows, minlength=chunk.rows).astype(np.int64)),
-                     pa.array(parity_bitmaps(rows, shingles, chunk.rows), pa.binary())], ["doc_id", "text_hash", "name", "n", "bitmap"])
-
-    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-            .mapInArrow(sketch, "doc_id long, text_hash long, name long, n long, bitmap binary"))
-
-
-def _shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """How many sets hold the shingles of each of a fixed number of counters."""
-    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for chunk in chunks(batch.column(1)):
-            yield np.bincount((shingle_sets(chunk, words)[1] % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-
-    return np.minimum(summed(docs, count, COUNTERS), np.iinfo(np.int32).max).astype(np.int32)
-
-
-def _index(docs: DataFrame, words: int, percent: int) -> DataFrame:
+                held += np.bincount((shingles % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+                part = slice(chunk.first, chunk.first + chunk.rows)
+                yield record({"doc_id": batch.column(0)[part], "text_hash": batch.column(2)[part],
+                              "name": pa.array(set_names(rows, shingles, chunk.rows)),
+                              "n": pa.array(np.bincount(rows, minlength=chunk.rows).astype(np.int64)),
+                              "bitmap": pa.array(parity_bitmaps(rows, shingles, chunk.rows), pa.binary())})
+        counters = blocks_of(held)
+        yield record({"block": counters.column(0), "numbers": counters.column(1)})
+
+    both = staged(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+                  .mapInArrow(sketch, f"{of_set}, block int, numbers binary"), "set-sketches")
+    counts = sum_of_blocks(both.filter("block is not null"), COUNTERS)
+    return both.filter("block is null").drop("block", "numbers"), np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32)
+
+
+def _index(docs: DataFrame, held: np.ndarray, words: int, percent: int) -> DataFrame:
     """The rarest shingles of each distinct set: shingle, name, n and position in the set's order.
 
     Rarity is read from shared counters, so ties and collisions only change the order,
     which is the same for all sets; any such order finds all links.
     """
-    counts = docs.sparkSession.sparkContext.broadcast(_shingle_counts(docs, words))
+    counts = docs.sparkSession.sparkContext.broadcast(held)
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -231,26 +239,38 @@ def _search_lists(lists: DataFrame, groups: DataFrame, sketches: DataFrame, perc
             .sortWithinPartitions("shingle", "part", "n", "name").mapInArrow(search, "a long, b long, least long, more long"))
 
 
-def _links(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose sets, compared shingle by shingle, link."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
-    holders = staged(sketches.join(needed, "name", "left_semi").select("doc_id", "name", "text_hash"), "set-holders")
-    # A sieve of fixed size keeps the texts of most other documents out of the join.
+def _documents_of(names: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Texts of the documents that stand for the sets ``names``; of many sets, some other texts as well."""
+    docs = docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("key"), "text")
+    keys = staged(sketches.join(names, "name", "left_semi").select(F.xxhash64("doc_id", "text_hash").alias("key")), "set-keys")
+    if keys.count() <= MOST_KEYS:
+        return docs.join(F.broadcast(keys), "key", "left_semi").select("text")
+    # A sieve of fixed size keeps most other texts out.
     sieve = docs.sparkSession.sparkContext.broadcast(np.packbits(summed(
-        holders.select("text_hash"), lambda batch: [np.bincount(batch.column(0).to_numpy() % SIEVE, minlength=SIEVE)], SIEVE) > 0))
+        keys, lambda batch: [np.bincount(batch.column(0).to_numpy() % SIEVE, minlength=SIEVE)], SIEVE) > 0))
 
-    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             place = batch.column(0).to_numpy() % SIEVE
-            batch = batch.filter(pa.array((sieve.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1))
-            for chunk in chunks(batch.column(1)):
+            good = (sieve.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+            yield batch.select(["text"]).filter(pa.array(good))
+
+    return docs.mapInArrow(sift, "text string")
+
+
+def _links(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose sets, compared shingle by shingle, link."""
+    def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk in chunks(batch.column(0)):
                 rows, shingles = shingle_sets(chunk, words)
                 ends = np.searchsorted(rows, np.arange(chunk.rows + 1)).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[chunk.first:chunk.first + chunk.rows], batch.column(2)[chunk.first:chunk.first + chunk.rows],
-                                                  pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles.view(np.int64)))], ["text_hash", "doc_id", "set"])
+                yield pa.RecordBatch.from_arrays([pa.array(set_names(rows, shingles, chunk.rows)),
+                                                  pa.ListArray.from_arrays(pa.array(ends), pa.array(shingles.view(np.int64)))], ["name", "set"])
 
-    held = staged(docs.select(F.xxhash64("text").alias("text_hash"), "text", "doc_id").mapInArrow(sets, "text_hash long, doc_id long, set array<long>")
-                  .join(holders, ["text_hash", "doc_id"]).dropDuplicates(["name"]).select("name", "set"), "shingle-sets")
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
+    # Rows that repeat a document give its set again.
+    held = staged(_documents_of(needed, docs, sketches).mapInArrow(sets, "name long, set array<long>"), "shingle-sets").dropDuplicates(["name"])
     shared = F.size(F.array_intersect("left", "right"))
     return (pairs.join(held.select(F.col("name").alias("a"), F.col("set").alias("left")), "a")
             .join(held.select(F.col("name").alias("b"), F.col("set").alias("right")), "b")
@@ -267,17 +287,18 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     their texts. Columns other than doc_id and text are not read.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    members = staged(_sketches(docs, words), "set-sketches")
+    members, held = _sketches(docs, words)
     first = F.min(F.struct("doc_id", "text_hash"))
     sketches = staged(members.filter("n > 0").groupBy("name").agg(first.alias("first"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"))
                       .select("name", "first.*", "n", "bitmap"), "distinct-sets")
-    turn = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "name"), "name")
+    turn = Window.partitionBy("shingle").orderBy("n", "name")
     entry = F.struct("name", "n", "at")
-    lists = (_index(docs, words, percent).withColumn("last", F.lag("name").over(turn))
+    lists = (_index(docs, held, words, percent).withColumn("last", F.lag("name").over(turn))
              .withColumn("next", F.lead(entry).over(turn)).withColumn("after", F.lead(entry, 2).over(turn))
              .filter("last is not null or next is not null"))
     lists = staged(lists, "shingle-lists")
-    # In a shuffled list, each set's two neighbours: all pairs of short lists, and enough of long ones to join most of a group.
+    # Each set's next two in order of size: all pairs of short lists, and enough of long ones to join most of a
+    # group. As all lists have one order, alike sets are neighbours in most of them and make few different pairs.
     room = F.least(F.col("n") - F.col("at"), F.col("other.n") - F.col("other.at")) + F.least("at", "other.at")
     near = (lists.select("name", "n", "at", F.explode(F.array("next", "after")).alias("other")).filter("other.name <> name")
             .filter((100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n")) & (room * (100 + percent) >= percent * (F.col("n") + F.col("other.n"))))

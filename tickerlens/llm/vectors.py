@@ -12,25 +12,20 @@ BLOCK = 1 << 16
 SCHEMA = "block int, numbers binary"
 
 
-def summed(table: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
-    """The sum of the arrays of ``size`` numbers that ``measure`` gives for each batch of ``table``.
+def blocks_of(total: np.ndarray) -> pa.RecordBatch:
+    """An array cut into blocks, one row each; blocks of zeros are left out."""
+    parts = np.pad(total.astype(float), (0, -len(total) % BLOCK)).reshape(-1, BLOCK)
+    kept = np.flatnonzero(parts.any(1))
+    return pa.RecordBatch.from_arrays([pa.array(kept, pa.int32()), pa.array([parts[k].tobytes() for k in kept], pa.binary())], ["block", "numbers"])
 
-    Each task adds up its own first. The sums then meet in blocks, one at a time, so
-    memory depends on ``size`` alone, which callers fix.
-    """
-    blocks = -(-size // BLOCK)
 
-    def record(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())],
-                                          ["block", "numbers"])
+def sum_of_blocks(rows: DataFrame, size: int) -> np.ndarray:
+    """The sum of all arrays of ``size`` numbers whose blocks are ``rows``.
 
-    def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(blocks * BLOCK)
-        for batch in batches:
-            for part in measure(batch):
-                total[:size] += part
-        if total.any():
-            yield record(dict(enumerate(total.reshape(blocks, BLOCK))))
+    The arrays meet in blocks, one at a time, so memory depends on ``size`` alone,
+    which callers fix.
+    """
+    blocks = -(-size // BLOCK)
 
     def of_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
@@ -38,9 +33,22 @@ def summed(table: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[np.nda
             for block, numbers in zip(batch.column(0).to_pylist(), batch.column(1)):
                 total[block] = total.get(block, 0) + np.frombuffer(numbers.as_buffer())
         if total:
-            yield record(total)
+            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([s.tobytes() for s in total.values()], pa.binary())],
+                                             ["block", "numbers"])
 
     out = np.zeros((blocks, BLOCK))
-    for r in table.mapInArrow(of_task, SCHEMA).repartition(blocks, "block").mapInArrow(of_block, SCHEMA).collect():
+    for r in rows.select("block", "numbers").repartition(blocks, "block").mapInArrow(of_block, SCHEMA).collect():
         out[r.block] = np.frombuffer(r.numbers)
     return out.ravel()[:size]
+
+
+def summed(table: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
+    """The sum of the arrays of ``size`` numbers that ``measure`` gives for each batch of ``table``; each task adds up its own first."""
+    def of_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            for part in measure(batch):
+                total += part
+        yield blocks_of(total)
+
+    return sum_of_blocks(table.mapInArrow(of_task, SCHEMA), size)
