@@ -178,6 +178,7 @@ def _search_lists(lists: DataFrame, groups: DataFrame, sketches: DataFrame, perc
     """Possible pairs between different groups within each list, ``best`` for each pair of groups of a list.
 
     The largest group of a list is dealt out over several tasks, the others go to each of them.
+    ``more`` marks lists that hold further pairs between the same two groups.
     """
     rows = lists.join(groups, "name", "left").withColumn("group", F.coalesce("group", "name"))
     sizes = (rows.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("c")).groupBy("shingle")
@@ -215,7 +216,8 @@ def _search_lists(lists: DataFrame, groups: DataFrame, sketches: DataFrame, perc
         more = np.repeat(sizes > best, sizes)[rank < best]
         kept = order[rank < best]
         a, b = name[left[kept]], name[right[kept]]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (np.minimum(a, b), np.maximum(a, b), least[kept], more.astype(np.int64))], ["a", "b", "least", "more"])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (np.minimum(a, b), np.maximum(a, b), least[kept], more, shingle[left[kept]])],
+                                          ["a", "b", "least", "more", "shingle"])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -236,7 +238,7 @@ def _search_lists(lists: DataFrame, groups: DataFrame, sketches: DataFrame, perc
             yield compare(pa.Table.from_batches(held))
 
     return (rows.select("shingle", "part", "name", "n", "at", "group", "bitmap").repartition("shingle", "part")
-            .sortWithinPartitions("shingle", "part", "n", "name").mapInArrow(search, "a long, b long, least long, more long"))
+            .sortWithinPartitions("shingle", "part", "n", "name").mapInArrow(search, "a long, b long, least long, more boolean, shingle long"))
 
 
 def _documents_of(names: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -303,31 +305,33 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     near = (lists.select("name", "n", "at", F.explode(F.array("next", "after")).alias("other")).filter("other.name <> name")
             .filter((100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n")) & (room * (100 + percent) >= percent * (F.col("n") + F.col("other.n"))))
             .select(F.least("name", "other.name").alias("a"), F.greatest("name", "other.name").alias("b")).distinct())
-    near = staged(_possible(near, sketches, percent), "near-pairs")
+    each = Window.partitionBy("a").orderBy("least", "b"), Window.partitionBy("b").orderBy("least", "a")
+    near = staged(_possible(near, sketches, percent).withColumn("i", F.row_number().over(each[0])).withColumn("j", F.row_number().over(each[1])), "near-pairs")
+    likely = (F.col("i") <= 2) | (F.col("j") <= 2)
+    links = staged(_links(near.filter(likely).select("a", "b"), docs, sketches, words, percent), "links")
+    waiting = near.filter(~likely).select("a", "b", "least")
     long_lists = lists.join(lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).filter("c > 3").drop("c"), "shingle").select("shingle", "name", "n", "at")
     long_lists = staged(long_lists.distinct(), "long-lists")
-    each = Window.partitionBy("a").orderBy("least", "b"), Window.partitionBy("b").orderBy("least", "a")
-    tried = near.withColumn("i", F.row_number().over(each[0])).withColumn("j", F.row_number().over(each[1])).filter("i <= 2 or j <= 2").select("a", "b")
-    links = staged(_links(tried, docs, sketches, words, percent), "links")
-    best = 1
-    while True:
+    best, left_out = 1, True
+    while left_out:
         groups = connected_components(links).select(F.col("node").alias("name"), F.col("component").alias("group"))
         of = lambda c: groups.select(F.col("name").alias(c), F.col("group").alias(f"g_{c}"))
-        open_pairs = (near.withColumn("more", F.lit(0).cast("long")).unionByName(_search_lists(long_lists, groups, sketches, percent, best))
-                      .groupBy("a", "b").agg(F.min("least").alias("least"), F.max("more").alias("more"))
+        found = staged(_search_lists(long_lists, groups, sketches, percent, best), "list-pairs")
+        open_pairs = (waiting.unionByName(found.select("a", "b", "least")).groupBy("a", "b").agg(F.min("least").alias("least"))
                       .join(of("a"), "a", "left").join(of("b"), "b", "left")
                       .withColumn("g_a", F.coalesce("g_a", "a")).withColumn("g_b", F.coalesce("g_b", "b")).filter("g_a <> g_b"))
         between = Window.partitionBy(F.least("g_a", "g_b"), F.greatest("g_a", "g_b")).orderBy("least", "a", "b")
         open_pairs = staged(open_pairs.withColumn("i", F.row_number().over(between)), "open-pairs")
-        left_out = open_pairs.filter((F.col("i") > best) | (F.col("more") > 0)).limit(1).count()
         new = staged(_links(open_pairs.filter(F.col("i") <= best).select("a", "b"), docs, sketches, words, percent), "links")
-        found = new.limit(1).count()
         # The groups so far are stars, from which the next components take fewer steps.
         links = groups.select(F.col("name").alias("a"), F.col("group").alias("b")).union(new)
-        if not found and not left_out:
-            break
-        if not found:
+        # Merging groups opens no pair: only pairs not tried yet and lists not read to the end are left.
+        waiting = open_pairs.filter(F.col("i") > best).select("a", "b", "least")
+        long_lists = staged(long_lists.join(found.filter("more").select("shingle").distinct(), "shingle", "left_semi"), "long-lists")
+        left_out = not (waiting.isEmpty() and long_lists.isEmpty())
+        if new.isEmpty():
             best *= 32
+    groups = connected_components(links).select(F.col("node").alias("name"), F.col("component").alias("group"))
     component = groups.join(sketches.select("name", "doc_id"), "name").groupBy("group").agg(F.min("doc_id").alias("lowest"))
     of_set = sketches.select("name", F.col("doc_id").alias("own")).join(groups, "name", "left").join(component, "group", "left")
     return (members.select("doc_id", "name", "n").join(of_set.select("name", F.coalesce("lowest", "own").alias("lowest")), "name", "left")
