@@ -39,27 +39,43 @@ def test_substring_and_token_tags(spark):
     assert tok == {(1, "ACME"), (2, "ACME"), (4, "ACME"), (4, "BOLT"), (5, "BOLT"), (8, "CORE^A")}
 
 
-def test_gram_index_gives_same_tags(spark, sf001):
-    listings = scan_listings(spark.read.parquet(f"{sf001}/listing_lines.parquet"))
-    posts = batch.Inputs(spark, sf001).post_texts
-    kw = M.ticker_keywords(listings)
-    loop = M.tag_substring(posts, kw).select("line_id", "ticker")
-    for gram, limit in ((3, 10_000), (2, 0)):
-        idx = M.tag_substring(posts, kw, max_broadcast=limit, index_from=0, gram=gram)
-        idx = idx.select("line_id", "ticker")
-        assert idx.exceptAll(loop).count() == 0 and loop.exceptAll(idx).count() == 0
-
-
-def test_gram_index_short_keywords(spark):
-    listings = scan_listings(listing_raw(spark, [
-        ("x/tickers/nyse.csv", '"QI","Quillon Industries","a","b"'),
-        ("x/tickers/nyse.csv", '"Z","Zed","a","b"'),
-        ("x/tickers/nyse.csv", '"ACME","Acme Corp","a","b"')]))
-    t = texts(spark, ["QUIQIX up", "Zed and ACMEX", "nothing", "Q", "Acme Corp"])
-    kw = M.ticker_keywords(listings)
-    loop = {tuple(r) for r in M.tag_substring(t, kw).select("line_id", "ticker").collect()}
-    idx = {tuple(r) for r in M.tag_substring(t, kw, index_from=0).select("line_id", "ticker").collect()}
-    assert loop == idx == {(1, "QI"), (2, "Z"), (2, "ACME"), (5, "ACME")}
+def test_short_odd_and_repeated_keywords(spark):
+    kw = spark.createDataFrame([("QI", ["QI", "Quillon Industries"]), ("Z", ["Z", "Zed"]), ("ACME", ["ACME", "Acme Corp"]),
+                                ("[A]", ["[A]", "\U0001F680x"]), ("MULT", ["up", "a\nb", "QI"]), ("...", ["..."])],
+                               "ticker STRING, keywords ARRAY<STRING>")
+    items = ["QUIQIX up", "Zed and ACMEX", "nothing", "Q", "Acme Corp ACME Acme Corp", "", None, "see [A]",
+             "to the \U0001F680x", "a\nb", "wait..."]
+    t = texts(spark, items)
+    want = sorted((i + 1, r.ticker) for i, x in enumerate(items) for r in kw.collect() if any(k in (x or "") for k in r.keywords))
+    assert sorted(tuple(r) for r in M.tag_substring(t, kw).select("line_id", "ticker").collect()) == want
+    hits = sorted((i + 1, r.ticker, k) for i, x in enumerate(items) for r in kw.collect() for k in r.keywords if k in (x or ""))
+    assert sorted(tuple(r) for r in M.keyword_hits(t, kw).select("line_id", "ticker", "keyword").collect()) == hits
+    words = sorted(tuple(r) for r in M.tag_token(t, kw).select("line_id", "ticker").collect())
+    assert words == [(1, "MULT"), (2, "Z"), (5, "ACME"), (8, "[A]"), (9, "[A]"), (10, "MULT")]
+
+
+def test_no_keywords_tag_nothing(spark):
+    kw = spark.createDataFrame([], "ticker STRING, keywords ARRAY<STRING>")
+    assert M.tag_substring(texts(spark, ["ACME"]), kw).count() == 0
+    assert M.tag_token(texts(spark, ["ACME"]), kw).count() == 0
+
+
+def test_many_thousand_keywords_with_and_without_broadcast(spark):
+    n = 30_000
+    kw = spark.range(n).select(F.concat(F.lit("T"), F.hex("id")).alias("ticker"),
+                               F.array(F.concat(F.lit("T"), F.hex("id"), F.lit("|")),
+                                       F.concat(F.lit("Firm "), F.col("id").cast("string"), F.lit(" Ltd"))).alias("keywords"))
+    items = [f"T{i:X}| beats Firm {n - i} Ltd" for i in range(1, n, 997)] + ["no firm", "Firm 7"]
+    want = sorted((j + 1, f"T{k:X}") for j, i in enumerate(range(1, n, 997)) for k in {i, n - i})
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for size in (limit, "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+            tags = M.tag_substring(texts(spark, items), kw)
+            assert "NestedLoop" not in tags._jdf.queryExecution().executedPlan().toString()
+            assert sorted(tuple(r) for r in tags.select("line_id", "ticker").collect()) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def test_resolve_statuses(spark):

@@ -1,16 +1,17 @@
 """Which texts mention which listed stocks.
 
-Keywords come from the listings (a dimension table bounded by the number of
-listed symbols, not by text volume). Two match rules are offered:
+Keywords come from the listings. Two match rules are offered:
 
 - ``substring``: the text contains a keyword as a case-sensitive substring, so
-  ``QI`` also matches inside ``QUIQIX``. A small keyword table (checked by
-  count) is broadcast to a nested-loop join of compiled ``instr`` tests; a
-  large one is matched through an equi-join on 3-character grams confirmed
-  by ``instr``, whose cost grows with text length, not with the keyword count.
+  ``QI`` also matches inside ``QUIQIX``.
 - ``token``: the keyword's words occur consecutively among the text's words.
-  This is an equi-join of distinct text words to each keyword's first word,
-  confirmed on the space-joined word strings, so it scales with both sides.
+
+Both work the same way at every size. Each keyword has a start: its first few
+characters, or its first word. A text gives only those pieces that may be the
+start of a keyword, told by a bit table of fixed size; they are joined to the
+keywords by equality and confirmed on the whole text. Texts without such a
+piece take no part in the join, so Spark may broadcast or shuffle the keywords
+as their size demands.
 """
 
 from __future__ import annotations
@@ -23,12 +24,10 @@ from tickerlens.sources.listings import LISTINGS_SQL
 from tickerlens.sources.posts import VALID_POSTS_SQL
 from tickerlens.sources.watchlist import WATCHLIST_SQL
 
-# Largest keyword table joined as a single broadcast.
-MAX_BROADCAST_KEYWORDS = 20_000
-# From this many tickers on, substring tags use the gram index instead of a nested loop.
-INDEX_FROM_TICKERS = 200
-# Length of the keyword prefixes of the gram index.
-GRAM = 3
+# Characters of a substring keyword that are looked up before the whole keyword is compared.
+START_LENGTH = 3
+# Size of the bit table of keyword starts; a full table lets more pieces through but loses none.
+START_BITS = 65_536
 # Word characters of the token rule: Unicode letters and digits, '^', '.', '&'.
 TOKEN_PATTERN = r"[\p{L}\p{N}^.&]+"
 
@@ -51,75 +50,36 @@ def ticker_keywords(listings: DataFrame) -> DataFrame:
             .select("ticker", "keywords"))
 
 
-def _contains_any(text: Column, kws: Column, width: int) -> Column:
-    """True when ``text`` contains one of the first ``width`` keywords.
+def _start_bit(start: Column) -> Column:
+    return F.pmod(F.hash(start), F.lit(START_BITS))
 
-    Written as a fixed OR of ``instr`` tests rather than a lambda over the
-    array, so the join condition is compiled with the rest of the stage.
-    """
-    cond = F.lit(False)
-    for i in range(max(width, 1)):
-        cond = cond | F.coalesce(F.instr(text, F.get(kws, i)) > 0, F.lit(False))
-    return cond
 
+def _may_start(piece: Column, bits: set[int]) -> Column:
+    """True for every keyword start, and rarely for another piece; ``bits`` are the starts' bits."""
+    longs = [0] * (START_BITS // 64)
+    for bit in bits:
+        longs[bit // 64] |= 1 << bit % 64
+    table = F.lit([v - (1 << 64) if v >> 63 else v for v in longs]).cast("array<bigint>")
+    bit = _start_bit(piece)
+    return F.getbit(F.get(table, F.shiftright(bit, 6)), bit % 64) == 1
 
-def _nested_loop_tags(texts: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Broadcast nested-loop join on the substring test; ``keywords`` must be small."""
-    stats = keywords.agg(F.max(F.size("keywords")).alias("w")).first()
-    width = stats["w"] or 0
-    kw = keywords.select(F.col("ticker").alias("_ticker"), F.col("keywords").alias("_kws"))
-    j = texts.join(F.broadcast(kw), _contains_any(F.col("text"), F.col("_kws"), width), "inner")
-    return j.select(*texts.columns, F.col("_ticker").alias("ticker"))
 
+def _none_of(text: Column, needles: Column, width: int) -> Column:
+    """True when ``text`` contains none of the at most ``width`` needles (a compiled test, not a lambda)."""
+    cond = F.lit(True)
+    for i in range(width):
+        cond = cond & F.coalesce(F.instr(text, F.get(needles, i)) == 0, F.lit(True))
+    return cond
 
-def _gram_index_tags(texts: DataFrame, keywords: DataFrame, gram: int,
-                     max_broadcast: int) -> DataFrame:
-    """Substring tags through an equi-join on the first ``gram`` characters of each keyword.
 
-    Every keyword of ``gram`` or more characters occurs in a text only if its
-    first ``gram`` characters are among the text's distinct ``gram``-grams, so
-    the distinct grams of each text are joined to the keyword prefixes and the
-    candidates confirmed with ``instr``. Shorter keywords (a bounded set of
-    very short symbols) go through the nested-loop test. Work grows with text
-    length rather than with the number of keywords.
-    """
-    kw_rows = keywords.select("ticker", F.explode("keywords").alias("kw"))
-    long_kw = (kw_rows.where(F.length("kw") >= gram)
-               .select("ticker", "kw", F.col("kw").substr(F.lit(1), F.lit(gram)).alias("gram")))
-    short_kw = (kw_rows.where(F.length("kw") < gram).groupBy("ticker")
-                .agg(F.collect_list("kw").alias("keywords")))
-    if long_kw.count() <= max_broadcast:
-        long_kw = F.broadcast(long_kw)
-    # One regex pass yields the gram starting at every position (zero-width look-ahead).
-    grams = F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit(f"(?s)(?=(.{{{gram}}}))"), 1))
-    exploded = texts.select(*texts.columns, F.explode(grams).alias("gram"))
-    hits = (exploded.join(long_kw, "gram")
-            .where(F.instr(F.col("text"), F.col("kw")) > 0)
-            .select(*texts.columns, "ticker"))
-    if short_kw.count() > 0:
-        hits = hits.unionByName(_nested_loop_tags(texts, short_kw))
-    keys = [c for c in texts.columns if c != "text"]
-    return hits.groupBy(*keys, "ticker").agg(F.first("text").alias("text")) \
-        .select(*texts.columns, "ticker")
-
-
-def tag_substring(texts: DataFrame, keywords: DataFrame,
-                  max_broadcast: int = MAX_BROADCAST_KEYWORDS,
-                  index_from: int = INDEX_FROM_TICKERS, gram: int = GRAM) -> DataFrame:
-    """Rows of ``texts`` joined to every ticker whose keywords occur as substrings.
-
-    ``texts`` needs a ``text`` column and a key (``line_id``, and ``source``
-    when present); ``keywords`` has ``ticker, keywords``. Output: all text
-    columns plus ``ticker``, one row per text and ticker. The keyword table is
-    counted first: up to ``index_from`` tickers it is broadcast to a
-    nested-loop join (a few compiled ``instr`` tests per text); beyond that the
-    gram index is used, whose keyword side is broadcast only up to
-    ``max_broadcast`` rows and shuffled otherwise.
-    """
-    n = keywords.count()
-    if n <= index_from:
-        return _nested_loop_tags(texts, keywords)
-    return _gram_index_tags(texts, keywords, gram, max_broadcast)
+def _pieces_like(text: Column, letters: dict[int, set[str]]) -> Column:
+    """Distinct pieces of ``text`` that have the length and first character of some keyword start."""
+    found = [F.lit([]).cast("array<string>")]
+    for length, firsts in sorted(letters.items()):
+        chars = "".join(f"\\x{{{ord(c):x}}}" for c in sorted(firsts))
+        # The look-ahead consumes nothing, so a piece is found at every position.
+        found.append(F.regexp_extract_all(text, F.lit(f"(?s)(?=([{chars}].{{{length - 1}}}))"), 1))
+    return F.array_distinct(F.concat(*found))
 
 
 def text_words(text: Column) -> Column:
@@ -130,30 +90,58 @@ def _joined(words: Column) -> Column:
     return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
-def tag_token(texts: DataFrame, keywords: DataFrame,
-              max_broadcast: int = MAX_BROADCAST_KEYWORDS) -> DataFrame:
-    """Rows of ``texts`` joined to tickers whose keywords occur as whole consecutive words.
+def keyword_hits(texts: DataFrame, keywords: DataFrame, match: str = "substring",
+                 first_only: bool = False) -> DataFrame:
+    """Rows of ``texts`` joined to each ``ticker`` and ``keyword`` that they contain.
 
-    Keywords are tokenised with the same word rule as texts. Output: text key
-    columns (all but ``text``), plus ``ticker``, one row per text and ticker.
+    ``texts`` needs a ``text`` column; ``keywords`` has ``ticker, keywords``.
+    Output: all text columns plus ``ticker, keyword``, one row per text and
+    keyword. With ``first_only`` it is one row per text and ticker, that of the
+    ticker's first matching keyword, found without grouping the texts.
     """
-    kw_rows = (keywords.select("ticker", F.explode("keywords").alias("kw"))
-               .select("ticker", text_words(F.col("kw")).alias("kw_words"))
-               .where(F.size("kw_words") > 0)
-               .select("ticker", F.get("kw_words", 0).alias("word"),
-                       _joined(F.col("kw_words")).alias("kw_joined")))
-    n = kw_rows.count()
-    if n <= max_broadcast:
-        kw_rows = F.broadcast(kw_rows)
-    keys = [c for c in texts.columns if c != "text"]
-    words = (texts.withColumn("_words", text_words(F.col("text")))
-             .select(*keys, _joined(F.col("_words")).alias("joined"),
-                     F.explode(F.array_distinct("_words")).alias("word")))
-    matched = (words.join(kw_rows, "word")
-               .where(F.instr(F.col("joined"), F.col("kw_joined")) > 0))
-    others = [c for c in keys if c not in ("source", "line_id")]
-    group = [c for c in ("source", "line_id") if c in keys] + ["ticker"]
-    return matched.groupBy(*group).agg(*[F.first(c).alias(c) for c in others])
+    if match not in ("substring", "token"):
+        raise ValueError(f"unknown match rule {match!r}")
+    whole_words = match == "token"
+    kws = F.col("keywords")
+    if whole_words:
+        # A keyword without any word becomes two blanks, which no joined text with words holds.
+        needles = F.transform(kws, lambda k: _joined(text_words(k)))
+        start = F.split_part("_needle", F.lit(" "), F.lit(2))
+    else:
+        needles = kws
+        start = F.substring("_needle", 1, START_LENGTH)
+    each = (keywords.select("ticker", "keywords", needles.alias("_needles"))
+            .select("ticker", "keywords", "_needles", F.posexplode("_needles").alias("_pos", "_needle"))
+            .select("ticker", F.get("keywords", F.col("_pos")).alias("keyword"), "_needle",
+                    F.slice("_needles", F.lit(1), F.col("_pos")).alias("_earlier"), start.alias("_start"))
+            .where(F.col("_start") != ""))
+    found = (each.groupBy(F.least(F.length("_start"), F.lit(START_LENGTH)).alias("length"))
+             .agg(F.collect_set(F.substring("_start", 1, 1)).alias("firsts"),
+                  F.collect_set(_start_bit(F.col("_start"))).alias("bits"),
+                  F.max(F.size("_earlier")).alias("earlier")).collect())
+    bits = {b for r in found for b in r["bits"]}
+    if whole_words:
+        words = texts.withColumn("_words", text_words(F.col("text")))
+        split = words.select(*texts.columns, _joined(F.col("_words")).alias("_in"),
+                             F.explode(F.array_distinct("_words")).alias("_start"))
+    else:
+        pieces = _pieces_like(F.col("text"), {r["length"]: set(r["firsts"]) for r in found})
+        split = texts.select(*texts.columns, F.col("text").alias("_in"), F.explode(pieces).alias("_start"))
+    hit = F.instr(F.col("_in"), F.col("_needle")) > 0
+    if first_only:
+        hit = hit & _none_of(F.col("_in"), F.col("_earlier"), max((r["earlier"] for r in found), default=0))
+    return (split.where(_may_start(F.col("_start"), bits)).join(each, "_start").where(hit)
+            .select(*texts.columns, "ticker", "keyword"))
+
+
+def tag_substring(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Rows of ``texts`` joined to every ticker whose keywords occur as substrings, one per text and ticker."""
+    return keyword_hits(texts, keywords, first_only=True).drop("keyword")
+
+
+def tag_token(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Rows of ``texts`` joined to every ticker of which a keyword occurs as whole consecutive words."""
+    return keyword_hits(texts, keywords, "token", first_only=True).drop("keyword")
 
 
 def tag_mentions(texts: DataFrame, listings: DataFrame, match: str = "substring") -> DataFrame:
@@ -163,13 +151,7 @@ def tag_mentions(texts: DataFrame, listings: DataFrame, match: str = "substring"
     Returns ``source, line_id, ticker, date`` plus the extra columns; one row
     per text and ticker, even when several keywords of the ticker match.
     """
-    keywords = ticker_keywords(listings)
-    if match == "substring":
-        tagged = tag_substring(texts, keywords).drop("text")
-    elif match == "token":
-        tagged = tag_token(texts, keywords)
-    else:
-        raise ValueError(f"unknown match rule {match!r}")
+    tagged = keyword_hits(texts, ticker_keywords(listings), match, first_only=True).drop("text", "keyword")
     lead = ["source", "line_id", "ticker", "date"]
     return tagged.select(*lead, *[c for c in tagged.columns if c not in lead])
 
@@ -204,22 +186,18 @@ def mentioning(texts: DataFrame, listings: DataFrame, ticker: str) -> DataFrame:
     return texts.join(F.broadcast(target), cond, "left_semi")
 
 
-def keyword_coverage(tagged: DataFrame, keywords: DataFrame) -> DataFrame:
-    """Per ticker and keyword, the posts and headlines that keyword tagged.
+def keyword_coverage(texts: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Per ticker and keyword, the posts and headlines that hold the keyword.
 
-    ``tagged`` is the output of ``tag_substring`` (``source``, ``text``,
-    ``ticker``, one row per text and ticker); ``keywords`` has ``ticker,
-    keywords``. Each tagged pair meets only its own ticker's keywords through
-    an equi-join on ``ticker``, so the work grows with the tags, not with texts
-    times keywords. Keywords that tagged nothing are kept with zero counts.
+    ``texts`` has ``source, text``; ``keywords`` has ``ticker, keywords``.
+    Hits are counted before they are shuffled, without their texts. Keywords
+    found nowhere are kept with zero counts.
     """
-    each = keywords.select("ticker", F.explode("keywords").alias("keyword"))
-    hits = (tagged.select("source", "text", "ticker").join(each, "ticker")
-            .where(F.instr(F.col("text"), F.col("keyword")) > 0)
-            .groupBy("ticker", "keyword")
+    hits = (keyword_hits(texts.select("source", "text"), keywords).groupBy("ticker", "keyword")
             .agg(F.count_if(F.col("source") == "post").alias("posts"),
                  F.count_if(F.col("source") == "headline").alias("headlines")))
-    return (each.join(hits, ["ticker", "keyword"], "left")
+    return (keywords.select("ticker", F.explode("keywords").alias("keyword"))
+            .join(hits, ["ticker", "keyword"], "left")
             .select("ticker", "keyword", F.coalesce("posts", F.lit(0)).alias("posts"),
                     F.coalesce("headlines", F.lit(0)).alias("headlines")))
 

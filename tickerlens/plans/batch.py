@@ -154,7 +154,7 @@ def build_keywords(spark: SparkSession, data_dir: str,
 def keyword_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many posts and headlines each keyword of each ticker tagged, to tune keyword lists."""
     inp = Inputs(spark, data_dir)
-    return M.keyword_coverage(M.tag_substring(inp.texts, inp.keywords), inp.keywords)
+    return M.keyword_coverage(inp.texts, inp.keywords)
 
 
 def tag_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
