@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ["post_lines", "headline_lines", "listing_lines", "price_lines", "timeline_pages",
-          "watch_lines", "places", "lexicon"]
+          "watch_lines", "places", "lexicon", "post_languages", "search_requests"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

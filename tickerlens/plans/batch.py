@@ -15,6 +15,7 @@ from tickerlens.functions import sentiment as S
 from tickerlens.functions import text as X
 from tickerlens.operators import mentions as M
 from tickerlens.operators import posts as P
+from tickerlens.operators import search
 from tickerlens.operators import signals as G
 from tickerlens.operators import timeseries as T
 from tickerlens.plans.inputs import Inputs
@@ -336,6 +337,14 @@ def posts_near(spark: SparkSession, data_dir: str, near: str | None = None,
     return P.posts_near(inp.posts, places, near, within)
 
 
+def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ranked answers to every stored search request over the deduplicated posts."""
+    inp = Inputs(spark, data_dir)
+    posts = P.dedupe_posts(inp.posts.select("post_id", "line_id", "landed_at", "username", "ts", "date",
+                                            "retweets", "favorites", "text", "geo"))
+    return search.answer_requests(posts, inp.raw("search_requests"), inp.raw("places"), inp.raw("post_languages"))
+
+
 def posts_by_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     inp = Inputs(spark, data_dir)
     return P.posts_by_watchlist(inp.posts, inp.watchlist).select("line_id", "username", "date", "text")
