@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -28,6 +29,34 @@ def test_daily_signal_table_outputs(spark, sf0001, tmp_path):
     assert quiet.where(F.col("post_sentiment").isNotNull()).count() == 0
 
 
+def test_analyse_folder_of_another_year(spark, tmp_path):
+    # Posts, headlines, listings and prices made up for the test.
+    files = {
+        "twitter/ann.csv": ["username;date;retweets;favorites;text;geo;mentions;hashtags;id;permalink",
+                            'ann;2019-03-09 10:00;1;2;"$ACME good";;;;"11";https://posts.example/ann/status/11',
+                            'ann;2018-01-02 10:00;1;2;"$ACME old";;;;"12";https://posts.example/ann/status/12', "", "broken"],
+        "headlines.csv": ['"1"\t"20190312 0900"\t"Core Trust is good"\t"https://news.example/1"'],
+        "stock_dataset/tickers/nyse.csv": ['"Symbol","Name","Sector","Industry"', '"ACME","Acme Corp","a","b"', '"CORE^A","Core Trust","a","b"'],
+        "stock_dataset/nyse/ACME.csv": ["Date,Open,High,Low,Close,Adj Close,Volume", "2019-03-08,1,1,1,1,10,5", "2019-03-12,1,1,1,1,20,5", "x,1"],
+        "stock_dataset/nyse/CORE%5EA.csv": ["2019-03-11,1,1,1,1,4,5"],
+    }
+    for name, lines in files.items():
+        path = tmp_path / "in" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    lexicon = spark.createDataFrame([("good", 1)], "word STRING, polarity INT")
+    run = lambda out, *dates: {(r.ticker, str(r.date)): r for r in jobs.analyse_folder(
+        spark, str(tmp_path / "in"), lexicon, str(tmp_path / out), *dates).collect()}
+    got = run("a", dt.date(2019, 3, 8))
+    assert sorted(got) == [(t, f"2019-03-{d:02d}") for t in ("ACME", "CORE^A") for d in (8, 11, 12)]
+    assert [got["ACME", f"2019-03-{d:02d}"].adj_close for d in (8, 11, 12)] == [10.0, 15.0, 20.0]
+    assert got["ACME", "2019-03-11"].post_count == 1 and got["ACME", "2019-03-11"].is_filled
+    assert got["CORE^A", "2019-03-12"].headline_count == 1
+    assert {r.reason for r in spark.read.parquet(str(tmp_path / "a" / "staged" / "posts")).collect()} > {"ok"}
+    assert min(d for _, d in run("b")) == "2018-01-02"
+    assert max(d for _, d in run("c", dt.date(2019, 3, 8), dt.date(2019, 3, 9))) == "2019-03-11"
+
+
 def test_ticker_report_fails_on_unknown(spark, sf0001, tmp_path):
     with pytest.raises(jobs.TickerNotResolved):
         jobs.ticker_report(spark, sf0001, "NOPE", output=str(tmp_path / "r"))

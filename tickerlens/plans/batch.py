@@ -256,8 +256,8 @@ def sector_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def signal_frame(inp: Inputs) -> DataFrame:
     """Daily signal table with ``day_index``: prices, returns and text signals per business day."""
-    text = G.daily_text_signals(G.text_to_business_day(inp.post_tags),
-                                G.text_to_business_day(inp.headline_tags))
+    text = G.daily_text_signals(G.text_to_business_day(inp.post_tags, *inp.calendar),
+                                G.text_to_business_day(inp.headline_tags, *inp.calendar))
     return G.signal_table(inp.series, text)
 
 

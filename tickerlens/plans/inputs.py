@@ -7,6 +7,7 @@ Everything is lazy; Spark plans each job as one query.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,15 +29,35 @@ LINE_TABLES = ("post_lines", "headline_lines", "price_lines", "timeline_pages")
 
 
 class Inputs:
-    """Lazy derived tables of the raw tables in ``data_dir``."""
+    """Lazy derived tables of the raw tables in ``data_dir``.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    ``raw_tables`` replaces tables of the folder by name, for instance with lines
+    read from files. ``dates``, a first and last day, bounds posts, headlines, prices
+    and the calendar; without it, prices and calendar have their default range.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, raw_tables: dict[str, DataFrame] | None = None,
+                 dates: tuple[dt.date, dt.date] | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.raw_tables = raw_tables or {}
+        self.dates = dates
+
+    @property
+    def calendar(self) -> tuple[dt.date, dt.date]:
+        """First and last day of the calendar, which runs on to Monday when the last chosen day is at a weekend."""
+        if self.dates is None:
+            return T.CALENDAR_START, T.CALENDAR_END
+        first, last = self.dates
+        return first, last + dt.timedelta(days=7 - last.weekday() if last.weekday() > 4 else 0)
+
+    def in_range(self, rows: DataFrame) -> DataFrame:
+        """Rows whose ``date`` lies within the chosen dates, all without a choice."""
+        return rows.where(F.col("date").between(*self.dates)) if self.dates else rows
 
     def raw(self, name: str) -> DataFrame:
         """A raw table; the line and page tables are spread over the cores when stored in few splits."""
-        df = tables.load(self.spark, self.data_dir, name)
+        df = self.raw_tables[name] if name in self.raw_tables else tables.load(self.spark, self.data_dir, name)
         if name in LINE_TABLES:
             df = tables.spread(df)
         return df
@@ -44,11 +65,11 @@ class Inputs:
     @cached_property
     def posts(self) -> DataFrame:
         """Valid posts with ``landed_at``."""
-        return scan_posts(self.raw("post_lines"), keep=("landed_at",))
+        return self.in_range(scan_posts(self.raw("post_lines"), keep=("landed_at",)))
 
     @cached_property
     def headlines(self) -> DataFrame:
-        return scan_headlines(self.raw("headline_lines"))
+        return self.in_range(scan_headlines(self.raw("headline_lines")))
 
     @cached_property
     def listings(self) -> DataFrame:
@@ -60,6 +81,8 @@ class Inputs:
 
     @cached_property
     def prices(self) -> DataFrame:
+        if self.dates:
+            return self.in_range(scan_prices(self.raw("price_lines"), None, None))
         return scan_prices(self.raw("price_lines"))
 
     @cached_property
@@ -122,7 +145,7 @@ class Inputs:
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return T.align_to_calendar(self.prices)
+        return T.align_to_calendar(self.prices, *self.calendar)
 
     @cached_property
     def filled(self) -> DataFrame:

@@ -21,6 +21,7 @@ from tickerlens.operators.mentions import RESOLVED_SQL
 from tickerlens.operators.posts import DEDUPE_POSTS_SQL
 from tickerlens.operators.signals import DAILY_SIGNALS_SQL
 from tickerlens.plans.batch import signal_frame
+from tickerlens.sources.files import read_folder
 from tickerlens.sources.headlines import VALID_HEADLINES_SQL
 from tickerlens.sources.listings import LISTINGS_SQL
 from tickerlens.sources.posts import VALID_POSTS_SQL
@@ -47,8 +48,9 @@ class StagedInputs(Inputs):
     reads of the same staged table instead of two parses of the raw lines.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, folder: str):
-        super().__init__(spark, data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, folder: str,
+                 raw_tables: dict[str, DataFrame] | None = None, dates: tuple[dt.date, dt.date] | None = None):
+        super().__init__(spark, data_dir, raw_tables, dates)
         self.folder = folder
         _stage(SP.parse_post_lines(self.raw("post_lines")), f"{folder}/posts")
         _stage(H.parse_headline_lines(self.raw("headline_lines")), f"{folder}/headlines")
@@ -62,29 +64,59 @@ class StagedInputs(Inputs):
 
     @property
     def posts(self) -> DataFrame:
-        return self.staged("posts").where(F.col("reason") == "ok").select(*SP.POST_COLUMNS, "landed_at")
+        return self.in_range(self.staged("posts").where(F.col("reason") == "ok").select(*SP.POST_COLUMNS, "landed_at"))
 
     @property
     def headlines(self) -> DataFrame:
-        return self.staged("headlines").where(F.col("reason") == "ok").select(*H.HEADLINE_COLUMNS)
+        return self.in_range(self.staged("headlines").where(F.col("reason") == "ok").select(*H.HEADLINE_COLUMNS))
 
     @property
     def prices(self) -> DataFrame:
         staged = self.staged("prices").where(F.col("reason") == "ok")
-        staged = staged.where((F.col("date") >= F.lit(PR.DEFAULT_START)) & (F.col("date") < F.lit(PR.DEFAULT_END)))
-        return staged.select(*PR.PRICE_COLUMNS)
+        if self.dates is None:
+            staged = staged.where((F.col("date") >= F.lit(PR.DEFAULT_START)) & (F.col("date") < F.lit(PR.DEFAULT_END)))
+        return self.in_range(staged).select(*PR.PRICE_COLUMNS)
 
+    def observed_dates(self) -> tuple[dt.date | None, dt.date | None]:
+        """First and last date of any valid post, headline or price row."""
+        valid = [self.staged(name).where(F.col("reason") == "ok").select("date") for name in ("posts", "headlines", "prices")]
+        return tuple(valid[0].union(valid[1]).union(valid[2]).agg(F.min("date"), F.max("date")).first())
 
-def daily_signal_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+
+def daily_signal_table(spark: SparkSession, data_dir: str, output: str | None = None,
+                       dates: tuple[dt.date, dt.date] | None = None) -> DataFrame:
     """Raw posts, headlines, listings and prices to one row per ticker and business day.
 
     Side outputs below ``output``: ``staged/`` (every line parsed once, by
     reason, which is also the quarantine of rejected lines), ``signals/`` (the
     result, partitioned by year with only produced years replaced) and
-    ``series_count/`` (series, observed and missing points).
+    ``series_count/`` (series, observed and missing points). ``dates``, a first
+    and last day, replaces the default range of prices and calendar.
     """
     out = output or job_folder(spark, "daily_signal_table")
-    inp = StagedInputs(spark, data_dir, f"{out}/staged")
+    return _write_signals(StagedInputs(spark, data_dir, f"{out}/staged", dates=dates), out)
+
+
+def analyse_folder(spark: SparkSession, folder: str, lexicon: DataFrame, output: str | None = None,
+                   start: dt.date | None = None, end: dt.date | None = None,
+                   headline_file: str = "headlines.csv") -> DataFrame:
+    """The daily signal table of a folder of collected files, for any range of days.
+
+    The files are laid out as ``read_folder`` says; ``lexicon`` is the word list.
+    ``start`` and ``end`` are inclusive and default to the first and last date of any
+    valid post, headline or price row; what lies outside is ignored. Writes the same
+    side outputs as ``daily_signal_table``. A folder without any valid row gives no rows.
+    """
+    out = output or job_folder(spark, "analyse_folder")
+    inp = StagedInputs(spark, folder, f"{out}/staged", read_folder(spark, folder, headline_file) | {"lexicon": lexicon})
+    first, last = inp.observed_dates()
+    today = dt.date.today()
+    inp.dates = (start or first or end or today, end or last or start or today)
+    return _write_signals(inp, out)
+
+
+def _write_signals(inp: StagedInputs, out: str) -> DataFrame:
+    spark = inp.spark
     table = signal_frame(inp).select(*G.SIGNAL_COLUMNS)
     sinks.write_results(table, f"{out}/signals")
     written = spark.read.parquet(f"{out}/signals")

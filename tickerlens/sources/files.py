@@ -12,19 +12,38 @@ from pyspark.sql import functions as F
 
 
 def read_line_files(spark: SparkSession, glob: str, root: str | None = None) -> DataFrame:
-    """One row per physical line of the files matching ``glob``: ``line_id, path, line``.
+    """One row per physical line of the files matching ``glob``: ``line_id, path, line, landed_at``.
 
     ``path`` is the file path, relative to ``root`` when given. ``line_id`` is
     unique and increases in file order within a file (Spark reads a file's
     splits in order of their offsets, and ids grow with the split index).
+    ``landed_at`` is when the file was last changed.
     """
-    lines = spark.read.text(glob).select(F.col("value").alias("line"),
-                                         F.col("_metadata.file_path").alias("path"))
+    # Spark gives the path URL-encoded, but leaves '+' as it is.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(glob).select(F.col("value").alias("line"), path.alias("path"),
+                                         F.col("_metadata.file_modification_time").alias("landed_at"))
     if root is not None:
         prefix = root.rstrip("/") + "/"
         lines = lines.withColumn("path", F.regexp_replace(
             "path", "^(file:)?" + _quote(prefix), ""))
-    return lines.select(F.monotonically_increasing_id().alias("line_id"), "path", "line")
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), "path", "line", "landed_at")
+
+
+def read_folder(spark: SparkSession, folder: str, headline_file: str = "headlines.csv") -> dict[str, DataFrame]:
+    """The raw line tables of a folder of collected files, by table name.
+
+    Expected are ``twitter/<account>.csv``, ``stock_dataset/tickers/<exchange>.csv``,
+    ``stock_dataset/<exchange>/<SYMBOL>.csv`` and the headline file.
+    """
+    folder = folder.rstrip("/")
+    stocks = read_line_files(spark, f"{folder}/stock_dataset/*/*.csv")
+    return {
+        "post_lines": read_line_files(spark, f"{folder}/twitter/*.csv"),
+        "headline_lines": read_line_files(spark, f"{folder}/{headline_file}"),
+        "listing_lines": read_line_files(spark, f"{folder}/stock_dataset/tickers/*.csv"),
+        "price_lines": stocks.where(~F.col("path").rlike("/tickers/[^/]+$")),
+    }
 
 
 def _quote(text: str) -> str:
