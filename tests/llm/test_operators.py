@@ -139,6 +139,26 @@ def test_benchmark_copies_whole_and_edited(spark):
     assert decontamination.benchmark_copies(documents(spark, texts), bench.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("copied", [False, True])
+def test_benchmark_copies_with_edits_all_along(spark, copied):
+    def edited(text, places):
+        return " ".join(f"edit{i}" if i in places else w for i, w in enumerate(text.split()))
+
+    short, long = (" ".join(f"{w}{i}" for i, w in enumerate(prose(k, n).split())) for k, n in ((1, 15), (2, 48)))
+    texts = [edited(short, {7}), *(edited(long, set(range(every - 1, 48, every))) for every in (6, 7, 8)), *([short, long] * copied)]
+    bench = spark.createDataFrame([(0, short), (1, long)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in decontamination.benchmark_copies(documents(spark, texts), bench).collect()}
+    assert set(got) == {(0, 0), (1, 1), (2, 1), (3, 1), *([(4, 0), (5, 1)] * copied)}
+    assert got[0, 0] == pytest.approx(0.9) and got[3, 1] > got[1, 1] > 0.7
+
+
+def test_shared_words_are_counted_as_often_as_both_sides_hold_them():
+    rng = np.random.default_rng(6)
+    left, right = rng.integers(0, 6, (40, 9)).astype(np.uint64), rng.integers(0, 6, (40, 14)).astype(np.uint64)
+    want = [sum(min((a == w).sum(), (b == w).sum()) for w in range(1, 6)) for a, b in zip(left, right)]
+    assert decontamination.shared_words(left, right).tolist() == want
+
+
 def test_alignment_equals_the_cell_by_cell_one():
     rng = np.random.default_rng(5)
     left, right = rng.integers(1, 4, (40, 9)).astype(np.uint64), rng.integers(1, 4, (40, 14)).astype(np.uint64)

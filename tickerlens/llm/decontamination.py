@@ -1,11 +1,11 @@
 """Finding benchmark items inside training documents, edited copies included.
 
-Word n-grams of the items are looked up in every document. Only seeds start a
-comparison: in each stretch of an item, the n-gram that fewest places of the
-corpus hold, so that common phrases start none while every stretch of every item
-keeps one, however often the item was copied. Around each seed the item and the
-document are aligned by Smith-Waterman over words, which tolerates replaced,
-added and dropped words.
+Word n-grams of the items are looked up in every document, and each one found is a
+seed, so any few unedited words of an item in a row lead to its copy. Most seeds
+are common phrases: around them the document holds too few of the item's words,
+in whatever order, for any alignment to reach the least score. Around the others
+the item and the document are aligned by Smith-Waterman over words, which
+tolerates replaced, added and dropped words.
 
 Items are the query set. They are taken in blocks of bounded size, so what is
 broadcast does not grow with them. Documents are never shuffled.
@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 from tickerlens.llm.words import Chunk, bare_words, chunks
 
 SEED_WORDS = 4
-#: Neighbouring n-grams of an item of which the rarest is a seed.
-STRETCH = 6
 #: Share of an item's words that must align, edits subtracted.
 MIN_SCORE = 0.5
 MISMATCH, GAP = 0.5, 0.5
 BLOCK_CHARS = 20_000_000
 SIEVE = 1 << 22
+#: Pairs of a seed and an item that are looked at together, about, and words of items.
+SEEDS, WORDS = 1_000_000, 40_000
 
 
 @dataclass
@@ -41,14 +41,14 @@ class Items:
     words: np.ndarray
     begin: np.ndarray   # first word of each item, and the end
     grams: np.ndarray   # distinct n-grams in order
-    places: np.ndarray  # n-gram of each place of an item that begins one
+    places: np.ndarray  # n-gram of each place of an item that begins one, in order
     at: np.ndarray      # word of each such place
     item: np.ndarray    # item of each such place
 
-    def sieve(self, grams: np.ndarray) -> np.ndarray:
+    def sieve(self) -> np.ndarray:
         """Bits by which most n-grams of documents are ruled out."""
         bits = np.zeros(SIEVE, bool)
-        bits[grams % np.uint64(SIEVE)] = True
+        bits[self.grams % np.uint64(SIEVE)] = True
         return bits
 
 
@@ -56,7 +56,9 @@ def read_items(ids: list, texts: list[str | None]) -> Items:
     chunk = bare_words(next(chunks(pa.array(texts, pa.string()), limit=1 << 60)))
     first, grams = chunk.ngrams(SEED_WORDS)
     known, places = np.unique(grams, return_inverse=True)
-    return Items(ids, chunk.hash, np.searchsorted(chunk.row, np.arange(len(ids) + 1)), known, places, first, chunk.row[first])
+    order = np.argsort(places, kind="stable")
+    first = first[order]
+    return Items(ids, chunk.hash, np.searchsorted(chunk.row, np.arange(len(ids) + 1)), known, places[order], first, chunk.row[first])
 
 
 def find(grams: np.ndarray, known: np.ndarray, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,18 +69,14 @@ def find(grams: np.ndarray, known: np.ndarray, sieve: np.ndarray) -> tuple[np.nd
     return maybe[hit], place[hit]
 
 
-def seed_places(items: Items, counts: np.ndarray) -> np.ndarray:
-    """The places of the items whose n-gram is the rarest of some stretch."""
-    seeds = np.zeros(len(items.at), bool)
-    order = counts[items.places].astype(np.int64)
-    bounds = np.searchsorted(items.item, np.arange(len(items.ids) + 1))
-    for low, high in zip(bounds[:-1], bounds[1:]):
-        if high - low > STRETCH:
-            windows = np.lib.stride_tricks.sliding_window_view(order[low:high], STRETCH)
-            seeds[low + np.arange(len(windows)) + windows.argmin(1)] = True
-        elif high > low:
-            seeds[low + order[low:high].argmin()] = True
-    return np.flatnonzero(seeds)
+def shared_words(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many words of each row of ``left`` the same row of ``right`` holds too, in any order; at times more. 0 stands for no word."""
+    row, bits = np.arange(len(left), dtype=np.uint64)[:, None] << np.uint64(40), np.uint64((1 << 40) - 1)
+    left, right = (np.sort((row | (words & bits))[words != 0]) for words in (left, right))
+    # The second of two equal words needs a second one on the other side, and so on.
+    at = np.searchsorted(right, left) + np.arange(len(left)) - np.searchsorted(left, left)
+    both = np.r_[right, np.uint64(0)][np.minimum(at, len(right))] == left
+    return np.bincount((left[both & (at < len(right))] >> np.uint64(40)).astype(np.int64), minlength=len(row))
 
 
 def align(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,42 +102,50 @@ def align(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return best, end
 
 
-def copies_in(chunk: Chunk, items: Items, seeds: np.ndarray, seed_grams: np.ndarray, sieve: np.ndarray,
-              min_score: float) -> tuple[np.ndarray, ...]:
+def copies_in(chunk: Chunk, items: Items, sieve: np.ndarray, min_score: float) -> tuple[np.ndarray, ...]:
     """(row, item, score, last word) of each item found in each row."""
     first, grams = chunk.ngrams(SEED_WORDS)
-    hit, place = find(grams, seed_grams, sieve)
-    # A seed n-gram may stand in several items: one candidate for each.
-    low = np.searchsorted(items.places[seeds], place, "left")
-    many = np.searchsorted(items.places[seeds], place, "right") - low
-    which = np.repeat(low, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    at, seed = np.repeat(first[hit], many), seeds[which]
-    item = items.item[seed]
-    size = items.begin[item + 1] - items.begin[item]
-    origin = at - (items.at[seed] - items.begin[item])
-    # Seeds of one copy lie on nearly one diagonal: one comparison for each half item's length.
-    band = np.floor_divide(origin, np.maximum(size // 2, 4))
-    _, one = np.unique(np.stack([chunk.row[at], item, band]), axis=1, return_index=True) if len(at) else (None, np.empty(0, np.int64))
-    one = one[np.argsort(size[one], kind="stable")]
+    hit, place = find(grams, items.grams, sieve)
+    # An n-gram may stand in several items: one seed for each.
+    low = np.searchsorted(items.places, place, "left")
+    many = np.searchsorted(items.places, place, "right") - low
     row_begin = np.searchsorted(chunk.row, np.arange(chunk.rows + 1))
+    words, item_words = np.r_[chunk.hash, np.uint64(0)], np.r_[items.words, np.uint64(0)]
     found = []
-    words = np.r_[chunk.hash, np.uint64(0)]
-    item_words = np.r_[items.words, np.uint64(0)]
-    for part in np.array_split(one, max(1, -(-int(size[one].sum()) // 40_000))):
-        if not len(part):
-            continue
-        m, longest = size[part], int(size[part].max())
-        left = items.begin[item[part]][:, None] + np.arange(longest)
-        left = item_words[np.where(np.arange(longest) < m[:, None], left, len(items.words))]
-        slack = m // 2 + 4
-        width = int((m + 2 * slack).max())
-        right = (origin[part] - slack)[:, None] + np.arange(width)
-        row = chunk.row[at[part]]
-        inside = (right >= row_begin[row][:, None]) & (right < row_begin[row + 1][:, None])
-        score, end = align(left, words[np.where(inside, right, len(chunk.hash))])
-        score = score / m
-        good = score >= min_score
-        found.append((row[good], item[part][good], score[good], (right[np.arange(len(part)), end] - row_begin[row])[good]))
+    for some in np.split(np.arange(len(hit)), np.flatnonzero(np.diff(np.cumsum(many) // SEEDS)) + 1):
+        count = many[some]
+        seed = np.repeat(low[some], count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at, item = np.repeat(first[hit[some]], count), items.item[seed]
+        size = items.begin[item + 1] - items.begin[item]
+        origin, row = at - (items.at[seed] - items.begin[item]), chunk.row[at]
+        # Seeds of one copy lie on nearly one diagonal: one comparison for each half item's length.
+        band = np.floor_divide(origin, np.maximum(size // 2, 4))
+        order = np.lexsort((band, item, row))
+        new = np.ones(len(order), bool)
+        new[1:] = np.any([np.diff(x[order]) != 0 for x in (row, item, band)], axis=0)
+        one = order[new]
+
+        def sides(part: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Words of the items and of the documents around the seeds, and where the latter stand."""
+            m, longest = size[part], int(size[part].max())
+            left = items.begin[item[part]][:, None] + np.arange(longest)
+            slack = m // 2 + 4
+            right = (origin[part] - slack)[:, None] + np.arange(int((m + 2 * slack).max()))
+            inside = (right >= row_begin[row[part]][:, None]) & (right < row_begin[row[part] + 1][:, None])
+            return (item_words[np.where(np.arange(longest) < m[:, None], left, len(items.words))],
+                    words[np.where(inside, right, len(chunk.hash))], right)
+
+        def parts(seeds: np.ndarray) -> Iterator[np.ndarray]:
+            seeds = seeds[np.argsort(size[seeds], kind="stable")]
+            return (p for p in np.array_split(seeds, max(1, -(-int(size[seeds].sum()) // WORDS))) if len(p))
+
+        likely = [part[shared_words(*sides(part)[:2]) >= min_score * size[part]] for part in parts(one)]
+        for part in parts(np.concatenate(likely)) if likely else ():
+            left, right, where = sides(part)
+            score, end = align(left, right)
+            score = score / size[part]
+            good = score >= min_score
+            found.append((row[part][good], item[part][good], score[good], (where[np.arange(len(part)), end] - row_begin[row[part]])[good]))
     if not found:
         return (np.empty(0, np.int64),) * 4
     row, item, score, last = map(np.concatenate, zip(*found))
@@ -150,34 +156,15 @@ def copies_in(chunk: Chunk, items: Items, seeds: np.ndarray, seed_grams: np.ndar
 
 
 def _copies_of(docs: DataFrame, items: Items, min_score: float) -> DataFrame:
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(items)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = shared.value
-        sieve, total = items.sieve(items.grams), np.zeros(len(items.grams), np.int64)
-        for batch in batches:
-            for chunk in chunks(batch.column(1)):
-                _, place = find(bare_words(chunk).ngrams(SEED_WORDS)[1], items.grams, sieve)
-                total += np.bincount(place, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["gram", "places"])
-
-    counts = np.zeros(len(items.grams), np.int64)
-    for r in docs.mapInArrow(count, "gram long, places long").groupBy("gram").agg(F.sum("places").alias("places")).collect():
-        counts[r.gram] = r.places
-    seeds = seed_places(items, counts)
-    seeds = context.broadcast(seeds[np.argsort(items.places[seeds], kind="stable")])
+    shared = docs.sparkSession.sparkContext.broadcast(items)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
-        seed_grams = np.unique(items.places[seeds.value])
-        # Places are numbered as the items' n-grams, so those that are no seed stay without a hit.
-        sieve = items.sieve(items.grams[seed_grams])
+        sieve = items.sieve()
         for batch in batches:
             ids = batch.column(0)
             for chunk in chunks(batch.column(1)):
-                row, item, score, last = copies_in(bare_words(chunk), items, seeds.value, items.grams, sieve, min_score)
+                row, item, score, last = copies_in(bare_words(chunk), items, sieve, min_score)
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(row + chunk.first)), pa.array([items.ids[i] for i in item], pa.int64()),
                      pa.array(score.astype(float)), pa.array(last.astype(np.int64))], ["doc_id", "item_id", "score", "last_word"])
