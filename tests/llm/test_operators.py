@@ -197,6 +197,14 @@ def test_repeated_line_runs(spark):
     assert line_dedup.delete_repeated_lines(empty(spark)).count() == 0
 
 
+def test_rows_that_repeat_a_document_share_its_line_runs(spark):
+    a, b, c = (prose(i, 20) for i in range(3))
+    passage = "\n".join([a, b, c])
+    rows = [(1, passage + "\nfirst"), (1, passage + "\nfirst"), (2, passage + "\nsecond"), (3, "third\n" + passage), (3, "third\n" + passage)]
+    got = line_dedup.delete_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.text, r.n_deleted) for r in got) == [(1, rows[0][1], 0)] * 2 + [(2, "second", 3)] + [(3, "third", 3)] * 2
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_deleted_lines_equal_those_of_all_repeated_runs(spark, seed):
     rng, least = random.Random(seed), 5

@@ -32,7 +32,9 @@ def _runs(docs: DataFrame, min_words: int) -> DataFrame:
                      F.size(F.split("content", f"[{SPACES}]+")).cast("long").alias("words")))
     by_doc = Window.partitionBy("_id", "_hash")
     in_order = by_doc.orderBy("line")
-    lines = (lines.withColumn("at", F.row_number().over(in_order) - 1)
+    # Rows that repeat a document give each of its lines again.
+    lines = (lines.withColumn("above", F.lag("line").over(in_order)).filter("above is null or above <> line").drop("above")
+             .withColumn("at", F.row_number().over(in_order) - 1)
              .withColumn("after", F.sum("words").over(in_order.rowsBetween(Window.unboundedPreceding, 0))))
     for k in range(levels - 1):
         lines = lines.withColumn(f"r{k + 1}", F.xxhash64(f"r{k}", F.lead(f"r{k}", 2 ** k).over(in_order)))
