@@ -186,6 +186,19 @@ def test_credentials_and_the_weak_parts_they_complete(spark):
     assert not any(rows[n + i].more for i in range(1, 7))
 
 
+def test_weak_parts_link_at_every_offset_within_reach(spark):
+    access = "AKIA" + "Q2" * 8  # made-up credentials, as are the keys
+    texts, want = [], []
+    for size in (40, 300, 1600):
+        for before in range(0, 200, 13):
+            for gap in (195, 200, 201):
+                key = ("aB3x" * size)[:size]
+                texts += [" " * before + key + " " * gap + access, " " * before + access + " " * gap + key]
+                want += [f"key:{before}:{before + size}" * (gap <= 200), f"key:{before + len(access) + gap}:{before + len(access) + gap + size}" * (gap <= 200)]
+    got = credentials.credential_spans(documents(spark, texts)).select("doc_id", credentials.listed(F.col("linked")).alias("more")).orderBy("doc_id").collect()
+    assert [r.more for r in got] == want
+
+
 def test_repeated_line_runs(spark):
     a, b, c, d, e = (prose(i, 20) for i in range(5))
     texts = [*ODD[:8], "\n".join([a, b, "", c, "tail"]), "\n".join(["head", a, b, "", c, d]), "\n".join([a, b, e]), "\n".join([a, b, c, "x", a, b, c])]

@@ -52,12 +52,16 @@ def _spans(text: Column, hits: Column, kind: str) -> Column:
 
 
 def _near(weak: DataFrame, parts: DataFrame, part: str) -> DataFrame:
-    """The weak spans with a span of ``part`` within reach: a join on position bins, confirmed by distance."""
+    """The weak spans with a span of ``part`` within reach: a join on position bins, confirmed by distance.
+
+    A weak span is in each bin that it touches, another part also in those within reach of it.
+    """
+    weak = weak.withColumn("bin", F.explode(F.sequence(F.floor(F.col("start") / REACH), F.floor(F.col("end") / REACH))))
     others = (parts.filter(F.col("part") == part)
               .select(F.col("row").alias("o_row"), F.col("start").alias("o_start"), F.col("end").alias("o_end"),
                       F.explode(F.sequence(F.floor((F.col("start") - REACH) / REACH), F.floor((F.col("end") + REACH) / REACH))).alias("o_bin")))
     return weak.join(others, (F.col("row") == F.col("o_row")) & (F.col("bin") == F.col("o_bin"))
-                     & (F.col("o_start") - F.col("end") <= REACH) & (F.col("start") - F.col("o_end") <= REACH), "left_semi")
+                     & (F.col("o_start") - F.col("end") <= REACH) & (F.col("start") - F.col("o_end") <= REACH), "left_semi").drop("bin").distinct()
 
 
 def credential_spans(docs: DataFrame) -> DataFrame:
@@ -80,10 +84,10 @@ def credential_spans(docs: DataFrame) -> DataFrame:
                            F.concat(*(k for k in KINDS if k not in strong)).alias("weak")), "credential-spans")
     part_of = F.element_at(F.array(*(F.lit(part) for _, part, _ in KINDS.values())), F.col("rank") + 1)
     parts = (found.select("row", F.explode(F.concat("found", "weak")).alias("span")).select("row", "span.*")
-             .withColumn("part", part_of).withColumn("bin", F.floor(F.col("start") / REACH)))
+             .withColumn("part", part_of))
     apart = F.filter("weak", lambda w: ~F.exists("found", lambda f: (f["start"] < w["end"]) & (w["start"] < f["end"])))
     weak = (found.filter(F.size("weak") > 0).select("row", F.explode(apart).alias("span")).select("row", "span.*")
-            .withColumn("part", part_of).withColumn("bin", F.floor(F.col("start") / REACH)))
+            .withColumn("part", part_of))
     linked = (_near(weak.filter("part = 'identifier'"), parts, "secret")
               .unionByName(_near(weak.filter("part = 'secret'"), parts, "identifier"))
               .unionByName(_near(_near(weak.filter("part = 'endpoint'"), parts, "identifier"), parts, "secret"))
