@@ -259,9 +259,29 @@ def brute_groups(texts):
     return [(len(s), g) for s, g in zip(sets, group)]
 
 
-@pytest.mark.parametrize("most_keys", [jaccard_join.MOST_KEYS, 0])
-def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, most_keys):
+def test_sets_of_one_template_are_no_candidates():
+    n, at = np.full(3000, 100), np.repeat([20, 22, 24], 1000)
+    most = jaccard_join.largest_partner(n, at, 75) // 75
+    assert sum(len(left) for left, _ in jaccard_join.candidates(np.zeros(3000), n, most)) == 0
+    rng = np.random.default_rng(7)
+    n = np.sort(rng.integers(5, 60, 200))
+    at = (n * rng.random(200) / 4).astype(int)
+    got = {(i, j) for left, right in jaccard_join.candidates(np.zeros(200), n, jaccard_join.largest_partner(n, at, 75) // 75) for i, j in zip(left.tolist(), right.tolist())}
+    assert got == {(i, j) for j in range(200) for i in range(j) if 175 * min(n[i] - at[i], n[j] - at[j]) >= 75 * (n[i] + n[j])}
+
+
+def test_near_duplicates_on_one_template_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "LIST_PART", 16)
+    template, rng = " ".join(f"t{i}" for i in range(84)), random.Random(4)
+    texts = [f"{template} " + " ".join(f"own{i}x{k}" for k in range(rng.choice([8, 12, 20, 20, 20]))) for i in range(150)]
+    got = jaccard_join.similar_documents(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in got] == brute_groups(texts)
+
+
+@pytest.mark.parametrize("most_keys, list_part", [(jaccard_join.MOST_KEYS, jaccard_join.LIST_PART), (0, 8)])
+def test_near_duplicate_groups_equal_brute_force(spark, monkeypatch, most_keys, list_part):
     monkeypatch.setattr(jaccard_join, "MOST_KEYS", most_keys)
+    monkeypatch.setattr(jaccard_join, "LIST_PART", list_part)
     rng, texts = random.Random(2), [*ODD]
     for base in range(6):
         words = prose(base, 120).split()

@@ -7,9 +7,11 @@ those go into an index: lists of the sets that hold a shingle, ordered by size.
 Relations between sets save most comparisons:
 
 - Equal sets are one set.
-- Lists are searched in blocks. A block is skipped for a set when the sizes in it,
-  or the positions of the shared shingle, leave too little room for the overlap,
-  or when the whole block is in the set's group already.
+- A linked pair is looked for in the list of its first shared shingle only. There a
+  set's size and the shingle's position tell up to which size another set can link
+  with it, so most pairs of a list are never formed.
+- Long lists are cut into blocks by size and position. Two blocks meet in one task,
+  unless these leave too little room for any overlap or both are of one group.
 - A set takes over the answers of a set it is linked to: both are in one group,
   and members of one group are never compared. Of the pairs between two groups
   the likeliest are tried first, and one link joins all.
@@ -35,8 +37,10 @@ from tickerlens.llm.words import Chunk, byte_rows, chunks, distinct, mix64
 WORDS = 5
 PERCENT = 75
 COUNTERS = 1 << 20
-#: Sets of one list that one task compares, about.
+#: Sets of one list that are a block, about.
 LIST_PART = 4096
+#: Pairs of sets whose bitmaps are compared together, about.
+PAIRS = 1 << 21
 #: Up to so many documents are picked out by a broadcast of their keys, more by a sieve.
 MOST_KEYS = 200_000
 #: Bits that tell most documents without a candidate from the others.
@@ -174,50 +178,99 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(bound, "a long, b long, least long"))
 
 
-def _search_lists(lists: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, best: int) -> DataFrame:
-    """Possible pairs between different groups within each list, ``best`` for each pair of groups of a list.
-
-    The largest group of a list is dealt out over several tasks, the others go to each of them.
-    ``more`` marks lists that hold further pairs between the same two groups.
+def largest_partner(n, at, percent: int):
+    """Up to which size another set can link with one of ``n`` shingles that first shares the one at place ``at``, times ``percent``."""
+    return (100 + percent) * (n - at) - percent * n
+
+
+def candidates(of: np.ndarray, n: np.ndarray, most: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of places of one list ``of`` whose sizes ``n`` are up to each other's ``most``. Lists follow each other, each ordered by size."""
+    left, step = np.arange(len(n)), 0
+    while len(left):
+        step += 1
+        left = left[left + step < len(n)]
+        # Once the other set is too large, so are all that follow.
+        left = left[(of[left] == of[left + step]) & (n[left + step] <= most[left])]
+        good = left[n[left] <= most[left + step]]
+        yield good, good + step
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """Rows of long lists with their block, once for each ``part``: two blocks that may hold a link, or one with itself."""
+    # By size, then by the largest partner; equal ones are told apart by hash, so they can be cut as well.
+    place = F.col("n") + (F.col("most") + F.pmod(F.xxhash64("name"), F.lit(1 << 20)) / (1 << 20)) / (2 * F.col("n") + 2)
+    rows = rows.withColumn("in_largest", F.col("group") == F.col("largest")).withColumn("place", place)
+    often = 8
+    cuts = (rows.filter(F.pmod(F.xxhash64("name", "shingle"), F.lit(max(1, LIST_PART // often))) == 0)
+            .groupBy("shingle", "in_largest").agg(F.array_sort(F.collect_list("place")).alias("cuts"))
+            .withColumn("cuts", F.filter("cuts", lambda _, i: i % often == often - 1)))
+    before = F.coalesce(F.size(F.filter("cuts", lambda c: c <= F.col("place"))), F.lit(0))
+    rows = staged(rows.join(cuts, ["shingle", "in_largest"], "left")
+                  .withColumn("block", (2 * F.when(F.col("cuts").isNull(), 0).otherwise(before) + F.col("in_largest").cast("int")).cast("long"))
+                  .select("shingle", "name", "n", "most", "group", "block"), "list-blocks")
+    one = rows.groupBy("shingle", "block").agg(F.min("n").alias("least_n"), F.max("most").alias("most"))
+    two = one.select("shingle", F.col("block").alias("other"), F.col("least_n").alias("other_n"), F.col("most").alias("other_most"))
+    parts = (one.join(two, "shingle").filter("block <= other and least_n <= other_most and other_n <= most and (block % 2 = 0 or other % 2 = 0)")
+             .select("shingle", F.shiftleft("block", 32).bitwiseOR(F.col("other")).alias("part"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block")))
+    return rows.join(parts, ["shingle", "block"])
+
+
+def _search_lists(lists: DataFrame, groups: DataFrame, sketches: DataFrame, percent: int, best: int, longest: int) -> DataFrame:
+    """Possible pairs between different groups within the lists, of which the longest has ``longest`` sets: ``best`` for each pair of groups.
+
+    Rows with ``more`` have no pair, but name a list that holds further ones between the same groups.
     """
-    rows = lists.join(groups, "name", "left").withColumn("group", F.coalesce("group", "name"))
+    rows = (lists.join(groups, "name", "left").withColumn("group", F.coalesce("group", "name"))
+            .withColumn("most", F.floor(largest_partner(F.col("n").cast("long"), F.col("at"), percent) / percent)))
     sizes = (rows.groupBy("shingle", "group").agg(F.count(F.lit(1)).alias("c")).groupBy("shingle")
              .agg(F.max_by("group", "c").alias("largest"), F.sum("c").alias("c"), F.count(F.lit(1)).alias("groups")).filter("groups > 1"))
-    parts = (F.col("c") / LIST_PART).cast("int") + 1
-    rows = (rows.join(sizes, "shingle")
-            .withColumn("part", F.explode(F.when(F.col("group") == F.col("largest"), F.array(F.pmod(F.xxhash64("name"), parts).cast("int")))
-                                          .otherwise(F.sequence(F.lit(0), parts - 1))))
-            .join(sketches.select("name", "bitmap"), "name"))
+    rows = rows.join(sizes, "shingle")
+    columns = ["shingle", "part", "name", "n", "most", "group", "block"]
+    none = F.lit(0).cast("long")
+    dealt = rows.filter(F.col("c") <= LIST_PART).withColumns({"part": none, "block": none}).select(columns)
+    if longest > LIST_PART:
+        dealt = dealt.union(_blocks(rows.filter(F.col("c") > LIST_PART)).select(columns))
 
     def compare(t: pa.Table) -> pa.RecordBatch:
-        """All lists of ``t`` at once: each set with the next one of its list, then the one after it, and so on."""
-        name, n, at, group, shingle, part = (t[c].to_numpy().astype(np.int64) for c in ("name", "n", "at", "group", "shingle", "part"))
-        left, step, found = np.arange(len(name)), 0, []
-        while len(left):
-            step += 1
-            left = left[left + step < len(name)]
-            right = left + step
-            # Lists are ordered by size: once the other set is too large, so are all that follow.
-            fits = (shingle[left] == shingle[right]) & (part[left] == part[right]) & (100 * n[left] >= percent * n[right])
-            left, right = left[fits], right[fits]
-            # What is left of both sets from the shared shingle on, and what may come before it.
-            room = np.minimum(n[left] - at[left], n[right] - at[right]) + np.minimum(at[left], at[right])
-            open_pair = (group[left] != group[right]) & (room * (100 + percent) >= percent * (n[left] + n[right]))
-            found.append((left[open_pair], right[open_pair]))
-        left, right = map(np.concatenate, zip(*found)) if found else (np.empty(0, np.int64),) * 2
-        least = least_differences(t["bitmap"].combine_chunks(), left, right)
-        good = least <= most_difference(n[left], n[right], percent)
-        left, right, least = left[good], right[good], least[good]
-        one, two = np.minimum(group[left], group[right]), np.maximum(group[left], group[right])
-        order = np.lexsort((least, two, one))
-        new = np.flatnonzero(np.r_[True, np.diff(one[order]) != 0] | np.r_[True, np.diff(two[order]) != 0]) if len(order) else np.empty(0, np.int64)
-        sizes = np.diff(np.r_[new, len(order)])
-        rank = np.arange(len(order)) - np.repeat(new, sizes)
-        more = np.repeat(sizes > best, sizes)[rank < best]
-        kept = order[rank < best]
-        a, b = name[left[kept]], name[right[kept]]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in (np.minimum(a, b), np.maximum(a, b), least[kept], more, shingle[left[kept]])],
-                                          ["a", "b", "least", "more", "shingle"])
+        name, n, most, group, shingle, part, block = (t[c].to_numpy().astype(np.int64) for c in ("name", "n", "most", "group", "shingle", "part", "block"))
+        bitmaps = t["bitmap"].combine_chunks()
+        of = np.cumsum(np.r_[False, (np.diff(shingle) != 0) | (np.diff(part) != 0)])
+        two_blocks = part >> 32 != part & ((1 << 32) - 1)
+        kept, unread = (np.empty(0, np.int64),) * 3, np.empty(0, np.int64)
+
+        def nearest(pairs: list[tuple[np.ndarray, np.ndarray]]) -> None:
+            """Add the pairs that their bitmaps allow, and keep the best."""
+            nonlocal kept, unread
+            left, right = map(np.concatenate, zip(*pairs))
+            least = least_differences(bitmaps, left, right)
+            good = least <= most_difference(n[left], n[right], percent)
+            left, right, least = (np.r_[old, new[good]] for old, new in zip(kept, (left, right, least)))
+            keys = [np.minimum(group[left], group[right]), np.maximum(group[left], group[right]), least,
+                    np.minimum(name[left], name[right]), np.maximum(name[left], name[right])]
+            order = np.lexsort(keys[::-1])
+            differs = [np.r_[True, np.diff(k[order]) != 0][:len(order)] for k in keys]
+            # Several lists may hold one pair.
+            once = np.any(differs, axis=0)
+            order, new = order[once], np.flatnonzero((differs[0] | differs[1])[once])
+            rank = np.arange(len(order)) - np.repeat(new, np.diff(np.r_[new, len(order)]))
+            unread = np.union1d(unread, shingle[left[order[rank >= best]]])
+            kept = tuple(x[order[rank < best]] for x in (left, right, least))
+
+        found, size = [], 0
+        for left, right in candidates(of, n, most):
+            fits = (group[left] != group[right]) & ((block[left] != block[right]) | ~two_blocks[left])
+            found.append((left[fits], right[fits]))
+            size += len(found[-1][0])
+            if size > PAIRS:
+                nearest(found)
+                found, size = [], 0
+        if size:
+            nearest(found)
+        left, right, least = kept
+        a, b, blank = name[left], name[right], pa.nulls(len(unread), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [*(pa.concat_arrays([pa.array(c), blank]) for c in (np.minimum(a, b), np.maximum(a, b), least)),
+             pa.array(np.arange(len(a) + len(unread)) >= len(a)), pa.array(np.r_[shingle[left], unread])], ["a", "b", "least", "more", "shingle"])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -237,7 +290,7 @@ def _search_lists(lists: DataFrame, groups: DataFrame, sketches: DataFrame, perc
         if held:
             yield compare(pa.Table.from_batches(held))
 
-    return (rows.select("shingle", "part", "name", "n", "at", "group", "bitmap").repartition("shingle", "part")
+    return (dealt.join(sketches.select("name", "bitmap"), "name").select(*columns, "bitmap").repartition("shingle", "part")
             .sortWithinPartitions("shingle", "part", "n", "name").mapInArrow(search, "a long, b long, least long, more boolean, shingle long"))
 
 
@@ -312,12 +365,13 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
     waiting = near.filter(~likely).select("a", "b", "least")
     long_lists = lists.join(lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).filter("c > 3").drop("c"), "shingle").select("shingle", "name", "n", "at")
     long_lists = staged(long_lists.distinct(), "long-lists")
+    longest = long_lists.groupBy("shingle").count().agg(F.max("count")).first()[0] or 0
     best, left_out = 1, True
     while left_out:
         groups = connected_components(links).select(F.col("node").alias("name"), F.col("component").alias("group"))
         of = lambda c: groups.select(F.col("name").alias(c), F.col("group").alias(f"g_{c}"))
-        found = staged(_search_lists(long_lists, groups, sketches, percent, best), "list-pairs")
-        open_pairs = (waiting.unionByName(found.select("a", "b", "least")).groupBy("a", "b").agg(F.min("least").alias("least"))
+        found = staged(_search_lists(long_lists, groups, sketches, percent, best, longest), "list-pairs")
+        open_pairs = (waiting.unionByName(found.filter("not more").select("a", "b", "least")).groupBy("a", "b").agg(F.min("least").alias("least"))
                       .join(of("a"), "a", "left").join(of("b"), "b", "left")
                       .withColumn("g_a", F.coalesce("g_a", "a")).withColumn("g_b", F.coalesce("g_b", "b")).filter("g_a <> g_b"))
         between = Window.partitionBy(F.least("g_a", "g_b"), F.greatest("g_a", "g_b")).orderBy("least", "a", "b")
