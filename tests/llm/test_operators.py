@@ -245,6 +245,18 @@ def test_licence_notices(spark):
     assert got == {(200, 0): "apache", (201, 1): "mit", (202, 0): "unknown"}
 
 
+def test_wrapped_licence_headers(spark):
+    mpl = ["This Source Code Form is subject to the terms of the Mozilla Public", "License, v. 2.0. If a copy of the MPL was not distributed with this",
+           "file, You can obtain one at https://mozilla.org/MPL/2.0/."]
+    gpl = ["This program is free software: you can redistribute it and/or modify", "it under the terms of the GNU General Public License as published by",
+           "the Free Software Foundation, either version 3 of the License, or", "(at your option) any later version."]
+    texts = [prose(i, 30) for i in range(200)] + [
+        "/* " + "\n * ".join(mpl) + " */\n\nint main;", "#!/bin/sh\n#\n" + "\n".join(f"# {line}" for line in gpl), prose(3, 400) + " " + " ".join(gpl) + " " + prose(4, 400),
+        "Released under the MIT License.\nLicensed under the Apache License, Version 2.0"]
+    got = {(r.doc_id, r.paragraph): r.family for r in licences.licence_notices(documents(spark, texts)).collect()}
+    assert got == {(200, 0): "mpl", (201, 2): "gpl", (202, 0): "gpl", (203, 0): "mit", (203, 1): "apache"}
+
+
 def brute_groups(texts):
     sets = []
     for t in texts:

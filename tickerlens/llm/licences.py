@@ -1,14 +1,15 @@
-"""Licence notices in texts, by a trained classifier of paragraphs.
+"""Licence notices in texts, by a trained classifier of passages.
 
-A logistic regression on hashed words and word pairs tells licence families
-apart. It is trained on the families' usual notices, each also with words left
-out and amid ordinary text, and on ordinary paragraphs of the corpus as the
-unknown class. A paragraph's family counts only if its chance is high enough,
-set so that the unknown paragraphs of a part kept back rarely pass, and if the
-paragraph holds most of one of that family's notices word for word.
+Neighbouring lines with words are one paragraph, without the marks of comments, so
+a notice may be wrapped anywhere. Passages that hold most of a usual notice's word
+pairs, within little more than its length, are candidates.
 
-Only paragraphs with a word that every notice has one of are scored, since no
-other could be confirmed.
+A logistic regression on hashed words and word pairs tells their licence families
+apart. It is trained on the families' usual notices, each also with words left
+out and amid ordinary text, and on ordinary lines of the corpus as the unknown
+class. A passage's family counts only if its chance is high enough, set so that
+the unknown lines of a part kept back rarely pass, and if the passage holds most
+of one of that family's notices word for word.
 """
 
 from __future__ import annotations
@@ -42,13 +43,15 @@ NOTICES: dict[str, list[str]] = {
     "reserved": ["All rights reserved", "Copyright, all rights reserved, no part may be reproduced without permission"],
 }
 UNKNOWN = "unknown"
-#: Each notice has one of these words.
+#: What speaks of a licence, and is reported as unknown where no notice is found.
 CUE = r"(?i)licen[cs]e|public domain|permission|redistribut|rights reserved"
 #: Ordinary paragraphs of the corpus that the classifier learns from, at most.
 MAX_ORDINARY = 2000
 #: Share of unknown paragraphs that may pass for a family.
 FALSE_PASS = 0.001
 MIN_SHARED = 0.6
+#: Marks of comments at either end of a line.
+MARKS = r"^\s*(?:(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--+|>+|\|+|\"{3}|'{3}|(?:(?i)rem|dnl)\b)\s*)+|\s*(?:\*+/|--+>|\*+|#+|\|+)\s*$"
 
 
 def _words(text: Column) -> Column:
@@ -65,12 +68,67 @@ def notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(f, t) for f, texts in NOTICES.items() for t in texts], "family string, notice string")
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
-    """Each line with a word, as (doc_id, paragraph, text)."""
-    return (docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+def lines_of(docs: DataFrame) -> DataFrame:
+    """Each line with a word, as (doc_id, line, text)."""
+    return (docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
             .filter(F.col("text").rlike(r"\S")))
 
 
+def telling_words(notice: list[str], min_shared: float) -> set[str]:
+    """Words of a notice, long ones first, one of which stands in every text that has ``min_shared`` of its word pairs."""
+    pairs, telling = set(zip(notice, notice[1:])), set()
+    for word in sorted(set(notice), key=lambda w: (-len(w), w)):
+        if sum(telling.isdisjoint(p) for p in pairs) < min_shared * len(pairs):
+            break
+        telling.add(word)
+    return telling
+
+
+def passages(docs: DataFrame, min_shared: float) -> DataFrame:
+    """Passages like a notice, and the beginnings of other paragraphs that speak of a licence: doc_id, paragraph, words, found."""
+    usual = notices(docs.sparkSession).select(_words(F.col("notice")).alias("words"))
+    of_notice = [r.words for r in usual.collect()]
+    telling = "|".join(sorted({w.replace(".", r"\.") for n in of_notice for w in telling_words(n, min_shared)}))
+    telling = rf"{telling}|licen[cs]e|domain|permission|redistribut|reserved"
+    longest = max(map(len, of_notice)) * 3 // 2
+    next_to = lambda words: F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
+                                       lambda a, b: F.concat_ws(" ", a, b))
+    notice = usual.select(F.array_distinct(next_to(F.col("words"))).alias("notice"), F.size("words").alias("size"))
+    known = F.array(*(F.lit(p) for p in sorted({f"{a} {b}" for n in of_notice for a, b in zip(n, n[1:])})))
+
+    # Each line with its number behind a mark; lines without a word part the paragraphs.
+    numbered = F.transform(F.split(F.translate("text", "\x01", " "), "\n"), lambda line, i: F.when(
+        line.rlike(r"[\p{L}\p{N}]"), F.concat(F.lit("\x01"), i.cast("string"), F.lit(" "), F.regexp_replace(line, MARKS, " "))).otherwise("\n"))
+    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.lower("text").rlike(telling))
+            .select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(F.array_join(numbered, ""), "\n+")).alias("part", "text"))
+            .filter(F.lower("text").rlike(telling)))
+    placed = F.flatten(F.transform(F.filter(F.split("text", "\x01"), lambda line: line != ""), lambda line: F.transform(
+        _words(F.regexp_replace(line, r"^\d+ ", "")), lambda w: F.struct(F.substring_index(line, " ", 1).cast("int").alias("line"), w.alias("word")))))
+    rows = (rows.select("doc_id", "row", "part", F.explode(F.array(placed)).alias("placed"))
+            .select("doc_id", "row", "part", "placed", F.explode(F.array(next_to(F.col("placed.word")))).alias("pairs")))
+    window = lambda at, pair: F.struct(at.alias("at"), pair.alias("pair"), F.get("placed", F.greatest(at, F.lit(0)))["line"].alias("line"),
+                                       F.slice(F.col("placed.word"), F.greatest(at, F.lit(0)) + 1, longest).alias("words"))
+    hits = F.filter(F.transform("pairs", lambda p, i: F.when(F.array_contains(known, p), i)), lambda i: i.isNotNull())
+    windows = F.transform(hits, lambda i: window(i, F.get("pairs", i)))
+    speaks = F.array_join("placed.word", " ").rlike(CUE)
+    rows = (rows.select("doc_id", "row", "part", F.explode(F.concat(windows, F.when(speaks, F.array(window(F.lit(-1), F.lit(None).cast("string"))))
+                                                                    .otherwise(F.array().cast("array<struct<at:int,pair:string,line:int,words:array<string>>>")))).alias("w"))
+            .select("doc_id", "row", "part", "w.*"))
+    like = (rows.join(F.broadcast(notice.select(F.explode("notice").alias("pair"), "notice", "size")), "pair", "left")
+            .withColumn("words", F.when(F.col("at") < 0, F.col("words")).otherwise(F.slice("words", F.lit(1), (F.col("size") * 3 / 2).cast("int"))))
+            .withColumn("pairs", next_to(F.col("words")))
+            .withColumn("shared", F.when(F.col("at") < 0, 0.0).otherwise(F.size(F.array_intersect("notice", "pairs")) / F.size("notice")))
+            .filter((F.col("at") < 0) | (F.col("shared") >= min_shared))
+            .withColumn("length", F.when(F.col("at") < 0, F.size("words")).otherwise(
+                2 + F.array_max(F.transform("pairs", lambda p, i: F.when(F.array_contains("notice", p), i))))))
+    found = like.groupBy("doc_id", "row", "part").agg(F.collect_set(F.struct(
+        "shared", (-F.col("at")).alias("back"), "length", "line", F.slice("words", F.lit(1), F.col("length")).alias("words"))).alias("all"))
+    # Of passages that overlap the likest stays; the beginning of the paragraph only where there is none.
+    better = lambda x, y: (y > x) & ((x["shared"] == 0) | ((y["length"] - y["back"] > -x["back"]) & (x["length"] - x["back"] > -y["back"])))
+    return (found.select("doc_id", F.explode(F.filter("all", lambda x: ~F.exists("all", lambda y: better(x, y)))).alias("x"))
+            .select("doc_id", F.col("x.line").alias("paragraph"), "x.words", (F.col("x.shared") > 0).alias("found")))
+
+
 def _training_rows(spark: SparkSession, ordinary: DataFrame) -> DataFrame:
     """Notices whole, short of each single word, and amid ordinary words; and ordinary paragraphs."""
     whole = notices(spark).select("family", _words(F.col("notice")).alias("words"))
@@ -86,7 +144,7 @@ def train(docs: DataFrame, max_ordinary: int = MAX_ORDINARY) -> tuple[PipelineMo
     """The fitted pipeline, its classes and the chance from which a family counts."""
     spark = docs.sparkSession
     ordinary = (docs.filter("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ordinary // 4)
-                .transform(paragraphs).filter(~F.col("text").rlike(CUE)).orderBy(F.xxhash64("doc_id", "paragraph"), "doc_id", "paragraph").limit(max_ordinary))
+                .transform(lines_of).filter(~F.col("text").rlike(CUE)).orderBy(F.xxhash64("doc_id", "line"), "doc_id", "line").limit(max_ordinary))
     classes = [*NOTICES, UNKNOWN]
     rows = _training_rows(spark, ordinary).withColumn("label", (F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1).cast("double"))
     rows = rows.withColumn("kept_back", (F.col("family") == UNKNOWN) & (F.pmod(F.xxhash64("words"), F.lit(3)) == 0)).coalesce(2).cache()
@@ -106,18 +164,18 @@ def train(docs: DataFrame, max_ordinary: int = MAX_ORDINARY) -> tuple[PipelineMo
 def licence_notices(docs: DataFrame, max_ordinary: int = MAX_ORDINARY, min_shared: float = MIN_SHARED) -> DataFrame:
     """Find licence notices in the whole ``text`` of every row.
 
-    Returns one row per paragraph that speaks of a licence: doc_id, paragraph (line
-    number from 0), family (``unknown`` when no family is likely enough or no notice
-    of it confirms it), chance (of the likeliest family), shared (largest share of
-    one of its notices' word pairs that the paragraph has). Null and empty texts
+    Returns one row per notice, and one per other paragraph that speaks of a licence:
+    doc_id, paragraph (number from 0 of the line where the notice or paragraph begins),
+    family (``unknown`` when no family is likely enough or no notice of it confirms
+    it), chance (of the likeliest family), shared (largest share of one of its notices'
+    word pairs that the passage has). Null and empty texts
     have no rows; repeated rows repeat theirs. Other columns are not read.
     """
     spark = docs.sparkSession
     model, classes, pass_at = train(docs, max_ordinary)
-    rows = (docs.select("doc_id", "text").filter(F.col("text").rlike(CUE)).transform(paragraphs).filter(F.col("text").rlike(CUE))
-            .withColumn("words", _words(F.col("text"))))
+    rows = passages(docs, min_shared)
     chances = F.slice(vector_to_array("probability"), 1, len(NOTICES))
-    scored = (model.transform(rows).select("doc_id", "paragraph", "words", chances.alias("chances"))
+    scored = (model.transform(rows).select("doc_id", "paragraph", "words", "found", chances.alias("chances"))
               .withColumn("chance", F.array_max("chances"))
               .withColumn("likely", F.element_at(F.array(*map(F.lit, classes)), F.array_position("chances", F.col("chance")).cast("int"))))
     templates = notices(spark).select("family", _words(F.col("notice")).alias("w")).select(
@@ -125,6 +183,6 @@ def licence_notices(docs: DataFrame, max_ordinary: int = MAX_ORDINARY, min_share
     by_family = templates.groupBy("family").agg(F.collect_list("pairs").alias("notices"))
     share = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, _pairs(F.col("words")))) / F.size(n)))
     return (scored.join(F.broadcast(by_family), F.col("likely") == F.col("family"), "left")
-            .select("doc_id", "paragraph", "likely", "chance", share.alias("shared"))
-            .select("doc_id", "paragraph", F.when((F.col("chance") >= pass_at) & (F.col("shared") >= min_shared), F.col("likely"))
+            .select("doc_id", "paragraph", "likely", "found", "chance", share.alias("shared"))
+            .select("doc_id", "paragraph", F.when(F.col("found") & (F.col("chance") >= pass_at) & (F.col("shared") >= min_shared), F.col("likely"))
                     .otherwise(UNKNOWN).alias("family"), "chance", "shared"))
