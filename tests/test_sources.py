@@ -175,6 +175,7 @@ def test_times_mean_utc_in_any_session(spark, sf0001):
     from tickerlens.plans import batch, jobs
     read = lambda: ([tuple(r) for r in batch.scan_posts(spark, sf0001).selectExpr("line_id", "unix_micros(ts)", "string(date)").orderBy("line_id").collect()],
                     [tuple(r) for r in batch.post_fields(spark, sf0001).selectExpr("page_id", "post_id", "unix_micros(ts)", "formatted_date").orderBy("page_id", "post_id").collect()],
+                    [tuple(r) for r in jobs.post_export(spark, sf0001).selectExpr("post_id", "unix_micros(ts)", "text").orderBy("post_id", "ts", "text").collect()],
                     [tuple(r) for r in jobs.timeline_archive(spark, sf0001).selectExpr("post_id", "unix_micros(ts)", "string(date)").orderBy("post_id").collect()])
     want = read()
     try:

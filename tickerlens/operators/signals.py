@@ -108,19 +108,22 @@ def text_to_business_day(tags: DataFrame, start: dt.date = CALENDAR_START,
             .where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))))
 
 
-def daily_text_signals(post_tags: DataFrame, headline_tags: DataFrame) -> DataFrame:
-    """Per ticker and business day: post and headline counts and sentiment, authors, engagement.
+def tagged_texts(post_tags: DataFrame, headline_tags: DataFrame) -> DataFrame:
+    """Tagged posts and headlines as one table without their texts; only posts have author and engagement."""
+    shared = ["source", "line_id", "ticker", "date", "sentiment"]
+    heads = headline_tags.select(*shared, F.lit(None).cast("string").alias("username"),
+                                 F.lit(None).cast("int").alias("retweets"), F.lit(None).cast("int").alias("favorites"))
+    return post_tags.select(*shared, "username", "retweets", "favorites").unionByName(heads)
 
-    One aggregation over the union of both sources, so the texts are shuffled once.
+
+def daily_text_signals(tagged: DataFrame) -> DataFrame:
+    """Per ticker and date: post and headline counts and sentiment, authors, engagement.
+
+    ``tagged`` has the columns of ``tagged_texts``. One aggregation serves both sources, so the
+    rows are shuffled once.
     """
-    posts = post_tags.select("ticker", "date", F.lit(True).alias("is_post"), "sentiment",
-                             "username", "retweets", "favorites")
-    heads = headline_tags.select("ticker", "date", F.lit(False).alias("is_post"), "sentiment",
-                                 F.lit(None).cast("string").alias("username"),
-                                 F.lit(None).cast("int").alias("retweets"),
-                                 F.lit(None).cast("int").alias("favorites"))
-    p = F.col("is_post")
-    return (posts.unionByName(heads).groupBy("ticker", "date")
+    p = F.col("source") == "post"
+    return (tagged.groupBy("ticker", "date")
             .agg(F.count_if(p).alias("post_count"),
                  F.avg(F.when(p, F.col("sentiment"))).alias("post_sentiment"),
                  F.count_if(~p).alias("headline_count"),
@@ -153,9 +156,10 @@ def signal_table(series: DataFrame, text: DataFrame) -> DataFrame:
 
 
 def relation_curves(signals: DataFrame, grain: str = "week") -> DataFrame:
-    """Per ticker and week or month: text volume and tone, last close and compounded return."""
-    unit = {"week": "week", "month": "month"}[grain]
-    start = F.to_date(F.date_trunc(unit, F.col("date")))
+    """Per ticker and day, week or month: text volume and tone, last close and compounded return."""
+    if grain not in ("day", "week", "month"):
+        raise ValueError(f"unknown grain {grain!r}")
+    start = F.col("date") if grain == "day" else F.to_date(F.date_trunc(grain, F.col("date")))
     weighted = F.when(F.col("post_sentiment").isNotNull(), F.col("post_count"))
     g = (signals.withColumn("period", start).groupBy("ticker", "period")
          .agg(F.sum("post_count").alias("posts"), F.sum("headline_count").alias("headlines"),

@@ -40,6 +40,11 @@ def next_business_day(date: Column) -> Column:
     return F.when(wd == 5, F.date_add(date, 2)).when(wd == 6, F.date_add(date, 1)).otherwise(date)
 
 
+def business_day_sql(date: str) -> str:
+    """The same move as an expression of the reference SQL."""
+    return f"CAST({date} + CASE isodow({date}) WHEN 6 THEN 2 WHEN 7 THEN 1 ELSE 0 END AS DATE)"
+
+
 def align_to_calendar(prices: DataFrame, start: dt.date = CALENDAR_START,
                       end: dt.date = CALENDAR_END) -> DataFrame:
     """One row per ticker with any valid row and per calendar day.
@@ -118,6 +123,13 @@ def direction_label(filled: DataFrame, horizon: int = 1) -> DataFrame:
     return with_direction_label(filled, horizon).select("ticker", "date", "label")
 
 
+def next_day_gains(aligned: DataFrame) -> DataFrame:
+    """``ticker, date, gain``: next business day's price / price - 1, where both are observed and the first is above 0."""
+    later = F.lead("adj_close").over(_in_order())
+    gain = F.when(F.col("adj_close") > 0, later / F.col("adj_close") - 1)
+    return aligned.select("ticker", "date", gain.alias("gain")).where(F.col("gain").isNotNull())
+
+
 def price_gaps(aligned: DataFrame) -> DataFrame:
     """Runs of consecutive calendar days without a price, per ticker.
 
@@ -212,6 +224,13 @@ SELECT ticker, date,
 FROM g
 """
 
+# Reference SQL: gain to the next business day where both prices are observed.
+NEXT_DAY_GAINS_SQL = f"""
+SELECT ticker, date, later / adj_close - 1 AS gain
+FROM (SELECT *, lead(adj_close) OVER (PARTITION BY ticker ORDER BY day_index) AS later FROM ({ALIGNED_PRICES_SQL}))
+WHERE adj_close > 0 AND later IS NOT NULL
+"""
+
 # Reference SQL: series, points, observed and missing points of the aligned table.
 SERIES_COUNT_SQL = f"""
 SELECT count(DISTINCT ticker) AS series, count(*) AS points, count(adj_close) AS observed,

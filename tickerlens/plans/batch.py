@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions import sentiment as S
 from tickerlens.functions import text as X
+from tickerlens.operators import influence
 from tickerlens.operators import mentions as M
+from tickerlens.operators import outcomes as O
 from tickerlens.operators import posts as P
 from tickerlens.operators import search
 from tickerlens.operators import signals as G
 from tickerlens.operators import timeseries as T
 from tickerlens.plans.inputs import Inputs
+from tickerlens.session import job_folder
 from tickerlens.sources import headlines as H
 from tickerlens.sources import posts as SP
 from tickerlens.sources import prices as PR
@@ -254,11 +257,14 @@ def sector_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.sector_signals(inp.post_tags, inp.singles)
 
 
+def business_day_texts(inp: Inputs) -> DataFrame:
+    """Tagged posts and headlines on the business day they count for."""
+    return G.text_to_business_day(G.tagged_texts(inp.post_tags, inp.headline_tags), *inp.calendar)
+
+
 def signal_frame(inp: Inputs) -> DataFrame:
     """Daily signal table with ``day_index``: prices, returns and text signals per business day."""
-    text = G.daily_text_signals(G.text_to_business_day(inp.post_tags, *inp.calendar),
-                                G.text_to_business_day(inp.headline_tags, *inp.calendar))
-    return G.signal_table(inp.series, text)
+    return G.signal_table(inp.series, G.daily_text_signals(business_day_texts(inp)))
 
 
 def daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -376,6 +382,41 @@ def account_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.account_sentiment(scored, tags)
 
 
+def account_influence(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Accounts by their share of visits in the network of who mentions whom.
+
+    Writes the network and its intermediate tables below ``output``.
+    """
+    posts = _deduped_full(Inputs(spark, data_dir)).select("post_id", "username", "text")
+    return influence.account_influence(posts, output or job_folder(spark, "account_influence"))
+
+
+# ---------------------------------------------------------------- texts and later prices
+
+def _deduped_tags(inp: Inputs, *columns: str) -> DataFrame:
+    """Deduplicated posts with each ticker they mention."""
+    return M.tag_substring(_deduped_full(inp).select("text", *columns), inp.keywords)
+
+
+def account_track_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each account's tone about a stock was borne out by the next day's price."""
+    inp = Inputs(spark, data_dir)
+    tagged = inp.score(_deduped_tags(inp, "username", "date")).drop("sentences", "text")
+    return O.account_track_record(tagged, T.next_day_gains(inp.aligned))
+
+
+def market_word_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sentiment word list learned from the market: words after which mentioned stocks rose or fell."""
+    inp = Inputs(spark, data_dir)
+    return O.market_word_list(_deduped_tags(inp, "date"), inp.keywords, T.next_day_gains(inp.aligned))
+
+
+def news_event_study(spark: SparkSession, data_dir: str, before: int = 5, after: int = 10) -> DataFrame:
+    """How stocks move around good, bad and neutral news, relative to the market."""
+    inp = Inputs(spark, data_dir)
+    return O.news_event_study(G.text_to_business_day(inp.headline_tags, *inp.calendar), inp.series, before, after)
+
+
 # ---------------------------------------------------------------- approximate answers
 
 def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:

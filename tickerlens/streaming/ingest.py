@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -75,6 +78,21 @@ def ingest_headlines(spark: SparkSession, landing: str, lexicon: DataFrame, tabl
     _run(_file_sink(rejected, quarantine, checkpoint, "quarantine"))
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB: on the executors' disks, not in their memory.
+
+    A query that is restarted keeps the kind of store it began with.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def _latest_per_batch(out: str, key: list[str]):
     """A ``foreachBatch`` writer that stores each batch under ``batch=<id>``, replacing a replay."""
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -115,7 +133,8 @@ def stream_dedupe_posts(spark: SparkSession, landing: str, out: str, checkpoint:
     The state store keeps, per post id, its first copy and the timestamp of
     the micro-batch that first saw it. A batch emits only ids first seen in
     that batch; replays reuse the recorded batch timestamp, so a restart
-    emits nothing twice. All files landed since the last run form one batch, so
+    emits nothing twice. The state grows with the distinct post ids and so
+    lies on disk. All files landed since the last run form one batch, so
     the copy emitted does not depend on how lines are split into files.
     """
     parsed = SP.parse_post_lines(read_landing(spark, landing, POST_LINES_SCHEMA))
@@ -130,9 +149,10 @@ def stream_dedupe_posts(spark: SparkSession, landing: str, out: str, checkpoint:
                .select("post_id", "first.line_id", "first.landed_at"))
         _latest_per_batch(out, ["post_id"])(new, batch_id)
 
-    query = (firsts.writeStream.outputMode("update")
-             .option("checkpointLocation", f"{checkpoint}/dedupe")
-             .foreachBatch(emit).trigger(availableNow=True).start())
+    with state_on_disk(spark):
+        query = (firsts.writeStream.outputMode("update")
+                 .option("checkpointLocation", f"{checkpoint}/dedupe")
+                 .foreachBatch(emit).trigger(availableNow=True).start())
     _run(query)
 
 
