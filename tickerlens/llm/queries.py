@@ -11,11 +11,14 @@ from tickerlens.llm import (
     decontamination,
     fertility,
     graded_quality,
+    html_text,
     jaccard_join,
     katz,
     language_id,
     licences,
     line_dedup,
+    ranked_search,
+    vector_codes,
 )
 from tickerlens.tables import load
 
@@ -86,3 +89,18 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probability of every document, learned without fold 2 of 7, whose rows are marked held_out."""
     scores = katz.score_texts(load(spark, data_dir, "documents"), fold_of("doc_id", 7) != 2)
     return scores.select("doc_id", (fold_of("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every stored web page."""
+    return html_text.page_texts(load(spark, data_dir, "pages"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.ranked_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short code of every embedding, with what is lost by it."""
+    return vector_codes.vector_codes(load(spark, data_dir, "embeddings"))

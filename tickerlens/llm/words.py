@@ -87,13 +87,16 @@ def byte_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
 
 
-def chunks(texts: pa.Array, fold: bool = True, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """The column in runs of about ``limit`` bytes (a longer text alone); ``fold`` ignores the case of A-Z."""
+def chunks(texts: pa.Array, fold: bool = True, limit: int = CHUNK_BYTES, marks: bool = True) -> Iterator[Chunk]:
+    """The column in runs of about ``limit`` bytes (a longer text alone).
+
+    ``fold`` ignores the case of A-Z; without ``marks``, words are as in ``bare_words``.
+    """
     offsets, data = byte_rows(texts)
     low, rows = 0, len(offsets) - 1
     while low < rows:
         high = max(low + 1, int(np.searchsorted(offsets, offsets[low] + limit, "right")) - 1)
-        yield _split(low, offsets[low:high + 1] - offsets[low], data[offsets[low]:offsets[high]], fold, _IS_WORD)
+        yield _split(low, offsets[low:high + 1] - offsets[low], data[offsets[low]:offsets[high]], fold, _IS_WORD if marks else _IS_LETTER)
         low = high
 
 
