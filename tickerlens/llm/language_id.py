@@ -31,6 +31,7 @@ STEPS = 40
 BLOCK = 96
 UNKNOWN = "und"
 
+# Bytes of ASCII letters, and of all characters beyond ASCII, of which ``_without_letters`` tells the rest.
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
 _LETTER[128:] = True
@@ -49,6 +50,16 @@ class WordFeatures:
     letters: np.ndarray  # whether each word of the chunk has a letter
 
 
+def _without_letters(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which words of characters beyond ASCII have no Unicode letter, such as dashes and emoji."""
+    beyond = np.cumsum(np.r_[0, data >= 128])
+    plain = np.cumsum(np.r_[0, _LETTER[data] & (data < 128)])
+    out = np.zeros(len(start), bool)
+    for i in np.flatnonzero((beyond[end] > beyond[start]) & (plain[end] == plain[start])):
+        out[i] = not any(map(str.isalpha, data[start[i]:end[i]].tobytes().decode("utf-8", "ignore")))
+    return out
+
+
 def word_features(chunk: Chunk) -> WordFeatures:
     """Affixes of one to four bytes, inner three-byte pieces and the whole of each distinct word.
 
@@ -59,7 +70,7 @@ def word_features(chunk: Chunk) -> WordFeatures:
     data = np.r_[_FOLD[chunk.data], np.zeros(8, np.uint8)].astype(np.uint64)
     letter = np.r_[_LETTER[chunk.data], True]
     at = np.cumsum(np.r_[0, letter[:-1]])
-    has = at[end] > at[start]
+    has = (at[end] > at[start]) & ~_without_letters(chunk.data, start, end)
     # The first and last letters, found in the running count of letters.
     places = np.flatnonzero(letter[:-1])
     if has.any():
@@ -217,17 +228,40 @@ def fit_labelled(docs: DataFrame, passages: int = PASSAGES, chars: int = PASSAGE
     """Fit on up to ``passages`` passages of up to ``chars`` characters for each value of ``lang``.
 
     Documents are drawn by a hash of their ids and passages begin anywhere in the
-    text; null texts and languages are left out.
+    text; null texts and languages are left out. A language's documents are thinned by
+    their number first, so what meets in one task does not grow with the table.
     """
+    usable = docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
+    # One row per language.
+    shares = usable.groupBy("lang").agg(F.least(F.lit(1.0), 5 * passages / F.count("*")).alias("share"))
+    thin = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)) < F.col("share")
+    begin = 1 + F.pmod(F.xxhash64("doc_id", F.lit("passage")), F.greatest(F.length("text") - chars, F.lit(0)) + 1)
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    length = F.length("text")
-    begin = 1 + F.pmod(F.xxhash64("doc_id", F.lit("passage")), F.greatest(length - chars, F.lit(0)) + 1)
-    drawn = (docs.filter("lang is not null and text is not null").select("doc_id", "lang", "text")
-             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= passages)
-             .select("lang", F.substring("text", begin.cast("int"), F.lit(chars)).alias("text")).collect())
+    drawn = (usable.join(F.broadcast(shares), "lang").filter(thin)
+             .select("doc_id", "lang", F.substring("text", begin.cast("int"), F.lit(chars)).alias("text"))
+             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= passages).select("lang", "text").collect())
     return fit([r.text for r in drawn], [r.lang for r in drawn])
 
 
+def _labelled(model: LanguageModel, texts: pa.Array) -> Iterator[tuple[Chunk, np.ndarray, np.ndarray, np.ndarray]]:
+    """Consecutive rows of a column with each row's language (its place, or one beyond the last), its share and switches."""
+    for chunk in chunks(texts):
+        best, share, switches = np.full(chunk.rows, len(model.languages)), np.zeros(chunk.rows), np.zeros(chunk.rows, np.int64)
+        if len(chunk.row) and model.languages:
+            features = word_features(chunk)
+            begins = np.r_[True, chunk.row[1:] != chunk.row[:-1]]
+            chance = forward_backward(model.scores(features), begins, model.start, model.change).label
+            chance[~features.letters] = 0
+            total = np.stack([np.bincount(chunk.row, chance[:, k], chunk.rows) for k in range(chance.shape[1])], 1)
+            some = np.bincount(chunk.row, features.letters, chunk.rows) > 0
+            best[some] = total[some].argmax(1)
+            share[some] = np.minimum(total[some].max(1) / total[some].sum(1), 1)
+            top = chance.argmax(1)
+            changed = ~begins[1:] & (top[1:] != top[:-1]) & features.letters[1:] & features.letters[:-1]
+            switches = np.bincount(chunk.row[1:][changed], minlength=chunk.rows)
+        yield chunk, best, share, switches
+
+
 def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Label the whole ``text`` of every row.
 
@@ -240,26 +274,29 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        names = np.array([*model.languages, UNKNOWN], object)
+        names = np.array([*shared.value.languages, UNKNOWN], object)
         for batch in batches:
-            for chunk in chunks(batch.column(1)):
-                best, share, switches = np.full(chunk.rows, len(names) - 1), np.zeros(chunk.rows), np.zeros(chunk.rows, np.int64)
-                if len(chunk.row) and model.languages:
-                    features = word_features(chunk)
-                    begins = np.r_[True, chunk.row[1:] != chunk.row[:-1]]
-                    chance = forward_backward(model.scores(features), begins, model.start, model.change).label
-                    chance[~features.letters] = 0
-                    total = np.stack([np.bincount(chunk.row, chance[:, k], chunk.rows) for k in range(chance.shape[1])], 1)
-                    some = np.bincount(chunk.row, features.letters, chunk.rows) > 0
-                    best[some] = total[some].argmax(1)
-                    share[some] = np.minimum(total[some].max(1) / total[some].sum(1), 1)
-                    top = chance.argmax(1)
-                    changed = ~begins[1:] & (top[1:] != top[:-1]) & features.letters[1:] & features.letters[:-1]
-                    switches = np.bincount(chunk.row[1:][changed], minlength=chunk.rows)
+            for chunk, best, share, switches in _labelled(shared.value, batch.column(1)):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[chunk.first:chunk.first + chunk.rows], pa.array(names[best], pa.string()),
                      pa.array(share), pa.array(switches, pa.int64())], ["doc_id", "lang_pred", "score", "n_switches"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
             .mapInArrow(label, "doc_id long, lang_pred string, score double, n_switches long"))
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel, min_share: float) -> DataFrame:
+    """The rows of ``docs``, whole and unchanged, of which a language holds a share of ``min_share`` or more.
+
+    Null texts and those without letters are left out. Rows are labelled and kept
+    in one pass, so no text is shuffled.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [(best < len(shared.value.languages)) & (share >= min_share) for _, best, share, _ in _labelled(shared.value, batch.column(at))]
+            yield batch.filter(pa.array(np.concatenate([*kept, np.empty(0, bool)])))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -70,8 +70,9 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
     empty text stays as it is; a text that is one copy becomes empty. Rows equal in
     doc_id and text count as one document and are treated alike; a null doc_id comes first.
     """
-    keyed = docs.withColumn("_id", F.col("doc_id")).withColumn("_hash", F.xxhash64("text"))
-    runs = _runs(keyed.select("_id", "_hash", "text").filter("text is not null"), min_words)
+    # The given columns travel in one, so their names cannot meet those used here.
+    keyed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"))
+    runs = _runs(docs.select(F.col("doc_id").alias("_id"), F.xxhash64("text").alias("_hash"), "text").filter("text is not null"), min_words)
     place = F.struct("_id", "_hash", "first")
     first = (runs.groupBy("name").agg(F.min(place).alias("place"), F.count(F.lit(1)).alias("copies"))
              .filter("copies > 1").drop("copies"))
@@ -79,8 +80,9 @@ def delete_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFr
              .groupBy("_id", "_hash").agg(F.collect_set(F.struct("first", "last")).alias("_copies"))
              .select(F.col("_id").alias("_of_id"), F.col("_hash").alias("_of_hash"),
                      F.array_distinct(F.flatten(F.transform("_copies", lambda r: F.sequence(r["first"], r["last"])))).alias("_lines")))
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
+    text = F.col("_row")["text"]
+    kept = F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("_lines", i))
+    new = {"text": F.when(F.col("_lines").isNull(), text).otherwise(F.array_join(kept, "\n"))}
     return (keyed.join(later, F.col("_id").eqNullSafe(F.col("_of_id")) & (F.col("_hash") == F.col("_of_hash")), "left")
-            .withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .withColumn("n_deleted", F.coalesce(F.size("_lines"), F.lit(0)))
-            .drop("_id", "_hash", "_of_id", "_of_hash", "_lines"))
+            .select(*(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns if c != "n_deleted"),
+                    F.coalesce(F.size("_lines"), F.lit(0)).alias("n_deleted")))

@@ -34,7 +34,7 @@ POSITIONS = 8
 #: Characters of query texts that one search over the index answers; more take several searches.
 QUERY_CHARS = 4_000_000
 #: Queries whose terms are looked up in a block together.
-QUERIES_AT_ONCE = 256
+QUERIES_AT_ONCE = 64
 #: Stands for a document without an id, which counts in the statistics but is never returned.
 NO_ID = np.iinfo(np.int64).min
 

@@ -1,8 +1,9 @@
-"""Writing a table once and reading it back, so that later steps do not repeat the work."""
+"""Steps shared by operators: tables written once and read back, and rows left out by id."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickerlens.session import job_folder
 
@@ -12,3 +13,15 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     path = job_folder(df.sparkSession, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Up to so many ids are sent to every task (some tens of MB); more are joined by shuffling.
+IDS_SENT = 1_000_000
+
+
+def without(docs: DataFrame, left_out: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is not in ``left_out``; texts are shuffled only if very many are left out."""
+    ids = staged(left_out.select("doc_id").distinct(), "left-out")
+    if ids.count() <= IDS_SENT:
+        ids = F.broadcast(ids)
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
