@@ -26,11 +26,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.llm.components import connected_components
-from tickerlens.llm.stage import staged
+from tickerlens.llm.stage import staged, together
 from tickerlens.llm.vectors import blocks_of, sum_of_blocks, summed
 from tickerlens.llm.words import Chunk, byte_rows, chunks, distinct, mix64
 
@@ -348,40 +348,45 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORD
                       .select("name", "first.*", "n", "bitmap"), "distinct-sets")
     turn = Window.partitionBy("shingle").orderBy("n", "name")
     entry = F.struct("name", "n", "at")
+
+    def may_link(other: Column) -> Column:
+        room = F.least(F.col("n") - F.col("at"), other["n"] - other["at"]) + F.least(F.col("at"), other["at"])
+        return ((other["name"] != F.col("name")) & (100 * F.least(F.col("n"), other["n"]) >= percent * F.greatest(F.col("n"), other["n"]))
+                & (room * (100 + percent) >= percent * (F.col("n") + other["n"])))
+
+    # Each set's next two in order of size: all pairs of short lists, and enough of long ones to join most of a
+    # group. As all lists have one order, alike sets are neighbours in most of them and make few different pairs.
     lists = (_index(docs, held, words, percent).withColumn("last", F.lag("name").over(turn))
              .withColumn("next", F.lead(entry).over(turn)).withColumn("after", F.lead(entry, 2).over(turn))
-             .filter("last is not null or next is not null"))
+             .filter("last is not null or next is not null")
+             .select("shingle", "name", "n", "at", F.transform(F.filter(F.array("next", "after"), may_link), lambda x: x["name"]).alias("others")))
     lists = staged(lists, "shingle-lists")
-    # Each set's next two in order of size: all pairs of short lists, and enough of long ones to join most of a
-    # group. As all lists have one order, alike sets are neighbours in most of them and make few different pairs.
-    room = F.least(F.col("n") - F.col("at"), F.col("other.n") - F.col("other.at")) + F.least("at", "other.at")
-    near = (lists.select("name", "n", "at", F.explode(F.array("next", "after")).alias("other")).filter("other.name <> name")
-            .filter((100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n")) & (room * (100 + percent) >= percent * (F.col("n") + F.col("other.n"))))
-            .select(F.least("name", "other.name").alias("a"), F.greatest("name", "other.name").alias("b")).distinct())
+    near = (lists.select("name", F.explode("others").alias("other"))
+            .select(F.least("name", "other").alias("a"), F.greatest("name", "other").alias("b")).distinct())
     each = Window.partitionBy("a").orderBy("least", "b"), Window.partitionBy("b").orderBy("least", "a")
-    near = staged(_possible(near, sketches, percent).withColumn("i", F.row_number().over(each[0])).withColumn("j", F.row_number().over(each[1])), "near-pairs")
+    near = together(staged(_possible(near, sketches, percent).withColumn("i", F.row_number().over(each[0])).withColumn("j", F.row_number().over(each[1])), "near-pairs"))
     likely = (F.col("i") <= 2) | (F.col("j") <= 2)
-    links = staged(_links(near.filter(likely).select("a", "b"), docs, sketches, words, percent), "links")
+    links = together(staged(_links(near.filter(likely).select("a", "b"), docs, sketches, words, percent), "links"))
     waiting = near.filter(~likely).select("a", "b", "least")
     long_lists = lists.join(lists.groupBy("shingle").agg(F.count(F.lit(1)).alias("c")).filter("c > 3").drop("c"), "shingle").select("shingle", "name", "n", "at")
-    long_lists = staged(long_lists.distinct(), "long-lists")
+    long_lists = together(staged(long_lists.distinct(), "long-lists"))
     longest = long_lists.groupBy("shingle").count().agg(F.max("count")).first()[0] or 0
     best, left_out = 1, True
     while left_out:
         groups = connected_components(links).select(F.col("node").alias("name"), F.col("component").alias("group"))
         of = lambda c: groups.select(F.col("name").alias(c), F.col("group").alias(f"g_{c}"))
-        found = staged(_search_lists(long_lists, groups, sketches, percent, best, longest), "list-pairs")
+        found = together(staged(_search_lists(long_lists, groups, sketches, percent, best, longest), "list-pairs"))
         open_pairs = (waiting.unionByName(found.filter("not more").select("a", "b", "least")).groupBy("a", "b").agg(F.min("least").alias("least"))
                       .join(of("a"), "a", "left").join(of("b"), "b", "left")
                       .withColumn("g_a", F.coalesce("g_a", "a")).withColumn("g_b", F.coalesce("g_b", "b")).filter("g_a <> g_b"))
         between = Window.partitionBy(F.least("g_a", "g_b"), F.greatest("g_a", "g_b")).orderBy("least", "a", "b")
-        open_pairs = staged(open_pairs.withColumn("i", F.row_number().over(between)), "open-pairs")
-        new = staged(_links(open_pairs.filter(F.col("i") <= best).select("a", "b"), docs, sketches, words, percent), "links")
+        open_pairs = together(staged(open_pairs.withColumn("i", F.row_number().over(between)), "open-pairs"))
+        new = together(staged(_links(open_pairs.filter(F.col("i") <= best).select("a", "b"), docs, sketches, words, percent), "links"))
         # The groups so far are stars, from which the next components take fewer steps.
         links = groups.select(F.col("name").alias("a"), F.col("group").alias("b")).union(new)
         # Merging groups opens no pair: only pairs not tried yet and lists not read to the end are left.
         waiting = open_pairs.filter(F.col("i") > best).select("a", "b", "least")
-        long_lists = staged(long_lists.join(found.filter("more").select("shingle").distinct(), "shingle", "left_semi"), "long-lists")
+        long_lists = together(staged(long_lists.join(found.filter("more").select("shingle").distinct(), "shingle", "left_semi"), "long-lists"))
         left_out = not (waiting.isEmpty() and long_lists.isEmpty())
         if new.isEmpty():
             best *= 32

@@ -25,3 +25,12 @@ def without(docs: DataFrame, left_out: DataFrame) -> DataFrame:
     if ids.count() <= IDS_SENT:
         ids = F.broadcast(ids)
     return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
+#: Up to so many narrow rows are handled faster by one task than by shuffling them.
+FEW_ROWS = 200_000
+
+
+def together(table: DataFrame) -> DataFrame:
+    """A written table of narrow rows; if it has few, as one partition, so that sums and joins of such tables shuffle nothing."""
+    return table.coalesce(1) if table.count() <= FEW_ROWS else table
