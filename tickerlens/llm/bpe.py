@@ -25,7 +25,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 VOCABULARY_FILE = "word_bpe_49k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 #: Control characters that str.split() takes for white space and Unicode does not.
@@ -218,18 +218,6 @@ def vocabulary_source(path: str | None = None) -> str:
         return f.read()
 
 
-_loaded: dict[int, tuple[WordVocabulary, dict[str, bytes], dict[str, bytes]]] = {}
-
-
-def _vocabulary(source: str) -> tuple[WordVocabulary, dict[str, bytes], dict[str, bytes]]:
-    """The vocabulary, and the words and pieces encoded so far, kept by each Python worker."""
-    key = hash(source)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = WordVocabulary(source), {}, {}
-    return _loaded[key]
-
-
 def encode_texts(texts: list[str | None], vocabulary: WordVocabulary, known: dict[str, bytes],
                  pieces: dict[str, bytes]) -> Iterator[bytes]:
     """Ids of each text as bytes; ``known`` and ``pieces`` gather what is encoded."""
@@ -257,7 +245,8 @@ def encode_documents(docs: DataFrame, path: str | None = None, digests: bool = F
     schema = "doc_id long, n_tokens long, " + ("ids_sha256 string, decoded_sha256 string" if digests else "tokens array<int>, decoded string")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, known, pieces = _vocabulary(source.value)
+        # Built anew by each task, in a second: tables that workers kept would take memory from all later work.
+        vocabulary, known, pieces = WordVocabulary(source.value), {}, {}
         for batch in batches:
             counts, left, right = [], [], []
             for ids in encode_texts(batch.column(1).to_pylist(), vocabulary, known, pieces):

@@ -28,6 +28,8 @@ BUCKETS = 1 << 17
 PASSAGES = 250
 PASSAGE_CHARS = 1200
 STEPS = 40
+#: Bytes of text labelled together, about; each takes some hundred bytes of memory.
+LABEL_BYTES = 1 << 19
 BLOCK = 96
 UNKNOWN = "und"
 
@@ -245,7 +247,7 @@ def fit_labelled(docs: DataFrame, passages: int = PASSAGES, chars: int = PASSAGE
 
 def _labelled(model: LanguageModel, texts: pa.Array) -> Iterator[tuple[Chunk, np.ndarray, np.ndarray, np.ndarray]]:
     """Consecutive rows of a column with each row's language (its place, or one beyond the last), its share and switches."""
-    for chunk in chunks(texts):
+    for chunk in chunks(texts, limit=LABEL_BYTES):
         best, share, switches = np.full(chunk.rows, len(model.languages)), np.zeros(chunk.rows), np.zeros(chunk.rows, np.int64)
         if len(chunk.row) and model.languages:
             features = word_features(chunk)
