@@ -78,6 +78,17 @@ def test_many_thousand_keywords_with_and_without_broadcast(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
+def test_keywords_are_filed_under_rare_pieces(spark):
+    names = [f"{first} {chr(65 + i % 26)}{chr(97 + i // 26)}lmora Corp" for i, first in enumerate(["The", "First"] * 250)]
+    keywords = spark.createDataFrame([(f"T{i}", [n]) for i, n in enumerate(names)], "ticker string, keywords array<string>")
+    for whole_words in (False, True):
+        filed = M.filed_keywords(keywords, whole_words).groupBy("_piece").count()
+        assert filed.agg(F.sum("count"), F.max("count")).first()[:] == (500, 1)
+    texts = spark.createDataFrame([(1, "The First of all"), (2, f"see {names[7]} and {names[8]}")], "line_id long, text string")
+    for match in ("substring", "token"):
+        assert {(r.line_id, r.ticker) for r in M.keyword_hits(texts, keywords, match).collect()} == {(2, "T7"), (2, "T8")}
+
+
 def test_resolve_statuses(spark):
     listings = scan_listings(listing_raw(spark))
     req = spark.createDataFrame([("ACME",), ("BOLT",), ("CORE^A",), ("DUPE",), ("acme",)], "ticker STRING")

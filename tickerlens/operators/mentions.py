@@ -6,12 +6,13 @@ Keywords come from the listings. Two match rules are offered:
   ``QI`` also matches inside ``QUIQIX``.
 - ``token``: the keyword's words occur consecutively among the text's words.
 
-Both work the same way at every size. Each keyword has a start: its first few
-characters, or its first word. A text gives only those pieces that may be the
-start of a keyword, told by a bit table of fixed size; they are joined to the
-keywords by equality and confirmed on the whole text. Texts without such a
-piece take no part in the join, so Spark may broadcast or shuffle the keywords
-as their size demands.
+Both work the same way at every size. Each keyword is filed under one of its
+pieces: the first few characters of a word, or a whole word, and one that few other
+keywords share, so 'First Velmora' is not looked for in every text with a
+'First'. A text gives only those pieces that may file a keyword, told by a bit
+table of fixed size; they are joined to the keywords by equality and confirmed on
+the whole text. Texts without such a piece take no part in the join, so Spark
+may broadcast or shuffle the keywords as their size demands.
 """
 
 from __future__ import annotations
@@ -25,9 +26,13 @@ from tickerlens.sources.posts import VALID_POSTS_SQL
 from tickerlens.sources.watchlist import WATCHLIST_SQL
 
 # Characters of a substring keyword that are looked up before the whole keyword is compared.
-START_LENGTH = 3
-# Size of the bit table of keyword starts; a full table lets more pieces through but loses none.
-START_BITS = 65_536
+PIECE_LENGTH = 3
+# Where such a piece may begin: texts are mostly lower-case letters and spaces, which would give far more pieces.
+PIECE_PATTERN = rf"(?s)(?=([^\p{{Ll}}\s].{{{PIECE_LENGTH - 1}}}))"
+# Pieces that more keywords share are avoided: the most shared ones, up to a number.
+SHARED_BY, MOST_SHARED = 3, 1000
+# Size of the bit table of keyword pieces; a full table lets more pieces through but loses none.
+PIECE_BITS = 65_536
 # Word characters of the token rule: Unicode letters and digits, '^', '.', '&'.
 TOKEN_PATTERN = r"[\p{L}\p{N}^.&]+"
 
@@ -50,17 +55,17 @@ def ticker_keywords(listings: DataFrame) -> DataFrame:
             .select("ticker", "keywords"))
 
 
-def _start_bit(start: Column) -> Column:
-    return F.pmod(F.hash(start), F.lit(START_BITS))
+def _piece_bit(piece: Column) -> Column:
+    return F.pmod(F.hash(piece), F.lit(PIECE_BITS))
 
 
-def _may_start(piece: Column, bits: set[int]) -> Column:
-    """True for every keyword start, and rarely for another piece; ``bits`` are the starts' bits."""
-    longs = [0] * (START_BITS // 64)
+def _may_file(piece: Column, bits: set[int]) -> Column:
+    """True for every piece that files a keyword, and rarely for another; ``bits`` are those pieces' bits."""
+    longs = [0] * (PIECE_BITS // 64)
     for bit in bits:
         longs[bit // 64] |= 1 << bit % 64
     table = F.lit([v - (1 << 64) if v >> 63 else v for v in longs]).cast("array<bigint>")
-    bit = _start_bit(piece)
+    bit = _piece_bit(piece)
     return F.getbit(F.get(table, F.shiftright(bit, 6)), bit % 64) == 1
 
 
@@ -73,7 +78,7 @@ def _none_of(text: Column, needles: Column, width: int) -> Column:
 
 
 def _pieces_like(text: Column, letters: dict[int, set[str]]) -> Column:
-    """Distinct pieces of ``text`` that have the length and first character of some keyword start."""
+    """Distinct pieces of ``text`` that have the length and first character of some keyword's piece."""
     found = [F.lit([]).cast("array<string>")]
     for length, firsts in sorted(letters.items()):
         chars = "".join(f"\\x{{{ord(c):x}}}" for c in sorted(firsts))
@@ -90,6 +95,30 @@ def _joined(words: Column) -> Column:
     return F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
 
 
+def filed_keywords(keywords: DataFrame, whole_words: bool) -> DataFrame:
+    """Each ``keyword`` of each ``ticker`` with the piece that files it, what to look for in a text, and the keywords before it.
+
+    The first piece that is not among the most shared ones is taken, or the first of all.
+    """
+    kws = F.col("keywords")
+    if whole_words:
+        # A keyword without any word becomes two blanks, which no joined text with words holds.
+        needles = F.transform(kws, lambda k: _joined(text_words(k)))
+        pieces = F.split(F.trim("_needle"), " ")
+    else:
+        needles = kws
+        pieces = F.concat(F.regexp_extract_all("_needle", F.lit(PIECE_PATTERN), 1), F.array(F.substring("_needle", 1, PIECE_LENGTH)))
+    each = (keywords.select("ticker", "keywords", needles.alias("_needles"))
+            .select("ticker", "keywords", "_needles", F.posexplode("_needles").alias("_pos", "_needle"))
+            .select("ticker", F.get("keywords", F.col("_pos")).alias("keyword"), "_needle",
+                    F.slice("_needles", F.lit(1), F.col("_pos")).alias("_earlier"), pieces.alias("_pieces")))
+    shared = (each.select(F.explode(F.array_distinct("_pieces")).alias("piece")).groupBy("piece").count()
+              .where(F.col("count") > SHARED_BY).orderBy(F.col("count").desc(), "piece").limit(MOST_SHARED).collect())
+    common = [r["piece"] for r in shared]
+    rare = F.get(F.filter("_pieces", lambda p: ~p.isin(common)), F.lit(0)) if common else F.lit(None)
+    return each.withColumn("_piece", F.coalesce(rare, F.get("_pieces", F.lit(0)))).drop("_pieces").where(F.col("_piece") != "")
+
+
 def keyword_hits(texts: DataFrame, keywords: DataFrame, match: str = "substring",
                  first_only: bool = False) -> DataFrame:
     """Rows of ``texts`` joined to each ``ticker`` and ``keyword`` that they contain.
@@ -102,35 +131,23 @@ def keyword_hits(texts: DataFrame, keywords: DataFrame, match: str = "substring"
     if match not in ("substring", "token"):
         raise ValueError(f"unknown match rule {match!r}")
     whole_words = match == "token"
-    kws = F.col("keywords")
-    if whole_words:
-        # A keyword without any word becomes two blanks, which no joined text with words holds.
-        needles = F.transform(kws, lambda k: _joined(text_words(k)))
-        start = F.split_part("_needle", F.lit(" "), F.lit(2))
-    else:
-        needles = kws
-        start = F.substring("_needle", 1, START_LENGTH)
-    each = (keywords.select("ticker", "keywords", needles.alias("_needles"))
-            .select("ticker", "keywords", "_needles", F.posexplode("_needles").alias("_pos", "_needle"))
-            .select("ticker", F.get("keywords", F.col("_pos")).alias("keyword"), "_needle",
-                    F.slice("_needles", F.lit(1), F.col("_pos")).alias("_earlier"), start.alias("_start"))
-            .where(F.col("_start") != ""))
-    found = (each.groupBy(F.least(F.length("_start"), F.lit(START_LENGTH)).alias("length"))
-             .agg(F.collect_set(F.substring("_start", 1, 1)).alias("firsts"),
-                  F.collect_set(_start_bit(F.col("_start"))).alias("bits"),
+    each = filed_keywords(keywords, whole_words)
+    found = (each.groupBy(F.least(F.length("_piece"), F.lit(PIECE_LENGTH)).alias("length"))
+             .agg(F.collect_set(F.substring("_piece", 1, 1)).alias("firsts"),
+                  F.collect_set(_piece_bit(F.col("_piece"))).alias("bits"),
                   F.max(F.size("_earlier")).alias("earlier")).collect())
     bits = {b for r in found for b in r["bits"]}
     if whole_words:
         words = texts.withColumn("_words", text_words(F.col("text")))
         split = words.select(*texts.columns, _joined(F.col("_words")).alias("_in"),
-                             F.explode(F.array_distinct("_words")).alias("_start"))
+                             F.explode(F.array_distinct("_words")).alias("_piece"))
     else:
-        pieces = _pieces_like(F.col("text"), {r["length"]: set(r["firsts"]) for r in found})
-        split = texts.select(*texts.columns, F.col("text").alias("_in"), F.explode(pieces).alias("_start"))
+        in_text = _pieces_like(F.col("text"), {r["length"]: set(r["firsts"]) for r in found})
+        split = texts.select(*texts.columns, F.col("text").alias("_in"), F.explode(in_text).alias("_piece"))
     hit = F.instr(F.col("_in"), F.col("_needle")) > 0
     if first_only:
         hit = hit & _none_of(F.col("_in"), F.col("_earlier"), max((r["earlier"] for r in found), default=0))
-    return (split.where(_may_start(F.col("_start"), bits)).join(each, "_start").where(hit)
+    return (split.where(_may_file(F.col("_piece"), bits)).join(each, "_piece").where(hit)
             .select(*texts.columns, "ticker", "keyword"))
 
 

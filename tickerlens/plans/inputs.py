@@ -124,16 +124,15 @@ class Inputs:
     @cached_property
     def post_tags(self) -> DataFrame:
         """Tagged post lines with author, engagement and sentiment."""
-        texts = self.posts.select(F.lit("post").alias("source"), "line_id", "date", "text",
-                                  "username", "retweets", "favorites")
-        tagged = M.tag_substring(texts, self.keywords)
-        return self.score(tagged).drop("sentences", "text")
+        # Scored before tagging: a text that mentions many tickers is scored once.
+        texts = self.scored_posts.select(F.lit("post").alias("source"), "line_id", "date", "text", "username",
+                                         "retweets", "favorites", "n_sentences", "sentiment")
+        return M.tag_substring(texts, self.keywords).drop("text")
 
     @cached_property
     def headline_tags(self) -> DataFrame:
         """Tagged headline lines with sentiment."""
-        tagged = M.tag_substring(self.headline_texts, self.keywords)
-        return self.score(tagged).drop("sentences", "text")
+        return M.tag_substring(self.score(self.headline_texts).drop("sentences"), self.keywords).drop("text")
 
     @cached_property
     def scored_posts(self) -> DataFrame:
