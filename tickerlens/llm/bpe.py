@@ -26,6 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 
 KNOWN_WORDS = 200_000
+#: Texts encoded together.
+PART = 500
 VOCABULARY_FILE = "word_bpe_49k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 #: Control characters that str.split() takes for white space and Unicode does not.
@@ -221,8 +223,8 @@ def vocabulary_source(path: str | None = None) -> str:
 def encode_texts(texts: list[str | None], vocabulary: WordVocabulary, known: dict[str, bytes],
                  pieces: dict[str, bytes]) -> Iterator[bytes]:
     """Ids of each text as bytes; ``known`` and ``pieces`` gather what is encoded."""
-    for at in range(0, len(texts), 500):
-        split = [(WHITE_SPACE.split(t) if NOT_SPACE.search(t) else t.split()) if t else [] for t in texts[at:at + 500]]
+    for at in range(0, len(texts), PART):
+        split = [(WHITE_SPACE.split(t) if NOT_SPACE.search(t) else t.split()) if t else [] for t in texts[at:at + PART]]
         new = set().union(*split).difference(known)
         if len(known) + len(new) > KNOWN_WORDS:
             known.clear()
@@ -247,7 +249,8 @@ def encode_documents(docs: DataFrame, path: str | None = None, digests: bool = F
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Built anew by each task, in a second: tables that workers kept would take memory from all later work.
         vocabulary, known, pieces = WordVocabulary(source.value), {}, {}
-        for batch in batches:
+        # In small parts, so that few texts and their tokens are held at once.
+        for batch in (batch.slice(at, PART) for batch in batches for at in range(0, batch.num_rows, PART)):
             counts, left, right = [], [], []
             for ids in encode_texts(batch.column(1).to_pylist(), vocabulary, known, pieces):
                 numbers = np.frombuffer(ids, "<u4")

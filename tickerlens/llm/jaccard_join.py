@@ -40,7 +40,7 @@ COUNTERS = 1 << 20
 #: Sets of one list that are a block, about.
 LIST_PART = 4096
 #: Pairs of sets whose bitmaps are compared together, about.
-PAIRS = 1 << 21
+PAIRS = 1 << 19
 #: Up to so many documents are picked out by a broadcast of their keys, more by a sieve.
 MOST_KEYS = 200_000
 #: Bits that tell most documents without a candidate from the others.
