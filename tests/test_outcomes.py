@@ -1,4 +1,4 @@
-"""Influence, track records, learned words, reactions to news, back-tests and the refreshed store."""
+"""Influence, track records, learned words, reactions to news, tests of signals, advice and the refreshed store."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows_of_spark
-from tickerlens.operators import influence, outcomes
+from tickerlens.operators import echo, influence, outcomes, regression, suggestions
 from tickerlens.operators.signals import SIGNAL_COLUMNS
 from tickerlens.plans import batch, learning
 from tickerlens.plans.inputs import Inputs
@@ -94,6 +94,83 @@ def test_event_study_keeps_offsets_without_returns(spark):
     assert got["neutral", 0].events == 0 and got["neutral", 0].mean_excess is None
 
 
+def test_posts_around_news_are_counted_to_the_minute(spark):
+    noon = dt.datetime(2018, 1, 1, 12, tzinfo=dt.timezone.utc)
+    posts = [("A", noon + dt.timedelta(minutes=m), u, s) for m, u, s in [
+        (-1441, "far", 4.0), (-1440, "ann", 1.0), (-1, "ann", None), (0, "ann", 3.0), (0, "bob", 4.0), (5, "ann", None),
+        (1439, "cy", 2.0), (1439, None, 1.0), (1440, "late", 0.0)]]
+    news = [("1", "A", noon), ("2", "A", noon), ("3", "B", noon), ("4", "A", noon + dt.timedelta(minutes=6)), ("5", "A", noon + dt.timedelta(days=9))]
+    got = echo.news_echo(spark.createDataFrame(news, "headline_id STRING, ticker STRING, published TIMESTAMP"),
+                         spark.createDataFrame(posts, "ticker STRING, ts TIMESTAMP, username STRING, sentiment DOUBLE"))
+    rows = {r.headline_id: tuple(r)[3:] for r in got.collect()}
+    assert rows == {"1": (2, 5, 3, 0, 1.0, 2.5), "2": rows["1"], "3": (0, 0, 0, None, None, None),
+                    "4": (4, 3, 2, 1433, 3.5, 1.0), "5": (0, 0, 0, None, None, None)}
+
+
+def test_suggestions_name_words_beyond_the_keywords(spark):
+    # Posts made up for the test: 'acme' stands for ACME Corp, 'the' for nothing.
+    texts = ["ACME Corp the acme"] * 8 + ["acme the http://x.example/rare"] * 3 + ["the rest"] * 40 + [None]
+    posts = spark.createDataFrame([(t,) for t in texts], "text STRING")
+    tags = posts.where("text LIKE 'ACME%'").withColumn("ticker", F.lit("A"))
+    got = suggestions.keyword_suggestions(posts, tags).collect()
+    cells = [(8, 11 * 8 / 52), (3, 11 * 44 / 52), (41, 41 * 44 / 52)]
+    assert [tuple(r) for r in got] == [("A", "acme", 8, 3, pytest.approx(2 * sum(o * np.log(o / e) for o, e in cells)))]
+
+
+def plain_effect(rows) -> list[tuple[float, float]]:
+    """Coefficients and errors from all observations at once."""
+    x = np.column_stack([np.ones(len(rows)), rows.post_sentiment.fillna(2), rows.headline_sentiment.fillna(2),
+                         np.log(1 + rows.post_count), np.log(1 + rows.headline_count), rows.ret]).astype(float)
+    y = (rows.gain - rows.groupby("date").gain.transform("mean")).to_numpy()
+    fitted = np.linalg.lstsq(x, y, rcond=None)[0]
+    by_day = np.array([s.sum(0) for _, s in rows.assign(i=range(len(rows))).groupby("date").i.apply(
+        lambda i: (x * (y - x @ fitted)[:, None])[i]).items()])
+    inverse = np.linalg.inv(x.T @ x)
+    return list(zip(fitted, np.sqrt(np.diagonal(inverse @ by_day.T @ by_day @ inverse))))
+
+
+def test_effect_equals_a_plain_fit(spark, sf0001):
+    got = batch.sentiment_effect(spark, sf0001).collect()
+    signals = batch.daily_signals(spark, sf0001).toPandas()
+    rows = signals[signals.ret.notna()].merge(batch.T.next_day_gains(Inputs(spark, sf0001).aligned).toPandas(), on=["ticker", "date"])
+    assert [r.term for r in got] == list(regression.TERMS) and {r.n for r in got} == {len(rows)}
+    for r, (coefficient, error) in zip(got, plain_effect(rows), strict=True):
+        assert (r.coefficient, r.std_error, r.t) == (pytest.approx(coefficient, abs=1e-12), pytest.approx(error), pytest.approx(coefficient / error, abs=1e-8))
+
+
+def test_effect_without_a_unique_fit(spark):
+    signals = spark.createDataFrame([("A", day(d), None, None, 0, 0, 0.1 * d) for d in range(3)],
+                                    "ticker STRING, date DATE, post_sentiment DOUBLE, headline_sentiment DOUBLE, post_count LONG, headline_count LONG, ret DOUBLE")
+    gains = spark.createDataFrame([("A", day(d), 0.1) for d in range(3)], "ticker STRING, date DATE, gain DOUBLE")
+    for rows, n in ((gains, 3), (gains.limit(0), 0)):
+        assert [tuple(r) for r in regression.sentiment_effect(signals, rows).collect()] == [(k, n, None, None, None) for k in regression.TERMS]
+
+
+def test_industry_advice_judges_unseen_days(spark, sf0001, tmp_path):
+    cutoff = dt.date(2016, 1, 1)
+    got = {r.industry: r for r in learning.industry_advice(spark, sf0001, cutoff, output=str(tmp_path)).collect()}
+    inp = Inputs(spark, sf0001)
+    industry = {r.ticker: r.industry for r in inp.singles.collect() if r.industry is not None}
+    gains, posts, last = {}, {}, {}
+    for r in batch.T.next_day_gains(inp.aligned).collect():
+        gains.setdefault((industry.get(r.ticker), r.date), []).append(r.gain)
+    for r in inp.aligned.where("adj_close IS NOT NULL").collect():
+        last[industry.get(r.ticker)] = max(r.date, last.get(industry.get(r.ticker), r.date))
+    for r in inp.post_tags.collect():
+        monday = r.date + dt.timedelta(days=max(0, 7 - r.date.weekday()) if r.date.weekday() > 4 else 0)
+        posts.setdefault((industry.get(r.ticker), monday), set()).add(r.line_id)
+    last.pop(None, None)
+    assert {k: r.as_of for k, r in got.items()} == last
+    for k, r in got.items():
+        assert r.days == sum(i == k and d >= cutoff for i, d in gains) and r.posts == len(posts.get((k, r.as_of), ()))
+        assert 0 <= r.p_up <= 1 and (r.accuracy is None) == (r.days == 0)
+        assert r.advice == ("BUY" if r.p_up >= 0.55 else "SELL" if r.p_up <= 0.45 else "HOLD")
+    stored = spark.read.parquet(f"{tmp_path}/days").where("label IS NOT NULL").collect()
+    assert {(r.industry, r.date): r.label for r in stored} == {k: float(np.mean(g) > 0) for k, g in gains.items() if k[0]}
+    untaught = learning.industry_advice(spark, sf0001, dt.date(2000, 1, 1), output=str(tmp_path)).collect()
+    assert {(r.p_up, r.accuracy, r.advice) for r in untaught} == {(None, None, "HOLD")}
+
+
 def test_backtest_accounts(spark):
     advice = [("A", 1, "BUY"), ("B", 1, "SELL"), ("C", 1, "HOLD"), ("A", 2, "HOLD"), ("A", 3, "SELL"), ("B", 4, "BUY")]
     gains = [("A", 1, 0.2), ("B", 1, 0.1), ("C", 1, 0.3), ("A", 2, 0.5), ("A", 3, 0.5)]

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions import sentiment as S
 from tickerlens.functions import text as X
-from tickerlens.operators import influence
+from tickerlens.operators import echo, influence
 from tickerlens.operators import mentions as M
 from tickerlens.operators import outcomes as O
 from tickerlens.operators import posts as P
-from tickerlens.operators import search
+from tickerlens.operators import regression, search
 from tickerlens.operators import signals as G
+from tickerlens.operators import suggestions
 from tickerlens.operators import timeseries as T
 from tickerlens.plans.inputs import Inputs
 from tickerlens.session import job_folder
@@ -417,6 +418,30 @@ def news_event_study(spark: SparkSession, data_dir: str, before: int = 5, after:
     return O.news_event_study(G.text_to_business_day(inp.headline_tags, *inp.calendar), inp.series, before, after)
 
 
+def news_echo(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """How many posts take up each headline's stocks, how soon and in what tone.
+
+    Of headlines that share an id, only the first line with a time counts.
+    """
+    inp = Inputs(spark, data_dir)
+    timed = H.scan_headlines(inp.raw("headline_lines"), keep=("published",)).where(F.col("published").isNotNull())
+    first = timed.groupBy("headline_id").agg(F.min_by(F.struct("published", "text"), "line_id").alias("h")).select("headline_id", "h.*")
+    posts = inp.score(_deduped_full(inp).select("text", "username", "ts")).drop("sentences", "n_sentences")
+    return echo.news_echo(M.tag_substring(first, inp.keywords).drop("text"), M.tag_substring(posts, inp.keywords).drop("text"), hours)
+
+
+def keyword_suggestions(spark: SparkSession, data_dir: str, min_score: float = suggestions.MIN_SCORE) -> DataFrame:
+    """Words that point to a stock although its keyword list lacks them."""
+    inp = Inputs(spark, data_dir)
+    return suggestions.keyword_suggestions(_deduped_full(inp).select("text"), _deduped_tags(inp), min_score)
+
+
+def sentiment_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether tone and attention foretell a stock's next return beyond the market and its last return."""
+    inp = Inputs(spark, data_dir)
+    return regression.sentiment_effect(signal_frame(inp), T.next_day_gains(inp.aligned))
+
+
 # ---------------------------------------------------------------- approximate answers
 
 def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """News headline file: four tab-separated quoted fields, id, date, text and url.
 
-The date field is ``"yyyyMMdd HH:mm"`` or ``"yyyyMMdd"``; only its eight date
-characters are read. A quoted empty text is a valid headline with text ``''``.
+The date field is ``"yyyyMMdd HH:mm"`` or ``"yyyyMMdd"``. Its eight date characters
+make the date; ``published`` is the whole time in UTC, NULL where the field has none. A quoted empty text is a valid headline with text ``''``.
 """
 
 from __future__ import annotations
@@ -15,6 +15,14 @@ HEADLINE_COLUMNS = ["line_id", "headline_id", "date", "text"]
 
 # Scheme, then the host up to the first '/', ':', '?' or '#'.
 HOST_PATTERN = "^[A-Za-z][A-Za-z0-9+.-]*://([^/:?#]+)"
+# A date and time between two characters, usually quotes.
+TIME_PATTERN = r"^(?s:.)([0-9]{8} [0-9]{2}:[0-9]{2})(?s:.)\z"
+
+
+def _published(field: Column) -> Column:
+    """The time between a field's first and last character, read as UTC; null without a real one."""
+    time = F.regexp_extract(field, TIME_PATTERN, 1)
+    return F.try_to_timestamp(F.concat(time, F.lit(" +0000")), F.lit("yyyyMMdd HH:mm Z"))
 
 
 def parse_headline_lines(raw: DataFrame) -> DataFrame:
@@ -37,6 +45,7 @@ def parse_headline_lines(raw: DataFrame) -> DataFrame:
         reason.alias("reason"),
         F.regexp_replace(f0, '"', "").alias("headline_id"),
         "date",
+        _published(f1).alias("published"),
         f2.substr(F.lit(2), F.greatest(F.length(f2) - 2, F.lit(0))).alias("text"),
         F.nullif(F.regexp_replace(F.col("_f3"), '"', ""), F.lit("")).alias("url"),
     )
@@ -71,6 +80,7 @@ SELECT line_id, line, landed_at,
        WHEN d IS NULL THEN 'date'
        ELSE 'ok' END AS reason,
   replace(a[1], '"', '') AS headline_id, d AS date,
+  try_strptime(regexp_extract(a[2], '^(?s:.)([0-9]{8} [0-9]{2}:[0-9]{2})(?s:.)\z', 1), '%Y%m%d %H:%M') AS published,
   substr(a[3], 2, greatest(length(a[3]) - 2, 0)) AS text
 FROM g
 """
@@ -80,6 +90,11 @@ VALID_HEADLINES_SQL = f"""
 SELECT line_id, headline_id, date, text FROM ({PARSED_HEADLINE_LINES_SQL}) WHERE reason = 'ok'
 """
 
+# Reference SQL: valid headlines with a time of day.
+TIMED_HEADLINES_SQL = f"""
+SELECT line_id, headline_id, published, text FROM ({PARSED_HEADLINE_LINES_SQL}) WHERE reason = 'ok' AND published IS NOT NULL
+"""
+
 # Reference SQL: rejected headline lines with the reason.
 HEADLINE_REJECTS_SQL = f"""
 SELECT line_id, line, reason FROM ({PARSED_HEADLINE_LINES_SQL}) WHERE reason <> 'ok'
