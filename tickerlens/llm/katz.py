@@ -40,6 +40,9 @@ BUCKET_TOKENS = 3_000_000
 DEALT = 1_000_000
 #: Pairs seen more often than this are not discounted.
 DISCOUNTED = 5
+#: Counts are ranked by level, in so many steps for each doubling.
+STEPS = 64
+LEVELS = 64 * STEPS
 #: Ids of the class of all rarer words and of the end of a text; the end also stands before a text's first word.
 RARE, END = 0, 1
 SHIFT = 20
@@ -131,9 +134,24 @@ def count_words(training: DataFrame) -> DataFrame:
     return training.mapInArrow(count, "word long, c long").groupBy("word").agg(F.sum("c").alias("c"))
 
 
+def _lowest_level(held: np.ndarray, most: int) -> int:
+    """The level from which on the levels hold at most ``most`` entries."""
+    return int(np.searchsorted(-np.cumsum(held[::-1])[::-1], -most))
+
+
 def read_vocabulary(counts: DataFrame, texts: int, size: int) -> Vocabulary:
+    """The about ``size`` most frequent words. Of the last level, the hashes of words decide.
+
+    Numbers per level tell where to cut, so words are filtered, never sorted.
+    """
     total = counts.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    top = counts.orderBy(F.desc("c"), "word").limit(size).toPandas()
+    level = F.floor(F.log2("c") * STEPS)
+    held = np.zeros(LEVELS, np.int64)
+    for r in counts.groupBy(level.alias("level")).count().collect():
+        held[r.level] = r["count"]
+    low = _lowest_level(held, size)
+    share = (size - held[low:].sum()) / held[low - 1] if low else 0
+    top = counts.filter((level >= low) | ((level == low - 1) & (F.col("word") < int(share * 2.0 ** 64) - 2 ** 63))).toPandas()
     words = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(words)
     own = top["c"].to_numpy(np.int64)[order]
@@ -227,15 +245,17 @@ def fit(training: DataFrame, vocabulary: Vocabulary, buckets: int) -> tuple[Data
     return pairs, Model(vocabulary, factor, context, np.log10(weight), np.log10(chance))
 
 
-def _frequent(pairs: DataFrame, most: int, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each bucket's most frequent pairs, ``most`` in all, with their counts."""
-    each = most // buckets
+def _frequent(pairs: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent pairs, at most ``most``, with their counts."""
+    level = lambda c: (np.log2(c) * STEPS).astype(np.int64)
+    held = summed(pairs, lambda batch: (np.bincount(level(_unpacked(c)), minlength=LEVELS) for c in batch.column(2)), LEVELS)
+    low = _lowest_level(held, most)
 
     def top(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for p, c in zip(batch.column(1), batch.column(2)):
                 p, c = _unpacked(p), _unpacked(c)
-                best = np.argsort(-c, kind="stable")[:each]
+                best = np.flatnonzero(level(c) >= low)
                 yield pa.RecordBatch.from_arrays([pa.array(p[best]), pa.array(c[best])], ["pair", "c"])
 
     found = pairs.mapInArrow(top, "pair long, c long").toPandas().sort_values("pair")
@@ -263,7 +283,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary_size: int = VOCABU
     buckets = max(1, vocabulary.tokens // bucket_tokens)
     pairs, fitted = fit(learned, vocabulary, buckets)
     model = context.broadcast(fitted)
-    frequent = context.broadcast(_frequent(pairs, frequent_pairs, buckets))
+    frequent = context.broadcast(_frequent(pairs, frequent_pairs))
     all_tokens, all_types = vocabulary.tokens, vocabulary.types
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
