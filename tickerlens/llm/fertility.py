@@ -98,6 +98,10 @@ def base_counts(chunk: Chunk) -> list[np.ndarray]:
             repeated_lines(chunk), repeated_words(chunk)]
 
 
+#: Up to so many bands go to every task, so that documents of a common language do not meet in one.
+BANDS_SENT = 50_000
+
+
 def token_figures(texts: list[str], encoder) -> list[np.ndarray]:
     """The columns of FIGURES for some texts; a text without tokens has zeros."""
     encoded = encoder.encode(texts, num_threads=1)
@@ -160,6 +164,9 @@ def quality_verdicts(docs: DataFrame, model_path: str | None = None, reach: floa
     figures = staged(vocabulary_fit(docs, model_path).withColumn("base_failed", failed), "vocabulary-fit")
     bands = (figures.filter("not base_failed").groupBy("band")
              .agg(*(F.percentile_approx(c, [0.25, 0.75], 1000).alias(f"{c}_q") for c in FIGURES)))
+    bands = staged(bands, "bands")
+    if bands.count() <= BANDS_SENT:
+        bands = F.broadcast(bands)
     inside = F.lit(True)
     for c in FIGURES:
         low, high = F.col(f"{c}_q")[0], F.col(f"{c}_q")[1]
