@@ -143,7 +143,9 @@ def _training_rows(spark: SparkSession, ordinary: DataFrame) -> DataFrame:
 def train(docs: DataFrame, max_ordinary: int = MAX_ORDINARY) -> tuple[PipelineModel, list[str], float]:
     """The fitted pipeline, its classes and the chance from which a family counts."""
     spark = docs.sparkSession
-    ordinary = (docs.filter("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ordinary // 4)
+    # Ids are chosen first: sorting whole texts would send many of them to one task.
+    chosen = docs.filter("text is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ordinary // 4)
+    ordinary = (docs.filter("text is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
                 .transform(lines_of).filter(~F.col("text").rlike(CUE)).orderBy(F.xxhash64("doc_id", "line"), "doc_id", "line").limit(max_ordinary))
     classes = [*NOTICES, UNKNOWN]
     rows = _training_rows(spark, ordinary).withColumn("label", (F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1).cast("double"))
