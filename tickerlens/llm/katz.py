@@ -35,7 +35,7 @@ from tickerlens.llm.words import Chunk, chunks, mix64
 VOCABULARY = 1 << 18
 FREQUENT_PAIRS = 1 << 18
 #: Training tokens per bucket of pairs, about.
-BUCKET_TOKENS = 3_000_000
+BUCKET_TOKENS = 2_000_000
 #: Pairs that a task deals out at a time.
 DEALT = 1_000_000
 #: Pairs seen more often than this are not discounted.
