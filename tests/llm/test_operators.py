@@ -336,3 +336,25 @@ def test_backoff_model_sums_to_one_and_scores_whole_texts(spark):
     assert chance.shape == (size, size) and np.allclose((10 ** chance).sum(1), 1)
     nothing = katz.score_texts(docs, F.lit(False)).collect()
     assert {r.train_tokens for r in nothing} == {0} and all(np.isfinite(r.score) for r in nothing)
+
+
+def test_reworded_licence_notices(spark):
+    """Wordings that the classifier did not learn from: most are found, and other uses of the same words are left alone."""
+    notices_of = {
+        "apache": ["Feel free to reuse the scripts, which fall under the Apache 2.0 license", "Our modules come with the Apache License, Version 2.0"],
+        "mit": ["Do what you like with these tools as long as you follow the MIT License", "The whole repository comes with the MIT licence"],
+        "bsd": ["Contributions are accepted on condition of the BSD 3-Clause License", "Everything in this folder carries a BSD-style license"],
+        "gpl": ["Anyone may share this program as the GNU General Public License allows", "We chose the GPL for all plugins and themes"],
+        "mpl": ["Our extensions are offered on the conditions of the Mozilla Public License", "Changes to this file fall under MPL 2.0"],
+        "cc-by-nc": ["Photos in this article come with a Creative Commons Attribution-NonCommercial License", "Reuse of the figures is allowed by CC BY-NC 4.0"]}
+    others = ["The fishing licence was renewed in spring", "Students at MIT built a quiet window", "The general public may visit the garden",
+              "An Apache chief crossed the river", "She gave permission to open the table", "The market was reserved for the mayor"]
+    wanted = [(f, t) for f, texts in notices_of.items() for t in texts]
+    texts = [prose(i, 30) for i in range(200)] + [t for _, t in wanted] + others
+    got = {r.doc_id: r.family for r in licences.licence_notices(documents(spark, texts)).collect() if r.family != "unknown"}
+    right = sum(got.get(200 + i) == f for i, (f, _) in enumerate(wanted))
+    assert right >= 0.8 * len(wanted) and right >= 0.9 * len(got), got
+
+
+def test_licence_notices_of_an_empty_table(spark):
+    assert licences.licence_notices(empty(spark)).count() == 0

@@ -1,24 +1,24 @@
-"""Licence notices in texts, by a trained classifier of passages.
-
-Neighbouring lines with words are one paragraph, without the marks of comments, so
-a notice may be wrapped anywhere. Passages that hold most of a usual notice's word
-pairs, within little more than its length, are candidates.
-
-A logistic regression on hashed words and word pairs tells their licence families
-apart. It is trained on the families' usual notices, each also with words left
-out and amid ordinary text, and on ordinary lines of the corpus as the unknown
-class. A passage's family counts only if its chance is high enough, set so that
-the unknown lines of a part kept back rarely pass, and if the passage holds most
-of one of that family's notices word for word.
+"""Licence notices in texts, by a trained classifier of paragraphs.
+
+Neighbouring lines with words are one paragraph, so a notice may be wrapped anywhere.
+Paragraphs are read sentence by sentence, long sentences in overlapping windows, so
+a notice within other text still makes up most of what is judged at a time.
+
+A logistic regression on hashed words and word pairs judges every sentence of the
+corpus. It learns the licence families from usual notices and from their names in
+usual phrases, alone and amid ordinary text, and the unknown class from ordinary lines
+of the corpus and from sentences that use the same words in another sense. A family
+counts from a chance on that ordinary lines kept back rarely reach, and if the
+sentence shares enough of what is particular to one of the family's notices.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, NGram, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Usual notices of each licence family.
@@ -42,16 +42,45 @@ NOTICES: dict[str, list[str]] = {
                       "This is free and unencumbered software released into the public domain"],
     "reserved": ["All rights reserved", "Copyright, all rights reserved, no part may be reproduced without permission"],
 }
+#: How notices name each licence.
+NAMES: dict[str, list[str]] = {
+    "apache": ["the Apache License, Version 2.0", "the Apache 2.0 license", "Apache-2.0", "the Apache Software License", "the Apache 2 licence"],
+    "mit": ["the MIT License", "the MIT licence", "an MIT-style license", "the MIT/X11 license", "MIT"],
+    "bsd": ["the BSD 3-Clause License", "a BSD-style license", "the 2-clause BSD licence", "the new BSD license", "BSD"],
+    "gpl": ["the GNU General Public License, version 3", "the GPL", "GPLv3", "the GNU GPL, version 2 or later", "the GNU General Public Licence"],
+    "mpl": ["the Mozilla Public License, version 2.0", "the MPL", "MPL 2.0", "the Mozilla Public Licence", "MPL-2.0"],
+    "cc-by": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License", "the CC-BY license", "a Creative Commons Attribution licence"],
+    "cc-by-sa": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike License", "the CC-BY-SA license", "a Creative Commons ShareAlike licence"],
+    "cc-by-nc": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial License", "the CC-BY-NC license", "a Creative Commons NonCommercial licence"],
+    "public-domain": ["the CC0 license", "CC0 1.0", "the Unlicense", "the CC0 public domain dedication"],
+}
+PHRASES = ["Licensed under {}", "Released under {}", "This work is licensed under {}", "This project is distributed under {}",
+           "The code is available under the terms of {}", "Use of this software is governed by {}", "Published under {}", "License: {}",
+           "You may copy and change these files under {}", "This library is covered by {}", "All files here are subject to {}",
+           "{} applies to this package", "See the file LICENSE for {}"]
+#: Sentences that use the words of notices in another sense.
+OTHER_SENSES = [
+    "You need permission to enter the garden", "Students must ask permission before they leave", "Her driving licence was renewed under the new rules",
+    "The pub lost its licence to sell beer", "A hunting license costs ten dollars and needs a photo", "The council released its report under the new law",
+    "Apache helicopters flew over the valley", "The Apache people lived in this region", "Researchers at MIT published the study",
+    "She studied physics at MIT and works in Boston", "The minister asked the general public for patience", "A gnu is a large animal of the open plains",
+    "He reserved all the seats for the morning train", "All rights and duties are listed in the treaty", "The debate about the public domain went on for years",
+    "Creative people share common spaces", "Mozilla opened an office in the city", "The letters were redistributed among the members",
+    "Version 2.0 of the plan is subject to the terms of the treaty", "The work is available in the library", "Use of the hall is governed by the council",
+    "The software was distributed to all schools", "No part of the road may be closed without permission", "The source of the river is free of charge to visit",
+]
 UNKNOWN = "unknown"
 #: What speaks of a licence, and is reported as unknown where no notice is found.
-CUE = r"(?i)licen[cs]e|public domain|permission|redistribut|rights reserved"
-#: Ordinary paragraphs of the corpus that the classifier learns from, at most.
+CUES = ["license", "licence", "public domain", "permission", "redistribut", "rights reserved"]
+#: Ordinary lines of the corpus that the classifier learns from, at most.
 MAX_ORDINARY = 2000
-#: Share of unknown paragraphs that may pass for a family.
+#: Share of unknown lines that may pass for a family.
 FALSE_PASS = 0.001
-MIN_SHARED = 0.6
-#: Marks of comments at either end of a line.
-MARKS = r"^\s*(?:(?:/\*+|\*+/?|//+!?|#+|--+|;+|%+|<!--+|>+|\|+|\"{3}|'{3}|(?:(?i)rem|dnl)\b)\s*)+|\s*(?:\*+/|--+>|\*+|#+|\|+)\s*$"
+#: Least share of a notice's particular words.
+MIN_SHARED = 0.3
+#: Longest run of words judged at a time; the next one begins half as many words on.
+WINDOW = 40
+FEATURES = 1 << 14
 
 
 def _words(text: Column) -> Column:
@@ -60,84 +89,59 @@ def _words(text: Column) -> Column:
 
 
 def _pairs(words: Column) -> Column:
-    """Neighbouring words, with the ends marked so that one word makes a pair too."""
-    return F.array_distinct(F.zip_with(F.concat(F.array(F.lit("^")), words), F.concat(words, F.array(F.lit("$"))), lambda a, b: F.concat_ws(" ", a, b)))
+    """Neighbouring words."""
+    rest = F.greatest(F.size(words) - 1, F.lit(0))
+    return F.zip_with(F.slice(words, F.lit(1), rest), F.slice(words, F.lit(2), rest), lambda a, b: F.concat_ws(" ", a, b))
+
+
+def _speaks(text: Column) -> Column:
+    """Whether a text speaks of a licence."""
+    found = F.lit(False)
+    for cue in CUES:
+        found = found | F.contains(F.lower(text), F.lit(cue))
+    return found
 
 
 def notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(f, t) for f, texts in NOTICES.items() for t in texts], "family string, notice string")
-
-
-def lines_of(docs: DataFrame) -> DataFrame:
-    """Each line with a word, as (doc_id, line, text)."""
-    return (docs.select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "text"))
-            .filter(F.col("text").rlike(r"\S")))
-
-
-def telling_words(notice: list[str], min_shared: float) -> set[str]:
-    """Words of a notice, long ones first, one of which stands in every text that has ``min_shared`` of its word pairs."""
-    pairs, telling = set(zip(notice, notice[1:])), set()
-    for word in sorted(set(notice), key=lambda w: (-len(w), w)):
-        if sum(telling.isdisjoint(p) for p in pairs) < min_shared * len(pairs):
-            break
-        telling.add(word)
-    return telling
-
-
-def passages(docs: DataFrame, min_shared: float) -> DataFrame:
-    """Passages like a notice, and the beginnings of other paragraphs that speak of a licence: doc_id, paragraph, words, found."""
-    usual = notices(docs.sparkSession).select(_words(F.col("notice")).alias("words"))
-    of_notice = [r.words for r in usual.collect()]
-    telling = "|".join(sorted({w.replace(".", r"\.") for n in of_notice for w in telling_words(n, min_shared)}))
-    telling = rf"{telling}|licen[cs]e|domain|permission|redistribut|reserved"
-    longest = max(map(len, of_notice)) * 3 // 2
-    next_to = lambda words: F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))),
-                                       lambda a, b: F.concat_ws(" ", a, b))
-    notice = usual.select(F.array_distinct(next_to(F.col("words"))).alias("notice"), F.size("words").alias("size"))
-    known = F.array(*(F.lit(p) for p in sorted({f"{a} {b}" for n in of_notice for a, b in zip(n, n[1:])})))
-
-    # Each line with its number behind a mark; lines without a word part the paragraphs.
-    numbered = F.transform(F.split(F.translate("text", "\x01", " "), "\n"), lambda line, i: F.when(
-        line.rlike(r"[\p{L}\p{N}]"), F.concat(F.lit("\x01"), i.cast("string"), F.lit(" "), F.regexp_replace(line, MARKS, " "))).otherwise("\n"))
-    rows = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter(F.lower("text").rlike(telling))
-            .select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode(F.split(F.array_join(numbered, ""), "\n+")).alias("part", "text"))
-            .filter(F.lower("text").rlike(telling)))
-    placed = F.flatten(F.transform(F.filter(F.split("text", "\x01"), lambda line: line != ""), lambda line: F.transform(
-        _words(F.regexp_replace(line, r"^\d+ ", "")), lambda w: F.struct(F.substring_index(line, " ", 1).cast("int").alias("line"), w.alias("word")))))
-    rows = (rows.select("doc_id", "row", "part", F.explode(F.array(placed)).alias("placed"))
-            .select("doc_id", "row", "part", "placed", F.explode(F.array(next_to(F.col("placed.word")))).alias("pairs")))
-    window = lambda at, pair: F.struct(at.alias("at"), pair.alias("pair"), F.get("placed", F.greatest(at, F.lit(0)))["line"].alias("line"),
-                                       F.slice(F.col("placed.word"), F.greatest(at, F.lit(0)) + 1, longest).alias("words"))
-    hits = F.filter(F.transform("pairs", lambda p, i: F.when(F.array_contains(known, p), i)), lambda i: i.isNotNull())
-    windows = F.transform(hits, lambda i: window(i, F.get("pairs", i)))
-    speaks = F.array_join("placed.word", " ").rlike(CUE)
-    rows = (rows.select("doc_id", "row", "part", F.explode(F.concat(windows, F.when(speaks, F.array(window(F.lit(-1), F.lit(None).cast("string"))))
-                                                                    .otherwise(F.array().cast("array<struct<at:int,pair:string,line:int,words:array<string>>>")))).alias("w"))
-            .select("doc_id", "row", "part", "w.*"))
-    like = (rows.join(F.broadcast(notice.select(F.explode("notice").alias("pair"), "notice", "size")), "pair", "left")
-            .withColumn("words", F.when(F.col("at") < 0, F.col("words")).otherwise(F.slice("words", F.lit(1), (F.col("size") * 3 / 2).cast("int"))))
-            .withColumn("pairs", next_to(F.col("words")))
-            .withColumn("shared", F.when(F.col("at") < 0, 0.0).otherwise(F.size(F.array_intersect("notice", "pairs")) / F.size("notice")))
-            .filter((F.col("at") < 0) | (F.col("shared") >= min_shared))
-            .withColumn("length", F.when(F.col("at") < 0, F.size("words")).otherwise(
-                2 + F.array_max(F.transform("pairs", lambda p, i: F.when(F.array_contains("notice", p), i))))))
-    found = like.groupBy("doc_id", "row", "part").agg(F.collect_set(F.struct(
-        "shared", (-F.col("at")).alias("back"), "length", "line", F.slice("words", F.lit(1), F.col("length")).alias("words"))).alias("all"))
-    # Of passages that overlap the likest stays; the beginning of the paragraph only where there is none.
-    better = lambda x, y: (y > x) & ((x["shared"] == 0) | ((y["length"] - y["back"] > -x["back"]) & (x["length"] - x["back"] > -y["back"])))
-    return (found.select("doc_id", F.explode(F.filter("all", lambda x: ~F.exists("all", lambda y: better(x, y)))).alias("x"))
-            .select("doc_id", F.col("x.line").alias("paragraph"), "x.words", (F.col("x.shared") > 0).alias("found")))
+    """Every notice to learn from and compare with: family and words."""
+    named = [(f, phrase.format(name)) for f, names in NAMES.items() for name in names for phrase in PHRASES]
+    usual = [(f, t) for f, texts in NOTICES.items() for t in texts]
+    return spark.createDataFrame(usual + named, "family string, notice string").select("family", _words(F.col("notice")).alias("words"))
+
+
+def sentences(docs: DataFrame) -> DataFrame:
+    """Windows of at most WINDOW words of every sentence: doc_id, row, part (paragraph), piece, text, at (first word) and words.
+
+    ``text`` is the sentence with the number of its line in front, and a mark and the number before each further line.
+    """
+    numbered = F.transform(F.split(F.translate("text", "\x01\x02", "  "), "\n"), lambda line, i: F.when(
+        line.rlike(r"[\p{L}\p{N}]"), F.concat(F.lit("\x01"), i.cast("string"), F.lit(" "), F.replace(
+            F.regexp_replace(line, r"(?<=[\p{L}\p{N}]{2}[.!?])\s+", "\x02"), F.lit("\x02"), F.concat(F.lit("\x02"), i.cast("string"), F.lit(" "))))).otherwise("\n"))
+    parts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.monotonically_increasing_id().alias("row"), "text").filter("text is not null")
+             .select("doc_id", "row", F.posexplode(F.split(F.array_join(numbered, ""), "\n+")).alias("part", "text")).filter("text <> ''"))
+    pieces = (parts.select("doc_id", "row", "part", F.posexplode(F.split("text", r"\x02|(?<=[\p{L}\p{N}]{2}[.!?])\x01")).alias("piece", "text"))
+              .withColumn("text", F.ltrim("text", F.lit("\x01"))))
+    words = _words(F.regexp_replace("text", r"(?:^|\x01)\d+ ", " "))
+    step = WINDOW // 2
+    starts = F.sequence(F.lit(0), F.greatest(F.size("words") - step - 1, F.lit(0)), F.lit(step))
+    return (pieces.select("*", F.explode(F.array(words)).alias("words")).filter("size(words) > 0")
+            .select("doc_id", "row", "part", "piece", "text", F.explode(F.transform(starts, lambda i: F.struct(
+                i.alias("at"), F.slice("words", i + 1, F.lit(WINDOW)).alias("words")))).alias("w"))
+            .select("doc_id", "row", "part", "piece", "text", "w.*"))
+
+
+def _featured(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("grams", F.concat("words", _pairs(F.col("words"))))
 
 
 def _training_rows(spark: SparkSession, ordinary: DataFrame) -> DataFrame:
-    """Notices whole, short of each single word, and amid ordinary words; and ordinary paragraphs."""
-    whole = notices(spark).select("family", _words(F.col("notice")).alias("words"))
-    short = whole.select("family", F.explode(F.transform(F.sequence(F.lit(0), F.size("words") - 1),
-                                                         lambda i: F.filter("words", lambda w, j: j != i))).alias("words"))
-    plain = ordinary.select(F.slice(_words(F.col("text")), 1, 60).alias("words")).filter("size(words) > 0")
-    around = plain.limit(30).select(F.slice("words", 1, 12).alias("around"))
-    mixed = whole.crossJoin(F.broadcast(around)).select("family", F.concat("around", "words").alias("words"))
-    return whole.union(short).union(mixed).union(plain.select(F.lit(UNKNOWN), "words"))
+    """Notices alone and amid ordinary words; ordinary lines and other senses."""
+    whole = notices(spark)
+    plain = ordinary.select(F.slice(_words(F.col("text")), 1, WINDOW).alias("words")).filter("size(words) > 0")
+    around = plain.limit(4).select(F.slice("words", 1, 12).alias("before"), F.slice("words", 13, 12).alias("after"))
+    amid = lambda rows: rows.crossJoin(F.broadcast(around)).select("family", F.concat("before", "words", "after").alias("words"))
+    other = spark.createDataFrame([(UNKNOWN, t) for t in OTHER_SENSES], "family string, t string").select("family", _words(F.col("t")).alias("words"))
+    return whole.union(amid(whole)).union(other).union(amid(other)).union(plain.select(F.lit(UNKNOWN), "words"))
 
 
 def train(docs: DataFrame, max_ordinary: int = MAX_ORDINARY) -> tuple[PipelineModel, list[str], float]:
@@ -146,16 +150,15 @@ def train(docs: DataFrame, max_ordinary: int = MAX_ORDINARY) -> tuple[PipelineMo
     # Ids are chosen first: sorting whole texts would send many of them to one task.
     chosen = docs.filter("text is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ordinary // 4)
     ordinary = (docs.filter("text is not null").join(F.broadcast(chosen), "doc_id", "left_semi")
-                .transform(lines_of).filter(~F.col("text").rlike(CUE)).orderBy(F.xxhash64("doc_id", "line"), "doc_id", "line").limit(max_ordinary))
+                .select(F.col("doc_id").cast("long"), F.posexplode(F.split("text", "\n")).alias("line", "text")).filter(~_speaks(F.col("text")))
+                .orderBy(F.xxhash64("doc_id", "line"), "doc_id", "line").limit(max_ordinary))
     classes = [*NOTICES, UNKNOWN]
-    rows = _training_rows(spark, ordinary).withColumn("label", (F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1).cast("double"))
-    rows = rows.withColumn("kept_back", (F.col("family") == UNKNOWN) & (F.pmod(F.xxhash64("words"), F.lit(3)) == 0)).coalesce(2).cache()
+    rows = (_featured(_training_rows(spark, ordinary))
+            .withColumn("label", (F.array_position(F.array(*map(F.lit, classes)), F.col("family")) - 1).cast("double"))
+            .withColumn("kept_back", (F.col("family") == UNKNOWN) & (F.pmod(F.xxhash64("words"), F.lit(3)) == 0) & (F.size("words") > 12)).coalesce(2).cache())
     model = Pipeline(stages=[
-        NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=1 << 12, binary=True),
-        HashingTF(inputCol="pairs", outputCol="pair_counts", numFeatures=1 << 12, binary=True),
-        VectorAssembler(inputCols=["word_counts", "pair_counts"], outputCol="features"),
-        LogisticRegression(regParam=0.002, elasticNetParam=0.5, maxIter=25, standardization=False, family="multinomial"),
+        HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
+        LogisticRegression(regParam=0.0005, elasticNetParam=0.5, maxIter=30, standardization=False, family="multinomial"),
     ]).fit(rows.filter("not kept_back"))
     known = F.array_max(F.slice(vector_to_array("probability"), 1, len(NOTICES)))
     pass_at = (model.transform(rows.filter("kept_back")).agg(F.percentile_approx(known, 1 - FALSE_PASS, 10_000)).first()[0]) or 0.0
@@ -163,28 +166,51 @@ def train(docs: DataFrame, max_ordinary: int = MAX_ORDINARY) -> tuple[PipelineMo
     return model, classes, max(0.5, pass_at)
 
 
+def _templates(spark: SparkSession) -> DataFrame:
+    """Per family its word pairs and its notices, each as words weighted by how few families use them."""
+    words = notices(spark).select("family", F.monotonically_increasing_id().alias("notice"), "words")
+    each = words.select("family", "notice", F.explode(F.array_distinct("words")).alias("word"))
+    weight = each.groupBy("word").agg((F.log(F.lit(len(NOTICES) + 1.0) / F.count_distinct("family"))).alias("weight"))
+    weighted = (each.join(weight, "word").groupBy("family", "notice").agg(F.collect_list(F.struct("word", "weight")).alias("words"))
+                .groupBy("family").agg(F.collect_set("words").alias("notices")))
+    pairs = words.groupBy("family").agg(F.array_distinct(F.flatten(F.collect_list(_pairs(F.col("words"))))).alias("pairs"))
+    return weighted.join(pairs, "family")
+
+
 def licence_notices(docs: DataFrame, max_ordinary: int = MAX_ORDINARY, min_shared: float = MIN_SHARED) -> DataFrame:
     """Find licence notices in the whole ``text`` of every row.
 
     Returns one row per notice, and one per other paragraph that speaks of a licence:
     doc_id, paragraph (number from 0 of the line where the notice or paragraph begins),
     family (``unknown`` when no family is likely enough or no notice of it confirms
-    it), chance (of the likeliest family), shared (largest share of one of its notices'
-    word pairs that the passage has). Null and empty texts
-    have no rows; repeated rows repeat theirs. Other columns are not read.
+    it), chance (of the likeliest family; of equally likely ones the first in NOTICES),
+    shared (largest weighted share of one of its notices' words that the sentence has).
+    Neighbouring sentences of one family are one notice. Null and empty texts have no
+    rows; repeated rows repeat theirs. Other columns are not read.
     """
     spark = docs.sparkSession
     model, classes, pass_at = train(docs, max_ordinary)
-    rows = passages(docs, min_shared)
     chances = F.slice(vector_to_array("probability"), 1, len(NOTICES))
-    scored = (model.transform(rows).select("doc_id", "paragraph", "words", "found", chances.alias("chances"))
-              .withColumn("chance", F.array_max("chances"))
+    judged = (model.transform(_featured(sentences(docs))).select("doc_id", "row", "part", "piece", "text", "at", "words", chances.alias("chances"))
+              .withColumn("chance", F.array_max("chances")).filter((F.col("chance") >= pass_at) | _speaks(F.col("text")))
               .withColumn("likely", F.element_at(F.array(*map(F.lit, classes)), F.array_position("chances", F.col("chance")).cast("int"))))
-    templates = notices(spark).select("family", _words(F.col("notice")).alias("w")).select(
-        "family", F.filter(_pairs(F.col("w")), lambda p: ~p.startswith("^") & ~p.endswith("$")).alias("pairs"))
-    by_family = templates.groupBy("family").agg(F.collect_list("pairs").alias("notices"))
-    share = F.array_max(F.transform("notices", lambda n: F.size(F.array_intersect(n, _pairs(F.col("words")))) / F.size(n)))
-    return (scored.join(F.broadcast(by_family), F.col("likely") == F.col("family"), "left")
-            .select("doc_id", "paragraph", "likely", "found", "chance", share.alias("shared"))
-            .select("doc_id", "paragraph", F.when(F.col("found") & (F.col("chance") >= pass_at) & (F.col("shared") >= min_shared), F.col("likely"))
-                    .otherwise(UNKNOWN).alias("family"), "chance", "shared"))
+    total = lambda words: F.aggregate(words, F.lit(0.0), lambda s, w: s + w["weight"])
+    shared = F.array_max(F.transform("notices", lambda n: total(F.filter(n, lambda w: F.array_contains("words", w["word"]))) / total(n)))
+    # Where a notice begins: at its first word pair that the family's notices have.
+    first = F.col("at") + F.greatest(F.lit(0), F.array_position(F.transform(_pairs(F.col("words")), lambda p: F.array_contains("pairs", p)), True).cast("int") - 1)
+    lines = F.flatten(F.transform(F.split("text", "\x01"), lambda line: F.transform(
+        _words(F.regexp_replace(line, r"^\d+ ", "")), lambda w: F.substring_index(line, " ", 1).cast("int"))))
+    compared = (judged.join(F.broadcast(_templates(spark)), F.col("likely") == F.col("family"))
+                .select("doc_id", "row", "part", "piece", "at", "chance", "likely", shared.alias("shared"), F.get(lines, first).alias("line"),
+                        F.substring_index("text", " ", 1).cast("int").alias("begin"))
+                .withColumn("found", (F.col("chance") >= pass_at) & (F.col("shared") >= min_shared)))
+    in_order = Window.partitionBy("row", "part").orderBy("piece", "at")
+    paragraph = Window.partitionBy("row", "part")
+    kept = compared.withColumn("any", F.max("found").over(paragraph)).filter("found or not any")
+    new = F.when(~F.col("found"), F.lit(0)).when((F.lag("likely").over(in_order) == F.col("likely")) & (F.col("piece") - F.lag("piece").over(in_order) <= 1), 0).otherwise(1)
+    best = lambda c: F.max_by(c, F.struct("chance", "shared", -F.col("piece"), -F.col("at")))
+    return (kept.withColumn("new", new).withColumn("notice", F.sum("new").over(in_order))
+            .groupBy("doc_id", "row", "part", "notice")
+            .agg(F.min(F.when(F.col("found"), F.col("line")).otherwise(F.col("begin"))).alias("paragraph"),
+                 best(F.when(F.col("found"), F.col("likely")).otherwise(UNKNOWN)).alias("family"), F.max("chance").alias("chance"), best("shared").alias("shared"))
+            .select("doc_id", "paragraph", "family", "chance", "shared"))
