@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tickerlens.operators import boosting
 from tickerlens.plans import learning as L
 
 # Texts made up for the test, with their weak label and tokens.
@@ -116,3 +117,23 @@ def test_text_training_reports_rejects_and_saves_model(spark, sf0001, tmp_path):
     total = sum(r.total for r in train)
     majority = max(r.total for r in train) / total
     assert sum(r.correct for r in train) / total > majority
+
+
+def test_text_trees_store_only_the_words_of_a_text(spark, tmp_path):
+    # Texts made up for the test: 'up' without 'not' decides the label.
+    rnd = random.Random(5)
+    texts = [" ".join(rnd.sample(["up", "not", "a", "b", "c", "d"], 3)) for _ in range(3000)]
+    rows = [(i, t, int("up" in t and "not" not in t), t.split(), "train") for i, t in enumerate(texts)]
+    examples = spark.createDataFrame(rows, "line_id BIGINT, text STRING, label INT, tokens ARRAY<STRING>, split STRING")
+    model = L.fit_text_classifier(examples)
+    again = L.fit_text_classifier(examples.repartition(3))
+    assert model.stages[-1].getOrDefault("trees") == again.stages[-1].getOrDefault("trees")
+    model.write().overwrite().save(f"{tmp_path}/model")
+    loaded = L.PipelineModel.load(f"{tmp_path}/model")
+    assert L.predictions(loaded, examples).where("label != prediction").count() == 0
+
+    features = L.Pipeline(stages=L.text_pipeline().getStages()[:2]).fit(examples).transform(examples)
+    blocks = features.select(F.col("label").cast("double"), F.unwrap_udt("features").alias("features")).mapInArrow(
+        boosting._to_blocks, boosting.BLOCK_SCHEMA)
+    stored = blocks.select(F.sum(sum(F.length(c) for c in blocks.columns))).first()[0]
+    assert stored <= 30 * len(texts)
