@@ -137,3 +137,10 @@ def test_text_trees_store_only_the_words_of_a_text(spark, tmp_path):
         boosting._to_blocks, boosting.BLOCK_SCHEMA)
     stored = blocks.select(F.sum(sum(F.length(c) for c in blocks.columns))).first()[0]
     assert stored <= 30 * len(texts)
+
+
+def test_fitted_trees_are_listed(spark, sf0001):
+    rows = sorted(L.train_boosted_trees(spark, sf0001).collect())
+    assert [(r.tree, r.weight) for r in rows] == [(i, 0.1 if i else 1.0) for i in range(20)]
+    # A tree of s splits has 2 s + 1 nodes.
+    assert all(1 <= r.depth <= 5 and r.nodes % 2 == 1 and 2 * r.depth < r.nodes < 2 ** (r.depth + 1) for r in rows)
