@@ -56,6 +56,15 @@ def test_influence_without_posts(spark, tmp_path):
     assert influence.account_influence(posts, str(tmp_path)).count() == 0
 
 
+def test_influence_sends_no_table_through_the_driver(spark, tmp_path):
+    posts = spark.createDataFrame([("1", "ann", "@bob"), ("2", "bob", "@carl @ann")], "post_id STRING, username STRING, text STRING")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1b")
+    try:
+        assert influence.account_influence(posts, str(tmp_path)).count() == 3
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_influence_of_stored_posts(spark, sf0001):
     table = batch.account_influence(spark, sf0001)
     total, least, accounts = table.agg(F.sum("influence"), F.min("influence"), F.count("*")).first()

@@ -8,7 +8,8 @@ long-run share of visits.
 Jumps reach all accounts alike, so the shares are proportional to the one solution
 ``v`` of ``v = 1 + follow * (shares of links)' v``. That leaves one join and one sum
 by account per step, without a total over all accounts. Only two sums and the largest
-change reach the driver; the network itself stays in tables.
+change reach the driver; the network itself stays in tables. Its joins are merges, as each
+of the many steps would otherwise pass a table of accounts through the driver to all tasks.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ def visit_shares(accounts: DataFrame, links: DataFrame, folder: str, follow: flo
     """
     spark = accounts.sparkSession
     out = links.groupBy("account").agg(F.sum("weight").alias("_out"))
-    shares = links.join(out, "account").select("account", "target", (follow * F.col("weight") / F.col("_out")).alias("share"))
+    shares = links.join(out.hint("merge"), "account").select("account", "target", (follow * F.col("weight") / F.col("_out")).alias("share"))
     shares.write.parquet(f"{folder}/shares")
     shares = spark.read.parquet(f"{folder}/shares")
     start = accounts.select("account", F.lit(1.0).alias("visits"))
@@ -61,7 +62,7 @@ def visit_shares(accounts: DataFrame, links: DataFrame, folder: str, follow: flo
 
     def given(visits: DataFrame) -> DataFrame:
         """What each account gets in one step, in several rows: 1 by jumps, the rest over links."""
-        passed = shares.join(visits, "account").select(F.col("target").alias("account"), (F.col("share") * F.col("visits")).alias("visits"))
+        passed = shares.join(visits.hint("merge"), "account").select(F.col("target").alias("account"), (F.col("share") * F.col("visits")).alias("visits"))
         return start.unionByName(passed)
 
     visits = start
@@ -72,7 +73,7 @@ def visit_shares(accounts: DataFrame, links: DataFrame, folder: str, follow: flo
         last = given(visits).withColumn("old", F.lit(0.0)).unionByName(
             visits.select("account", F.lit(0.0).alias("visits"), F.col("visits").alias("old")))
         (last.groupBy("account").agg(F.sum("visits").alias("visits"), F.sum("old").alias("old"))
-         .join(linked, "account", "left").write.parquet(f"{folder}/visits-{i}"))
+         .join(linked.hint("merge"), "account", "left").write.parquet(f"{folder}/visits-{i}"))
         table = spark.read.parquet(f"{folder}/visits-{i}")
         total, followed, accounts_, change = table.agg(
             F.sum("visits"), F.sum(F.when(F.col("_linked"), F.col("visits"))), F.count("*"),
@@ -104,7 +105,7 @@ def account_influence(posts: DataFrame, folder: str, follow: float = 0.85) -> Da
               .groupBy("account").agg(F.sum("posts").alias("posts"), F.sum("mentioned_by").alias("mentioned_by")))
     counts.write.parquet(f"{folder}/accounts")
     accounts = spark.read.parquet(f"{folder}/accounts")
-    return (accounts.join(visit_shares(accounts, links, folder, follow), "account")
+    return (accounts.join(visit_shares(accounts, links, folder, follow).hint("merge"), "account")
             .select("account", "posts", "mentioned_by", "influence"))
 
 
