@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, rows_of_spark
+from tests.test_plans import plan_of
 from tickerlens.operators import echo, influence, outcomes, regression, suggestions
 from tickerlens.operators.signals import SIGNAL_COLUMNS
 from tickerlens.plans import batch, learning
@@ -16,6 +18,7 @@ from tickerlens.plans.inputs import Inputs
 from tickerlens.plans.refresh import SignalStore
 
 MONDAY = dt.date(2018, 1, 1)
+MONDAY_START = dt.datetime(2018, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def day(n: int) -> dt.date:
@@ -116,6 +119,25 @@ def test_posts_around_news_are_counted_to_the_minute(spark):
                     "4": (4, 3, 2, 1433, 3.5, 1.0), "5": (0, 0, 0, None, None, None)}
 
 
+def test_echo_works_on_spans_of_a_timeline(spark):
+    # Posts and headlines made up for the test, over eleven days: nine spans for a reach of an hour.
+    rnd = np.random.default_rng(4)
+    minutes, news = rnd.integers(0, 16000, 900), sorted({*rnd.integers(0, 16000, 80), 1799, 1800, 1801, 3600})
+    posts = [("A", MONDAY_START + dt.timedelta(minutes=int(m)), f"u{m % 7}", float(m % 5)) for m in minutes]
+    heads = [(str(m), "A", MONDAY_START + dt.timedelta(minutes=int(m))) for m in news]
+    got = echo.news_echo(spark.createDataFrame(heads, "headline_id STRING, ticker STRING, published TIMESTAMP"),
+                         spark.createDataFrame(posts, "ticker STRING, ts TIMESTAMP, username STRING, sentiment DOUBLE"), hours=1)
+    want = {}
+    for m in news:
+        before, after = ([p for p in minutes if low <= p < low + 60] for low in (m - 60, m))
+        want[str(m)] = (len(before), len(after), len({p % 7 for p in after}), min(after) - m if after else None,
+                        *(pytest.approx(np.mean([p % 5 for p in ps])) if ps else None for ps in (before, after)))
+    assert {r.headline_id: tuple(r)[3:] for r in got.collect()} == want
+    # Only whole spans are added up along a ticker; its minutes are ordered within a span.
+    windows = re.findall(r"windowspecdefinition\((.*?) ASC", plan_of(got))
+    assert {re.sub(r"#\d+L?", "", w) for w in windows} == {"ticker, span", "ticker, span, at"}
+
+
 def test_suggestions_name_words_beyond_the_keywords(spark):
     # Posts made up for the test: 'acme' stands for ACME Corp, 'the' for nothing.
     texts = ["ACME Corp the acme"] * 8 + ["acme the http://x.example/rare"] * 3 + ["the rest"] * 40 + [None]
