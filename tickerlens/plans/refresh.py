@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tickerlens.operators import signals as G
 from tickerlens.operators.mentions import TAG_MENTIONS_SQL
 from tickerlens.operators.timeseries import business_day_sql
-from tickerlens.plans.batch import business_day_texts
 from tickerlens.plans.inputs import Inputs
 from tickerlens.plans.jobs import SIGNAL_TABLE_SQL
 from tickerlens.session import job_folder
@@ -62,7 +61,7 @@ class SignalStore:
 
     def start(self, inp: Inputs) -> None:
         """Fill a new store from everything that ``inp`` has: texts, listings and prices."""
-        _write_months(business_day_texts(inp).select("*", _month()), f"{self.folder}/tags", "overwrite")
+        _write_months(inp.business_day_texts.select("*", _month()), f"{self.folder}/tags", "overwrite")
         text = G.daily_text_signals(self.tags)
         _write_months(G.signal_table(inp.series, text).select("*", _month()), f"{self.folder}/signals", "overwrite")
 
@@ -74,7 +73,7 @@ class SignalStore:
         that ``inp`` touches, whether its tags were new or not. ``staging`` is a new folder for
         what is on its way into the store. Prices stay as they are in the store.
         """
-        business_day_texts(inp).select("*", _month()).write.parquet(f"{staging}/incoming")
+        inp.business_day_texts.select("*", _month()).write.parquet(f"{staging}/incoming")
         incoming = self.spark.read.parquet(f"{staging}/incoming")
         # At most one value per month of the calendar.
         touched = F.col("month").isin([r[0] for r in incoming.select("month").distinct().collect()])
