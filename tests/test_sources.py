@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from tests.test_plans import plan_of
 from tickerlens.sources import timeline
 from tickerlens.sources.headlines import headline_rejects, news_host, scan_headlines
 from tickerlens.sources.listings import scan_listings
-from tickerlens.sources.posts import post_rejects, scan_posts
+from tickerlens.sources.posts import REPAIR_PATTERN, post_rejects, scan_posts
 from tickerlens.sources.prices import price_rejects, scan_prices
 from tickerlens.sources.watchlist import scan_watchlist
 
@@ -53,6 +54,20 @@ def test_repair_restores_text_with_semicolon(spark):
     assert got[5].text == 'They said "ACMEX" twice'
 
 
+def test_repair_follows_its_pattern_without_running_it_per_field(spark):
+    # Lines made up for the test: texts with ';' that the pattern takes whole or, for one flaw each, does not.
+    texts = ['"a;b"', '"a;"b";c"', '"a;b', 'a;b"', '"a\n;b"', '"a\u2028;b"', '";"', '"a";";', '"a"', "a;b"]
+    ends = ['"1";link', '"1"2";link', "1;link", '"";', '"1"\n;link', '"1";link\n']
+    lines = [f"u;2016-01-01 10:00;1;2;{t};g;@m;#h;{e}" for t in texts for e in ends]
+    repaired = scan_posts(post_raw(spark, lines), repair=True)
+    plain = {r.line_id: r.text for r in scan_posts(post_raw(spark, lines)).collect()}
+    pattern = re.compile(REPAIR_PATTERN.replace(".*", "[^\n\r\x85\u2028\u2029]*"))
+    wanted = {i: m[5] if (m := pattern.search(line)) else plain.get(i) for i, line in enumerate(lines, 1)}
+    got = {r.line_id: r.text for r in repaired.collect()}
+    assert got == {i: t for i, t in wanted.items() if t}
+    assert plan_of(repaired).count("regexp_extract(line") == 0
+
+
 def test_post_rejects_give_first_failed_rule(spark):
     got = {r.line_id: r.reason for r in post_rejects(post_raw(spark)).collect()}
     assert got == {1: "date_length", 6: "text", 7: "date_length", 8: "counts", 9: "fields", 10: "date"}
