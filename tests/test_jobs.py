@@ -126,3 +126,24 @@ def test_price_store_keeps_one_row_per_ticker_date_across_exchanges(spark, tmp_p
     jobs.merge_prices(spark, store, prices, str(tmp_path / "s2"))
     got = {(r.date.day, r.line_id) for r in jobs.read_price_store(spark, store).collect()}
     assert got == {(2, 2), (3, 3)}
+
+
+def test_price_merge_rewrites_only_changed_histories(spark, tmp_path):
+    schema = "exchange STRING, ticker STRING, date DATE, adj_close DOUBLE, volume BIGINT, line_id BIGINT"
+    day = dt.date(2018, 1, 2)
+    # Prices made up for the test: AAA gets an older and a known line, BBB a later one, CCC is new.
+    old = [("nyse", "AAA", day, 5.0, 1, 5), ("nyse", "BBB", day, 6.0, 1, 6)]
+    new = [("nyse", "AAA", day, 4.0, 1, 4), old[0], ("nyse", "BBB", day, 7.0, 1, 7), ("amex", "CCC", day, 8.0, 1, 8)]
+    store = str(tmp_path / "store")
+
+    def files():
+        return {p.parent.name: p.name for p in (tmp_path / "store").rglob("part-*.parquet")}
+
+    jobs.sinks.write_prices(spark.createDataFrame(old, schema), store)
+    first = files()
+    jobs.merge_prices(spark, store, spark.createDataFrame(new, schema), str(tmp_path / "s1"))
+    second = files()
+    assert second["ticker=AAA"] == first["ticker=AAA"] and second["ticker=BBB"] != first["ticker=BBB"]
+    jobs.merge_prices(spark, store, spark.createDataFrame(new, schema), str(tmp_path / "s2"))
+    assert files() == second
+    assert sorted(r.adj_close for r in jobs.read_price_store(spark, store).collect()) == [5.0, 7.0, 8.0]
