@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tickerlens.operators import boosting
@@ -139,6 +141,19 @@ def test_text_trees_store_only_the_words_of_a_text(spark, tmp_path):
     assert stored <= 30 * len(texts)
 
 
+def test_blocks_carry_the_sum_of_earlier_trees():
+    rng = np.random.default_rng(2)
+    words = [sorted(rng.choice(4, 2, replace=False).tolist()) for _ in range(50)]
+    vectors = pa.array([{"indices": w, "values": [1.0, 2.0]} for w in words], pa.struct({"indices": pa.list_(pa.int32()), "values": pa.list_(pa.float64())}))
+    blocks = list(boosting._to_blocks([pa.RecordBatch.from_arrays([pa.array(rng.integers(0, 2, 50) * 1.0), vectors], ["label", "features"])]))
+    trees = [[[0, 0, 1, 2, 0.0], [-1, 0, -1, -1, 0.3], [-1, 0, -1, -1, -0.7]], [[3, 1, 1, 2, 0.0], [-1, 0, -1, -1, 0.9], [-1, 0, -1, -1, 0.2]]]
+    for tree, weight in zip(trees, (1.0, boosting.STEP)):
+        blocks = list(boosting._with_tree(tree, weight, 4)(blocks))
+    _, rows, features, counts = boosting._columns(blocks[0], 0)
+    wanted = boosting._margins(trees, 50, rows, counts, np.searchsorted(features, np.arange(5)))
+    assert np.frombuffer(blocks[0].column("margins")[0].as_py()).tolist() == wanted.tolist()
+
+
 def test_fitted_trees_are_listed(spark, sf0001):
     rows = sorted(L.train_boosted_trees(spark, sf0001).collect())
     assert [(r.tree, r.weight) for r in rows] == [(i, 0.1 if i else 1.0) for i in range(20)]

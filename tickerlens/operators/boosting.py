@@ -5,7 +5,8 @@ copy of the examples has a number for every feature, present or not. Here an
 example costs only the features it has. Examples are stored once in blocks, ordered by
 feature. Each level of a tree is one pass over the blocks, which sums residuals per node,
 feature and count; Spark adds up the sums of all tasks and finds each node's best split.
-Only those splits, at most one per node, reach the driver.
+Only those splits, at most one per node, reach the driver. After each tree the blocks are kept
+with what the trees so far say of their examples, so a pass costs the same for any number of trees.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle, keyword_only
+from pyspark import StorageLevel, cloudpickle, keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
@@ -37,6 +38,8 @@ UNIT = 2.0 ** -24
 STEP = 0.1
 
 BLOCK_SCHEMA = "labels BINARY, rows BINARY, features BINARY, counts BINARY"
+# With the sum of all earlier trees for each example.
+SCORED_SCHEMA = f"{BLOCK_SCHEMA}, margins BINARY"
 SUMS_SCHEMA = "node INT, feature INT, count INT, n BIGINT, residual BIGINT"
 
 # A tree is a list of nodes [feature, count, left, right, value]: examples with up to ``count`` of
@@ -96,8 +99,36 @@ def _margins(trees: list[Tree], n: int, rows: np.ndarray, counts: np.ndarray, st
     return total
 
 
-def _level_sums(trees: list[Tree], tree: Tree, nodes: list[int], n_features: int):
-    """Sums over examples in ``nodes`` of ``tree``, the next one after ``trees``, per node, feature and count."""
+def _columns(batch: pa.RecordBatch, i: int) -> list[np.ndarray]:
+    """Labels, rows, features and counts of a block."""
+    return [np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
+        ("labels", np.int8), ("rows", np.int32), ("features", np.int32), ("counts", np.uint8))]
+
+
+def _earlier_margins(batch: pa.RecordBatch, i: int) -> np.ndarray | None:
+    return np.frombuffer(batch.column("margins")[i].as_py()) if "margins" in batch.schema.names else None
+
+
+def _with_tree(tree: Tree, weight: float, n_features: int):
+    """Blocks with the values of ``tree`` added to their examples' margins."""
+    values = weight * np.array([node[4] for node in tree])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                labels, rows, features, counts = _columns(batch, i)
+                starts = np.searchsorted(features, np.arange(n_features + 1))
+                margins = values[_reached(tree, len(labels), rows, counts, starts)]
+                if (earlier := _earlier_margins(batch, i)) is not None:
+                    margins += earlier
+                names = ["labels", "rows", "features", "counts"]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, 1) for c in names), pa.array([margins.tobytes()], pa.binary())],
+                                                 [*names, "margins"])
+    return run
+
+
+def _level_sums(tree: Tree, nodes: list[int], n_features: int):
+    """Sums over examples in ``nodes`` of ``tree``, which follows those in the blocks' margins, per node, feature and count."""
     width = TOP_COUNT + 1
     shape = (len(nodes), n_features, width)
 
@@ -107,11 +138,11 @@ def _level_sums(trees: list[Tree], tree: Tree, nodes: list[int], n_features: int
         slots[nodes] = np.arange(len(nodes))
         for batch in batches:
             for i in range(batch.num_rows):
-                labels, rows, features, counts = (np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
-                    ("labels", np.int8), ("rows", np.int32), ("features", np.int32), ("counts", np.uint8)))
+                labels, rows, features, counts = _columns(batch, i)
+                margins = _earlier_margins(batch, i)
                 starts = np.searchsorted(features, np.arange(n_features + 1))
                 sign = 2.0 * labels - 1
-                residual = 4 * sign / (1 + np.exp(2 * sign * _margins(trees, len(sign), rows, counts, starts))) if trees else sign
+                residual = 4 * sign / (1 + np.exp(2 * sign * margins)) if margins is not None else sign
                 residual = np.rint(residual / UNIT)
                 slot = slots[_reached(tree, len(sign), rows, counts, starts)]
                 inside = slot >= 0
@@ -149,11 +180,11 @@ def _best_splits(sums: DataFrame) -> DataFrame:
                           F.struct("gain", -F.col("feature"), -F.col("count"))).alias("s")).select("node", "s.*"))
 
 
-def _grow(blocks: DataFrame, trees: list[Tree], depth: int, n_features: int) -> Tree:
+def _grow(blocks: DataFrame, depth: int, n_features: int) -> Tree:
     tree: Tree = [[-1, 0, -1, -1, 0.0]]
     level = [0]
     for _ in range(depth):
-        sums = blocks.mapInArrow(_level_sums(trees, tree, level, n_features), SUMS_SCHEMA)
+        sums = blocks.mapInArrow(_level_sums(tree, level, n_features), SUMS_SCHEMA)
         found, level = sorted(_best_splits(sums).collect()), []
         for s in found:
             tree[s.node][4] = s.r * UNIT / s.n
@@ -188,8 +219,18 @@ class SparseBoostedTrees(Estimator):
          .mapInArrow(_to_blocks, BLOCK_SCHEMA).write.mode("overwrite").parquet(folder))
         blocks = spark.read.schema(BLOCK_SCHEMA).parquet(folder)
         trees: list[Tree] = []
-        for _ in range(self.iterations):
-            trees.append(_grow(blocks, trees, self.depth, n_features))
+        before = None
+        for k in range(self.iterations):
+            trees.append(_grow(blocks, self.depth, n_features))
+            # Growing a tree has read all of the blocks, so those they were made from are no longer needed.
+            if before is not None:
+                before.unpersist()
+            if k:
+                before = blocks
+            if k + 1 < self.iterations:
+                blocks = blocks.mapInArrow(_with_tree(trees[-1], STEP if k else 1.0, n_features), SCORED_SCHEMA).persist(StorageLevel.DISK_ONLY)
+        if before is not None:
+            before.unpersist()
         return SparseBoostedTreesModel(featuresCol=self.features, nFeatures=n_features, trees=trees)
 
 
