@@ -2,8 +2,8 @@
 
 Friedman's boosting for two classes with log loss, as in ``GBTClassifier``, whose working
 copy of the examples has a number for every feature, present or not. Here an
-example costs only the features it has. Examples are stored once in blocks, ordered by
-feature. Each level of a tree is one pass over the blocks, which sums residuals per node,
+example costs only the features it has. Examples are stored once in blocks, which list the
+examples of each feature and count. Each level of a tree is one pass over the blocks, which sums residuals per node,
 feature and count; Spark adds up the sums of all tasks and finds each node's best split.
 Only those splits, at most one per node, reach the driver. After each tree the blocks are kept
 with what the trees so far say of their examples, so a pass costs the same for any number of trees.
@@ -25,19 +25,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.session import job_folder
+from tickerlens.tables import num_partitions
 
 # Ship this module's functions with the task, so Python workers need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Counts from this one on are not told apart, as with 32 bins per feature.
 TOP_COUNT = 31
-# A block ends with the batch that fills one of these.
-BLOCK_ROWS, BLOCK_COUNTS = 100_000, 4_000_000
+WIDTH = TOP_COUNT + 1
+# A block ends with the piece of a batch that fills one of these. It has fewer than 65,536 examples, so two bytes number them.
+PIECE_ROWS = 8_192
+BLOCK_ROWS, BLOCK_COUNTS = 7 * PIECE_ROWS, 4_000_000
 # Residuals are summed as whole numbers of this fraction, so the trees don't depend on how examples are spread.
 UNIT = 2.0 ** -24
 STEP = 0.1
 
-BLOCK_SCHEMA = "labels BINARY, rows BINARY, features BINARY, counts BINARY"
+# ``cells`` are the feature * WIDTH + count that occur, ascending; the examples of the i-th are ``rows[starts[i]:starts[i + 1]]``.
+BLOCK_SCHEMA = "labels BINARY, rows BINARY, cells BINARY, starts BINARY"
+BLOCK_TYPES = {"labels": np.int8, "rows": np.uint16, "cells": np.int32, "starts": np.int32}
 # With the sum of all earlier trees for each example.
 SCORED_SCHEMA = f"{BLOCK_SCHEMA}, margins BINARY"
 SUMS_SCHEMA = "node INT, feature INT, count INT, n BIGINT, residual BIGINT"
@@ -54,28 +59,35 @@ def _sparse(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return rows, features.flatten().to_numpy(), np.minimum(counts.flatten().to_numpy(), TOP_COUNT).astype(np.uint8)
 
 
+def _by_cell(rows: np.ndarray, features: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows ordered by feature and count, the cells that occur and where the rows of each begin."""
+    cells = features.astype(np.int32) * WIDTH + counts
+    order = np.argsort(cells, kind="stable")
+    found, starts = np.unique(cells[order], return_index=True)
+    return rows[order], found, np.append(starts, len(rows))
+
+
 def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts, n, entries = [], 0, 0
 
     def block() -> pa.RecordBatch:
         labels, rows, features, counts = (np.concatenate(c) for c in zip(*parts))
-        order = np.argsort(features, kind="stable")
-        columns = labels.astype(np.int8), rows[order], features[order].astype(np.int32), counts[order]
-        return pa.RecordBatch.from_arrays([pa.array([c.tobytes()], pa.binary()) for c in columns], ["labels", "rows", "features", "counts"])
+        columns = zip(BLOCK_TYPES.items(), (labels, *_by_cell(rows, features, counts)))
+        return pa.RecordBatch.from_arrays([pa.array([c.astype(t).tobytes()], pa.binary()) for (_, t), c in columns], [*BLOCK_TYPES])
 
-    for batch in batches:
+    for batch in (batch.slice(at, PIECE_ROWS) for batch in batches for at in range(0, batch.num_rows, PIECE_ROWS)):
         rows, features, counts = _sparse(batch.column("features"))
         parts.append((batch.column("label").to_numpy(), rows + np.int32(n), features, counts))
         n, entries = n + batch.num_rows, entries + len(rows)
-        if n >= BLOCK_ROWS or entries >= BLOCK_COUNTS:
+        if n > BLOCK_ROWS - PIECE_ROWS or entries >= BLOCK_COUNTS:
             yield block()
             parts, n, entries = [], 0, 0
     if n:
         yield block()
 
 
-def _reached(tree: Tree, n: int, rows: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The leaf of each of ``n`` examples; entries are ordered by feature, that of ``f`` begin at ``starts[f]``."""
+def _reached(tree: Tree, n: int, rows: np.ndarray, cells: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The leaf of each of ``n`` examples, whose features are given as in a block."""
     at = np.zeros(n, np.int32)
     level = [0]
     while level := [i for i in level if tree[i][0] >= 0]:
@@ -84,81 +96,77 @@ def _reached(tree: Tree, n: int, rows: np.ndarray, counts: np.ndarray, starts: n
         old, at = at, left[at]
         for i in level:
             feature, count, _, right, _ = tree[i]
-            own = slice(starts[feature], starts[feature + 1])
-            more = rows[own][counts[own] > count]
+            first, end = starts[np.searchsorted(cells, (feature * WIDTH + count + 1, (feature + 1) * WIDTH))]
+            more = rows[first:end]
             at[more[old[more] == i]] = right
         level = [child for i in level for child in tree[i][2:4]]
     return at
 
 
-def _margins(trees: list[Tree], n: int, rows: np.ndarray, counts: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _margins(trees: list[Tree], n: int, rows: np.ndarray, cells: np.ndarray, starts: np.ndarray) -> np.ndarray:
     total = np.zeros(n)
     for k, tree in enumerate(trees):
         values = np.array([node[4] for node in tree])
-        total += (STEP if k else 1.0) * values[_reached(tree, n, rows, counts, starts)]
+        total += (STEP if k else 1.0) * values[_reached(tree, n, rows, cells, starts)]
     return total
 
 
 def _columns(batch: pa.RecordBatch, i: int) -> list[np.ndarray]:
-    """Labels, rows, features and counts of a block."""
-    return [np.frombuffer(batch.column(c)[i].as_py(), t) for c, t in (
-        ("labels", np.int8), ("rows", np.int32), ("features", np.int32), ("counts", np.uint8))]
+    """Labels, rows, cells and starts of a block."""
+    return [np.frombuffer(batch.column(c)[i].as_buffer(), t) for c, t in BLOCK_TYPES.items()]
 
 
 def _earlier_margins(batch: pa.RecordBatch, i: int) -> np.ndarray | None:
-    return np.frombuffer(batch.column("margins")[i].as_py()) if "margins" in batch.schema.names else None
+    return np.frombuffer(batch.column("margins")[i].as_buffer()) if "margins" in batch.schema.names else None
 
 
-def _with_tree(tree: Tree, weight: float, n_features: int):
+def _with_tree(tree: Tree, weight: float):
     """Blocks with the values of ``tree`` added to their examples' margins."""
     values = weight * np.array([node[4] for node in tree])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                labels, rows, features, counts = _columns(batch, i)
-                starts = np.searchsorted(features, np.arange(n_features + 1))
-                margins = values[_reached(tree, len(labels), rows, counts, starts)]
+                labels, *features = _columns(batch, i)
+                margins = values[_reached(tree, len(labels), *features)]
                 if (earlier := _earlier_margins(batch, i)) is not None:
                     margins += earlier
-                names = ["labels", "rows", "features", "counts"]
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, 1) for c in names), pa.array([margins.tobytes()], pa.binary())],
-                                                 [*names, "margins"])
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(i, 1) for c in BLOCK_TYPES), pa.array([margins.tobytes()], pa.binary())],
+                                                 [*BLOCK_TYPES, "margins"])
     return run
 
 
 def _level_sums(tree: Tree, nodes: list[int], n_features: int):
     """Sums over examples in ``nodes`` of ``tree``, which follows those in the blocks' margins, per node, feature and count."""
-    width = TOP_COUNT + 1
-    shape = (len(nodes), n_features, width)
+    # Examples in other nodes are summed in one more column.
+    width = len(nodes) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, *shape), np.int64)
-        slots = np.full(len(tree), -1)
+        sums = np.zeros((2, n_features * WIDTH, width), np.int64)
+        of_nodes = np.zeros((2, width), np.int64)
+        slots = np.full(len(tree), len(nodes))
         slots[nodes] = np.arange(len(nodes))
         for batch in batches:
             for i in range(batch.num_rows):
-                labels, rows, features, counts = _columns(batch, i)
+                labels, rows, cells, starts = _columns(batch, i)
                 margins = _earlier_margins(batch, i)
-                starts = np.searchsorted(features, np.arange(n_features + 1))
                 sign = 2.0 * labels - 1
                 residual = 4 * sign / (1 + np.exp(2 * sign * margins)) if margins is not None else sign
                 residual = np.rint(residual / UNIT)
-                slot = slots[_reached(tree, len(sign), rows, counts, starts)]
-                inside = slot >= 0
-                entry = inside[rows]
-                row = rows[entry]
-                cell = (slot[row] * n_features + features[entry]) * width + counts[entry]
+                slot = slots[_reached(tree, len(sign), rows, cells, starts)]
+                entry = np.repeat(np.arange(len(cells)) * width, np.diff(starts)) + slot[rows]
                 for k, weights in enumerate((None, residual)):
-                    of_node = np.bincount(slot[inside], None if weights is None else weights[inside], len(nodes))
-                    of_cell = np.bincount(cell, None if weights is None else weights[row], sums[k].size).reshape(shape)
-                    # Examples without a feature have a count of 0.
-                    of_cell[:, :, 0] += of_node[:, None] - of_cell.sum(2)
-                    sums[k] += of_cell.astype(np.int64)
-        node, feature, count = np.nonzero(sums[0])
+                    of_nodes[k] += np.bincount(slot, weights, width).astype(np.int64)
+                    of_cells = np.bincount(entry, None if weights is None else weights[rows], len(cells) * width)
+                    sums[k, cells] += of_cells.reshape(-1, width).astype(np.int64)
+        by_feature = sums.reshape(2, n_features, WIDTH, width)
+        # Examples without a feature have a count of 0.
+        by_feature[:, :, 0] += of_nodes[:, None] - by_feature.sum(2)
+        by_feature = by_feature[..., :-1]
+        feature, count, node = np.nonzero(by_feature[0])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.asarray(nodes, np.int32)[node]), pa.array(feature.astype(np.int32)), pa.array(count.astype(np.int32)),
-             pa.array(sums[0][node, feature, count]), pa.array(sums[1][node, feature, count])], ["node", "feature", "count", "n", "residual"])
+             *(pa.array(s[feature, count, node]) for s in by_feature)], ["node", "feature", "count", "n", "residual"])
     return run
 
 
@@ -166,7 +174,8 @@ def _best_splits(sums: DataFrame) -> DataFrame:
     """Per node its sums and the split that lowers the squared error most; of equal ones the first feature's and count's."""
     whole = Window.partitionBy("node", "feature")
     so_far = whole.orderBy("count").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    splits = (sums.repartition("node", "feature").groupBy("node", "feature", "count").agg(F.sum("n").alias("n"), F.sum("residual").alias("r"))
+    # The sums are few, whatever the number of examples.
+    splits = (sums.repartition(sums.sparkSession.sparkContext.defaultParallelism, "node", "feature").groupBy("node", "feature", "count").agg(F.sum("n").alias("n"), F.sum("residual").alias("r"))
               .select("node", "feature", "count", F.sum("n").over(so_far).alias("n_left"), F.sum("r").over(so_far).alias("r_left"),
                       F.sum("n").over(whole).alias("n"), F.sum("r").over(whole).alias("r")))
 
@@ -215,8 +224,11 @@ class SparseBoostedTrees(Estimator):
         spark = dataset.sparkSession
         n_features = dataset.schema[self.features].metadata["ml_attr"]["num_attrs"]
         folder = job_folder(spark, "boosting_blocks")
-        (dataset.select(F.col(self.label).cast("double").alias("label"), F.unwrap_udt(self.features).alias("features"))
-         .mapInArrow(_to_blocks, BLOCK_SCHEMA).write.mode("overwrite").parquet(folder))
+        blocks = (dataset.select(F.col(self.label).cast("double").alias("label"), F.unwrap_udt(self.features).alias("features"))
+                  .mapInArrow(_to_blocks, BLOCK_SCHEMA))
+        # Every level of every tree reads the blocks, so they are dealt evenly, to as many files for each core.
+        cores = spark.sparkContext.defaultParallelism
+        blocks.repartition(cores * -(-(num_partitions(dataset) or 1) // cores)).write.mode("overwrite").parquet(folder)
         blocks = spark.read.schema(BLOCK_SCHEMA).parquet(folder)
         trees: list[Tree] = []
         before = None
@@ -228,7 +240,7 @@ class SparseBoostedTrees(Estimator):
             if k:
                 before = blocks
             if k + 1 < self.iterations:
-                blocks = blocks.mapInArrow(_with_tree(trees[-1], STEP if k else 1.0, n_features), SCORED_SCHEMA).persist(StorageLevel.DISK_ONLY)
+                blocks = blocks.mapInArrow(_with_tree(trees[-1], STEP if k else 1.0), SCORED_SCHEMA).persist(StorageLevel.DISK_ONLY)
         if before is not None:
             before.unpersist()
         return SparseBoostedTreesModel(featuresCol=self.features, nFeatures=n_features, trees=trees)
@@ -251,14 +263,12 @@ class SparseBoostedTreesModel(Model, DefaultParamsReadable, DefaultParamsWritabl
         return [STEP if k else 1.0 for k in range(len(self.getOrDefault(self.trees)))]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        trees, n_features = self.getOrDefault(self.trees), self.getOrDefault(self.nFeatures)
+        trees = self.getOrDefault(self.trees)
 
         @F.arrow_udf("double")
         def chance(vectors: pa.Array) -> pa.Array:
             rows, features, counts = _sparse(vectors)
-            order = np.argsort(features, kind="stable")
-            starts = np.searchsorted(features[order], np.arange(n_features + 1))
-            return pa.array(1 / (1 + np.exp(-2 * _margins(trees, len(vectors), rows[order], counts[order], starts))))
+            return pa.array(1 / (1 + np.exp(-2 * _margins(trees, len(vectors), *_by_cell(rows, features, counts)))))
 
         p = F.col("_chance")
         return (dataset.withColumn("_chance", chance(F.unwrap_udt(self.getOrDefault(self.featuresCol))))
