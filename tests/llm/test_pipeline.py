@@ -1,12 +1,16 @@
 """The stages of the corpus pipeline on small documents built here; all texts are made up for the tests."""
 
+import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tickerlens.llm import language_id, line_dedup
+from tickerlens.llm.stage import tidy
 
 WORDS = {"en": "the river and a stone under quiet water that was yellow with spring letters from every window table",
          "de": "der Fluss und ein Stein unter stillem Wasser das gelb war mit Briefen aus jedem Fenster dem Tisch"}
@@ -75,3 +79,22 @@ def test_line_dedup_keeps_all_columns(spark):
     got = {r.doc_id: r for r in line_dedup.delete_repeated_lines(docs).collect()}
     assert (got[1].text, got[2].text, got[2].n_deleted) == (text, "", 1)
     assert all(got[2][n] == n for n in names)
+
+
+def test_a_worker_gives_back_the_memory_of_a_finished_step():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") / 1e6
+
+    kept = []
+
+    def step(batches):
+        # Many small pieces, of which the last one stays and so holds the memory before it.
+        pieces = [np.ones(2_000, np.uint8) for _ in range(100_000)]
+        kept.append(pieces[-1])
+        yield from batches
+
+    batch = pa.RecordBatch.from_pydict({"a": [1, 2]})
+    before = resident()
+    assert list(tidy(step)([batch])) == [batch]
+    assert resident() - before < 60

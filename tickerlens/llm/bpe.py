@@ -25,6 +25,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from tickerlens.llm.stage import tidy
+
 KNOWN_WORDS = 200_000
 #: Texts encoded together.
 PART = 500
@@ -263,4 +265,4 @@ def encode_documents(docs: DataFrame, path: str | None = None, digests: bool = F
                 pa.array(left, pa.string() if digests else pa.list_(pa.int32())), pa.array(right, pa.string())],
                 ["doc_id", "n_tokens", *(["ids_sha256", "decoded_sha256"] if digests else ["tokens", "decoded"])])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(encode, schema)
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(tidy(encode), schema)

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlens.llm.stage import tidy
 from tickerlens.llm.words import Chunk, bare_words, chunks
 
 SEED_WORDS = 4
@@ -169,7 +170,7 @@ def _copies_of(docs: DataFrame, items: Items, min_score: float) -> DataFrame:
                     [ids.take(pa.array(row + chunk.first)), pa.array([items.ids[i] for i in item], pa.int64()),
                      pa.array(score.astype(float)), pa.array(last.astype(np.int64))], ["doc_id", "item_id", "score", "last_word"])
 
-    return docs.mapInArrow(search, "doc_id long, item_id long, score double, last_word long")
+    return docs.mapInArrow(tidy(search), "doc_id long, item_id long, score double, last_word long")
 
 
 def benchmark_copies(docs: DataFrame, items: DataFrame, min_score: float = MIN_SCORE,

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerlens.llm.components import connected_components
-from tickerlens.llm.stage import staged, together
+from tickerlens.llm.stage import staged, tidy, together
 from tickerlens.llm.vectors import blocks_of, sum_of_blocks, summed
 from tickerlens.llm.words import Chunk, byte_rows, chunks, distinct, mix64
 
@@ -126,7 +126,7 @@ def _sketches(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
         yield record({"block": counters.column(0), "numbers": counters.column(1)})
 
     both = staged(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-                  .mapInArrow(sketch, f"{of_set}, block int, numbers binary"), "set-sketches")
+                  .mapInArrow(tidy(sketch), f"{of_set}, block int, numbers binary"), "set-sketches")
     counts = sum_of_blocks(both.filter("block is not null"), COUNTERS)
     return both.filter("block is null").drop("block", "numbers"), np.minimum(counts, np.iinfo(np.int32).max).astype(np.int32)
 
@@ -160,7 +160,7 @@ def _index(docs: DataFrame, held: np.ndarray, words: int, percent: int) -> DataF
                     [pa.array(shingles[first].view(np.int64)), pa.array(names[rows[first]]), pa.array(n[first].astype(np.int32)),
                      pa.array(at[first].astype(np.int32))], ["shingle", "name", "n", "at"])
 
-    return docs.mapInArrow(index, "shingle long, name long, n int, at int")
+    return docs.mapInArrow(tidy(index), "shingle long, name long, n int, at int")
 
 
 def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -175,7 +175,7 @@ def _possible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     one = sketches.select(F.col("name").alias("a"), F.col("bitmap").alias("left"), F.col("n").alias("n_a"))
     two = sketches.select(F.col("name").alias("b"), F.col("bitmap").alias("right"), F.col("n").alias("n_b"))
     return (pairs.join(one, "a").join(two, "b").select("a", "b", "left", "right", "n_a", "n_b")
-            .mapInArrow(bound, "a long, b long, least long"))
+            .mapInArrow(tidy(bound), "a long, b long, least long"))
 
 
 def largest_partner(n, at, percent: int):
@@ -291,7 +291,7 @@ def _search_lists(lists: DataFrame, groups: DataFrame, sketches: DataFrame, perc
             yield compare(pa.Table.from_batches(held))
 
     return (dealt.join(sketches.select("name", "bitmap"), "name").select(*columns, "bitmap").repartition("shingle", "part")
-            .sortWithinPartitions("shingle", "part", "n", "name").mapInArrow(search, "a long, b long, least long, more boolean, shingle long"))
+            .sortWithinPartitions("shingle", "part", "n", "name").mapInArrow(tidy(search), "a long, b long, least long, more boolean, shingle long"))
 
 
 def _documents_of(names: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -310,7 +310,7 @@ def _documents_of(names: DataFrame, docs: DataFrame, sketches: DataFrame) -> Dat
             good = (sieve.value[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
             yield batch.select(["text"]).filter(pa.array(good))
 
-    return docs.mapInArrow(sift, "text string")
+    return docs.mapInArrow(tidy(sift), "text string")
 
 
 def _links(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int, percent: int) -> DataFrame:
@@ -325,7 +325,7 @@ def _links(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, words: int, p
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     # Rows that repeat a document give its set again.
-    held = staged(_documents_of(needed, docs, sketches).mapInArrow(sets, "name long, set array<long>"), "shingle-sets").dropDuplicates(["name"])
+    held = staged(_documents_of(needed, docs, sketches).mapInArrow(tidy(sets), "name long, set array<long>"), "shingle-sets").dropDuplicates(["name"])
     shared = F.size(F.array_intersect("left", "right"))
     return (pairs.join(held.select(F.col("name").alias("a"), F.col("set").alias("left")), "a")
             .join(held.select(F.col("name").alias("b"), F.col("set").alias("right")), "b")

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerlens.llm.stage import tidy
 from tickerlens.llm.words import Chunk, chunks, mix64
 
 BUCKETS = 1 << 17
@@ -284,7 +285,7 @@ def label_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                      pa.array(share), pa.array(switches, pa.int64())], ["doc_id", "lang_pred", "score", "n_switches"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(label, "doc_id long, lang_pred string, score double, n_switches long"))
+            .mapInArrow(tidy(label), "doc_id long, lang_pred string, score double, n_switches long"))
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel, min_share: float) -> DataFrame:
@@ -301,4 +302,4 @@ def in_known_language(docs: DataFrame, model: LanguageModel, min_share: float) -
             kept = [(best < len(shared.value.languages)) & (share >= min_share) for _, best, share, _ in _labelled(shared.value, batch.column(at))]
             yield batch.filter(pa.array(np.concatenate([*kept, np.empty(0, bool)])))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.mapInArrow(tidy(keep), docs.schema)

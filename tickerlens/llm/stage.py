@@ -1,7 +1,11 @@
-"""Steps shared by operators: tables written once and read back, and rows left out by id."""
+"""Steps shared by operators: tables written once and read back, rows left out by id, and memory given back."""
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +38,23 @@ FEW_ROWS = 200_000
 def together(table: DataFrame) -> DataFrame:
     """A written table of narrow rows; if it has few, as one partition, so that sums and joins of such tables shuffle nothing."""
     return table.coalesce(1) if table.count() <= FEW_ROWS else table
+
+
+def tidy(step: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``step`` for ``mapInArrow``, before and after which its worker gives memory it no longer uses back to the system.
+
+    Spark keeps workers for later tasks. What they once needed for large arrays would else
+    stay with them, beside what the tasks after need.
+    """
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        # What numpy and Python have freed stays with the C library, of which only glibc can be told to return it.
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
+        yield from step(batches)
+        release()
+
+    return run
