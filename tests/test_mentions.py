@@ -101,3 +101,12 @@ def test_all_ticker_tags_agree_with_single_ticker_filter(spark, sf001):
     tags = batch.tag_mentions(spark, sf001).where(F.col("ticker") == "QI").select("source", "line_id")
     single = batch.mentioning_texts(spark, sf001, "QI").select("source", "line_id")
     assert tags.exceptAll(single).count() == 0 and single.exceptAll(tags).count() == 0
+
+
+def test_companies_with_the_same_first_letters_are_filed_apart(spark):
+    # Company names made up for the test.
+    names = [(f"T{a}{b}", [f"Staver{a}{b} Capital"]) for a in "abcdefghij" for b in "abcdefghij"]
+    keywords = spark.createDataFrame(names, "ticker STRING, keywords ARRAY<STRING>")
+    assert M.filed_keywords(keywords, False).groupBy("_piece").count().agg(F.max("count")).first()[0] == 1
+    texts = spark.createDataFrame([("Staverab Capital and Staverab Capital fell, Staverac did not",)], "text STRING")
+    assert [r.ticker for r in M.tag_substring(texts, keywords).collect()] == ["Tab"]
